@@ -3,28 +3,41 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache
 from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
-# Spark's readers pass over names that start like this: markers, checksums, unfinished work.
-HIDDEN_PREFIXES = ("_", ".")
+RENAME_THREADS = 8
 
+# Spark's readers pass over names that start with _ or a dot: markers, checksums, unfinished work.
+_VISIBLE_NAME = "[!_.]*"
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+class _Hadoop:
+    """The JVM classes behind this module. They are slow to look up, so that is done once."""
+
+    def __init__(self, context: SparkContext) -> None:
+        self.configuration = context._jsc.hadoopConfiguration()
+        self.path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self.paths_of = getattr(context._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self.as_list = getattr(context._jvm, "java.util.Arrays").asList
+        self.join = getattr(context._jvm, "org.apache.hadoop.util.StringUtils").join
 
 
-def _visible_entries(spark: SparkSession, folder: str) -> Iterator[tuple[str, Any]]:
-    system, location = _locate(spark, folder)
-    for status in system.listStatus(location) if system.exists(location) else ():
-        name = status.getPath().getName()
-        if not name.startswith(HIDDEN_PREFIXES):
-            yield name, status
+_hadoop = lru_cache(maxsize=1)(_Hadoop)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    hadoop = _hadoop(spark.sparkContext)
+    location = hadoop.path(path)
+    return location.getFileSystem(hadoop.configuration), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -39,23 +52,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted visible names directly inside ``folder``; none if it is missing."""
-    return sorted(name for name, _ in _visible_entries(spark, folder))
-
-
-def is_empty(spark: SparkSession, folder: str) -> bool:
-    """Whether ``folder`` is missing or has nothing visible in it."""
-    return next(_visible_entries(spark, folder), None) is None
-
+def names(spark: SparkSession, folder: str, depth: int = 1) -> list[str]:
+    """The visible entries ``depth`` levels below ``folder``, as sorted paths relative to it.
 
-def walk(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The visible files at any depth below ``folder``, as paths relative to it."""
-    for name, status in _visible_entries(spark, folder):
-        if status.isDirectory():
-            yield from (f"{name}/{inner}" for inner in walk(spark, f"{folder}/{name}"))
-        else:
-            yield name
+    A missing folder has none.
+    """
+    hadoop = _hadoop(spark.sparkContext)
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    system, pattern = _locate(spark, "/".join([literal, *[_VISIBLE_NAME] * depth]))
+    found = hadoop.join("\0", hadoop.as_list(hadoop.paths_of(system.globStatus(pattern))))
+    return sorted("/".join(path.split("/")[-depth:]) for path in found.split("\0") if path)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -75,6 +81,12 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not move {source} to {destination}")
 
 
+def move_all(spark: SparkSession, destinations: Mapping[str, str]) -> None:
+    """Move each key to its value, several at a time, as a rename mostly waits for the store."""
+    with ThreadPoolExecutor(RENAME_THREADS) as pool:
+        list(pool.map(lambda pair: move(spark, *pair), destinations.items()))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it exists."""
     system, location = _locate(spark, path)
@@ -107,11 +119,10 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Name a new folder below ``parent`` and remove it once the block has succeeded.
-
-    After a failure it stays, because it may hold the only copy of some rows.
-    """
+    """Name a new folder below ``parent`` for the block to fill, and remove it afterwards."""
     path = f"{parent}/{uuid.uuid4().hex}"
-    yield path
-    system, location = _locate(spark, path)
-    system.delete(location, True)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)

@@ -24,10 +24,6 @@ def json_value(text: ColumnOrName, schema: DataType) -> Column:
 
 
 def may_have_key(text: ColumnOrName, key: str) -> Column:
-    """A cheap test that holds for all JSON with ``key``, even if it is spelled with escapes."""
+    """A cheap test that holds for all JSON with the ASCII ``key``, even if it has escapes."""
     text = as_column(text)
-    escapes = sorted({f"\\u{ord(character):04x}"[:5] for character in key})
-    escaped = F.lit(False)
-    for escape in escapes:
-        escaped |= text.contains(escape)
-    return text.contains(f'"{key}"') | (text.contains("\\u") & escaped)
+    return text.contains(f'"{key}"') | text.contains("\\u00")

@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railstar.functions.columns import ColumnOrName, as_column
+from railstar.functions.columns import ColumnOrName, as_column, quoted
 from railstar.functions.dates import iso_week, iso_weekday, strict_date, week_start
 
 VALIDITY_COLUMNS = ("_first", "_last", "_weekdays")
@@ -72,8 +72,8 @@ def with_validity(
         span = within.toDF("day").agg(F.struct(F.min("day"), F.max("day"))).scalar()
         first = F.when(first.isNotNull(), F.greatest(first, span["col1"]))
         last = F.when(last.isNotNull(), F.least(last, span["col2"]))
-    weekdays = sum(F.when(_flagged(mask, bit + 1), 1 << bit).otherwise(0) for bit in range(7))
-    parsed = {"_first": first, "_last": last, "_weekdays": weekdays}
+    flags = (f"if(substr({quoted(mask)}, {bit + 1}, 1) = '1', {1 << bit}, 0)" for bit in range(7))
+    parsed = {"_first": first, "_last": last, "_weekdays": F.expr(" + ".join(flags))}
     return rows.withColumns(parsed).drop(start, end, mask)
 
 
@@ -82,22 +82,17 @@ def expand_weeks(ranges: DataFrame) -> DataFrame:
 
     ``week_start`` is the Monday; bit 0 of ``running_days`` stands for it and bit 6 for Sunday.
     """
-    first, last, monday = F.unix_date("_first"), F.unix_date("_last"), F.col("_monday")
-    mondays = F.when(first <= last, F.sequence(F.unix_date(week_start("_first")), last, F.lit(7)))
-
-    def bit(position: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1), position)
-
-    in_range = bit(F.least(last - monday, F.lit(6)) + 1) - bit(F.greatest(first - monday, F.lit(0)))
+    mondays = "sequence(unix_date(_first) - weekday(_first), unix_date(_last), 7)"
+    after_last = "shiftleft(2, least(unix_date(_last) - _monday, 6))"
+    first = "shiftleft(1, greatest(unix_date(_first) - _monday, 0))"
     return (
-        ranges.withColumn("_monday", F.explode(mondays))
-        .withColumns(
-            {
-                "week_start": F.date_from_unix_date(monday),
-                "running_days": in_range.bitwiseAND(F.col("_weekdays")),
-            }
+        ranges.selectExpr("*", f"explode(if(_first <= _last, {mondays}, NULL)) AS _monday")
+        .selectExpr(
+            "*",
+            "date_from_unix_date(_monday) AS week_start",
+            f"({after_last} - {first}) & _weekdays AS running_days",
         )
-        .where(F.col("running_days") != 0)
+        .where("running_days != 0")
         .drop(*VALIDITY_COLUMNS, "_monday")
     )
 
@@ -105,9 +100,9 @@ def expand_weeks(ranges: DataFrame) -> DataFrame:
 def expand_days(weeks: DataFrame, day: str) -> DataFrame:
     """One row per running date, named ``day``, for rows that come from ``expand_weeks``."""
     return (
-        weeks.withColumn("_weekday", F.explode(F.lit(list(range(7)))))
-        .where(F.getbit("running_days", "_weekday") == 1)
-        .withColumn(day, F.date_add("week_start", "_weekday"))
+        weeks.selectExpr("*", "explode(array(0, 1, 2, 3, 4, 5, 6)) AS _weekday")
+        .where("getbit(running_days, _weekday) = 1")
+        .withColumn(day, F.expr("date_add(week_start, _weekday)"))
         .drop(*WEEK_COLUMNS, "_weekday")
     )
 

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railstar.functions.columns import ColumnOrName, quoted
+from railstar.functions.columns import quoted
 
 
 def latest_per_key(
     rows: DataFrame,
     keys: Sequence[str],
-    order_by: Sequence[ColumnOrName],
+    order_by: Sequence[str],
     *,
     count_as: str | None = None,
 ) -> DataFrame:
@@ -27,10 +27,10 @@ def latest_per_key(
     """
     if not order_by:
         raise ValueError("order_by must name the columns that tell which row is the latest")
-    others = [quoted(name) for name in rows.columns if name not in keys]
+    others = ", ".join(quoted(name) for name in rows.columns if name not in keys)
+    order = ", ".join(map(quoted, order_by))
     grouped = rows.groupBy(*map(quoted, keys)).agg(
-        F.max_by(F.struct(*others), F.struct(*order_by)).alias("_latest"),
-        F.count("*").alias("_rows"),
+        F.expr(f"max_by(struct({others}), struct({order})) AS _latest"), F.expr("count(*) AS _rows")
     )
     columns = [quoted(n) if n in keys else f"_latest.{quoted(n)}" for n in rows.columns]
-    return grouped.select(*columns, *([F.col("_rows").alias(count_as)] if count_as else []))
+    return grouped.selectExpr(*columns, *([f"_rows AS {quoted(count_as)}"] if count_as else []))

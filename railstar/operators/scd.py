@@ -8,10 +8,12 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railstar.functions.columns import any_not_null, none_null, quoted
+from railstar.functions.columns import quoted
 from railstar.functions.keys import random_key
 from railstar.schemas import SURROGATE_KEY
 
+_ACTION = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept' ELSE 'updated' END"
+
 
 def scd1_merge(
     source: DataFrame,
@@ -34,8 +36,9 @@ def scd1_merge(
     Args:
         target: The dimension so far, or None on the first load.
         surrogate_key: The column that rows keep for life, or None for a table without one.
-        new_key: Gives new rows their surrogate key from the source's columns. The default is a
-            random UUID, so write the result before using it twice.
+        new_key: Gives new rows their surrogate key from their keys and attributes. The default is
+            a random UUID, so write the result before using it twice. It is drawn after the join's
+            shuffle, where repeating a lost task can't give one key to two rows.
         presence: With ``"row"`` every row counts. With ``"value"`` a row whose attributes are all
             null counts as absent: in the source it overwrites nothing and gets no key, and in the
             target it gives up its key when it is filled.
@@ -51,44 +54,44 @@ def scd1_merge(
         raise ValueError("a merge needs at least one key column")
     if presence not in ("row", "value"):
         raise ValueError(f"presence must be 'row' or 'value', not {presence!r}")
+    new_key = random_key() if new_key is None else new_key
 
     offered = _attributes(source, keys, surrogate_key)
-    if surrogate_key:
-        source = source.withColumn(surrogate_key, random_key() if new_key is None else new_key)
     if target is None:
-        layout = [*keys, *offered, *([surrogate_key] if surrogate_key else [])]
-        first_load = source.select(*map(quoted, layout))
-        return first_load.withColumn(action_as, F.lit("inserted")) if action_as else first_load
+        added = {surrogate_key: new_key, action_as: F.lit("inserted")}
+        first_load = source.selectExpr(*map(quoted, [*keys, *offered]))
+        return first_load.withColumns({name: value for name, value in added.items() if name})
 
     stored = _attributes(target, keys, surrogate_key)
-    missing = [name for name in stored if name not in offered]
-    if missing and not evolve_schema:
-        raise ValueError(f"the source lacks the target's columns {missing}")
-    added = [name for name in offered if name not in stored] if evolve_schema else []
-
-    new, old = F.col("new"), F.col("old")
-    if presence == "value":
-        overwrite = any_not_null(new[name] for name in stored + added if name in offered)
-        established = any_not_null(old[name] for name in stored)
-    else:
-        overwrite, established = new.isNotNull(), old.isNotNull()
-    if sequence_by:
-        overwrite &= ~established | (_version(new, sequence_by) > _version(old, sequence_by))
+    if not evolve_schema:
+        if missing := [name for name in stored if name not in offered]:
+            raise ValueError(f"the source lacks the target's columns {missing}")
+        offered = stored
 
-    merged = {name: F.coalesce(new[name], old[name]) for name in keys}
-    for name in stored:
-        kept = old[name]
-        merged[name] = kept if name in missing else F.when(overwrite, new[name]).otherwise(kept)
-    merged |= {name: F.when(overwrite, new[name]) for name in added}
+    established = _is_present("old", stored, presence)
+    overwrite = _is_present("new", offered, presence)
+    if sequence_by:
+        is_later = f"{_version('new', sequence_by)} > {_version('old', sequence_by)}"
+        overwrite += f" AND (NOT {established} OR {is_later})"
+
+    merged = {name: F.expr("coalesce(new.{0}, old.{0})".format(quoted(name))) for name in keys}
+    for name in dict.fromkeys([*stored, *offered]):
+        before = f"old.{quoted(name)}" if name in stored else "NULL"
+        after = f"new.{quoted(name)}" if name in offered else before
+        merged[name] = F.expr(f"if({overwrite}, {after}, {before})")
+    pairs = pair_by_key(target, source, keys, match_null_keys=match_null_keys)
+    rows = pairs.select(
+        *(value.alias(name) for name, value in merged.items()),
+        F.expr(f"struct(old, {overwrite} AND NOT {established} AS fresh) AS _merge"),
+        F.expr(f"{_ACTION} AS _action"),
+    )
     if surrogate_key:
-        fresh = overwrite & ~established
-        merged[surrogate_key] = F.when(fresh, new[surrogate_key]).otherwise(old[surrogate_key])
+        kept_key = F.col(f"_merge.old.{quoted(surrogate_key)}")
+        key = F.when(F.col("_merge.fresh"), new_key).otherwise(kept_key)
+        rows = rows.withColumn(surrogate_key, key)
     if action_as:
-        merged[action_as] = (
-            F.when(old.isNull(), "inserted").when(new.isNull(), "kept").otherwise("updated")
-        )
-    pairs = pair_by_key(target, source, keys, match_null_keys=match_null_keys)
-    return pairs.select(*(value.alias(name) for name, value in merged.items()))
+        rows = rows.withColumn(action_as, F.col("_action"))
+    return rows.drop("_merge", "_action")
 
 
 def pair_by_key(
@@ -97,20 +100,31 @@ def pair_by_key(
     """Full outer join giving the structs ``old`` and ``new``, each null where it has no row."""
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        parts = [F.col(quoted(key)) for key in keys]
-        if not match_null_keys:
-            # A row with a null key part gets a join key that the other side can't have. It differs
-            # from row to row, so that such rows don't all meet in one task.
-            unmatched = F.concat(F.lit(name), F.hash(F.to_json(F.struct("*"))).cast("string"))
-            parts.append(F.when(~none_null(parts), unmatched).alias("_unmatched"))
-        return rows.select(F.struct(*parts).alias("key"), F.struct("*").alias(name))
+        parts = (f"{quoted(key)} AS {name}_{number}" for number, key in enumerate(keys))
+        return rows.selectExpr(*parts, f"struct(*) AS {name}")
+
+    def joined(matchable: DataFrame, equals: str) -> DataFrame:
+        on = " AND ".join(f"old_{number} {equals} new_{number}" for number in range(len(keys)))
+        return side(matchable, "old").join(side(new, "new"), F.expr(on), "full").select("old", "new")
 
-    return side(old, "old").join(side(new, "new"), "key", "full").drop("key")
+    if match_null_keys:
+        return joined(old, "<=>")
+    # Rows that nothing can match pile up on the old side. They skip the shuffle, in which they
+    # would all meet in one task.
+    keyless = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
+    unmatchable = old.where(keyless).selectExpr("struct(*) AS old")
+    pairs = joined(old.where(f"NOT ({keyless})"), "=")
+    return pairs.unionByName(unmatchable, allowMissingColumns=True)
 
 
 def _attributes(rows: DataFrame, keys: Sequence[str], surrogate_key: str | None) -> list[str]:
     return [name for name in rows.columns if name not in keys and name != surrogate_key]
 
 
-def _version(row: Column, sequence_by: Sequence[str]) -> Column:
-    return F.struct(*(row[name].alias(name) for name in sequence_by))
+def _is_present(side: str, attributes: Sequence[str], presence: str) -> str:
+    witnesses = [side] if presence == "row" else [f"{side}.{quoted(name)}" for name in attributes]
+    return f"({' OR '.join(f'{witness} IS NOT NULL' for witness in witnesses) or 'false'})"
+
+
+def _version(side: str, sequence_by: Sequence[str]) -> str:
+    return f"struct({', '.join(f'{side}.{quoted(name)}' for name in sequence_by)})"

@@ -4,6 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+MAX_TASKS = 100_000
+
+# Spark takes a relation of unknown size for exabytes.
+_UNKNOWN_BYTES = 2**56
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate, which for a scan comes from the sizes of its files. Unknown is huge."""
@@ -14,3 +19,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a stored table is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= limit
+
+
+def tasks_for(rows: DataFrame, *, least_bytes: int, most_bytes: int) -> int:
+    """How many tasks should share work that grows with ``rows``.
+
+    That is one per core, as long as each gets between ``least_bytes`` and ``most_bytes``.
+    """
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    if size >= _UNKNOWN_BYTES:
+        return cores
+    return min(max(min(cores, size // least_bytes), size // most_bytes + 1), MAX_TASKS)

@@ -53,19 +53,23 @@ def star_count(
 ) -> DataFrame:
     """Count fact rows per ``by`` columns and dimension attributes; unmatched rows drop.
 
-    Each dimension comes from ``attributes_by_key``. The fact is counted by its foreign keys before
-    anything is joined, so a hot member leaves each task as a few rows, and wide attributes are
-    attached to counts rather than to fact rows.
+    Each dimension comes from ``attributes_by_key``. If one is too large to broadcast, the fact is
+    counted by its foreign keys first. So only counts are ever shuffled, and a hot member leaves
+    each task as a few rows.
     """
     foreign_keys = [dimension.columns[0] for dimension in dimensions]
     attributes = [quoted(name) for dimension in dimensions for name in dimension.columns[1:]]
-    counts = fact.groupBy(*by, *foreign_keys).agg(F.count("*").alias(count_as))
+    rows, count = fact, F.count("*")
+    if not all(map(fits_broadcast, dimensions)):
+        rows, count = fact.groupBy(*by, *foreign_keys).agg(count.alias(count_as)), F.sum(count_as)
     for foreign_key, dimension in zip(foreign_keys, dimensions):
-        counts = join_dimension(counts, dimension, foreign_key)
-    return counts.groupBy(*by, *attributes).agg(F.sum(count_as).alias(count_as))
+        rows = join_dimension(rows, dimension, foreign_key)
+    return rows.groupBy(*by, *attributes).agg(count.alias(count_as))
 
 
-def orphan_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame], *measures: Column) -> DataFrame:
+def orphan_keys(
+    fact: DataFrame, dimensions: Mapping[str, DataFrame], *measures: Column
+) -> DataFrame:
     """The values of each foreign key that its dimension lacks, with aggregates of their rows.
 
     Returns ``key_column``, ``orphan_key`` and the ``measures``.

@@ -28,18 +28,19 @@ def feed_job(
     *,
     replace: bool,
     latest_extraction_only: bool = False,
+    discover_fields: bool = False,
 ) -> Job:
     """Load one record type from the day's feed files.
 
     With ``replace`` the records take the place of the day's partition; otherwise they are added to
     it. Every extraction repeats the whole timetable, so a day with two has every record twice,
-    unless ``latest_extraction_only`` is set.
+    unless ``latest_extraction_only`` is set. ``discover_fields`` also loads undeclared fields.
     """
 
     def read(day: date) -> DataFrame | None:
         read_lines = feed.read_latest_extractions if latest_extraction_only else feed.read_lines
         lines = read_lines(zone, day)
-        schema = feed.infer_record_schema(zone, day, record_type) if table.extensible else None
+        schema = feed.infer_record_schema(zone, day, record_type) if discover_fields else None
         records = feed.parse_records(lines, record_type, schema)
         if records.isEmpty():
             return None
@@ -59,7 +60,7 @@ def feed_job(
 def upload_job(table: PartitionedTable, zone: LandingZone, file_name: str) -> Job:
     """Append the day's upload of a CSV file, with all its columns as text.
 
-    Columns of the table that the upload lacks are null.
+    Columns that the upload lacks read as null, and new ones join the table.
     """
 
     def read(day: date) -> DataFrame | None:
@@ -70,9 +71,6 @@ def upload_job(table: PartitionedTable, zone: LandingZone, file_name: str) -> Jo
         return lines.select("*", source_file(zone.spark, zone.root), record_id)
 
     def load(run: Run, records: DataFrame) -> None:
-        stamped = stamp(records, run.day)
-        present = {name.lower() for name in stamped.columns}
-        absent = {f.name: F.lit(None).cast(f.dataType) for f in table.schema if f.name not in present}
-        table.append_once(stamped.withColumns(absent), run.name, clustered=True)
+        table.append_once(stamp(records, run.day), run.name, clustered=True)
 
     return Job(table.name, {"records": read}, load)

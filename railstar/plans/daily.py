@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
+from railstar.concurrency import run_together
 from railstar.plans.bronze import feed_job, upload_job
 from railstar.plans.dimensions import dimension_job
 from railstar.plans.fact import fact_job
@@ -14,6 +16,8 @@ from railstar.plans.warehouse import FACT_TABLE, MART_TABLE, Warehouse
 from railstar.schemas import LOCATION_TYPE, SCHEDULE_TYPE
 from railstar.sources.landing import DATES_FILE, TRAIN_STATUS_FILE, LandingZone
 
+Outcomes = dict[date, dict[str, Outcome]]
+
 
 class DailyLoad:
     """The jobs that fill ``warehouse`` from ``zone``; ``jobs`` holds them by table name.
@@ -25,14 +29,15 @@ class DailyLoad:
     def __init__(
         self, warehouse: Warehouse, zone: LandingZone, *, latest_extraction_only: bool = False
     ) -> None:
-        schedule = feed_job(
+        records_of = partial(feed_job, discover_fields=warehouse.discover_fields)
+        schedule = records_of(
             warehouse.schedule,
             zone,
             SCHEDULE_TYPE,
             replace=True,
             latest_extraction_only=latest_extraction_only,
         )
-        location = feed_job(warehouse.location, zone, LOCATION_TYPE, replace=False)
+        location = records_of(warehouse.location, zone, LOCATION_TYPE, replace=False)
         calendar = upload_job(warehouse.date, zone, DATES_FILE)
         train_status = upload_job(warehouse.train_status, zone, TRAIN_STATUS_FILE)
 
@@ -65,11 +70,30 @@ class DailyLoad:
         targets = [self.jobs[name] for name in tables]
         return run_jobs(targets, run, self.warehouse.run_log, upstream=upstream)
 
-    def catch_up(self, first: date, last: date) -> dict[date, dict[str, Outcome]]:
-        """Load bronze, dimensions and fact for each day of a range in order, then the mart once."""
+    def load_bronze(self, days: Sequence[date], tables: Sequence[str] = ()) -> Outcomes:
+        """Load some bronze tables, by default all, for several days.
+
+        No day's bronze depends on another's, and a day's few gzip files can't keep a cluster busy,
+        so the days are loaded side by side.
+        """
+        bronze = [table.name for table in self.warehouse.bronze_tables]
+        if others := sorted(set(tables) - set(bronze)):
+            raise ValueError(f"{others} aren't bronze tables; choose from {bronze}")
+        runs = (partial(self.run, day, tables or bronze) for day in days)
+        return dict(zip(days, run_together(self.warehouse.spark, *runs)))
+
+    def load_days(self, days: Sequence[date]) -> Outcomes:
+        """Load the bronze of several days, and then dimensions and fact for one after another."""
+        outcomes = self.load_bronze(sorted(days))
+        silver = [*(dimension.name for dimension in self.warehouse.dimensions), FACT_TABLE]
+        for day in outcomes:
+            outcomes[day] |= self.run(day, silver, upstream=False)
+        return outcomes
+
+    def catch_up(self, first: date, last: date) -> Outcomes:
+        """Load every day of a range up to the fact, and then the mart once."""
         if first > last:
             raise ValueError(f"the range starts on {first}, after its end on {last}")
-        days = [first + timedelta(offset) for offset in range((last - first).days + 1)]
-        outcomes = {day: self.run(day, [FACT_TABLE]) for day in days}
+        outcomes = self.load_days([first + timedelta(n) for n in range((last - first).days + 1)])
         outcomes[last] |= self.run(last, [MART_TABLE], upstream=False, again=True)
         return outcomes

@@ -70,10 +70,14 @@ class Dimension:
             return
         arrival = [name for name in (LOAD_DATE, *ORIGIN.names) if name in records.columns]
         source = latest_per_key(records, self.keys, arrival).drop(*_PROVENANCE)
-        merged = scd1_merge(source, self.copy.read(), self.keys, evolve_schema=self.evolve_schema)
+        saved = self.copy.read()
         if referenced is not None:
-            needed = referenced.select(*self.keys).dropna().distinct()
-            merged = scd1_merge(needed, merged, self.keys, evolve_schema=True)
+            unknown = referenced.select(*self.keys).dropna().distinct()
+            for known in (source,) if saved is None else (source, saved):
+                unknown = unknown.join(known, list(self.keys), "left_anti")
+            placeholders = unknown.withColumn(LOAD_DATE, F.lit(run.day))
+            source = source.unionByName(placeholders, allowMissingColumns=True)
+        merged = scd1_merge(source, saved, self.keys, evolve_schema=self.evolve_schema)
         if self.restamp:
             merged = merged.withColumn(LOAD_DATE, F.lit(run.day))
         self.table.publish(merged, run.name)

@@ -15,7 +15,9 @@ from railstar.operators.calendar import (
     expand_weeks,
     with_validity,
 )
+from railstar.operators.changes import count_changes
 from railstar.operators.nested import explode_children
+from railstar.operators.sizing import tasks_for
 from railstar.operators.star import resolve_key
 from railstar.plans.jobs import Job, Run
 from railstar.plans.warehouse import Warehouse
@@ -24,13 +26,16 @@ from railstar.tables.partitioned import PartitionedTable
 
 _TRAIN = ("cif_train_uid", "cif_stp_indicator", "atoc_code")
 
+# This much of bronze expands into a few million fact rows.
+SCHEDULE_BYTES_PER_TASK = 4 * 1024 * 1024
+
 
 def weekly_stops(
     schedules: DataFrame,
     dates: DataFrame,
     locations: DataFrame,
     statuses: DataFrame,
-    keep: Sequence[str] = _TRAIN,
+    keep: Sequence[str],
 ) -> DataFrame:
     """The fact in compact form: one row per schedule, stop and week, without its date key.
 
@@ -64,11 +69,14 @@ def scheduled_stops(
 ) -> DataFrame:
     """The fact rows of bronze ``schedules``; a row drops unless all three dimensions know it.
 
-    Cancellations and overlays stand beside the schedules they replace. The rows come out clustered
-    by week and ready to be written: the only shuffle moves the weekly form, not the fact itself.
+    Cancellations and overlays stand beside the schedules they replace. The rows come out ready to
+    be written: each task has an equal share, from as few weeks as possible, however unevenly the
+    weeks are filled. That takes the only shuffle, which moves the weekly form and not the fact.
     """
-    weeks = weekly_stops(schedules, dates, locations, statuses).hint("rebalance", "week_start")
-    return on_known_dates(weeks, dates).select(*FACT.names)
+    tasks = tasks_for(schedules, least_bytes=64 * 1024, most_bytes=SCHEDULE_BYTES_PER_TASK)
+    weeks = weekly_stops(schedules, dates, locations, statuses, keep=[*_TRAIN, "record_id"])
+    shares = weeks.repartitionByRange(tasks, "week_start", "record_id")
+    return on_known_dates(shares, dates).selectExpr(*FACT.names)
 
 
 def fact_job(warehouse: Warehouse, *upstream: Job) -> Job:
@@ -86,8 +94,8 @@ def fact_job(warehouse: Warehouse, *upstream: Job) -> Job:
     return Job(warehouse.fact.name, inputs, load, upstream)
 
 
-def remove_repeated_rows(table: PartitionedTable) -> None:
-    """Rewrite the date partitions in which some row is repeated, keeping one copy of each.
+def remove_repeated_rows(table: PartitionedTable) -> list[date]:
+    """Rewrite the date partitions that repeat a row, keeping one copy of each; return their dates.
 
     A first pass shuffles only a hash per row. The wide rows move only for the dates where a hash
     repeats, and there they are compared in full.
@@ -95,10 +103,16 @@ def remove_repeated_rows(table: PartitionedTable) -> None:
     table.recover()
     rows = table.read()
     if rows is None:
-        return
-    [day] = table.partition_by
-    hashes = rows.groupBy(day, F.xxhash64(*rows.columns)).count()
-    suspects = table.read_days(*distinct_days(hashes.where(F.col("count") > 1), day))
-    if suspects is not None:
-        distinct = suspects.groupBy(*rows.columns).agg((F.count("*") > 1).alias("repeated"))
-        table.rewrite_partitions(distinct, changed="repeated")
+        return []
+    [day], digest = table.partition_by, F.xxhash64(*rows.columns)
+    repeats = rows.groupBy(day, digest).count().where("count > 1")
+    suspects = table.read_days(*distinct_days(repeats, day))
+    if suspects is None:
+        return []
+
+    draft = table.draft()
+    draft.append(suspects.distinct())
+    sizes = (side.groupBy(day).count() for side in (suspects, draft.rows()))
+    shrunk = distinct_days(count_changes(*sizes, "count"), day)
+    table.adopt_days(draft, shrunk)
+    return shrunk

@@ -10,7 +10,7 @@ import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from enum import StrEnum
 
@@ -66,6 +66,13 @@ class Job:
     load: Callable[..., None]
     upstream: Sequence[Job] = ()
 
+    def reading(self, **given: DataFrame) -> Job:
+        """The same job with some inputs taken from tables that are stored elsewhere."""
+        if unknown := sorted(set(given) - set(self.inputs)):
+            raise ValueError(f"{self.name} has the inputs {list(self.inputs)}, not {unknown}")
+        readers = {name: lambda _, rows=rows: rows for name, rows in given.items()}
+        return replace(self, inputs={**self.inputs, **readers})
+
     def run(self, run: Run) -> Outcome:
         """Load this table alone, or warn and leave it unchanged if an input has no data."""
         inputs = {}

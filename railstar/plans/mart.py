@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -45,14 +45,20 @@ def stops_count(fact: DataFrame, dates: DataFrame, locations: DataFrame) -> Data
     attributes = [quoted(c) for c in dates.columns if c not in ("date", SURROGATE_KEY, LOAD_DATE)]
     days = attributes_by_key(
         dates, "schedule_date_key", strict_date("date").alias("schedule_date"), *attributes
-    ).where(F.col("schedule_date").isNotNull())
-    return star_count(timed(fact), [days, location_names(locations)], count_as="stops_count")
+    ).where("schedule_date IS NOT NULL")
+    counts = _named_counts(fact, locations, by="schedule_date_key")
+    return join_dimension(counts, days, "schedule_date_key").select(
+        "schedule_date", *attributes, "location", "stops_count"
+    )
 
 
 def daily_counts(fact: DataFrame, locations: DataFrame) -> DataFrame:
     """Timed stops per location name and the fact's own date, without the date dimension."""
-    names = location_names(locations)
-    return star_count(timed(fact), [names], by=["schedule_date"], count_as="stops_count")
+    return _named_counts(fact, locations, by="schedule_date")
+
+
+def _named_counts(fact: DataFrame, locations: DataFrame, by: str) -> DataFrame:
+    return star_count(timed(fact), [location_names(locations)], by=[by], count_as="stops_count")
 
 
 def mart_job(warehouse: Warehouse, *upstream: Job) -> Job:
@@ -74,10 +80,8 @@ def rebuild_mart(warehouse: Warehouse, **stored_elsewhere: DataFrame) -> Outcome
 
     Pass ``fact``, ``dates`` or ``locations`` to count a star that is stored outside the warehouse.
     """
-    job = mart_job(warehouse)
-    inputs = {name: lambda _, rows=rows: rows for name, rows in stored_elsewhere.items()}
     # The mart doesn't depend on the run date, which only shows in the log.
-    return replace(job, inputs={**job.inputs, **inputs}).run(Run.again(date.today()))
+    return mart_job(warehouse).reading(**stored_elsewhere).run(Run.again(date.today()))
 
 
 def refresh_mart(mart: PartitionedTable, rebuilt: DataFrame) -> DataFrame:

@@ -40,35 +40,32 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = Database(spark, database, f"{self.root}/catalog")
         self.run_log = RunLog(spark, f"{self.root}/runs")
+        self.discover_fields = discover_fields
 
-        def bronze(name: str, schema: StructType, extensible: bool) -> PartitionedTable:
+        def bronze(name: str, schema: StructType) -> PartitionedTable:
             path = f"{self.root}/bronze/{name}"
-            return PartitionedTable(spark, path, schema, [schemas.LOAD_DATE], extensible)
+            return PartitionedTable(spark, path, schema, [schemas.LOAD_DATE])
 
         def dimension(name: str, key: str, restamp: bool = False) -> Dimension:
             table = SnapshotTable(spark, f"{self.root}/silver/{name}", self.database)
             return Dimension(table, [key], restamp, evolve_schema=discover_fields)
 
-        self.schedule = bronze("schedule", schemas.BRONZE_SCHEDULE, discover_fields)
-        self.location = bronze("location", schemas.BRONZE_LOCATION, discover_fields)
-        self.date = bronze("date", schemas.BRONZE_DATE, True)
-        self.train_status = bronze("train_status", schemas.BRONZE_TRAIN_STATUS, True)
+        self.schedule = bronze("schedule", schemas.BRONZE_SCHEDULE)
+        self.location = bronze("location", schemas.BRONZE_LOCATION)
+        self.date = bronze("date", schemas.BRONZE_DATE)
+        self.train_status = bronze("train_status", schemas.BRONZE_TRAIN_STATUS)
 
         self.dim_location = dimension("dim_location", "tiploc_code", restamp=True)
         self.dim_date = dimension("dim_date", "date")
         self.dim_train_status = dimension("dim_train_status", "code")
 
         self.fact = self.dated_table(f"silver/{FACT_TABLE}", schemas.FACT)
-        self.mart = self.dated_table(f"gold/{MART_TABLE}", schemas.MART, extensible=True)
+        self.mart = self.dated_table(f"gold/{MART_TABLE}", schemas.MART)
 
-    def dated_table(
-        self, folder: str, schema: StructType, *, extensible: bool = False
-    ) -> PartitionedTable:
+    def dated_table(self, folder: str, schema: StructType) -> PartitionedTable:
         """A catalog table below the root that is partitioned by ``schedule_date``."""
         path = f"{self.root}/{folder}"
-        return PartitionedTable(
-            self.spark, path, schema, ["schedule_date"], extensible, self.database
-        )
+        return PartitionedTable(self.spark, path, schema, ["schedule_date"], self.database)
 
     @property
     def bronze_tables(self) -> tuple[PartitionedTable, ...]:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railstar.plans.daily import DailyLoad
-from railstar.plans.jobs import Run
 from railstar.plans.warehouse import Warehouse
 from railstar.queries.common import landed_feed, new_landing_zone, new_warehouse, stop_count
 from railstar.schemas import (
@@ -24,16 +23,16 @@ from railstar.sources.landing import extraction_time, feed_area
 def _load_feed_and_rerun_last_day(spark: SparkSession, data_dir: str, table: str) -> Warehouse:
     zone, days = landed_feed(spark, data_dir)
     load = DailyLoad(new_warehouse(spark), zone)
-    for run in [*map(Run.of, days), *map(Run.again, days[-1:])]:
-        load.jobs[table].run(run)
+    load.load_bronze(days, [table])
+    if days:
+        load.run(days[-1], [table], again=True)
     return load.warehouse
 
 
 def _load_uploads(spark: SparkSession, data_dir: str, table: str) -> Warehouse:
     zone = new_landing_zone(spark)
     load = DailyLoad(new_warehouse(spark), zone)
-    for day in zone.land_uploads(read_export(spark, data_dir, "static_lines")):
-        load.jobs[table].run(Run.of(day))
+    load.load_bronze(zone.land_uploads(read_export(spark, data_dir, "static_lines")), [table])
     return load.warehouse
 
 
@@ -75,8 +74,7 @@ def bronze_latest_extraction_load(spark: SparkSession, data_dir: str) -> DataFra
     """Load each day's schedules from only the last complete extraction of each area."""
     zone, days = landed_feed(spark, data_dir)
     load = DailyLoad(new_warehouse(spark), zone, latest_extraction_only=True)
-    for day in days:
-        load.jobs["schedule"].run(Run.of(day))
+    load.load_bronze(days, ["schedule"])
     return load.warehouse.schedule.rows().select(
         LOAD_DATE,
         feed_area("source_file").alias("area"),

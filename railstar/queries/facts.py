@@ -9,17 +9,19 @@ from railstar.analytics.audits import rejected_stops, star_integrity
 from railstar.plans.fact import fact_job, remove_repeated_rows
 from railstar.plans.jobs import Run
 from railstar.plans.restore import STORED_DIMENSIONS, restore
-from railstar.queries.common import new_warehouse
-from railstar.schemas import FACT
+from railstar.queries.common import latest_load_date, new_warehouse
+from railstar.schemas import FACT, LOAD_DATE
 from railstar.sources.exports import read_export, read_exports
 
 
 def fact_scheduled_stops_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand the latest load's schedules into dates and stops, and write them as a new fact."""
     warehouse = new_warehouse(spark)
-    restore(warehouse, data_dir, "schedule_records", *STORED_DIMENSIONS)
-    for latest in warehouse.schedule.days()[-1:]:
-        fact_job(warehouse).run(Run.of(latest))
+    schedules = read_export(spark, data_dir, "schedule_records")
+    dates, locations, statuses = read_exports(spark, data_dir, *STORED_DIMENSIONS)
+    job = fact_job(warehouse).reading(dates=dates, locations=locations, statuses=statuses)
+    if latest := latest_load_date(schedules):
+        job.reading(schedules=schedules.where(F.col(LOAD_DATE) == latest)).run(Run.of(latest))
     return warehouse.fact.rows()
 
 

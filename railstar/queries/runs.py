@@ -101,8 +101,8 @@ def daily_run_skip_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every landing day up to the fact; report each table's input rows and if it was loaded."""
     load, _, days = _prepare(spark, data_dir)
     outcomes = []
-    for day in days:
-        for name, outcome in load.run(day, [FACT_TABLE]).items():
+    for day, tables in load.load_days(days).items():
+        for name, outcome in tables.items():
             job = load.jobs[name]
             bronze_source = job.upstream[0] if job.upstream else job
             outcomes.append((day, name, bronze_source.name, outcome.value))

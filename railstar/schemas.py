@@ -47,6 +47,20 @@ def lower_cased(kind: DataType) -> DataType:
     return kind
 
 
+def widened(known: DataType, seen: DataType) -> DataType:
+    """``known`` with the fields, nested ones too, that only ``seen`` has. Case doesn't matter."""
+    if isinstance(known, StructType) and isinstance(seen, StructType):
+        further = {field.name.lower(): field for field in seen}
+        fields = []
+        for field in known:
+            kind = widened(field.dataType, further.pop(field.name.lower(), field).dataType)
+            fields.append(StructField(field.name, kind, field.nullable, field.metadata))
+        return StructType([*fields, *further.values()])
+    if isinstance(known, ArrayType) and isinstance(seen, ArrayType):
+        return ArrayType(widened(known.elementType, seen.elementType), known.containsNull)
+    return known
+
+
 # The feed's record types, and their fields as the feed spells them.
 SCHEDULE_TYPE = "JsonScheduleV1"
 LOCATION_TYPE = "TiplocV1"
@@ -101,4 +115,6 @@ FACT = record(
     "schedule_date_key",
     "location_key",
 )
-MART = record(record(schedule_date=DateType()), *DATE_ATTRIBUTES, "location", stops_count=LongType())
+MART = record(
+    record(schedule_date=DateType()), *DATE_ATTRIBUTES, "location", stops_count=LongType()
+)

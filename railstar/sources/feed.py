@@ -91,13 +91,9 @@ def infer_record_schema(zone: LandingZone, day: date, record_type: str) -> Struc
     declared, folder = FEED_RECORDS[record_type], zone.feed_folder(day)
     if not read_lines(zone, day).inputFiles():
         return declared
-    reader = zone.spark.read.options(**STRICT_JSON, primitivesAsString=True)
+    reader = zone.spark.read.options(**STRICT_JSON, primitivesAsString=True, dropFieldIfAllNull=True)
     seen = reader.json(folder, recursiveFileLookup=True, pathGlobFilter=zone.feed_file).schema
-    if record_type not in seen.names or not isinstance(seen[record_type].dataType, StructType):
-        return declared
-    known = {name.lower() for name in declared.names}
-    further = [field for field in seen[record_type].dataType if field.name.lower() not in known]
-    return record(declared, StructType(further))
+    return widened(declared, seen[record_type].dataType) if record_type in seen.names else declared
 
 
 def is_blank(line: str) -> Column:

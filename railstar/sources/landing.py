@@ -17,7 +17,9 @@ DATES_FILE = "dates.csv"
 TRAIN_STATUS_FILE = "train_status.csv"
 UPLOAD_FOLDER = "static_files"
 
-LINES_PER_EXPORT_FILE = 2_000_000
+LINES_PER_EXPORT_FILE = 1_000_000
+
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 # yyyy/MM/dd/HH/mm/area/file_name, where the area may be left out.
 _FEED_PATH = r"^(\d{4}/\d\d/\d\d)/(\d\d/\d\d)/(?:(.*)/)?[^/]+$"
@@ -49,11 +51,16 @@ class LandingZone:
     def land_feed(self, lines: DataFrame) -> list[date]:
         """Write archived feed lines into their files and return the days that got some.
 
-        ``lines`` has ``landed_at``, ``area``, ``file_name``, ``line_id`` and ``line``.
+        ``lines`` has ``landed_at``, ``area``, ``file_name``, ``line_id`` and ``line``. Files are
+        compressed if their name ends in ``.gz``, which is how readers tell.
         """
         # Casting to text keeps the clock time of a zone-less timestamp in every session zone.
         minute = F.translate(F.substring(F.col("landed_at").cast("string"), 1, 16), "- :", "///")
-        paths = land_lines(lines, self.root, F.concat_ws("/", minute, "area", "file_name"))
+        path = F.concat_ws("/", minute, "area", "file_name")
+        is_gzip = F.col("file_name").endswith(".gz")
+        paths = []
+        for [gzip] in lines.select(is_gzip).distinct().collect():
+            paths += land_lines(lines.where(is_gzip == gzip), self.root, path, gzip=gzip)
         return sorted({_leading_day(path) for path in paths})
 
     def land_uploads(self, lines: DataFrame) -> list[date]:
@@ -101,27 +108,26 @@ def land_exports(
     return sorted({_leading_day(path) for path in land_lines(placed, root, F.col("path"))})
 
 
-def land_lines(lines: DataFrame, root: str, path: Column) -> list[str]:
+def land_lines(lines: DataFrame, root: str, path: Column, *, gzip: bool = False) -> list[str]:
     """Write each ``line`` into the new file ``root/path`` in ``line_id`` order; return the paths.
 
-    Names ending in ``.gz`` are compressed. Executors write the files side by side into a hidden
-    folder, from where they are renamed, so a watching stream never sees half a file. Each file has
-    one writer, which streams it through a sort that can spill.
+    Executors write the files side by side into a hidden folder, from where they are renamed, so a
+    watching stream never sees half a file. Each file has one writer, which streams it through a
+    sort that can spill.
     """
     spark = lines.sparkSession
-    placed = lines.select(path.alias("path"), "line_id", "line")
-    codec = F.when(F.col("path").endswith(".gz"), "gzip").otherwise("none")
-    landed = []
-    files.make_folder(spark, root)
-    for [compression] in placed.select(codec).distinct().collect():
-        with files.staging_folder(spark, f"{root}/_incoming") as staged:
-            by_file = placed.where(codec == compression).repartition("path")
-            ordered = by_file.sortWithinPartitions("path", "line_id").drop("line_id")
-            ordered.write.partitionBy("path").text(staged, compression=compression)
-            for written in files.walk(spark, staged):
-                landed.append(unquote(written.removeprefix("path=").partition("/")[0]))
-                files.move(spark, f"{staged}/{written}", f"{root}/{landed[-1]}")
-    return sorted(landed)
+    by_file = lines.select(path.alias("path"), "line_id", "line").repartition("path")
+    ordered = by_file.sortWithinPartitions("path", "line_id").drop("line_id")
+    with files.staging_folder(spark, f"{root}/_incoming") as staged:
+        ordered.write.partitionBy("path").options(**(_FAST_GZIP if gzip else {})).text(staged)
+        landed = {
+            f"{staged}/{part}": unquote(part.removeprefix("path=").partition("/")[0])
+            for part in files.names(spark, staged, depth=2)
+        }
+        if outside := [path for path in landed.values() if ".." in path.split("/")]:
+            raise ValueError(f"{outside[0]} would land outside {root}")
+        files.move_all(spark, {part: f"{root}/{path}" for part, path in landed.items()})
+    return sorted(landed.values())
 
 
 def _day_folders(day: str) -> Column:

@@ -83,8 +83,7 @@ def count_stops(
         )
         named = join_dimension(weeks, location_names(locations), "location_key")
         days = on_known_dates(named, dates).groupBy(*groups).agg(total.alias("stops_count"))
-        increments.append_once(days, name, clustered=True)
-        touched = increments.read_days(*increments.days_of_batch(name))
+        touched = increments.read_days(*increments.append_once(days, name, clustered=True))
         if touched is not None:
             totals = touched.groupBy(*groups).agg(total.alias("stops_count"))
             table.replace_partitions(totals, clustered=True)

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railstar import files
 from railstar.functions.columns import quoted
+from railstar.schemas import widened
 from railstar.sources.inline import inline_rows
 from railstar.tables.catalog import Database
 
@@ -43,11 +44,15 @@ def partition_filter(values: PartitionValues | None) -> Column:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A folder of Parquet partitions, with one writer at a time.
+    """A folder of Parquet partitions. Each partition has one writer at a time.
+
+    Every write first moves the rows of a partition together, splitting large partitions and
+    merging small ones, so that files are of even size. Pass ``clustered`` to save that shuffle
+    when each task already holds rows of a few partitions only.
 
     Attributes:
-        schema: The table's columns, partition columns included.
-        extensible: The files may hold further columns, which reads then discover.
+        schema: The declared columns, partition columns included. A write may bring further ones;
+            they join the table and are null in the rows that lack them.
         database: If given, every write keeps an external table there up to date. It is named like
             the folder.
     """
@@ -56,7 +61,6 @@ class PartitionedTable:
     path: str
     schema: StructType
     partition_by: Sequence[str]
-    extensible: bool = False
     database: Database | None = None
 
     def __post_init__(self) -> None:
@@ -67,13 +71,21 @@ class PartitionedTable:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    def stored_schema(self) -> StructType:
+        """The declared columns, then those that writes have added. No data file is opened."""
+        folder, schema = f"{self.path}/_columns", self.schema
+        for name in files.names(self.spark, folder):
+            written = files.read_json(self.spark, f"{folder}/{name}")
+            schema = widened(schema, StructType.fromJson(written))
+        return schema
+
     def read(self, where: PartitionValues | None = None) -> DataFrame | None:
-        """The rows of the matching partitions; None, with a warning, if nothing was ever written."""
+        """The rows of the matching partitions; None, with a warning, if none was ever written."""
         condition = partition_filter(where)
-        if files.is_empty(self.spark, self.path):
+        if not files.names(self.spark, self.path):
             log.warning("no data in table %s at %s", self.name, self.path)
             return None
-        return self._in_table_order(self._reader().parquet(self.path)).where(condition)
+        return self._scan(self.path).where(condition)
 
     def rows(self, where: PartitionValues | None = None) -> DataFrame:
         """Like ``read``, but a table that was never written is an empty one."""
@@ -82,132 +94,119 @@ class PartitionedTable:
 
     def days(self) -> list[date]:
         """The partitions of a table that is partitioned by a date, ascending."""
-        return self._days_in(self.path)
+        values = (name.partition("=")[2] for name in files.names(self.spark, self.path))
+        return [date.fromisoformat(value) for value in values if value[:1].isdigit()]
 
     def read_days(self, *days: date) -> DataFrame | None:
         """The rows of some date partitions; None if there are no such partitions.
 
-        Only those folders are listed, however many years the table holds.
+        Only the files of those are listed, however many years the table holds.
         """
-        folders = [f for f in map(self._day_folder, days) if files.exists(self.spark, f)]
-        if not folders:
-            return None
-        return self._in_table_order(self._reader().option("basePath", self.path).parquet(*folders))
+        folders = [self._day_folder(day) for day in self.days() if day in days]
+        return self._scan(*folders) if folders else None
 
     def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
-        """Add rows.
-
-        Like all writes it first moves the rows of a partition together, splitting large partitions
-        and merging small ones, so that files are of even size. Pass ``clustered`` to save that
-        shuffle when each task already holds rows of a few partitions only.
-        """
+        """Add rows."""
         self.recover()
-        self._writer(rows, clustered).mode("append").parquet(self.path)
-        self._register(rows.schema)
+        self._write(rows, self.path, clustered, mode="append")
+        self.register()
 
-    def append_once(self, rows: DataFrame, batch: str, *, clustered: bool = False) -> None:
-        """Add rows exactly once per ``batch`` name, wherever an earlier attempt stopped.
+    def append_once(self, rows: DataFrame, batch: str, *, clustered: bool = False) -> list[date]:
+        """Add rows exactly once per ``batch`` name, and return the date partitions they went to.
 
         The rows are written beside the table, marked as complete and then renamed into it. A
         repeated call finds the marker and only renames the files that are left.
         """
         self.recover()
-        staged = self._batch_folder(batch)
-        if not files.exists(self.spark, f"{staged}/_complete"):
-            self._overwrite(rows, staged, "static", clustered)
-            files.touch(self.spark, f"{staged}/_complete")
-        for file in files.walk(self.spark, staged):
-            files.move(self.spark, f"{staged}/{file}", f"{self.path}/{file}")
-        self._register(rows.schema)
-
-    def days_of_batch(self, batch: str) -> list[date]:
-        """The date partitions to which ``append_once`` added rows under this name."""
-        return self._days_in(self._batch_folder(batch))
+        staged = self._beside(f"batches/{batch}")
+        if not files.exists(self.spark, f"{staged.path}/_complete"):
+            self._write(rows, staged.path, clustered, scope="static")
+            files.touch(self.spark, f"{staged.path}/_complete")
+        left = files.names(self.spark, staged.path, len(self.partition_by) + 1)
+        files.move_all(self.spark, {f"{staged.path}/{n}": f"{self.path}/{n}" for n in left})
+        self.register()
+        return staged.days()
 
     def replace_partitions(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Replace the partitions that occur in ``rows`` and leave all others untouched."""
         self.recover()
-        self._overwrite(rows, self.path, "dynamic", clustered)
-        self._register(rows.schema)
+        self._write(rows, self.path, clustered)
+        self.register()
 
     def empty_day(self, day: date) -> None:
         """Replace the rows of one date partition by none."""
         nothing = inline_rows(self.spark, [], self.schema).drop(*self.partition_by)
         nothing.write.mode("overwrite").parquet(self._day_folder(day))
-        if self.database:
-            self.register()
+        self.register()
+
+    def draft(self) -> PartitionedTable:
+        """An empty table beside this one, for new partitions that are computed from the old."""
+        return self._beside(f"drafts/{_unique_name()}")
 
-    def rewrite_partitions(self, rows: DataFrame, changed: str) -> None:
-        """Replace partitions by ``rows`` that were computed from this same table.
+    def adopt_days(self, draft: PartitionedTable, days: Sequence[date]) -> None:
+        """Put some date partitions of a ``draft`` in the place of this table's.
 
-        A partition is replaced if the flag column ``changed`` is set on any of its rows. Swapping
-        a partition deletes it first, so the rows are saved beside the table beforehand, and
-        ``recover`` finishes from there if the swap is interrupted.
+        An overwrite deletes a partition just before it moves the new one in, which is too risky
+        when the old rows are the only source of the new. Here nothing is deleted: the old
+        partitions are kept in the draft's ``_backup`` folder, and ``recover`` completes an exchange
+        that was interrupted.
         """
-        journal = f"{self._rewrites}/{uuid.uuid4().hex}"
-        with files.staging_folder(self.spark, journal) as saved:
-            rows.write.parquet(saved)
-            intent = {"rows": saved, "schema": rows.schema.jsonValue(), "changed": changed}
-            files.write_json(self.spark, f"{journal}/_intent.json", intent)
-            self._finish_rewrite(journal)
+        files.write_json(self.spark, f"{draft.path}/_adopt.json", [str(day) for day in days])
+        self.recover()
 
     def recover(self) -> None:
-        """Finish a rewrite that was interrupted. Every write starts with this."""
-        for name in files.names(self.spark, self._rewrites):
-            self._finish_rewrite(f"{self._rewrites}/{name}")
+        """Complete the adoption of drafts. Every write starts with this."""
+        for name in files.names(self.spark, self._beside("drafts").path):
+            draft = self._beside(f"drafts/{name}")
+            if files.exists(self.spark, f"{draft.path}/_adopted"):
+                continue
+            days = files.read_json(self.spark, f"{draft.path}/_adopt.json")
+            if days is not None:
+                self._exchange(draft, [day for day in draft.days() if str(day) in days])
+                files.touch(self.spark, f"{draft.path}/_adopted")
 
     def register(self) -> None:
-        """Show the stored files in the catalog, as a new session without a metastore needs."""
-        if not files.is_empty(self.spark, self.path):
-            self._register(self.rows().schema if self.extensible else self.schema)
-
-    @property
-    def _rewrites(self) -> str:
-        return f"{self.path}_staging/rewrites"
+        """Show the stored files in the catalog, if the table has a database."""
+        if self.database:
+            files.make_folder(self.spark, self.path)
+            self.database.register(self.name, self.path, self.stored_schema(), self.partition_by)
 
-    def _batch_folder(self, batch: str) -> str:
-        return f"{self.path}_staging/batches/{batch}"
+    def _beside(self, folder: str) -> PartitionedTable:
+        return replace(self, path=f"{self.path}_staging/{folder}", database=None)
 
     def _day_folder(self, day: date) -> str:
         return f"{self.path}/{self.partition_by[0]}={day.isoformat()}"
 
-    def _days_in(self, folder: str) -> list[date]:
-        values = (unquote(name.partition("=")[2]) for name in files.names(self.spark, folder))
-        return sorted(map(date.fromisoformat, values))
-
-    def _finish_rewrite(self, journal: str) -> None:
-        if files.exists(self.spark, f"{journal}/_done"):
-            return
-        intent = files.read_json(self.spark, f"{journal}/_intent.json")
-        if intent is None:
-            return
-        saved = self.spark.read.schema(StructType.fromJson(intent["schema"])).parquet(intent["rows"])
-        partition = F.struct(*self.partition_by)
-        affected = saved.where(intent["changed"]).select(partition.alias("_partition")).distinct()
-        rows = saved.join(F.broadcast(affected), partition == F.col("_partition"), "left_semi")
-        rows = rows.drop(intent["changed"])
-        self._overwrite(rows, self.path, "dynamic", clustered=False)
-        self._register(rows.schema)
-        files.touch(self.spark, f"{journal}/_done")
-
-    def _reader(self) -> DataFrameReader:
-        reader = self.spark.read
-        return reader.option("mergeSchema", True) if self.extensible else reader.schema(self.schema)
-
-    def _in_table_order(self, rows: DataFrame) -> DataFrame:
-        declared = [name for name in self.schema.names if name in rows.columns]
-        further = [name for name in rows.columns if name not in declared]
-        return rows.select(*map(quoted, declared + further))
-
-    def _writer(self, rows: DataFrame, clustered: bool) -> DataFrameWriter:
+    def _exchange(self, draft: PartitionedTable, days: Sequence[date]) -> None:
+        backup = replace(draft, path=f"{draft.path}/_backup")
+        for day in days:
+            if files.exists(self.spark, self._day_folder(day)):
+                files.move(self.spark, self._day_folder(day), backup._day_folder(day))
+            files.move(self.spark, draft._day_folder(day), self._day_folder(day))
+        self.register()
+
+    def _scan(self, *folders: str) -> DataFrame:
+        schema = self.stored_schema()
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return rows.selectExpr(*map(quoted, schema.names))
+
+    def _write(
+        self,
+        rows: DataFrame,
+        path: str,
+        clustered: bool,
+        mode: str = "overwrite",
+        scope: str = "dynamic",
+    ) -> None:
+        known = self.stored_schema()
+        if widened(known, rows.schema) != known:
+            note = f"{self.path}/_columns/{_unique_name()}.json"
+            files.write_json(self.spark, note, rows.schema.jsonValue())
         arranged = rows if clustered else rows.hint("rebalance", *self.partition_by)
-        return arranged.write.partitionBy(*self.partition_by)
+        writer = arranged.write.mode(mode).option("partitionOverwriteMode", scope)
+        writer.partitionBy(*self.partition_by).parquet(path)
 
-    def _overwrite(self, rows: DataFrame, path: str, scope: str, clustered: bool) -> None:
-        writer = self._writer(rows, clustered).option("partitionOverwriteMode", scope)
-        writer.mode("overwrite").parquet(path)
 
-    def _register(self, schema: StructType) -> None:
-        if self.database:
-            files.make_folder(self.spark, self.path)
-            self.database.register(self.name, self.path, schema, self.partition_by)
+def _unique_name() -> str:
+    """A name that sorts after those given out before it."""
+    return f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
