@@ -26,9 +26,6 @@ class _Hadoop:
     def __init__(self, context: SparkContext) -> None:
         self.configuration = context._jsc.hadoopConfiguration()
         self.path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
-        self.paths_of = getattr(context._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
-        self.as_list = getattr(context._jvm, "java.util.Arrays").asList
-        self.join = getattr(context._jvm, "org.apache.hadoop.util.StringUtils").join
 
 
 _hadoop = lru_cache(maxsize=1)(_Hadoop)
@@ -57,11 +54,10 @@ def names(spark: SparkSession, folder: str, depth: int = 1) -> list[str]:
 
     A missing folder has none.
     """
-    hadoop = _hadoop(spark.sparkContext)
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
     system, pattern = _locate(spark, "/".join([literal, *[_VISIBLE_NAME] * depth]))
-    found = hadoop.join("\0", hadoop.as_list(hadoop.paths_of(system.globStatus(pattern))))
-    return sorted("/".join(path.split("/")[-depth:]) for path in found.split("\0") if path)
+    found = (status.getPath().toString() for status in system.globStatus(pattern))
+    return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -14,7 +14,7 @@ from railstar.functions.columns import any_not_null, quoted
 from railstar.functions.dates import strict_date
 from railstar.operators.calendar import distinct_days
 from railstar.operators.changes import count_changes
-from railstar.operators.star import attributes_by_key, star_count
+from railstar.operators.star import attributes_by_key, join_dimension, star_count
 from railstar.plans.jobs import Job, Outcome, Run
 from railstar.plans.warehouse import Warehouse
 from railstar.schemas import LOAD_DATE, STOP_TIMES, SURROGATE_KEY, record

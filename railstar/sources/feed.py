@@ -13,7 +13,7 @@ from railstar import files
 from railstar.functions.columns import computed_once
 from railstar.functions.json import STRICT_JSON, json_value, may_have_key
 from railstar.operators.sizing import estimated_bytes
-from railstar.schemas import END_TYPE, FEED_RECORDS, lower_cased, record
+from railstar.schemas import END_TYPE, FEED_RECORDS, lower_cased, record, widened
 from railstar.sources.inline import inline_rows
 from railstar.sources.landing import LandingZone, feed_area
 from railstar.sources.listing import list_files, source_file
