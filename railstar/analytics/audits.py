@@ -30,6 +30,7 @@ from railstar.schemas import (
     record,
 )
 from railstar.sources.feed import is_blank
+from railstar.workspace import materialize
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def field_usage(lines: DataFrame) -> DataFrame:
         "landing_day", F.explode(json_value("line", entries)).alias("record_type", "content")
     )
     content = F.try_variant_get("content", "$", entries.simpleString())
-    fields = records.select("landing_day", "record_type", F.explode(content).alias("field_name", "value"))
+    fields = records.select("*", F.explode(content).alias("field_name", "value"))
     usage = fields.groupBy("landing_day", "record_type", "field_name").agg(
         F.count("*").alias("present"), F.count_if(~F.is_variant_null("value")).alias("non_null")
     )
@@ -67,10 +68,41 @@ def field_usage(lines: DataFrame) -> DataFrame:
     return usage.withColumn("first_seen", F.min("landing_day").over(days_of_field))
 
 
+def broken_associations(associations: DataFrame, schedules: DataFrame) -> DataFrame:
+    """The associations that their ``landing_day``'s schedules contradict, once per train at fault.
+
+    An association says that two trains join, divide or follow on at a location. The ``problem`` is
+    ``unknown_train`` if one of them has no schedule, and ``not_calling`` if none takes it there.
+    """
+    train = ["landing_day", "cif_train_uid"]
+    visited = F.explode_outer(f"{STOP_LIST}.tiploc_code").alias("location")
+    calls = materialize(schedules.select(*train, visited).distinct())
+    trains = calls.select(*train, F.lit("not_calling").alias("problem")).distinct()
+
+    pair = ("main_train_uid", "assoc_train_uid")
+    stated = associations.select("landing_day", *pair, "category", "location").distinct()
+    parties = stated.withColumn("cif_train_uid", F.explode(F.array_distinct(F.array(*pair))))
+    at_fault = parties.join(calls, [*train, "location"], "left_anti").join(trains, train, "left")
+    return at_fault.select(*parties.columns, "problem").fillna("unknown_train", "problem")
+
+
+def unknown_codes(schedules: DataFrame, locations: DataFrame) -> DataFrame:
+    """The stop codes that the dimension lacks, with their stops and the code probably meant.
+
+    ``suggested_code`` is the smallest known code that differs only in case or padding, if any.
+    """
+    visits = schedules.select(F.explode(f"{STOP_LIST}.tiploc_code").alias("tiploc_code")).dropna()
+    used = visits.groupBy("tiploc_code").agg(F.count("*").alias("stops"))
+    unknown = join_dimension(used, locations.select("tiploc_code"), "tiploc_code", "left_anti")
+    plain = F.upper(F.trim("tiploc_code")).alias("plain")
+    lookalikes = locations.groupBy(plain).agg(F.min("tiploc_code").alias("suggested_code"))
+    return join_dimension(unknown.select("*", plain), lookalikes, "plain", "left").drop("plain")
+
+
 def calendar_coverage(schedules: DataFrame, dates: DataFrame) -> DataFrame:
     """A calendar over all valid schedule bounds; ``is_stored`` marks the days in the dimension."""
     bounds = F.array(strict_date("schedule_start_date"), strict_date("schedule_end_date"))
-    stored = dates.select(strict_date("date").alias("calendar_date"), F.lit(True).alias("is_stored"))
+    stored = dates.select(strict_date("date"), F.lit(True)).toDF("calendar_date", "is_stored")
     calendar = gapless_calendar(schedules.select(F.explode(bounds)))
     covered = join_dimension(calendar, stored.distinct(), "calendar_date", "left")
     return covered.fillna(False, "is_stored")

@@ -37,10 +37,7 @@ def forecast_stops(fact: DataFrame, history: Sequence[date], horizon: Sequence[d
     if not history or not horizon:
         return inline_rows(fact.sparkSession, [], FORECAST)
     history = sorted(history)
-    bases = {
-        day: ([past for past in history if past.weekday() == day.weekday()] or history)[-HISTORY_WEEKS:]
-        for day in horizon
-    }
+    bases = {target: _comparable_days(target, history) for target in horizon}
     day, needed = F.col("schedule_date"), sorted({*horizon}.union(*bases.values()))
     daily = timed(fact).groupBy("location_key", day).count()
     entries = F.collect_list(F.when(day.isin(needed), F.struct(day, "count")))
@@ -62,6 +59,11 @@ def forecast_stops(fact: DataFrame, history: Sequence[date], horizon: Sequence[d
     )
 
 
+def _comparable_days(target: date, history: Sequence[date]) -> Sequence[date]:
+    same_weekday = [day for day in history if day.weekday() == target.weekday()]
+    return (same_weekday or history)[-HISTORY_WEEKS:]
+
+
 def backtest_forecast(fact: DataFrame, held_out_days: int = 14) -> DataFrame:
     """Forecast the fact's last ``held_out_days`` dates from its earlier ones."""
     days = distinct_days(fact, "schedule_date")
@@ -69,7 +71,7 @@ def backtest_forecast(fact: DataFrame, held_out_days: int = 14) -> DataFrame:
 
 
 def _status_features() -> dict[str, Column]:
-    """Categories that hint at a train's status. The class is the signalling id's first character."""
+    """Categories that hint at a train's status. A signalling id starts with the train's class."""
     train_class = F.substring("schedule_segment.signalling_id", 1, 1)
     public = F.exists(f"{STOP_LIST}.public_departure", lambda time: time.isNotNull())
     features = {
@@ -133,7 +135,7 @@ def departure_profiles(fact: DataFrame) -> DataFrame:
 def cluster_locations(fact: DataFrame, clusters: int = 5, *, seed: int = 1) -> DataFrame:
     """Group locations by departure profile with k-means; ``distance`` is to the group's mean."""
     profiles = materialize(departure_profiles(fact))
-    if profiles.isEmpty():
+    if len(profiles.select("profile").distinct().take(2)) < 2:
         assigned = profiles.withColumn("cluster", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))

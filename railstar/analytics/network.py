@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railstar.functions.columns import any_not_null, computed_once
-from railstar.functions.dates import minute_of_day
+from railstar.functions.dates import MINUTES_PER_DAY, minute_of_day, working_minute
 from railstar.operators.calendar import expand_weeks, runs_on, with_running_span, with_validity
 from railstar.operators.graph import connected_components, least_costs, page_rank
 from railstar.operators.latest import latest_per_key
-from railstar.operators.nested import adjacent_pairs, explode_children
+from railstar.operators.nested import adjacent_pairs, children, explode_children
 from railstar.operators.star import join_dimension
 from railstar.schemas import RECORD_ORDER, SCHEDULE_KEY, SCHEDULE_VALIDITY, STOP_LIST
 from railstar.workspace import intermediate_results, materialize
@@ -62,6 +62,34 @@ def link_traffic(schedules: DataFrame) -> DataFrame:
     )
 
 
+def running_times(schedules: DataFrame) -> DataFrame:
+    """The fastest, median and slowest working time over each link between consecutive stops.
+
+    The time runs from leaving or passing one stop to reaching or passing the next, past midnight
+    if need be. It has 2,880 possible values, which bounds the state of the exact median.
+    """
+    stops = children(STOP_LIST, ["tiploc_code", "arrival", "departure", "pass"]).alias("stops")
+    pairs = F.inline(adjacent_pairs(F.col("stops"), "here", "there"))
+    leaves = F.coalesce(working_minute("here.departure"), working_minute("here.pass"))
+    reaches = F.coalesce(working_minute("there.arrival"), working_minute("there.pass"))
+    leg = computed_once(
+        from_code=F.col("here.tiploc_code"),
+        to_code=F.col("there.tiploc_code"),
+        minutes=F.pmod(reaches - leaves, F.lit(MINUTES_PER_DAY)),
+    )
+    legs = _current(schedules, stops).select(pairs).select(leg)
+    return (
+        legs.where("from_code != to_code AND minutes IS NOT NULL")
+        .groupBy("from_code", "to_code")
+        .agg(
+            F.count("*").alias("timings"),
+            F.min("minutes").alias("fastest"),
+            F.median("minutes").alias("median"),
+            F.max("minutes").alias("slowest"),
+        )
+    )
+
+
 def direct_services(schedules: DataFrame) -> DataFrame:
     """The schedules and runs that take a passenger from one location to another without a change.
 
@@ -90,9 +118,12 @@ def direct_services(schedules: DataFrame) -> DataFrame:
 
 
 def separate_networks(schedules: DataFrame) -> DataFrame:
-    """Each location's ``component``, named by its smallest code, and that component's size."""
-    routes = schedules.select(F.array_compact(_CODES).alias("codes"))
-    labels = connected_components(_visits(schedules).distinct(), _links(routes, F.col("codes")))
+    """Each location's ``component``, named by its smallest code, and that component's size.
+
+    The stops of a schedule are all linked to one of them, so a long route is a single hop.
+    """
+    routes = schedules.select(F.col(_CODES).alias("codes"), F.array_min(_CODES).alias("source"))
+    labels = connected_components(routes.select("source", F.explode("codes").alias("target")))
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
@@ -129,24 +160,29 @@ def fewest_trains(schedules: DataFrame, origins: DataFrame) -> DataFrame:
             boarded = join_dimension(boardings, reached, "node").groupBy("trip")
             boarded = boarded.agg(F.min("index").alias("index"), F.min("cost").alias("cost"))
             onward = F.slice("alighting", F.col("index") + 2, F.size("alighting"))
-            rides = patterns.join(boarded, "trip")
-            return rides.select(F.explode(onward).alias("node"), (F.col("cost") + 1).alias("cost")).dropna()
+            rides = patterns.join(boarded, "trip").withColumn("cost", F.col("cost") + 1)
+            return rides.select(F.explode(onward).alias("node"), "cost").dropna()
 
         start = origins.select(F.col("tiploc_code").alias("node"), F.lit(0).alias("cost"))
         needed = least_costs(start, ride)
     locations = _visits(schedules).distinct().join(needed, "node", "left")
-    return locations.select(F.col("node").alias("tiploc_code"), F.col("cost").alias("trains_needed"))
+    return locations.withColumnsRenamed({"node": "tiploc_code", "cost": "trains_needed"})
 
 
 def earliest_arrivals(
-    schedules: DataFrame, origins: DataFrame, day: date, *, leave_at: int = 360, change_time: int = 5
+    schedules: DataFrame,
+    origins: DataFrame,
+    day: date | None,
+    *,
+    leave_at: int = 6 * 60,
+    change_time: int = 5,
 ) -> DataFrame:
     """The first minute of ``day`` at which each other location can be reached from ``origins``.
 
     The journey starts at the minute ``leave_at`` or later, every change takes ``change_time``
     minutes, and no ride ends at an earlier clock time than it began.
     """
-    running = schedules.where(runs_on(F.lit(day), *SCHEDULE_VALIDITY))
+    running = schedules.where(runs_on(F.lit(day).cast("date"), *SCHEDULE_VALIDITY))
     fields = ["tiploc_code", "public_arrival", "public_departure"]
     stops = explode_children(running, STOP_LIST, fields, ["record_id"], position_as="position")
     calls = stops.select(
@@ -158,6 +194,10 @@ def earliest_arrivals(
         ),
     ).where(F.col("node").isNotNull() & any_not_null(["arrival", "departure"]))
 
+    def precedes_arrival(boarding: Column) -> Column:
+        earlier_stop = boarding["position"] < F.col("position")
+        return earlier_stop & (boarding["departure"] <= F.col("arrival"))
+
     with intermediate_results(schedules.sparkSession) as save:
         calls = save(calls)
 
@@ -167,11 +207,7 @@ def earliest_arrivals(
             boarded = caught.groupBy("trip").agg(
                 F.collect_list(F.struct("position", "departure")).alias("boardings")
             )
-            on_board = F.exists(
-                "boardings",
-                lambda b: (b["position"] < F.col("position")) & (b["departure"] <= F.col("arrival")),
-            )
-            arrivals = calls.join(boarded, "trip").where(on_board)
+            arrivals = calls.join(boarded, "trip").where(F.exists("boardings", precedes_arrival))
             return arrivals.select("node", F.col("arrival").alias("cost"))
 
         # An origin counts as reached just in time to change. No ride can arrive that early, as
@@ -179,4 +215,4 @@ def earliest_arrivals(
         start = save(origins.select(F.col("tiploc_code").alias("node")))
         reached = least_costs(start.withColumn("cost", F.lit(leave_at - change_time)), ride)
         elsewhere = materialize(reached.join(start, "node", "left_anti"))
-    return elsewhere.select(F.col("node").alias("tiploc_code"), F.col("cost").alias("arrival_minute"))
+    return elsewhere.withColumnsRenamed({"node": "tiploc_code", "cost": "arrival_minute"})

@@ -87,14 +87,14 @@ def interchange_connections(
 
     # All who are ready in one minute take the first departure, except those who came on the very
     # train that leaves then alone. They wait until that train's run of lone departures ends.
-    stranded = ((first_departures == 1) & F.col("own_departure").eqNullSafe(first_minute)).cast("int")
+    stranded = (first_departures == 1) & F.col("own_departure").eqNullSafe(first_minute)
     same_train_next = (next_departures == 1) & F.col("leaves_again").eqNullSafe(next_minute)
     other_train_minute = F.last(F.when(leaves & ~same_train_next, next_minute), True).over(from_now)
 
     waits = board.select(
         *_LOCATION_DAY,
         "arrivals",
-        stranded.alias("stranded"),
+        stranded.cast("int").alias("stranded"),
         (first_minute - minute + change_time).alias("wait"),
         (other_train_minute - minute + change_time).alias("stranded_wait"),
     ).where(F.col("arrivals") > 0)

@@ -1,23 +1,17 @@
-"""What the bronze schedules say: journeys, revisions, and which schedule applies on a day."""
+"""What the bronze schedules say: which one applies on a day, and how they were revised."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railstar.functions.columns import any_not_null
-from railstar.functions.dates import MINUTES_PER_DAY, minute_of_day, strict_date
+from railstar.functions.dates import week_start
 from railstar.functions.keys import content_digest
-from railstar.operators.calendar import (
-    WEEK_COLUMNS,
-    expand_calendar,
-    expand_days,
-    expand_weeks,
-    with_validity,
-)
+from railstar.operators.calendar import count_per_day, expand_weeks, has_weekday, with_validity
 from railstar.operators.changes import snapshot_changes
 from railstar.operators.latest import latest_per_key
-from railstar.operators.nested import adjacent_pairs, children
+from railstar.operators.nested import children
 from railstar.schemas import LOAD_DATE, SCHEDULE_KEY, SCHEDULE_VALIDITY, STOP_LIST, STOP_TIMES
 
 # Short-term planning indicators, weakest first: permanent, overlay, new, cancellation.
@@ -28,75 +22,66 @@ _TRAIN, _INDICATOR = "cif_train_uid", "cif_stp_indicator"
 _REVISABLE = ("train_status", "atoc_code", "schedule_end_date", "schedule_days_runs")
 
 
-def _claim() -> Column:
-    """Orders the records that run on one day: by indicator, then start date, then arrival."""
-    strength = F.coalesce(F.array_position(F.lit(list(INDICATORS)), F.col(_INDICATOR)), F.lit(0))
-    start = strict_date("schedule_start_date")
-    return F.struct(strength.cast("int").alias("strength"), start.alias("start"), "record_id")
+def winning_records(schedules: DataFrame, *by: str) -> DataFrame:
+    """Per ``by`` columns, train and running date: the record that applies, of ``candidates``.
 
-
-def _indicator(claim: Column) -> Column:
-    return F.get(F.lit(list(INDICATORS)), claim["strength"] - 1)
+    The strongest indicator wins, an unknown one being the weakest; then the latest start date; then
+    the last to arrive. The winner is an aggregate, so a train may have any number of records.
+    """
+    indicators = F.lit(list(INDICATORS))
+    strength = F.coalesce(F.array_position(indicators, F.col(_INDICATOR)), F.lit(0)).cast("int")
+    # Only valid dates have running days, and those sort as text as they do in time.
+    claim = F.struct(strength.alias("strength"), "schedule_start_date", "record_id")
+    claims = schedules.select(*by, _TRAIN, claim.alias("claim"), *SCHEDULE_VALIDITY)
+    winners = count_per_day(
+        expand_weeks(with_validity(claims, *SCHEDULE_VALIDITY)),
+        [*by, _TRAIN],
+        "schedule_date",
+        "candidates",
+        claim=lambda weekday: F.max(F.when(has_weekday(weekday), F.col("claim"))),
+    )
+    indicator = F.get(indicators, F.col("claim.strength") - 1).alias(_INDICATOR)
+    cancelled = F.col("claim.strength") == INDICATORS.index(CANCELLATION) + 1
+    day = (*by, _TRAIN, "schedule_date")
+    return winners.select(
+        *day, "claim.record_id", indicator, cancelled.alias("cancelled"), "candidates"
+    )
 
 
 def effective_timetable(schedules: DataFrame) -> DataFrame:
     """Per load, train and running date: the record that applies, and how many competed for it."""
     valid = schedules.where(F.col(_TRAIN).isNotNull() & F.col(_INDICATOR).isin(*INDICATORS))
-    claims = valid.select(
-        F.col(LOAD_DATE).alias("load_date"), _TRAIN, _claim().alias("claim"), *SCHEDULE_VALIDITY
-    )
-    day = ("load_date", _TRAIN, "schedule_date")
-    winners = (
-        expand_calendar(claims, *SCHEDULE_VALIDITY, "schedule_date")
-        .groupBy(*day)
-        .agg(F.max("claim").alias("claim"), F.count("*").alias("candidates"))
-    )
-    indicator = _indicator(F.col("claim"))
-    return winners.select(
-        *day,
-        "claim.record_id",
-        indicator.alias(_INDICATOR),
-        (indicator == CANCELLATION).alias("cancelled"),
-        "candidates",
-    )
+    return winning_records(valid.withColumnRenamed(LOAD_DATE, "load_date"), "load_date")
 
 
 def effective_stop_counts(schedules: DataFrame) -> DataFrame:
     """Timed stops per date and location in one load: of all records, and of those that apply.
 
     Records with an unknown indicator apply only where nothing else runs. The winners are found on
-    narrow rows; the stop lists join them afterwards, once per record.
+    narrow rows; the stop lists join them afterwards and are counted a week at a time.
     """
     records = schedules.where(F.col(_TRAIN).isNotNull())
-    claims = records.select(_TRAIN, _claim().alias("claim"), *SCHEDULE_VALIDITY)
-    winners = (
-        expand_calendar(claims, *SCHEDULE_VALIDITY, "schedule_date")
-        .groupBy(_TRAIN, "schedule_date")
-        .agg(F.max("claim").alias("claim"))
-        .where(~_indicator(F.col("claim")).eqNullSafe(CANCELLATION))
+    won = (
+        winning_records(records)
+        .where(~F.col("cancelled"))
+        .groupBy("record_id", week_start("schedule_date").alias("week_start"))
+        .agg(F.expr("bit_or(shiftleft(1, weekday(schedule_date))) AS won_days"))
     )
-    won = winners.groupBy("claim.record_id").agg(F.collect_list("schedule_date").alias("won"))
-
     counted = F.filter(
         children(STOP_LIST, ["tiploc_code", *STOP_TIMES]),
         lambda stop: stop["tiploc_code"].isNotNull() & any_not_null(stop[t] for t in STOP_TIMES),
     )
     routes = records.select("record_id", counted["tiploc_code"].alias("codes"), *SCHEDULE_VALIDITY)
-    planned = expand_calendar(routes, *SCHEDULE_VALIDITY, "schedule_date").select(
-        "schedule_date", "codes", F.lit(False).alias("applies")
-    )
-    effective = routes.join(won.hint("merge"), "record_id").select(
-        F.explode("won").alias("schedule_date"), "codes", F.lit(True).alias("applies")
-    )
-    return (
-        planned.unionByName(effective)
-        .select("schedule_date", F.explode("codes").alias("tiploc_code"), "applies")
-        .groupBy("schedule_date", "tiploc_code")
-        .agg(
-            F.count_if(~F.col("applies")).alias("planned_stops"),
-            F.count_if("applies").alias("effective_stops"),
-        )
-    )
+    weeks = expand_weeks(with_validity(routes, *SCHEDULE_VALIDITY))
+    # Spark's estimates ignore what an expansion adds, so it mustn't pick a side to broadcast.
+    decided = weeks.join(won.hint("merge"), ["record_id", "week_start"], "left")
+    return count_per_day(
+        decided.withColumn("tiploc_code", F.explode("codes")),
+        ["tiploc_code"],
+        "schedule_date",
+        "planned_stops",
+        effective_stops=lambda weekday: F.count_if(has_weekday(weekday, "won_days")),
+    ).select("schedule_date", "tiploc_code", "planned_stops", "effective_stops")
 
 
 def schedule_revisions(schedules: DataFrame) -> DataFrame:
@@ -105,38 +90,8 @@ def schedule_revisions(schedules: DataFrame) -> DataFrame:
     Stop lists are compared by digest, so they never go through a shuffle.
     """
     digest = content_digest(*_REVISABLE, "schedule_segment").alias("digest")
-    versions = schedules.select(F.col(LOAD_DATE).alias("load_date"), *SCHEDULE_KEY, "record_id", digest)
+    loads = schedules.withColumnRenamed(LOAD_DATE, "load_date")
+    versions = loads.select("load_date", *SCHEDULE_KEY, "record_id", digest)
     snapshots = latest_per_key(versions, ["load_date", *SCHEDULE_KEY], ["record_id"])
-    changes = snapshot_changes(snapshots, versions, SCHEDULE_KEY, "load_date", "digest", "record_id")
+    changes = snapshot_changes(snapshots, loads, SCHEDULE_KEY, "load_date", "digest", "record_id")
     return changes.withColumnsRenamed({"old_id": "old_record_id", "new_id": "new_record_id"})
-
-
-def journey_summaries(schedules: DataFrame) -> DataFrame:
-    """Ends, calls and duration of each schedule with two stops or more. Needs no shuffle.
-
-    A public time that is earlier than the one before it marks a midnight.
-    """
-    stops, times = F.col("stops"), F.col("times")
-
-    def public(stop: Column) -> list[Column]:
-        return [stop["public_arrival"], stop["public_departure"]]
-
-    minutes = F.flatten(F.transform(stops, lambda stop: F.array(*map(minute_of_day, public(stop)))))
-    journeys = (
-        schedules.select("record_id", children(STOP_LIST, ["tiploc_code", *STOP_TIMES]).alias("stops"))
-        .where(F.array_size(stops) >= 2)
-        .withColumn("times", F.array_compact(minutes))
-    )
-    legs = adjacent_pairs(times, "earlier", "later")
-    midnights = F.size(F.filter(legs, lambda leg: leg["later"] < leg["earlier"]))
-    span = F.try_element_at(times, F.lit(-1)) - F.get(times, 0)
-    return journeys.withColumn("midnights", F.when(F.size(times) >= 2, midnights)).select(
-        "record_id",
-        F.get(stops, 0)["tiploc_code"].alias("origin"),
-        F.element_at(stops, -1)["tiploc_code"].alias("destination"),
-        F.size(stops).alias("stop_count"),
-        F.size(F.filter(stops, lambda stop: any_not_null(public(stop)))).alias("public_calls"),
-        F.size(F.array_compact(stops["pass"])).alias("passes"),
-        "midnights",
-        (span + F.col("midnights") * MINUTES_PER_DAY).alias("journey_minutes"),
-    )

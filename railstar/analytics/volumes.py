@@ -16,26 +16,37 @@ from railstar.tables.catalog import Database
 
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
-# A train's calls are summed per week before the large location dimension is joined. That also
-# shrinks the rows that the two distinct counts have to copy.
+# A train's calls are summed per week before the large location dimension is joined. The two
+# grouping sets then leave one row per train and one per location name, ready to be counted.
 WEEKLY_STOPS_BY_STATUS_AND_OPERATOR = """
-WITH calls AS (
+WITH statuses AS (
+    SELECT surrogate_key, code, min(description) OVER (PARTITION BY code) AS description
+    FROM {statuses}
+),
+calls AS (
     SELECT d.iso_week, f.train_status_key, f.atoc_code, f.cif_train_uid, f.location_key,
            count(*) AS stops
     FROM {fact} f
     JOIN {dates} d ON d.surrogate_key = f.schedule_date_key
     WHERE f.public_arrival IS NOT NULL OR f.public_departure IS NOT NULL OR f.pass IS NOT NULL
     GROUP BY ALL
+),
+members AS (
+    SELECT c.iso_week, s.code AS status_code, c.atoc_code, s.description AS status,
+           c.cif_train_uid AS train, l.description AS location,
+           grouping(c.cif_train_uid) = 0 AS per_train, sum(c.stops) AS stops
+    FROM calls c
+    JOIN statuses s ON s.surrogate_key = c.train_status_key
+    JOIN {locations} l ON l.surrogate_key = c.location_key
+    GROUP BY c.iso_week, s.code, c.atoc_code, s.description,
+             GROUPING SETS ((c.cif_train_uid), (l.description))
 )
-SELECT c.iso_week, s.code AS status_code, c.atoc_code,
-       min(s.description) AS status,
-       sum(c.stops) AS stops_count,
-       count(DISTINCT c.cif_train_uid) AS trains,
-       count(DISTINCT l.description) AS locations
-FROM calls c
-JOIN {statuses} s ON s.surrogate_key = c.train_status_key
-JOIN {locations} l ON l.surrogate_key = c.location_key
-GROUP BY c.iso_week, s.code, c.atoc_code
+SELECT iso_week, status_code, atoc_code, status,
+       sum(stops) FILTER (WHERE per_train) AS stops_count,
+       count(train) AS trains,
+       count(location) AS locations
+FROM members
+GROUP BY ALL
 """
 
 
@@ -59,7 +70,10 @@ def calendar_rollup(counts: DataFrame) -> DataFrame:
         F.sum("stops_count").alias("stops_count")
     )
     starts = {"week": week_start(day), "month": F.trunc(day, "month"), "all": F.lit(None)}
-    periods = [F.struct(F.lit(p).alias("period"), s.alias("period_start")) for p, s in starts.items()]
+    periods = [
+        F.struct(F.lit(period).alias("period"), start.alias("period_start"))
+        for period, start in starts.items()
+    ]
     return (
         days.select(F.inline(F.array(*periods)), location, "stops_count")
         .groupBy("period", "period_start", location)

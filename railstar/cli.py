@@ -13,9 +13,11 @@ from railstar.plans.jobs import Outcome
 from railstar.plans.mart import rebuild_mart, refresh_stops_count
 from railstar.plans.restore import RESTORABLE, restore
 from railstar.plans.warehouse import DATABASE, MART_TABLE, Warehouse
+from railstar.reports import REPORTS
 from railstar.session import build_session
 from railstar.sources.exports import read_export
 from railstar.sources.landing import LandingZone
+from railstar.streaming.feed import feed_to_bronze
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -74,6 +76,14 @@ def _parser() -> argparse.ArgumentParser:
     catch_up.add_argument("first", type=date.fromisoformat)
     catch_up.add_argument("last", type=date.fromisoformat)
 
+    stream = add("stream", _stream)
+    stream.add_argument("--landing", required=True, help="the folder where files land")
+    stream.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
+
+    report = add("report", _report)
+    report.add_argument("name", choices=REPORTS)
+    report.add_argument("--output", help="a new folder to write all rows to, as Parquet")
+
     add("refresh-mart", _refresh_mart)
     add("dedup-fact", _dedup_fact)
     add("status", _status)
@@ -94,7 +104,7 @@ def _daily_load(warehouse: Warehouse, options: argparse.Namespace) -> DailyLoad:
     return DailyLoad(warehouse, zone, latest_extraction_only=options.latest_extraction_only)
 
 
-def _report(day: date, outcomes: Mapping[str, Outcome]) -> None:
+def _print_outcomes(day: date, outcomes: Mapping[str, Outcome]) -> None:
     for table, outcome in outcomes.items():
         print(f"{day} {table}: {outcome}")
 
@@ -109,14 +119,29 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
     outcomes = _daily_load(warehouse, options).run(
         options.date, options.table or [MART_TABLE], upstream=options.upstream, again=options.again
     )
-    _report(options.date, outcomes)
+    _print_outcomes(options.date, outcomes)
 
 
 def _catch_up(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Load a range of days in order, then rebuild the mart."""
     days = _daily_load(warehouse, options).catch_up(options.first, options.last)
     for day, outcomes in days.items():
-        _report(day, outcomes)
+        _print_outcomes(day, outcomes)
+
+
+def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Append the feed files that are new since the last call to bronze."""
+    zone = LandingZone(warehouse.spark, options.landing)
+    feed_to_bronze(zone, warehouse, interval=options.every).awaitTermination()
+
+
+def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Show the first rows of a report or audit, or write all of them."""
+    rows = REPORTS[options.name](warehouse)
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show(truncate=False)
 
 
 def _refresh_mart(warehouse: Warehouse, _: argparse.Namespace) -> None:
@@ -126,7 +151,7 @@ def _refresh_mart(warehouse: Warehouse, _: argparse.Namespace) -> None:
 
 def _dedup_fact(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Remove repeated rows from the fact."""
-    remove_repeated_rows(warehouse.fact)
+    print(f"{len(remove_repeated_rows(warehouse.fact))} dates rewritten")
 
 
 def _status(warehouse: Warehouse, _: argparse.Namespace) -> None:

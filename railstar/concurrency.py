@@ -14,7 +14,9 @@ Result = TypeVar("Result")
 MAX_THREADS = 16
 
 
-def in_callers_job_group(spark: SparkSession, action: Callable[..., Result]) -> Callable[..., Result]:
+def in_callers_job_group(
+    spark: SparkSession, action: Callable[..., Result]
+) -> Callable[..., Result]:
     """Wrap ``action`` so that another thread runs it with this thread's job group and tags."""
     return inheritable_thread_target(spark)(action)
 

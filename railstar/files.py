@@ -49,13 +49,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def literal(path: str) -> str:
+    """A glob pattern that matches ``path`` alone. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def names(spark: SparkSession, folder: str, depth: int = 1) -> list[str]:
     """The visible entries ``depth`` levels below ``folder``, as sorted paths relative to it.
 
     A missing folder has none.
     """
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    system, pattern = _locate(spark, "/".join([literal, *[_VISIBLE_NAME] * depth]))
+    system, pattern = _locate(spark, "/".join([literal(folder), *[_VISIBLE_NAME] * depth]))
     found = (status.getPath().toString() for status in system.globStatus(pattern))
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 

@@ -32,11 +32,6 @@ def all_null(columns: Iterable[ColumnOrName]) -> Column:
     return ~any_not_null(columns)
 
 
-def none_null(columns: Iterable[ColumnOrName]) -> Column:
-    """True where every column has a value."""
-    return reduce(operator.and_, (as_column(c).isNotNull() for c in columns), F.lit(True))
-
-
 def list_length(items: ColumnOrName) -> Column:
     """The number of elements of an array, 0 for a null one."""
     return F.coalesce(F.array_size(items), F.lit(0))

@@ -45,6 +45,12 @@ def minute_of_day(text: ColumnOrName, *, half_minutes: bool = False) -> Column:
     return F.when(text.rlike(_CLOCK + (r"H?\z" if half_minutes else r"\z")), digits - hours * 40)
 
 
+def working_minute(text: ColumnOrName) -> Column:
+    """Minutes since midnight of a working time, whose final ``H`` adds half a minute; else null."""
+    half = F.when(as_column(text).endswith("H"), 0.5).otherwise(0.0)
+    return minute_of_day(text, half_minutes=True) + half
+
+
 def hour_of(minute: ColumnOrName) -> Column:
     """The hour in which a minute of the day falls."""
     return (as_column(minute) / 60).cast("int")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
 from railstar.functions.columns import ColumnOrName, as_column
 
@@ -14,13 +14,18 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def json_value(text: ColumnOrName, schema: DataType) -> Column:
     """``text`` parsed as exactly one JSON value of the given shape, else null.
 
-    Spark's parser stops after the first value and would accept two records glued together.
-    Parsing the text as the content of a list makes it read to the end.
+    Spark's parser stops after the first value and would accept two records glued together. So the
+    text is parsed as the content of a list, and counts only if a marker after that list is reached.
     """
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), STRICT_JSON)
-    # The lambda names the parsed list, so that using it twice doesn't parse twice.
-    single = F.transform(F.array(values), lambda v: F.when(F.array_size(v) == 1, F.get(v, 0)))
-    return F.get(single, 0)
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"reached":true}'))
+    wrapper = StructType().add("values", ArrayType(schema)).add("reached", BooleanType())
+
+    def only_value(parsed: Column) -> Column:
+        is_whole = parsed["reached"] & (F.array_size(parsed["values"]) == 1)
+        return F.when(is_whole, F.get(parsed["values"], 0))
+
+    # A lambda names the parsed text, so that using it three times doesn't parse it three times.
+    return F.get(F.transform(F.array(F.from_json(wrapped, wrapper, STRICT_JSON)), only_value), 0)
 
 
 def may_have_key(text: ColumnOrName, key: str) -> Column:

@@ -2,7 +2,7 @@
 
 A range is expanded in two steps. ``expand_weeks`` gives one row per week, with that week's running
 days as seven bits; ``expand_days`` turns those into dates. A shuffle placed between the two moves
-up to seven times fewer rows than one placed after.
+up to seven times fewer rows than one placed after, and ``count_per_day`` needs no dates at all.
 
 Bounds are ``yyyy-MM-dd`` text and inclusive. A mask has one flag per weekday, Monday first, and
 only ``1`` means running. Null, invalid or reversed bounds give no dates rather than an error.
@@ -10,13 +10,14 @@ only ``1`` means running. Null, invalid or reversed bounds give no dates rather
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railstar.functions.columns import ColumnOrName, as_column, quoted
-from railstar.functions.dates import iso_week, iso_weekday, strict_date, week_start
+from railstar.functions.dates import iso_week, iso_weekday, strict_date
 
 VALIDITY_COLUMNS = ("_first", "_last", "_weekdays")
 WEEK_COLUMNS = ("week_start", "running_days")
@@ -60,18 +61,18 @@ def with_running_span(rows: DataFrame, start: str, end: str, mask: str) -> DataF
 
 
 def with_validity(
-    rows: DataFrame, start: str, end: str, mask: str, *, within: DataFrame | None = None
+    rows: DataFrame, start: str, end: str, mask: str, *, within: tuple[date, date] | None = None
 ) -> DataFrame:
     """Parse the three text columns into the ``VALIDITY_COLUMNS`` that ``expand_weeks`` takes.
 
-    Parse before multiplying the rows in other ways. ``within`` is a one-column table of dates;
-    ranges are cut to its span, so that one ending in 9999 expands only as far as it can be used.
+    Parse before multiplying the rows in other ways. Ranges are cut to the span ``within``, so that
+    one ending in 9999 expands only as far as it can be used.
     """
     first, last = strict_date(start), strict_date(end)
     if within is not None:
-        span = within.toDF("day").agg(F.struct(F.min("day"), F.max("day"))).scalar()
-        first = F.when(first.isNotNull(), F.greatest(first, span["col1"]))
-        last = F.when(last.isNotNull(), F.least(last, span["col2"]))
+        earliest, latest = (F.lit(day.isoformat()).cast("date") for day in within)
+        first = F.when(first < earliest, earliest).otherwise(first)
+        last = F.when(last > latest, latest).otherwise(last)
     flags = (f"if(substr({quoted(mask)}, {bit + 1}, 1) = '1', {1 << bit}, 0)" for bit in range(7))
     parsed = {"_first": first, "_last": last, "_weekdays": F.expr(" + ".join(flags))}
     return rows.withColumns(parsed).drop(start, end, mask)
@@ -107,6 +108,33 @@ def expand_days(weeks: DataFrame, day: str) -> DataFrame:
     )
 
 
+def has_weekday(weekday: int, days: str = "running_days") -> Column:
+    """Whether a set of days holds ``weekday``, which is 0 for Monday."""
+    return F.expr(f"getbit({quoted(days)}, {weekday}) = 1")
+
+
+def count_per_day(
+    weeks: DataFrame,
+    by: Sequence[str],
+    day: str,
+    count_as: str,
+    **further: Callable[[int], Column],
+) -> DataFrame:
+    """Count the rows of ``expand_weeks`` per ``by`` columns and running date, named ``day``.
+
+    The seven days of a week are aggregated side by side, and only the results become dates. Each of
+    ``further`` gives one more aggregate for a weekday; use ``has_weekday`` to select its rows.
+    """
+    measures = {count_as: lambda weekday: F.count_if(has_weekday(weekday)), **further}
+
+    def summary(weekday: int) -> Column:
+        values = (measure(weekday).alias(name) for name, measure in measures.items())
+        return F.struct(F.date_add("week_start", weekday).alias(day), *values)
+
+    totals = weeks.groupBy(*by, "week_start").agg(F.array(*map(summary, range(7))).alias("_days"))
+    return totals.select(*by, F.inline("_days")).where(F.col(count_as) > 0)
+
+
 def expand_calendar(rows: DataFrame, start: str, end: str, mask: str, day: str) -> DataFrame:
     """Replace each row's range and mask by one row per running date, named ``day``."""
     return expand_days(expand_weeks(with_validity(rows, start, end, mask)), day)
@@ -145,3 +173,9 @@ def distinct_days(rows: DataFrame, day: ColumnOrName) -> list[date]:
     """The distinct non-null dates of a column, ascending. The calendar bounds their number."""
     days = rows.select(as_column(day).alias("day")).dropna().distinct()
     return sorted(row.day for row in days.collect())
+
+
+def date_span(rows: DataFrame, day: ColumnOrName) -> tuple[date, date]:
+    """The first and last date of a column. Without any, the span is reversed and so holds none."""
+    first, last = rows.agg(F.min(day), F.max(day)).first()
+    return (date.max, date.min) if first is None else (first, last)

@@ -18,44 +18,45 @@ LINKS_PER_BLOCK = 1_000_000
 ITERATIONS_PER_WRITE = 5
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` a ``label`` that exactly the nodes of its component share.
 
-    Each iteration merges every node into its first neighbour in hash order and keeps the links
-    between different merged nodes. The graph shrinks as it goes, and the hash order makes the
-    number of iterations logarithmic even on a long chain.
+    A node that is linked only to itself is a component of its own; links with a null are ignored.
+
+    Each iteration moves every node twice to its first neighbour in hash order, merges those that
+    end up together and keeps the links between the others. The graph shrinks as it goes, and the
+    hash order makes the number of iterations logarithmic even on a long chain.
     """
-    with intermediate_results(nodes.sparkSession) as save:
-        links = save(_proper_links(links))
-        merges = []
-        while not links.isEmpty():
-            merges.append(save(_first_neighbours(links)))
+    with intermediate_results(links.sparkSession) as save:
+        links, merges = save(_undirected(links.dropna())), []
+        while not merges or not links.isEmpty():
+            first = _first_neighbours(links, seed=len(merges))
+            merges.append(save(_relabel(first, "label", first)))
             contracted = _relabel(_relabel(links, "source", merges[-1]), "target", merges[-1])
-            links = save(_proper_links(contracted))
+            links = save(_undirected(contracted.where("source != target")))
         # Composing from the last and smallest merge backwards joins each one only once.
-        labels = None
-        for merge in [*reversed(merges), nodes.select("node", F.col("node").alias("label"))]:
-            labels = merge if labels is None else _relabel(merge, "label", labels)
+        labels = merges.pop()
+        for merge in reversed(merges):
+            labels = _relabel(merge, "label", labels)
         return materialize(labels)
 
 
-def _proper_links(links: DataFrame) -> DataFrame:
-    ends = ("source", "target")
-    undirected = links.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
-    return undirected.where(F.col("source") != F.col("target")).distinct()
+def _undirected(links: DataFrame) -> DataFrame:
+    ends = ("least(source, target) AS source", "greatest(source, target) AS target")
+    return links.selectExpr(*ends).distinct()
 
 
-def _first_neighbours(links: DataFrame) -> DataFrame:
+def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
     ends = ("source", "target")
-    ranked = [F.struct(F.xxhash64(end).alias("rank"), F.col(end).alias("node")) for end in ends]
+    ranked = (F.expr(f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)") for end in ends)
     offers = links.select(F.explode(F.array(*ends)).alias("node"), F.least(*ranked).alias("first"))
-    return offers.groupBy("node").agg(F.min("first")["node"].alias("label"))
+    return offers.where("node IS NOT NULL").groupBy("node").agg(F.expr("min(first).node AS label"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    lookup = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
+    lookup = labels.selectExpr(f"node AS {column}", "label AS _label")
     relabelled = rows.join(lookup, column, "left")
-    return relabelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return relabelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
 def least_costs(start: DataFrame, expand: Callable[[DataFrame], DataFrame]) -> DataFrame:

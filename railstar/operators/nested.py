@@ -21,7 +21,7 @@ def explode_children(
     rows: DataFrame,
     path: str,
     fields: Sequence[str],
-    keep: Sequence[str],
+    keep: Sequence[str] = (),
     *,
     position_as: str | None = None,
 ) -> DataFrame:

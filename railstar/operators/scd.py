@@ -105,7 +105,8 @@ def pair_by_key(
 
     def joined(matchable: DataFrame, equals: str) -> DataFrame:
         on = " AND ".join(f"old_{number} {equals} new_{number}" for number in range(len(keys)))
-        return side(matchable, "old").join(side(new, "new"), F.expr(on), "full").select("old", "new")
+        pairs = side(matchable, "old").join(side(new, "new"), F.expr(on), "full")
+        return pairs.select("old", "new")
 
     if match_null_keys:
         return joined(old, "<=>")
@@ -113,8 +114,8 @@ def pair_by_key(
     # would all meet in one task.
     keyless = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
     unmatchable = old.where(keyless).selectExpr("struct(*) AS old")
-    pairs = joined(old.where(f"NOT ({keyless})"), "=")
-    return pairs.unionByName(unmatchable, allowMissingColumns=True)
+    matched = joined(old.where(f"NOT ({keyless})"), "=")
+    return matched.unionByName(unmatchable, allowMissingColumns=True)
 
 
 def _attributes(rows: DataFrame, keys: Sequence[str], surrogate_key: str | None) -> list[str]:

@@ -1,13 +1,17 @@
-"""Size checks that choose between plans without running a job."""
+"""Size checks that choose between plans, and an even spread of rows over tasks."""
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-MAX_TASKS = 100_000
+from railstar.sources.inline import inline_rows
 
-# Spark takes a relation of unknown size for exabytes.
-_UNKNOWN_BYTES = 2**56
+LEAST_ROWS_PER_TASK = 25_000
+MOST_ROWS_PER_TASK = 10_000_000
+MOST_TASKS = 100_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -21,12 +25,26 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def tasks_for(rows: DataFrame, *, least_bytes: int, most_bytes: int) -> int:
-    """How many tasks should share work that grows with ``rows``.
+def spread_by_date(rows: DataFrame, sizes: DataFrame, salt: str) -> DataFrame:
+    """Shuffle ``rows`` so that each task gets an equal share, from as few dates as possible.
 
-    That is one per core, as long as each gets between ``least_bytes`` and ``most_bytes``.
+    ``sizes`` has two columns: a date column of ``rows``, and for each of its values the number of
+    rows that the tasks will produce from it. The calendar bounds that table, so it is collected.
+    The dates are laid end to end and cut into equal lengths, and a hash of ``salt`` places a row
+    within its date. Unlike ``repartitionByRange`` this needs no trial run of ``rows``.
     """
-    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    if size >= _UNKNOWN_BYTES:
-        return cores
-    return min(max(min(cores, size // least_bytes), size // most_bytes + 1), MAX_TASKS)
+    spark, day = rows.sparkSession, sizes.columns[0]
+    lengths = {when: max(size, 1) for when, size in sorted(sizes.collect())}
+    if not lengths:
+        return rows
+    *starts, total = accumulate(lengths.values(), initial=0)
+    one_per_core = min(spark.sparkContext.defaultParallelism, total // LEAST_ROWS_PER_TASK)
+    tasks = min(max(one_per_core, total // MOST_ROWS_PER_TASK + 1), MOST_TASKS)
+
+    layout = inline_rows(
+        spark, zip(lengths, starts, lengths.values()), f"{day} date, _start bigint, _length bigint"
+    )
+    position = F.col("_start") + F.pmod(F.xxhash64(salt), "_length")
+    task = (position / total * tasks).cast("int")
+    placed = rows.join(F.broadcast(layout), day).select(*rows.columns, task.alias("_task"))
+    return placed.repartitionById(tasks, "_task").drop("_task")

@@ -59,9 +59,9 @@ def star_count(
     """
     foreign_keys = [dimension.columns[0] for dimension in dimensions]
     attributes = [quoted(name) for dimension in dimensions for name in dimension.columns[1:]]
-    rows, count = fact, F.count("*")
+    rows, count = fact.select(*by, *foreign_keys), F.count("*")
     if not all(map(fits_broadcast, dimensions)):
-        rows, count = fact.groupBy(*by, *foreign_keys).agg(count.alias(count_as)), F.sum(count_as)
+        rows, count = rows.groupBy(*rows.columns).agg(count.alias(count_as)), F.sum(count_as)
     for foreign_key, dimension in zip(foreign_keys, dimensions):
         rows = join_dimension(rows, dimension, foreign_key)
     return rows.groupBy(*by, *attributes).agg(count.alias(count_as))

@@ -34,7 +34,8 @@ def feed_job(
 
     With ``replace`` the records take the place of the day's partition; otherwise they are added to
     it. Every extraction repeats the whole timetable, so a day with two has every record twice,
-    unless ``latest_extraction_only`` is set. ``discover_fields`` also loads undeclared fields.
+    unless ``latest_extraction_only`` is set. ``discover_fields`` also loads the fields that aren't
+    declared, so that it works for a record type without any declaration too.
     """
 
     def read(day: date) -> DataFrame | None:

@@ -21,7 +21,9 @@ from railstar.workspace import shared_folder
 QUARANTINE = "quarantine"
 
 
-def demux_feed(zone: LandingZone, root: str, day: date | None = None) -> dict[str, PartitionedTable]:
+def demux_feed(
+    zone: LandingZone, root: str, day: date | None = None
+) -> dict[str, PartitionedTable]:
     """Write the records of one day, or of all days, to tables below ``root`` and return those.
 
     There is a table per known record type, and ``quarantine`` for the text of unknown and malformed

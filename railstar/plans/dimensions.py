@@ -46,6 +46,13 @@ class Dimension:
         """The published rows; None before the first load."""
         return self.table.read()
 
+    def rows(self) -> DataFrame:
+        """The published rows, for work that can't do without them."""
+        members = self.read()
+        if members is None:
+            raise LookupError(f"{self.name} at {self.table.path} has never been loaded")
+        return members
+
     def adopt(self, members: DataFrame) -> None:
         """Start from an existing dimension, keeping its surrogate keys."""
         self.table.publish(members, "adopted")
@@ -69,14 +76,12 @@ class Dimension:
         if self.table.label() == run.name:
             return
         arrival = [name for name in (LOAD_DATE, *ORIGIN.names) if name in records.columns]
-        source = latest_per_key(records, self.keys, arrival).drop(*_PROVENANCE)
-        saved = self.copy.read()
+        candidates, saved = records.withColumn("_listed", F.lit(True)), self.copy.read()
         if referenced is not None:
-            unknown = referenced.select(*self.keys).dropna().distinct()
-            for known in (source,) if saved is None else (source, saved):
-                unknown = unknown.join(known, list(self.keys), "left_anti")
-            placeholders = unknown.withColumn(LOAD_DATE, F.lit(run.day))
-            source = source.unionByName(placeholders, allowMissingColumns=True)
+            placeholders = self._unknown(referenced, saved).withColumn(LOAD_DATE, F.lit(run.day))
+            candidates = candidates.unionByName(placeholders, allowMissingColumns=True)
+        latest = latest_per_key(candidates, self.keys, ["_listed", *arrival])
+        source = latest.drop("_listed", *_PROVENANCE)
         merged = scd1_merge(source, saved, self.keys, evolve_schema=self.evolve_schema)
         if self.restamp:
             merged = merged.withColumn(LOAD_DATE, F.lit(run.day))
@@ -92,6 +97,10 @@ class Dimension:
         """Show the published table in the catalog."""
         self.table.register()
 
+    def _unknown(self, referenced: DataFrame, known: DataFrame | None) -> DataFrame:
+        keys = referenced.select(*self.keys).dropna().distinct()
+        return keys if known is None else keys.join(known, list(self.keys), "left_anti")
+
 
 def dimension_job(dimension: Dimension, bronze: PartitionedTable, *upstream: Job) -> Job:
     """Merge the run date's partition of ``bronze`` into ``dimension``."""

@@ -8,9 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railstar.functions.columns import list_length, quoted
 from railstar.functions.dates import strict_date
 from railstar.operators.calendar import (
     VALIDITY_COLUMNS,
+    count_per_day,
+    date_span,
     distinct_days,
     expand_days,
     expand_weeks,
@@ -18,7 +21,7 @@ from railstar.operators.calendar import (
 )
 from railstar.operators.changes import count_changes
 from railstar.operators.nested import explode_children
-from railstar.operators.sizing import tasks_for
+from railstar.operators.sizing import spread_by_date
 from railstar.operators.star import resolve_key
 from railstar.plans.jobs import Job, Run
 from railstar.plans.warehouse import Warehouse
@@ -27,24 +30,41 @@ from railstar.tables.partitioned import PartitionedTable
 
 _TRAIN = ("cif_train_uid", "cif_stp_indicator", "atoc_code")
 
-# This much of bronze expands into a few million fact rows.
-SCHEDULE_BYTES_PER_TASK = 4 * 1024 * 1024
+# Opening and closing a week's seven files takes about as long as writing this many rows.
+_ROWS_PER_WEEK_OF_FILES = 20_000
+
+
+def scheduled_stops(
+    schedules: DataFrame, dates: DataFrame, locations: DataFrame, statuses: DataFrame
+) -> DataFrame:
+    """The fact rows of bronze ``schedules``; a row drops unless all three dimensions know it.
+
+    Cancellations and overlays stand beside the schedules they replace. The rows come out ready to
+    be written: each task has an equal share, from as few weeks as possible, however unevenly the
+    weeks are filled. That takes the only shuffle, which moves the weekly form and not the fact.
+    """
+    ranges = within_calendar(schedules, dates)
+    rows_in_week = F.sum(list_length(f"{STOP_LIST}.tiploc_code") * F.bit_count("running_days"))
+    sizes = expand_weeks(ranges).groupBy("week_start").agg(rows_in_week + _ROWS_PER_WEEK_OF_FILES)
+    weeks = weekly_stops(ranges, locations, statuses, keep=[*_TRAIN, "record_id"])
+    days = expand_days(spread_by_date(weeks, sizes, salt="record_id"), "schedule_date")
+    return on_known_dates(days, dates).selectExpr(*FACT.names)
+
+
+def within_calendar(schedules: DataFrame, dates: DataFrame) -> DataFrame:
+    """Parse the validity of ``schedules``, cut to the span of the date dimension."""
+    span = date_span(dates, strict_date("date"))
+    return with_validity(schedules, *SCHEDULE_VALIDITY, within=span)
 
 
 def weekly_stops(
-    schedules: DataFrame,
-    dates: DataFrame,
-    locations: DataFrame,
-    statuses: DataFrame,
-    keep: Sequence[str],
+    ranges: DataFrame, locations: DataFrame, statuses: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The fact in compact form: one row per schedule, stop and week, without its date key.
 
-    Each key is resolved while the rows are fewest: the status once per schedule and the location
-    once per stop, before either is multiplied by the calendar.
+    ``ranges`` comes from ``within_calendar``. Each key is resolved while the rows are fewest: the
+    status once per schedule and the location once per stop, before the calendar multiplies either.
     """
-    calendar = dates.select(strict_date("date"))
-    ranges = with_validity(schedules, *SCHEDULE_VALIDITY, within=calendar)
     known = resolve_key(
         ranges, statuses, on="train_status", natural_key="code", key_as="train_status_key"
     )
@@ -54,30 +74,35 @@ def weekly_stops(
     return expand_weeks(located.drop("tiploc_code"))
 
 
-def on_known_dates(weeks: DataFrame, dates: DataFrame) -> DataFrame:
-    """Expand weekly rows to the running dates that the date dimension holds, with their key."""
+def on_known_dates(rows: DataFrame, dates: DataFrame) -> DataFrame:
+    """The rows whose ``schedule_date`` the date dimension holds, with its key."""
     return resolve_key(
-        expand_days(weeks, "schedule_date"),
-        dates,
-        on="schedule_date",
-        natural_key=strict_date("date"),
-        key_as="schedule_date_key",
+        rows, dates, on="schedule_date", natural_key=strict_date("date"), key_as="schedule_date_key"
     )
 
 
-def scheduled_stops(
-    schedules: DataFrame, dates: DataFrame, locations: DataFrame, statuses: DataFrame
+def preview_refresh(
+    fact: DataFrame,
+    schedules: DataFrame,
+    dates: DataFrame,
+    locations: DataFrame,
+    statuses: DataFrame,
 ) -> DataFrame:
-    """The fact rows of bronze ``schedules``; a row drops unless all three dimensions know it.
+    """Each date's fact rows before and after a load of ``schedules``, which isn't carried out.
 
-    Cancellations and overlays stand beside the schedules they replace. The rows come out ready to
-    be written: each task has an equal share, from as few weeks as possible, however unevenly the
-    weeks are filled. That takes the only shuffle, which moves the weekly form and not the fact.
+    A load replaces a whole date even by a single row, so a feed that was cut short can wipe out
+    most of a day. ``action`` is ``added``, ``replaced`` or ``kept``. No fact row is produced.
     """
-    tasks = tasks_for(schedules, least_bytes=64 * 1024, most_bytes=SCHEDULE_BYTES_PER_TASK)
-    weeks = weekly_stops(schedules, dates, locations, statuses, keep=[*_TRAIN, "record_id"])
-    shares = weeks.repartitionByRange(tasks, "week_start", "record_id")
-    return on_known_dates(shares, dates).selectExpr(*FACT.names)
+    weeks = weekly_stops(within_calendar(schedules, dates), locations, statuses)
+    loaded = on_known_dates(count_per_day(weeks, [], "schedule_date", "loaded"), dates)
+    stored = fact.groupBy("schedule_date").agg(F.count("*").alias("stored"))
+    action = F.when(F.col("stored").isNull(), "added").when(F.col("loaded").isNull(), "kept")
+    return stored.join(loaded, "schedule_date", "full").select(
+        "schedule_date",
+        action.otherwise("replaced").alias("action"),
+        F.coalesce("stored", F.lit(0)).alias("rows_before"),
+        F.coalesce("loaded", "stored").alias("rows_after"),
+    )
 
 
 def fact_job(warehouse: Warehouse, *upstream: Job) -> Job:
@@ -99,21 +124,20 @@ def remove_repeated_rows(table: PartitionedTable) -> list[date]:
     """Rewrite the date partitions that repeat a row, keeping one copy of each; return their dates.
 
     A first pass shuffles only a hash per row. The wide rows move only for the dates where a hash
-    repeats, and there they are compared in full.
+    repeats, and there they are compared in full. A repair that stops is completed by the next.
     """
-    table.recover()
     rows = table.read()
     if rows is None:
         return []
-    [day], digest = table.partition_by, F.xxhash64(*rows.columns)
+    [day], digest = table.partition_by, F.xxhash64(*map(quoted, rows.columns))
     repeats = rows.groupBy(day, digest).count().where("count > 1")
     suspects = table.read_days(*distinct_days(repeats, day))
     if suspects is None:
         return []
 
-    draft = table.draft()
-    draft.append(suspects.distinct())
-    sizes = (side.groupBy(day).count() for side in (suspects, draft.rows()))
-    shrunk = distinct_days(count_changes(*sizes, "count"), day)
-    table.adopt_days(draft, shrunk)
+    with table.draft() as draft:
+        draft.append(suspects.distinct())
+        sizes = (side.groupBy(day).count() for side in (suspects, draft.rows()))
+        shrunk = distinct_days(count_changes(*sizes, "count"), day)
+        table.exchange_days(draft, shrunk)
     return shrunk

@@ -14,7 +14,7 @@ from railstar.functions.columns import any_not_null, quoted
 from railstar.functions.dates import strict_date
 from railstar.operators.calendar import distinct_days
 from railstar.operators.changes import count_changes
-from railstar.operators.star import attributes_by_key, join_dimension, star_count
+from railstar.operators.star import attributes_by_key, star_count
 from railstar.plans.jobs import Job, Outcome, Run
 from railstar.plans.warehouse import Warehouse
 from railstar.schemas import LOAD_DATE, STOP_TIMES, SURROGATE_KEY, record
@@ -46,19 +46,13 @@ def stops_count(fact: DataFrame, dates: DataFrame, locations: DataFrame) -> Data
     days = attributes_by_key(
         dates, "schedule_date_key", strict_date("date").alias("schedule_date"), *attributes
     ).where("schedule_date IS NOT NULL")
-    counts = _named_counts(fact, locations, by="schedule_date_key")
-    return join_dimension(counts, days, "schedule_date_key").select(
-        "schedule_date", *attributes, "location", "stops_count"
-    )
+    return star_count(timed(fact), [days, location_names(locations)], count_as="stops_count")
 
 
 def daily_counts(fact: DataFrame, locations: DataFrame) -> DataFrame:
     """Timed stops per location name and the fact's own date, without the date dimension."""
-    return _named_counts(fact, locations, by="schedule_date")
-
-
-def _named_counts(fact: DataFrame, locations: DataFrame, by: str) -> DataFrame:
-    return star_count(timed(fact), [location_names(locations)], by=[by], count_as="stops_count")
+    names = location_names(locations)
+    return star_count(timed(fact), [names], by=["schedule_date"], count_as="stops_count")
 
 
 def mart_job(warehouse: Warehouse, *upstream: Job) -> Job:
@@ -103,9 +97,7 @@ def refresh_mart(mart: PartitionedTable, rebuilt: DataFrame) -> DataFrame:
 
 def refresh_stops_count(warehouse: Warehouse) -> DataFrame:
     """Apply ``refresh_mart`` to the warehouse's own mart."""
-    dimensions = warehouse.dim_date.read(), warehouse.dim_location.read()
-    if any(dimension is None for dimension in dimensions):
-        raise ValueError(f"the warehouse at {warehouse.root} lacks its dimensions")
+    dimensions = warehouse.dim_date.rows(), warehouse.dim_location.rows()
     return refresh_mart(warehouse.mart, stops_count(warehouse.fact.rows(), *dimensions))
 
 

@@ -90,6 +90,6 @@ class Warehouse:
         def count(table: PartitionedTable | Dimension) -> DataFrame:
             rows = table.read()
             stored = self.spark.range(0) if rows is None else rows
-            return stored.agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
+            return stored.agg(F.lit(table.name), F.count("*")).toDF("table_name", "row_count")
 
         return reduce(DataFrame.union, map(count, self.tables))

@@ -13,8 +13,8 @@ BRONZE_SCHEDULE_LOAD = f"""
 SELECT cif_train_uid AS cif_train_uid, cif_stp_indicator AS cif_stp_indicator, train_status,
        atoc_code, schedule_start_date, schedule_end_date, schedule_days_runs,
        schedule_segment.signalling_id, {STOP_COUNT} AS stop_count,
-       coalesce(array_to_string([s.tiploc_code FOR s IN schedule_segment.schedule_location], '>'), '')
-           AS route,
+       coalesce(array_to_string([s.tiploc_code FOR s IN schedule_segment.schedule_location], '>'),
+                '') AS route,
        day AS spark_job_creation_date
 FROM {FEED_SCHEDULES}
 """

@@ -52,6 +52,12 @@ def latest_load_date(records: DataFrame) -> date | None:
     return records.agg(F.max(LOAD_DATE)).first()[0]
 
 
+def latest_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze schedules of the newest load."""
+    schedules = read_export(spark, data_dir, "schedule_records")
+    return schedules.where(F.col(LOAD_DATE) == latest_load_date(schedules))
+
+
 def stop_count() -> Column:
     """The length of a schedule's stop list, read from a single nested column."""
     return list_length(f"{STOP_LIST}.tiploc_code").alias("stop_count")

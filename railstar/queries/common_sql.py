@@ -57,7 +57,8 @@ def uploads(file_name: str, *columns: str) -> str:
         FROM (
             SELECT *, first(cells) OVER upload AS header, row_number() OVER upload AS number
             FROM (
-                SELECT *, [CASE WHEN cell LIKE '"%"' THEN replace(cell[2:-2], '""', '"') ELSE cell END
+                SELECT *, [CASE WHEN cell LIKE '"%"' THEN replace(cell[2:-2], '""', '"')
+                                ELSE cell END
                            FOR cell IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
                           ] AS cells
                 FROM static_lines WHERE file_name = '{file_name}' AND trim(line, ' ') <> '')

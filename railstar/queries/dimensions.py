@@ -21,12 +21,12 @@ from railstar.tables.partitioned import PartitionedTable
 from railstar.workspace import materialize
 
 
-def _merge_every_load(dimension: Dimension, bronze: PartitionedTable, stored: DataFrame) -> DataFrame:
+def _merge_loads(dimension: Dimension, bronze: PartitionedTable, stored: DataFrame) -> DataFrame:
     job = dimension_job(dimension, bronze)
     for day in bronze.days():
         job.run(Run.of(day))
     columns = [name for name in stored.columns if name != SURROGATE_KEY]
-    return with_stored_key(dimension.read().select(*columns, SURROGATE_KEY), stored)
+    return with_stored_key(dimension.rows().select(*columns, SURROGATE_KEY), stored)
 
 
 def dim_location_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def dim_location_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     restore(warehouse, data_dir, "stored_locations", "location_records")
     stored = read_export(spark, data_dir, "stored_locations")
-    return _merge_every_load(warehouse.dim_location, warehouse.location, stored)
+    return _merge_loads(warehouse.dim_location, warehouse.location, stored)
 
 
 def dim_date_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def dim_date_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     restore(warehouse, data_dir, "stored_dates", "date_records")
     stored = read_export(spark, data_dir, "stored_dates")
-    return _merge_every_load(warehouse.dim_date, warehouse.date, stored)
+    return _merge_loads(warehouse.dim_date, warehouse.date, stored)
 
 
 def dim_train_status_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def dim_train_status_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     restore(warehouse, data_dir, "stored_statuses", "status_records")
     stored = read_export(spark, data_dir, "stored_statuses")
-    return _merge_every_load(warehouse.dim_train_status, warehouse.train_status, stored)
+    return _merge_loads(warehouse.dim_train_status, warehouse.train_status, stored)
 
 
 def dimension_publish_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,15 +66,16 @@ def dimension_publish_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(spark, lambda: dimension.adopt(stored), lambda: bronze.append(records))
 
     def keys(members: DataFrame, day: date | None) -> DataFrame:
-        return members.select(*LOCATION_KEY, SURROGATE_KEY, F.lit(day).cast("date").alias("seen_on"))
+        seen_on = F.lit(day).cast("date").alias("seen_on")
+        return members.select(*LOCATION_KEY, SURROGATE_KEY, seen_on)
 
     sightings = [keys(stored, None)]
     for day in bronze.days():
         dimension.publish(Run.of(day), bronze.read_days(day))
-        sightings.append(materialize(keys(dimension.read(), day)))
-        reopened = Warehouse(spark, warehouse.root)
+        sightings.append(materialize(keys(dimension.rows(), day)))
+        reopened = Warehouse(spark, warehouse.root, warehouse.database.name)
         dimension_job(reopened.dim_location, reopened.location).run(Run.of(day))
-        sightings.append(materialize(keys(dimension.read(), day)))
+        sightings.append(materialize(keys(dimension.rows(), day)))
 
     history = (
         reduce(DataFrame.union, sightings)
@@ -84,7 +85,7 @@ def dimension_publish_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct(SURROGATE_KEY).cast("int").alias("keys_seen"),
         )
     )
-    table = dimension.read().withColumn("published", F.struct("*"))
+    table = dimension.rows().withColumn("published", F.struct("*"))
     copy = dimension.copy.read().select(*LOCATION_KEY, F.struct("*").alias("copied"))
     agrees = F.col("published").eqNullSafe(F.col("copied")).alias("copy_agrees")
     compared = table.join(copy, LOCATION_KEY, "left").join(history, LOCATION_KEY)
@@ -105,7 +106,8 @@ def location_late_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
     dimension = new_warehouse(spark).dim_location
     dimension.adopt(stored.dropna(subset=LOCATION_KEY))
-    for day in distinct_days(schedules.select(LOAD_DATE).union(records.select(LOAD_DATE)), LOAD_DATE):
+    loads = schedules.select(LOAD_DATE).union(records.select(LOAD_DATE))
+    for day in distinct_days(loads, LOAD_DATE):
         of_day = F.col(LOAD_DATE) == day
         dimension.load(Run.of(day), listed.where(of_day), referenced=used.where(of_day))
 
@@ -122,5 +124,5 @@ def location_late_members(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(stored, LOCATION_KEY, "left_anti")
         .join(first_day(listed, "first_listed"), LOCATION_KEY, "left")
         .withColumn("state", state)
-        .join(dimension.read().select(*LOCATION_KEY, "description", SURROGATE_KEY), LOCATION_KEY)
+        .join(dimension.rows().select(*LOCATION_KEY, "description", SURROGATE_KEY), LOCATION_KEY)
     )

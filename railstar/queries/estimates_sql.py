@@ -1,6 +1,6 @@
-"""What the exact summaries return, in DuckDB SQL. Sketches and models are tested by accuracy."""
+"""What the exact summaries return, and what the sketches and models estimate, in DuckDB SQL."""
 
-from railstar.queries.common_sql import valid_minute
+from railstar.queries.common_sql import IS_TIMED, valid_minute
 
 APPROX_DWELL_PERCENTILES = f"""
 WITH dwells AS (
@@ -20,3 +20,14 @@ FROM stored_stops
 GROUP BY location_key
 HAVING count(*) * 1000 >= (SELECT count(*) FROM stored_stops)
 """
+
+EXACT_TRAINS_PER_LOCATION = """
+SELECT location_key, week_start, count(DISTINCT cif_train_uid) AS trains
+FROM (SELECT *, date_trunc('week', schedule_date)::DATE AS week_start FROM stored_stops)
+GROUP BY GROUPING SETS ((location_key, week_start), (location_key))
+"""
+
+EXACT_DAILY_STOPS = f"""
+SELECT location_key, schedule_date, count(*) AS stops FROM stored_stops WHERE {IS_TIMED}
+GROUP BY ALL
+"""

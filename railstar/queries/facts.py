@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railstar.analytics.audits import rejected_stops, star_integrity
-from railstar.plans.fact import fact_job, remove_repeated_rows
+from railstar.analytics.audits import rejected_stops, star_integrity, unknown_codes
+from railstar.plans.fact import fact_job, preview_refresh, remove_repeated_rows
 from railstar.plans.jobs import Run
 from railstar.plans.restore import STORED_DIMENSIONS, restore
-from railstar.queries.common import latest_load_date, new_warehouse
+from railstar.queries.common import latest_load_date, latest_schedules, new_warehouse
 from railstar.schemas import FACT, LOAD_DATE
 from railstar.sources.exports import read_export, read_exports
 
@@ -34,6 +34,12 @@ def fact_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(warehouse.database.table_name(warehouse.fact.name)).select(*FACT.names)
 
 
+def fact_refresh_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the latest load would do to each date of the stored fact, without writing."""
+    fact, *dimensions = read_exports(spark, data_dir, "stored_stops", *STORED_DIMENSIONS)
+    return preview_refresh(fact, latest_schedules(spark, data_dir), *dimensions)
+
+
 def fact_dedup_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the repeats that double extractions left in the fact; count rows before and after."""
     warehouse = new_warehouse(spark)
@@ -52,6 +58,11 @@ def fact_rejected_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_stops(*read_exports(spark, data_dir, "schedule_records", *STORED_DIMENSIONS))
 
 
+def unknown_location_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stop codes that the dimension lacks, each with the known code probably meant."""
+    return unknown_codes(*read_exports(spark, data_dir, "schedule_records", "stored_locations"))
+
+
 def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the surrogate keys in the stored fact that their dimension doesn't hold."""
     return star_integrity(*read_exports(spark, data_dir, "stored_stops", *STORED_DIMENSIONS))

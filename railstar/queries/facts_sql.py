@@ -12,6 +12,17 @@ FROM (FROM {fact_rows("schedule_records", ", s.spark_job_creation_date AS load_d
 QUALIFY load_date IS NOT DISTINCT FROM max(load_date) OVER (PARTITION BY schedule_date)
 """
 
+FACT_REFRESH_PREVIEW = f"""
+SELECT schedule_date,
+       CASE WHEN before = 0 THEN 'added' WHEN loaded = 0 THEN 'kept' ELSE 'replaced' END AS action,
+       before AS rows_before, if(loaded = 0, before, loaded) AS rows_after
+FROM (SELECT schedule_date, count(*) FILTER (is_old) AS before, count(*) - before AS loaded
+      FROM (SELECT schedule_date, true AS is_old FROM stored_stops
+            UNION ALL
+            SELECT schedule_date, false FROM {fact_rows(LATEST_LOAD)})
+      GROUP BY schedule_date)
+"""
+
 FACT_DEDUP_REWRITE = """
 SELECT schedule_date, location_key, sum(copies)::BIGINT AS rows_before, count(*) AS rows_after
 FROM (SELECT *, count(*) AS copies FROM stored_stops GROUP BY ALL)
@@ -38,6 +49,15 @@ FROM judged WHERE reason IS NOT NULL
 GROUP BY ALL
 """
 
+UNKNOWN_LOCATION_CODES = f"""
+SELECT tiploc_code, stops,
+       (SELECT min(l.tiploc_code) FROM stored_locations l
+        WHERE upper(trim(l.tiploc_code, ' ')) = upper(trim(u.tiploc_code, ' '))) AS suggested_code
+FROM (SELECT tiploc_code, count(*) AS stops
+      FROM {stops("schedule_records")} ANTI JOIN stored_locations USING (tiploc_code)
+      WHERE tiploc_code IS NOT NULL GROUP BY tiploc_code) u
+"""
+
 STAR_INTEGRITY_AUDIT = """
 SELECT key_column, orphan_key, count(*) AS fact_rows,
        min(schedule_date) AS first_date, max(schedule_date) AS last_date

@@ -7,13 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railstar.analytics.audits import audit_files, field_usage
+from railstar.analytics.audits import audit_files, broken_associations, field_usage
 from railstar.plans.demux import QUARANTINE, demux_feed
 from railstar.queries.common import landed_feed
-from railstar.schemas import LOAD_DATE
+from railstar.schemas import ASSOCIATION_TYPE, LOAD_DATE, SCHEDULE_TYPE
 from railstar.sources.exports import read_export
-from railstar.sources.feed import read_lines, spread_if_large
-from railstar.sources.landing import FEED_FILE
+from railstar.sources.feed import parse_records, read_lines, spread_if_large
+from railstar.sources.landing import FEED_FILE, landing_day
 from railstar.sources.listing import list_files
 from railstar.workspace import new_folder
 
@@ -50,3 +50,14 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover each record type's fields per day, to notice when the feed gains or loses one."""
     lines = read_export(spark, data_dir, "feed_lines").where(F.col("file_name") == FEED_FILE)
     return field_usage(lines.select(F.to_date("landed_at").alias("landing_day"), "line"))
+
+
+def feed_association_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the train associations that name an unknown train, or a place where it doesn't call."""
+    zone, _ = landed_feed(spark, data_dir)
+    lines = spread_if_large(zone, read_lines(zone))
+    associations, schedules = (
+        parse_records(lines, record_type).withColumn("landing_day", landing_day("source_file"))
+        for record_type in (ASSOCIATION_TYPE, SCHEDULE_TYPE)
+    )
+    return broken_associations(associations, schedules)

@@ -1,6 +1,6 @@
 """What the feed inspections return, in DuckDB SQL."""
 
-from railstar.queries.common_sql import FEED_LINES, LANDED_LINES
+from railstar.queries.common_sql import FEED_LINES, FEED_SCHEDULES, LANDED_LINES, stops
 
 FEED_DEMUX = f"""
 SELECT day AS spark_job_creation_date,
@@ -45,3 +45,23 @@ SELECT day AS landing_day, record_type, field_name, count(*) AS present,
 FROM fields
 GROUP BY day, record_type, field_name
 """
+
+FEED_ASSOCIATION_AUDIT = f"""
+WITH schedules AS MATERIALIZED {FEED_SCHEDULES},
+calls AS {stops("schedules")},
+stated AS (
+    SELECT day AS landing_day, a ->> 'main_train_uid' AS main_train_uid,
+           a ->> 'assoc_train_uid' AS assoc_train_uid, a ->> 'category' AS category,
+           a ->> 'location' AS location
+    FROM (SELECT day, doc ->> 'JsonAssociationV1' AS a FROM {FEED_LINES}) WHERE a IS NOT NULL),
+parties AS (
+    SELECT *, main_train_uid AS cif_train_uid FROM stated
+    UNION
+    SELECT *, assoc_train_uid FROM stated)
+SELECT *, CASE WHEN EXISTS (FROM schedules s
+                            WHERE s.day = p.landing_day AND s.cif_train_uid = p.cif_train_uid)
+               THEN 'not_calling' ELSE 'unknown_train' END AS problem
+FROM parties p
+WHERE NOT EXISTS (FROM calls c WHERE c.day = p.landing_day AND c.cif_train_uid = p.cif_train_uid
+                                 AND c.tiploc_code = p.location)
+"""

@@ -38,7 +38,7 @@ def gold_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     restore(warehouse, data_dir, "stored_stops")
     locations = read_export(spark, data_dir, "stored_locations")
-    mart = IncrementalMart(warehouse.dated_table("gold/incremental_stop_counts", INCREMENTAL_COUNTS))
+    mart = IncrementalMart(warehouse.dated_table("gold/incremental_counts", INCREMENTAL_COUNTS))
     last_of_month = {(day.year, day.month): day for day in warehouse.fact.days()}
     for month_end in last_of_month.values():
         mart.extend(warehouse.fact, locations, through=month_end)

@@ -70,7 +70,8 @@ def scd1_merge_row_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_export(spark, data_dir, "stored_locations").drop(LOAD_DATE)
     source = latest_locations(spark, data_dir)
     merged = scd1_merge(source, stored, LOCATION_KEY, match_null_keys=True, action_as="action")
-    return with_stored_key(materialize(merged).select(*LOCATION_COLUMNS, "action", SURROGATE_KEY), stored)
+    members = materialize(merged.select(*LOCATION_COLUMNS, "action", SURROGATE_KEY))
+    return with_stored_key(members, stored)
 
 
 def scd1_merge_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,7 @@ def scd1_merge_keys_only(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "stored_stops", "schedule_records", "stored_locations"
     )
     keys = ["location_key", "platform"]
-    used = explode_children(schedules, STOP_LIST, ["tiploc_code", "platform"], []).dropna().distinct()
+    used = explode_children(schedules, STOP_LIST, ["tiploc_code", "platform"]).dropna().distinct()
     source = resolve_key(used, locations, on="tiploc_code", key_as="location_key").select(*keys)
     target = fact.select(*keys).dropna().distinct()
     merged = scd1_merge(source, target, keys, surrogate_key=None, action_as="action")

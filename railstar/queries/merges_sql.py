@@ -101,7 +101,8 @@ starts AS (
     QUALIFY content IS DISTINCT FROM
         lag(content) OVER (PARTITION BY tiploc_code ORDER BY spark_job_creation_date))
 SELECT tiploc_code, (row_number() OVER timeline)::INT AS version, description, crs_code, stanox,
-       spark_job_creation_date AS valid_from, lead(spark_job_creation_date) OVER timeline AS valid_to
+       spark_job_creation_date AS valid_from,
+       lead(spark_job_creation_date) OVER timeline AS valid_to
 FROM starts
 WINDOW timeline AS (PARTITION BY tiploc_code ORDER BY spark_job_creation_date)
 """

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from railstar.analytics import network
@@ -22,6 +20,11 @@ def link_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.link_traffic(read_export(spark, data_dir, "schedule_records"))
 
 
+def link_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the times that schedules allow for each link, to spot padded or mistyped ones."""
+    return network.running_times(read_export(spark, data_dir, "schedule_records"))
+
+
 def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the separate networks: locations that trains connect, directly or with changes."""
     return network.separate_networks(read_export(spark, data_dir, "schedule_records"))
@@ -41,6 +44,6 @@ def fewest_trains_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
 def earliest_arrival_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route from the busiest location at 06:00 through the latest load's timetable of that day."""
     schedules = read_export(spark, data_dir, "schedule_records")
-    day = latest_load_date(schedules) or date.min
+    day = latest_load_date(schedules)
     latest_load = schedules.where(schedules[LOAD_DATE] == day)
     return network.earliest_arrivals(latest_load, network.busiest_location(schedules), day)

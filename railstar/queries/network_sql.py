@@ -12,6 +12,13 @@ current AS (
 _VISITS = f"visits AS (FROM {stops('schedule_records')} WHERE tiploc_code IS NOT NULL)"
 _HUB = "hub AS (SELECT tiploc_code FROM visits GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"
 
+
+def _working_minute(*texts: str) -> str:
+    """The first valid one of some working times, in minutes."""
+    minutes = (f"{valid_minute(text, 'H?')} + if({text} LIKE '%H', 0.5, 0)" for text in texts)
+    return f"coalesce({', '.join(minutes)})::DOUBLE"
+
+
 DIRECT_SERVICE_MATRIX = f"""
 WITH {_CURRENT},
 calls AS {stops("current")},
@@ -37,6 +44,20 @@ WHERE b.stop_number = a.stop_number + 1 AND from_code <> to_code
 GROUP BY ALL
 """
 
+LINK_RUNNING_TIMES = f"""
+WITH {_CURRENT},
+calls AS {stops("current")},
+legs AS (
+    SELECT a.tiploc_code AS from_code, b.tiploc_code AS to_code,
+           ({_working_minute("b.arrival", "b.pass")} - {_working_minute("a.departure", "a.pass")}
+            + 1440) % 1440 AS minutes
+    FROM calls a JOIN calls b USING (record_id) WHERE b.stop_number = a.stop_number + 1)
+SELECT from_code, to_code, count(*) AS timings, min(minutes) AS fastest, median(minutes) AS median,
+       max(minutes) AS slowest
+FROM legs WHERE from_code <> to_code AND minutes IS NOT NULL
+GROUP BY ALL
+"""
+
 NETWORK_COMPONENTS = f"""
 WITH RECURSIVE {_VISITS},
 links AS MATERIALIZED (
@@ -69,7 +90,8 @@ scores AS (
     SELECT 0 AS step, *, 1 / size AS score FROM nodes
     UNION ALL
     SELECT step + 1, code, size, is_dead_end,
-           0.15 / size + 0.85 * (coalesce(received, 0) + sum(if(is_dead_end, score, 0)) OVER () / size)
+           0.15 / size
+               + 0.85 * (coalesce(received, 0) + sum(if(is_dead_end, score, 0)) OVER () / size)
     FROM scores
     LEFT JOIN (SELECT there AS code, sum(score * share) AS received
                FROM scores JOIN links ON here = code GROUP BY there) USING (code)

@@ -93,7 +93,8 @@ LOCATION_SERVICE_GAPS = """
 WITH loaded AS (SELECT DISTINCT schedule_date AS day FROM stored_stops),
 gaps AS (
     SELECT location_key, schedule_date + 1 AS gap_start,
-           lead(schedule_date) OVER (PARTITION BY location_key ORDER BY schedule_date) - 1 AS gap_end
+           lead(schedule_date) OVER (PARTITION BY location_key ORDER BY schedule_date) - 1
+               AS gap_end
     FROM (SELECT DISTINCT location_key, schedule_date FROM stored_stops
           WHERE coalesce(public_arrival, public_departure) IS NOT NULL))
 SELECT *, (gap_end - gap_start + 1)::INT AS gap_days,

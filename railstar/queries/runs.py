@@ -19,6 +19,7 @@ from railstar.queries.common import new_landing_zone, new_warehouse, with_stored
 from railstar.schemas import LOAD_DATE, MART
 from railstar.sources.exports import read_export
 from railstar.sources.inline import inline_rows
+from railstar.workspace import materialize
 
 
 def _prepare(
@@ -41,8 +42,8 @@ def _prepare(
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all nine tables of an empty warehouse for the last feed day, and return the mart."""
     load, feed_days, _ = _prepare(spark, data_dir)
-    for latest in feed_days[-1:]:
-        load.run(latest)
+    if feed_days:
+        load.run(feed_days[-1])
     return load.warehouse.mart.rows().select(*MART.names)
 
 
@@ -52,25 +53,22 @@ def fact_load_with_upstream(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the fact counted by the natural keys that its surrogate keys stand for.
     """
     load, feed_days, _ = _prepare(spark, data_dir, *STORED_DIMENSIONS)
-    for latest in feed_days[-1:]:
-        load.run(latest, [FACT_TABLE])
+    if feed_days:
+        load.run(feed_days[-1], [FACT_TABLE])
     warehouse, stored = load.warehouse, read_export(spark, data_dir, "stored_locations")
+    dates = warehouse.dim_date.rows().withColumn("schedule_date", strict_date("date"))
+    locations = with_stored_key(warehouse.dim_location.rows(), stored)
+    statuses = warehouse.dim_train_status.rows().withColumnRenamed("code", "train_status")
+    is_new = F.col("stored_key").isNull().alias("new_location")
     dimensions = [
-        attributes_by_key(
-            warehouse.dim_date.read(), "schedule_date_key", strict_date("date").alias("schedule_date")
-        ),
-        attributes_by_key(
-            with_stored_key(warehouse.dim_location.read(), stored),
-            "location_key",
-            "tiploc_code",
-            F.col("stored_key").isNull().alias("new_location"),
-        ),
-        attributes_by_key(
-            warehouse.dim_train_status.read(), "train_status_key", F.col("code").alias("train_status")
-        ),
+        attributes_by_key(dates, "schedule_date_key", "schedule_date"),
+        materialize(attributes_by_key(locations, "location_key", "tiploc_code", is_new)),
+        attributes_by_key(statuses, "train_status_key", "train_status"),
     ]
     counts = star_count(warehouse.fact.rows(), dimensions, count_as="fact_rows")
-    return counts.select("schedule_date", "tiploc_code", "train_status", "fact_rows", "new_location")
+    return counts.select(
+        "schedule_date", "tiploc_code", "train_status", "fact_rows", "new_location"
+    )
 
 
 def daily_run_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,10 +88,12 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     load, feed_days, _ = _prepare(spark, data_dir)
     warehouse = load.warehouse
-    for latest in feed_days[-1:]:
-        load.run(latest, [table.name for table in (*warehouse.bronze_tables, warehouse.dim_location)])
+    before_the_stop = [table.name for table in (*warehouse.bronze_tables, warehouse.dim_location)]
+    if feed_days:
+        load.run(feed_days[-1], before_the_stop)
         for _ in range(2):
-            DailyLoad(Warehouse(spark, warehouse.root), load.zone).run(latest)
+            reopened = Warehouse(spark, warehouse.root, warehouse.database.name)
+            DailyLoad(reopened, load.zone).run(feed_days[-1])
     return warehouse.row_counts()
 
 

@@ -108,7 +108,8 @@ inputs AS (
            (SELECT count(*) FROM all_statuses r WHERE r.day = days.day) AS statuses
     FROM days),
 states AS (
-    SELECT *, least(max(locations) OVER so_far, max(dates) OVER so_far, max(statuses) OVER so_far) > 0
+    SELECT *,
+           least(max(locations) OVER so_far, max(dates) OVER so_far, max(statuses) OVER so_far) > 0
                AS has_dimensions
     FROM inputs WINDOW so_far AS (ORDER BY day)),
 loads AS (

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railstar.analytics import timetable
+from railstar.analytics import journeys, timetable
 from railstar.analytics.audits import calendar_coverage
 from railstar.functions.dates import iso_weekday
 from railstar.operators.calendar import expand_calendar
 from railstar.operators.nested import explode_children
 from railstar.plans.validation import quarantine_schedules
-from railstar.queries.common import latest_load_date
-from railstar.schemas import LOAD_DATE, SCHEDULE_VALIDITY, STOP_DETAILS, STOP_LIST
+from railstar.queries.common import latest_schedules
+from railstar.schemas import SCHEDULE_VALIDITY, STOP_DETAILS, STOP_LIST
 from railstar.sources.exports import read_export, read_exports
 from railstar.workspace import new_folder
 
@@ -64,11 +64,14 @@ def effective_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effective_stops_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the latest load's stops per date and location, before and after that decision."""
-    schedules = read_export(spark, data_dir, "schedule_records")
-    latest_load = schedules.where(F.col(LOAD_DATE) == latest_load_date(schedules))
-    return timetable.effective_stop_counts(latest_load)
+    return timetable.effective_stop_counts(latest_schedules(spark, data_dir))
 
 
 def train_journey_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each record's journey: its ends, its calls and its duration across midnight."""
-    return timetable.journey_summaries(read_export(spark, data_dir, "schedule_records"))
+    return journeys.journey_summaries(read_export(spark, data_dir, "schedule_records"))
+
+
+def operator_peak_trains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find how many trains each operator has under way at once on each day of the latest load."""
+    return journeys.peak_trains(latest_schedules(spark, data_dir))

@@ -121,3 +121,27 @@ FROM (SELECT record_id, schedule_segment.schedule_location AS calls,
       FROM schedule_records)
 WHERE len(calls) >= 2
 """
+
+OPERATOR_PEAK_TRAINS = f"""
+WITH winners AS (
+    SELECT *, [m FOR m IN [{valid_minute("t")} FOR t IN {_PUBLIC_TIMES}] IF m IS NOT NULL][1]
+               AS start
+    FROM {running_dates(LATEST_LOAD)} WHERE cif_train_uid IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY cif_train_uid, schedule_date ORDER BY {_PRECEDENCE}) = 1),
+ticks AS (
+    SELECT *, schedule_date + (tick // 1440)::INT AS service_date, tick % 1440 AS minute
+    FROM (SELECT atoc_code, schedule_date, start,
+                 unnest(generate_series(start, start + journey_minutes)) AS tick
+          FROM winners JOIN ({TRAIN_JOURNEY_SUMMARY}) USING (record_id)
+          WHERE cif_stp_indicator IS DISTINCT FROM 'C')),
+minutes AS (
+    SELECT atoc_code, service_date, minute, count(*) AS under_way,
+           count(*) FILTER (tick = start OR minute = 0) AS begun
+    FROM ticks GROUP BY ALL)
+SELECT atoc_code, service_date, sum(begun)::BIGINT AS journeys, max(under_way) AS peak_trains,
+       first(printf('%02d%02d', minute // 60, minute % 60) ORDER BY under_way DESC, minute)
+           AS peak_time
+FROM minutes
+GROUP BY ALL
+"""

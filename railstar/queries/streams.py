@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railstar.operators.calendar import distinct_days
+from railstar.plans.restore import STORED_DIMENSIONS
 from railstar.queries.common import (
     LOCATION_COLUMNS,
     LOCATION_KEY,
@@ -17,8 +18,13 @@ from railstar.queries.common import (
     stop_count,
     with_stored_key,
 )
-from railstar.plans.restore import STORED_DIMENSIONS
-from railstar.schemas import LOAD_DATE, RECORD_ORDER, SCHEDULE_HEADER, SCHEDULE_VALIDITY, SURROGATE_KEY
+from railstar.schemas import (
+    LOAD_DATE,
+    RECORD_ORDER,
+    SCHEDULE_HEADER,
+    SCHEDULE_VALIDITY,
+    SURROGATE_KEY,
+)
 from railstar.sources.exports import read_export, read_exports
 from railstar.streaming import schedules
 from railstar.streaming.dimensions import upsert_dimension
@@ -37,7 +43,7 @@ def stream_feed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     half = len(days) // 2
     for wave in (days[:half], days[half:]):
         zone.land_feed(lines.where(day.isin(wave)))
-        feed_to_bronze(zone, warehouse, f"{warehouse.root}/streams/feed").awaitTermination()
+        feed_to_bronze(zone, warehouse).awaitTermination()
 
     def keys(table: PartitionedTable, key: str) -> DataFrame:
         name = F.lit(table.name).alias("table_name")
@@ -82,7 +88,7 @@ def stream_stops_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_schedule_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each distinct schedule once, although every extraction repeats the timetable."""
     folder = new_folder(spark, "stream")
-    distinct = PartitionedTable(spark, f"{folder}/distinct", schedules.DISTINCT_SCHEDULES, [LOAD_DATE])
+    distinct = PartitionedTable(spark, f"{folder}/table", schedules.DISTINCT_SCHEDULES, [LOAD_DATE])
     replay(
         read_export(spark, data_dir, "schedule_records"),
         f"{folder}/inbox",

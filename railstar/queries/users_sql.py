@@ -21,7 +21,8 @@ WITH cells AS (
     FROM user_lines WHERE trim(line, ' ') <> ''),
 shapes AS (
     SELECT *, regexp_full_match(cell, '[+-]?[0-9]+') AS is_whole,
-           regexp_full_match(cell, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') AS is_number
+           regexp_full_match(cell, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+               AS is_number
     FROM cells)
 SELECT exported_on, column_name,
        CASE count(cell)

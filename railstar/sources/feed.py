@@ -45,7 +45,8 @@ def read_latest_extractions(zone: LandingZone, day: date) -> DataFrame:
 def _scan(zone: LandingZone, paths: Sequence[str], name_pattern: str) -> DataFrame:
     if not paths:
         return inline_rows(zone.spark, [], "source_file string, line string")
-    text = zone.spark.read.text(list(paths), recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    reader = zone.spark.read.options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    text = reader.text([files.literal(path) for path in paths])
     return text.select(source_file(zone.spark, zone.root), F.col("value").alias("line"))
 
 
@@ -72,27 +73,28 @@ def parse_records(
     can't be of the type are dropped by a text search, unparsed. ``spread`` hands the remaining
     ones to all executors first.
     """
-    schema = schema or FEED_RECORDS[record_type]
+    schema = FEED_RECORDS[record_type] if schema is None else schema
     candidates = lines.where(may_have_key("line", record_type))
     numbered = candidates.withColumn("record_id", F.monotonically_increasing_id())
     if spread:
         numbered = numbered.hint("rebalance", "record_id")
     content = json_value("line", record(**{record_type: schema}))[record_type]
     parsed = numbered.select(computed_once(content=content.cast(lower_cased(schema))), "*")
-    return parsed.where(F.col("content").isNotNull()).select("content.*", "source_file", "record_id")
+    return parsed.where("content IS NOT NULL").select("content.*", "source_file", "record_id")
 
 
 def infer_record_schema(zone: LandingZone, day: date, record_type: str) -> StructType:
-    """The declared fields of a record type, followed by any others that the day's files hold.
+    """The declared fields of a record type, if any, then the others that the day's files hold.
 
     This costs an extra pass over the files. Plain values are typed as text, so that a field's
     type can't change from one day to the next.
     """
-    declared, folder = FEED_RECORDS[record_type], zone.feed_folder(day)
+    declared = FEED_RECORDS.get(record_type, record())
     if not read_lines(zone, day).inputFiles():
         return declared
-    reader = zone.spark.read.options(**STRICT_JSON, primitivesAsString=True, dropFieldIfAllNull=True)
-    seen = reader.json(folder, recursiveFileLookup=True, pathGlobFilter=zone.feed_file).schema
+    reader = zone.spark.read.options(recursiveFileLookup=True, pathGlobFilter=zone.feed_file)
+    inferring = reader.options(**STRICT_JSON, primitivesAsString=True, dropFieldIfAllNull=True)
+    seen = inferring.json(files.literal(zone.feed_folder(day))).schema
     return widened(declared, seen[record_type].dataType) if record_type in seen.names else declared
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from railstar import files
 from railstar.concurrency import run_together
 from railstar.operators.sizing import estimated_bytes
 from railstar.plans.warehouse import Warehouse
@@ -23,13 +24,15 @@ _MAX_FILE_AGE = "36500d"
 
 
 def feed_to_bronze(
-    zone: LandingZone, warehouse: Warehouse, checkpoint: str, *, interval: str | None = None
+    zone: LandingZone, warehouse: Warehouse, *, interval: str | None = None
 ) -> StreamingQuery:
     """Append the schedules and locations of each new feed file to bronze, exactly once.
 
-    The load date is the day of the file's folder, however late the file comes.
+    The load date is the day of the file's folder, however late the file comes. The stream's
+    progress is kept in the warehouse, beside the tables that it describes.
     """
     spark = zone.spark
+    files.make_folder(spark, zone.root)
     text = spark.readStream.option("maxFileAge", _MAX_FILE_AGE).text(
         zone.root, recursiveFileLookup=True, pathGlobFilter=zone.feed_file
     )
@@ -40,7 +43,7 @@ def feed_to_bronze(
         appends = [partial(_append, batch, kind, table, name) for kind, table in tables.items()]
         run_together(spark, *appends)
 
-    return batches.start(lines, write, checkpoint, interval=interval)
+    return batches.start(lines, write, f"{warehouse.root}/streams/feed", interval=interval)
 
 
 def _append(lines: DataFrame, record_type: str, table: PartitionedTable, batch: str) -> None:

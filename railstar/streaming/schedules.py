@@ -11,9 +11,9 @@ from pyspark.sql.types import BinaryType, DateType, LongType
 
 from railstar.functions.columns import list_length
 from railstar.functions.keys import content_digest
-from railstar.operators.calendar import WEEK_COLUMNS
+from railstar.operators.calendar import count_per_day
 from railstar.operators.star import join_dimension
-from railstar.plans.fact import on_known_dates, weekly_stops
+from railstar.plans.fact import on_known_dates, weekly_stops, within_calendar
 from railstar.plans.mart import location_names, timed
 from railstar.schemas import (
     LOAD_DATE,
@@ -74,18 +74,16 @@ def count_stops(
     from that log, so a replay can't count twice and other load dates are never rewritten.
     """
     increments = replace(table, path=f"{table.path}_increments", database=None)
-    groups, total = ("load_date", "schedule_date", "location"), F.sum("stops_count")
+    *groups, count = LOAD_COUNTS.names
 
     def write(batch: DataFrame, name: str) -> None:
-        stops = timed(weekly_stops(batch, dates, locations, statuses, keep=["load_date"]))
-        weeks = stops.groupBy("load_date", "location_key", *WEEK_COLUMNS).agg(
-            F.count("*").alias("stops_count")
-        )
-        named = join_dimension(weeks, location_names(locations), "location_key")
-        days = on_known_dates(named, dates).groupBy(*groups).agg(total.alias("stops_count"))
-        touched = increments.read_days(*increments.append_once(days, name, clustered=True))
+        stops = weekly_stops(within_calendar(batch, dates), locations, statuses, ["load_date"])
+        named = join_dimension(timed(stops), location_names(locations), "location_key")
+        days = count_per_day(named, ["load_date", "location"], "schedule_date", count)
+        added = on_known_dates(days, dates).select(*groups, count)
+        touched = increments.read_days(*increments.append_once(added, name, clustered=True))
         if touched is not None:
-            totals = touched.groupBy(*groups).agg(total.alias("stops_count"))
+            totals = touched.groupBy(*groups).agg(F.sum(count).alias(count))
             table.replace_partitions(totals, clustered=True)
 
     needed = records.select(

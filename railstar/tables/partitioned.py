@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -102,12 +103,11 @@ class PartitionedTable:
 
         Only the files of those are listed, however many years the table holds.
         """
-        folders = [self._day_folder(day) for day in self.days() if day in days]
+        folders = [f"{self.path}/{self._day_name(day)}" for day in self.days() if day in days]
         return self._scan(*folders) if folders else None
 
     def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Add rows."""
-        self.recover()
         self._write(rows, self.path, clustered, mode="append")
         self.register()
 
@@ -117,53 +117,44 @@ class PartitionedTable:
         The rows are written beside the table, marked as complete and then renamed into it. A
         repeated call finds the marker and only renames the files that are left.
         """
-        self.recover()
-        staged = self._beside(f"batches/{batch}")
+        staged = replace(self, path=f"{self.path}_batches/{batch}", database=None)
         if not files.exists(self.spark, f"{staged.path}/_complete"):
             self._write(rows, staged.path, clustered, scope="static")
             files.touch(self.spark, f"{staged.path}/_complete")
-        left = files.names(self.spark, staged.path, len(self.partition_by) + 1)
-        files.move_all(self.spark, {f"{staged.path}/{n}": f"{self.path}/{n}" for n in left})
+        staged._move(staged._files(), self.path)
         self.register()
         return staged.days()
 
     def replace_partitions(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Replace the partitions that occur in ``rows`` and leave all others untouched."""
-        self.recover()
         self._write(rows, self.path, clustered)
         self.register()
 
     def empty_day(self, day: date) -> None:
         """Replace the rows of one date partition by none."""
         nothing = inline_rows(self.spark, [], self.schema).drop(*self.partition_by)
-        nothing.write.mode("overwrite").parquet(self._day_folder(day))
+        nothing.write.mode("overwrite").parquet(f"{self.path}/{self._day_name(day)}")
         self.register()
 
-    def draft(self) -> PartitionedTable:
-        """An empty table beside this one, for new partitions that are computed from the old."""
-        return self._beside(f"drafts/{_unique_name()}")
+    @contextmanager
+    def draft(self) -> Iterator[PartitionedTable]:
+        """A temporary table beside this one, for new partitions that are computed from the old."""
+        with files.staging_folder(self.spark, f"{self.path}_drafts") as folder:
+            yield replace(self, path=folder, schema=self.stored_schema(), database=None)
 
-    def adopt_days(self, draft: PartitionedTable, days: Sequence[date]) -> None:
-        """Put some date partitions of a ``draft`` in the place of this table's.
+    def exchange_days(self, draft: PartitionedTable, days: Sequence[date]) -> None:
+        """Put the files of some date partitions of a ``draft`` in the place of this table's.
 
         An overwrite deletes a partition just before it moves the new one in, which is too risky
-        when the old rows are the only source of the new. Here nothing is deleted: the old
-        partitions are kept in the draft's ``_backup`` folder, and ``recover`` completes an exchange
-        that was interrupted.
+        when the old rows are the only source of the new. Here all new files come before any old one
+        goes, so a stop can leave rows twice but never loses one. The old files are kept as a backup
+        in the folder that is named like the table with ``_replaced``.
         """
-        files.write_json(self.spark, f"{draft.path}/_adopt.json", [str(day) for day in days])
-        self.recover()
-
-    def recover(self) -> None:
-        """Complete the adoption of drafts. Every write starts with this."""
-        for name in files.names(self.spark, self._beside("drafts").path):
-            draft = self._beside(f"drafts/{name}")
-            if files.exists(self.spark, f"{draft.path}/_adopted"):
-                continue
-            days = files.read_json(self.spark, f"{draft.path}/_adopt.json")
-            if days is not None:
-                self._exchange(draft, [day for day in draft.days() if str(day) in days])
-                files.touch(self.spark, f"{draft.path}/_adopted")
+        partitions = tuple(f"{self._day_name(day)}/" for day in days)
+        old, new = ([n for n in t._files() if n.startswith(partitions)] for t in (self, draft))
+        draft._move(new, self.path)
+        self._move(old, f"{self.path}_replaced/{_unique_name()}")
+        self.register()
 
     def register(self) -> None:
         """Show the stored files in the catalog, if the table has a database."""
@@ -171,19 +162,14 @@ class PartitionedTable:
             files.make_folder(self.spark, self.path)
             self.database.register(self.name, self.path, self.stored_schema(), self.partition_by)
 
-    def _beside(self, folder: str) -> PartitionedTable:
-        return replace(self, path=f"{self.path}_staging/{folder}", database=None)
+    def _day_name(self, day: date) -> str:
+        return f"{self.partition_by[0]}={day.isoformat()}"
 
-    def _day_folder(self, day: date) -> str:
-        return f"{self.path}/{self.partition_by[0]}={day.isoformat()}"
+    def _files(self) -> list[str]:
+        return files.names(self.spark, self.path, depth=len(self.partition_by) + 1)
 
-    def _exchange(self, draft: PartitionedTable, days: Sequence[date]) -> None:
-        backup = replace(draft, path=f"{draft.path}/_backup")
-        for day in days:
-            if files.exists(self.spark, self._day_folder(day)):
-                files.move(self.spark, self._day_folder(day), backup._day_folder(day))
-            files.move(self.spark, draft._day_folder(day), self._day_folder(day))
-        self.register()
+    def _move(self, names: Sequence[str], folder: str) -> None:
+        files.move_all(self.spark, {f"{self.path}/{name}": f"{folder}/{name}" for name in names})
 
     def _scan(self, *folders: str) -> DataFrame:
         schema = self.stored_schema()
