@@ -1,10 +1,14 @@
-"""One Spark session for all tests, and the folder of sample tables."""
+"""One Spark session for all tests, the folders of sample tables, and empty warehouses."""
 
 import os
+import uuid
 
 import pytest
 
+from railstar.plans.warehouse import Warehouse
 from railstar.session import build_session, single_machine_settings
+from railstar.sources.landing import LandingZone
+from tests.samples import awkward_tables, write_exports
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +17,7 @@ def spark(tmp_path_factory):
         **single_machine_settings(os.cpu_count()),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "10000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("railstar-tests", settings=settings)
@@ -26,3 +31,28 @@ def spark(tmp_path_factory):
 def data_root():
     """The folder that holds the sample tables in several sizes."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_exports(data_root):
+    return f"{data_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def awkward_exports(tmp_path_factory):
+    return write_exports(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_exports(tmp_path_factory):
+    return write_exports(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}")
+
+
+@pytest.fixture
+def zone(spark, tmp_path):
+    return LandingZone(spark, str(tmp_path / "landing"))

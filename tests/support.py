@@ -1,17 +1,64 @@
-"""Comparing Spark results with plain Python values and with DuckDB."""
+"""Comparing Spark results with plain Python values and with DuckDB, and provoking failures."""
 
+import itertools
 import math
 import re
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 
 from railstar.sources.exports import EXPORT_SCHEMAS, export_path
 
 UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
 
+class Stop(Exception):
+    """Stands in for a process that dies."""
+
+
+@contextmanager
+def stopping_at(owner, name, call=1, *, after=False):
+    """Within the block, ``owner.name`` raises ``Stop`` before or after its ``call``-th call."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def unreliable(*arguments, **options):
+        if next(calls) != call:
+            return original(*arguments, **options)
+        if after:
+            original(*arguments, **options)
+        raise Stop
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, unreliable)
+        yield
+
+
+@contextmanager
+def settings(spark, changes):
+    """Change session settings for the block."""
+    before = {key: spark.conf.get(key) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def plan_of(frame):
+    """The physical plan; after an action on ``frame``, as adaptive execution left it."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def data_files(folder):
+    """The Parquet files below a local folder. Every write gives its files new names."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def rows_of(frame, *columns):
     """The rows as a multiset of tuples."""
     return Counter(map(tuple, (frame.select(*columns) if columns else frame).collect()))
