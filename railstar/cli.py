@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from railstar.plans.daily import DailyLoad
 from railstar.plans.fact import remove_repeated_rows
@@ -61,12 +61,23 @@ def _parser() -> argparse.ArgumentParser:
             action="store_true",
             help="take a day's schedules from its last complete extraction only",
         )
+        command.add_argument(
+            "--summarize-fact",
+            action="store_true",
+            help="make the mart from a summary, reading only the fact's dates that changed",
+        )
 
     add("mart", _mart)
 
     run = add("run", _run)
     add_landing(run)
-    run.add_argument("date", type=date.fromisoformat, help="the run date, as yyyy-MM-dd")
+    run.add_argument(
+        "date",
+        nargs="?",
+        type=date.fromisoformat,
+        default=datetime.now(UTC).date(),
+        help="the run date, as yyyy-MM-dd; today in UTC by default",
+    )
     run.add_argument("--table", action="append", help="a table to load; the mart by default")
     run.add_argument("--upstream", action=argparse.BooleanOptionalAction, default=True)
     run.add_argument("--again", action="store_true", help="load even what the date has finished")
@@ -80,9 +91,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="the folder where files land")
     stream.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
 
-    report = add("report", _report)
-    report.add_argument("name", choices=REPORTS)
-    report.add_argument("--output", help="a new folder to write all rows to, as Parquet")
+    reports = add("report", _report).add_subparsers(dest="name", metavar="NAME", required=True)
+    for name, report in REPORTS.items():
+        offered = reports.add_parser(name, help=report.summary, description=report.summary)
+        offered.add_argument("--output", help="a new folder to write all rows to, as Parquet")
 
     add("refresh-mart", _refresh_mart)
     add("dedup-fact", _dedup_fact)
@@ -101,7 +113,12 @@ def _parser() -> argparse.ArgumentParser:
 
 def _daily_load(warehouse: Warehouse, options: argparse.Namespace) -> DailyLoad:
     zone = LandingZone(warehouse.spark, options.landing, dated_uploads=not options.flat_uploads)
-    return DailyLoad(warehouse, zone, latest_extraction_only=options.latest_extraction_only)
+    return DailyLoad(
+        warehouse,
+        zone,
+        latest_extraction_only=options.latest_extraction_only,
+        summarize_fact=options.summarize_fact,
+    )
 
 
 def _print_outcomes(day: date, outcomes: Mapping[str, Outcome]) -> None:
@@ -137,7 +154,7 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Show the first rows of a report or audit, or write all of them."""
-    rows = REPORTS[options.name](warehouse)
+    rows = REPORTS[options.name].run(warehouse)
     if options.output:
         rows.write.parquet(options.output)
     else:

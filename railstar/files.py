@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import time
 import uuid
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -59,11 +60,26 @@ def names(spark: SparkSession, folder: str, depth: int = 1) -> list[str]:
 
     A missing folder has none.
     """
-    system, pattern = _locate(spark, "/".join([literal(folder), *[_VISIBLE_NAME] * depth]))
-    found = (status.getPath().toString() for status in system.globStatus(pattern))
+    found = (status.getPath().toString() for status in _statuses(spark, folder, depth))
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
+def modification_times(spark: SparkSession, folder: str) -> dict[str, int]:
+    """When each visible entry of ``folder`` last changed, in milliseconds."""
+    statuses = _statuses(spark, folder, 1)
+    return {status.getPath().getName(): status.getModificationTime() for status in statuses}
+
+
+def _statuses(spark: SparkSession, folder: str, depth: int) -> Any:
+    system, pattern = _locate(spark, "/".join([literal(folder), *[_VISIBLE_NAME] * depth]))
+    return system.globStatus(pattern)
+
+
+def ascending_name() -> str:
+    """An unused name that sorts after those given out before it."""
+    return f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     system, location = _locate(spark, path)

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railstar.operators.sizing import fits_broadcast
 from railstar.workspace import intermediate_results, materialize
 
 LINKS_PER_BLOCK = 1_000_000
@@ -30,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     with intermediate_results(links.sparkSession) as save:
         links, merges = save(_undirected(links.dropna())), []
         while not merges or not links.isEmpty():
-            first = _first_neighbours(links, seed=len(merges))
+            first = _first_neighbours(links)
             merges.append(save(_relabel(first, "label", first)))
             contracted = _relabel(_relabel(links, "source", merges[-1]), "target", merges[-1])
             links = save(_undirected(contracted.where("source != target")))
@@ -46,9 +47,9 @@ def _undirected(links: DataFrame) -> DataFrame:
     return links.selectExpr(*ends).distinct()
 
 
-def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
+def _first_neighbours(links: DataFrame) -> DataFrame:
     ends = ("source", "target")
-    ranked = (F.expr(f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)") for end in ends)
+    ranked = (F.expr(f"struct(xxhash64({end}) AS rank, {end} AS node)") for end in ends)
     offers = links.select(F.explode(F.array(*ends)).alias("node"), F.least(*ranked).alias("first"))
     return offers.where("node IS NOT NULL").groupBy("node").agg(F.expr("min(first).node AS label"))
 
@@ -106,8 +107,9 @@ def page_rank(
         pool = nodes.sparkSession.range(1).select(F.lit(None), F.lit(pool_blocks), F.lit(mean_leak))
         scores = nodes.select("node", "blocks", F.lit(1 / size).alias("score")).union(pool)
         scores = scores.withColumn("node", F.struct("node"))
+        strategy = "broadcast" if fits_broadcast(nodes) else "merge"
         for done in range(1, iterations + 1):
-            scores = _hand_on(scores, moves, split=pool_blocks > 1)
+            scores = _hand_on(scores, moves, strategy, split=pool_blocks > 1)
             if done % ITERATIONS_PER_WRITE == 0 and done < iterations:
                 scores = save(scores)
         return materialize(scores.select("node.node", "score").dropna(subset="node"))
@@ -155,10 +157,10 @@ def _moves(
     )
 
 
-def _hand_on(scores: DataFrame, moves: DataFrame, *, split: bool) -> DataFrame:
+def _hand_on(scores: DataFrame, moves: DataFrame, strategy: str, *, split: bool) -> DataFrame:
     if split:
         scores = scores.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    shares = moves.join(scores.hint("merge"), ["node", "block"] if split else "node")
+    shares = moves.join(scores.hint(strategy), ["node", "block"] if split else "node")
     return shares.groupBy(F.col("target").alias("node")).agg(
         F.max("target_blocks").alias("blocks"),
         F.sum(F.col("score") * F.col("share")).alias("score"),

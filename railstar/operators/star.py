@@ -57,14 +57,24 @@ def star_count(
     counted by its foreign keys first. So only counts are ever shuffled, and a hot member leaves
     each task as a few rows.
     """
+    keys = [*by, *(dimension.columns[0] for dimension in dimensions)]
+    if all(map(fits_broadcast, dimensions)):
+        counts = fact.withColumn(count_as, F.lit(1))
+    else:
+        counts = fact.groupBy(*keys).agg(F.count("*").alias(count_as))
+    return star_sum(counts, dimensions, by=by, measure=count_as)
+
+
+def star_sum(
+    fact: DataFrame, dimensions: Sequence[DataFrame], *, by: Sequence[str] = (), measure: str
+) -> DataFrame:
+    """Sum a ``measure`` per ``by`` columns and dimension attributes; unmatched rows drop."""
     foreign_keys = [dimension.columns[0] for dimension in dimensions]
     attributes = [quoted(name) for dimension in dimensions for name in dimension.columns[1:]]
-    rows, count = fact.select(*by, *foreign_keys), F.count("*")
-    if not all(map(fits_broadcast, dimensions)):
-        rows, count = rows.groupBy(*rows.columns).agg(count.alias(count_as)), F.sum(count_as)
+    rows = fact.select(*by, *foreign_keys, measure)
     for foreign_key, dimension in zip(foreign_keys, dimensions):
         rows = join_dimension(rows, dimension, foreign_key)
-    return rows.groupBy(*by, *attributes).agg(count.alias(count_as))
+    return rows.groupBy(*by, *attributes).agg(F.sum(measure).alias(measure))
 
 
 def orphan_keys(

@@ -42,12 +42,9 @@ def feed_job(
         read_lines = feed.read_latest_extractions if latest_extraction_only else feed.read_lines
         lines = read_lines(zone, day)
         schema = feed.infer_record_schema(zone, day, record_type) if discover_fields else None
-        records = feed.parse_records(lines, record_type, schema)
-        if records.isEmpty():
+        if not feed.has_records(lines, record_type, schema):
             return None
-        if feed.has_large_file(zone, lines, day):
-            return feed.parse_records(lines, record_type, schema, spread=True)
-        return records
+        return feed.parse_records(lines, record_type, schema)
 
     def load(run: Run, records: DataFrame) -> None:
         if replace:

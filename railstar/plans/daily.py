@@ -10,6 +10,7 @@ from railstar.concurrency import run_together
 from railstar.plans.bronze import feed_job, upload_job
 from railstar.plans.dimensions import dimension_job
 from railstar.plans.fact import fact_job
+from railstar.plans.incremental import summarized_mart_job
 from railstar.plans.jobs import Job, Outcome, Run, run_jobs, with_upstream
 from railstar.plans.mart import mart_job
 from railstar.plans.warehouse import FACT_TABLE, MART_TABLE, Warehouse
@@ -23,11 +24,17 @@ class DailyLoad:
     """The jobs that fill ``warehouse`` from ``zone``; ``jobs`` holds them by table name.
 
     With ``latest_extraction_only``, a day's schedules come from its last complete extraction
-    alone, so that a second download doesn't double the fact.
+    alone, so that a second download doesn't double the fact. With ``summarize_fact``, the mart is
+    made from a ``FactSummary``, which pays once the fact holds far more dates than a load replaces.
     """
 
     def __init__(
-        self, warehouse: Warehouse, zone: LandingZone, *, latest_extraction_only: bool = False
+        self,
+        warehouse: Warehouse,
+        zone: LandingZone,
+        *,
+        latest_extraction_only: bool = False,
+        summarize_fact: bool = False,
     ) -> None:
         records_of = partial(feed_job, discover_fields=warehouse.discover_fields)
         schedule = records_of(
@@ -45,7 +52,8 @@ class DailyLoad:
         dim_date = dimension_job(warehouse.dim_date, warehouse.date, calendar)
         dim_status = dimension_job(warehouse.dim_train_status, warehouse.train_status, train_status)
         fact = fact_job(warehouse, schedule, dim_location, dim_date, dim_status)
-        mart = mart_job(warehouse, fact, dim_date, dim_location)
+        count_stops = summarized_mart_job if summarize_fact else mart_job
+        mart = count_stops(warehouse, fact, dim_date, dim_location)
 
         self.warehouse = warehouse
         self.zone = zone

@@ -30,7 +30,7 @@ def demux_feed(
     lines. All are partitioned by landing day, and a second call replaces what the first wrote.
     """
     spark = zone.spark
-    classified = feed.classify_lines(feed.spread_if_large(zone, feed.read_lines(zone, day), day))
+    classified = feed.classify_lines(feed.spread(feed.read_lines(zone, day)))
     with files.staging_folder(spark, shared_folder(spark)) as folder:
         classified.write.partitionBy("record_type").parquet(folder)
         by_type = spark.read.schema(classified.schema).parquet(folder)

@@ -1,15 +1,13 @@
-"""Gold layer: stop counts per location and date, rebuilt, extended or refreshed."""
+"""Gold layer: stop counts per location and date, rebuilt or refreshed."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType
+from pyspark.sql.types import DateType, LongType
 
-from railstar import files
 from railstar.functions.columns import any_not_null, quoted
 from railstar.functions.dates import strict_date
 from railstar.operators.calendar import distinct_days
@@ -22,7 +20,6 @@ from railstar.tables.partitioned import PartitionedTable
 from railstar.workspace import intermediate_results, materialize
 
 DAILY_COUNTS = record(record(schedule_date=DateType()), "location", stops_count=LongType())
-INCREMENTAL_COUNTS = record(DAILY_COUNTS, run_number=IntegerType())
 
 
 def timed(stops: DataFrame) -> DataFrame:
@@ -36,17 +33,22 @@ def location_names(locations: DataFrame) -> DataFrame:
     return attributes_by_key(named, "location_key", F.col("description").alias("location"))
 
 
+def mart_dimensions(dates: DataFrame, locations: DataFrame) -> list[DataFrame]:
+    """What the mart groups by: the real days with all their attributes, and the location names."""
+    attributes = [quoted(c) for c in dates.columns if c not in ("date", SURROGATE_KEY, LOAD_DATE)]
+    days = attributes_by_key(
+        dates, "schedule_date_key", strict_date("date").alias("schedule_date"), *attributes
+    )
+    return [days.where("schedule_date IS NOT NULL"), location_names(locations)]
+
+
 def stops_count(fact: DataFrame, dates: DataFrame, locations: DataFrame) -> DataFrame:
     """The mart: timed stops per date and location name, with every attribute of the date.
 
     Locations that share a name count together. Rows drop if a dimension lacks their key or if
     their member of the date dimension isn't a real day.
     """
-    attributes = [quoted(c) for c in dates.columns if c not in ("date", SURROGATE_KEY, LOAD_DATE)]
-    days = attributes_by_key(
-        dates, "schedule_date_key", strict_date("date").alias("schedule_date"), *attributes
-    ).where("schedule_date IS NOT NULL")
-    return star_count(timed(fact), [days, location_names(locations)], count_as="stops_count")
+    return star_count(timed(fact), mart_dimensions(dates, locations), count_as="stops_count")
 
 
 def daily_counts(fact: DataFrame, locations: DataFrame) -> DataFrame:
@@ -99,37 +101,3 @@ def refresh_stops_count(warehouse: Warehouse) -> DataFrame:
     """Apply ``refresh_mart`` to the warehouse's own mart."""
     dimensions = warehouse.dim_date.rows(), warehouse.dim_location.rows()
     return refresh_mart(warehouse.mart, stops_count(warehouse.fact.rows(), *dimensions))
-
-
-@dataclass(frozen=True)
-class IncrementalMart:
-    """Daily counts that each run extends by the fact's dates after the last processed one.
-
-    This suits a fact whose past is final; ``refresh_mart`` picks up changes to earlier dates.
-    """
-
-    table: PartitionedTable
-
-    def progress(self) -> tuple[int, date | None]:
-        """The number of runs that found new dates, and the last date they processed."""
-        runs = files.names(self.table.spark, self._progress_folder)
-        return len(runs), date.fromisoformat(runs[-1]) if runs else None
-
-    def extend(
-        self, fact: PartitionedTable, locations: DataFrame, *, through: date = date.max
-    ) -> list[date]:
-        """Count the new dates up to ``through`` and return them.
-
-        Progress is saved after the write, so a run that stops is simply repeated.
-        """
-        runs, last = self.progress()
-        new_days = [day for day in fact.days() if (last is None or day > last) and day <= through]
-        if new_days:
-            counts = daily_counts(fact.read_days(*new_days), locations)
-            self.table.replace_partitions(counts.withColumn("run_number", F.lit(runs + 1)))
-            files.touch(self.table.spark, f"{self._progress_folder}/{new_days[-1].isoformat()}")
-        return new_days
-
-    @property
-    def _progress_folder(self) -> str:
-        return f"{self.table.path}_progress"

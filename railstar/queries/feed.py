@@ -12,7 +12,7 @@ from railstar.plans.demux import QUARANTINE, demux_feed
 from railstar.queries.common import landed_feed
 from railstar.schemas import ASSOCIATION_TYPE, LOAD_DATE, SCHEDULE_TYPE
 from railstar.sources.exports import read_export
-from railstar.sources.feed import parse_records, read_lines, spread_if_large
+from railstar.sources.feed import parse_records, read_lines, spread
 from railstar.sources.landing import FEED_FILE, landing_day
 from railstar.sources.listing import list_files
 from railstar.workspace import new_folder
@@ -43,7 +43,7 @@ def landing_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every landed file, stray ones too, for bad lines and a missing header or end."""
     zone, _ = landed_feed(spark, data_dir)
-    return audit_files(spread_if_large(zone, read_lines(zone, any_name=True)))
+    return audit_files(spread(read_lines(zone, any_name=True)))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_association_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the train associations that name an unknown train, or a place where it doesn't call."""
     zone, _ = landed_feed(spark, data_dir)
-    lines = spread_if_large(zone, read_lines(zone))
+    lines = read_lines(zone)
     associations, schedules = (
         parse_records(lines, record_type).withColumn("landing_day", landing_day("source_file"))
         for record_type in (ASSOCIATION_TYPE, SCHEDULE_TYPE)

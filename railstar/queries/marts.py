@@ -3,19 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railstar.analytics.audits import reconcile_mart
 from railstar.operators.scd import scd1_merge
-from railstar.plans.mart import (
-    DAILY_COUNTS,
-    INCREMENTAL_COUNTS,
-    IncrementalMart,
-    daily_counts,
-    rebuild_mart,
-    refresh_mart,
-)
-from railstar.plans.restore import restore
-from railstar.queries.common import LOCATION_KEY, latest_locations, new_warehouse
+from railstar.plans.fact import scheduled_stops
+from railstar.plans.incremental import INCREMENTAL_COUNTS, FactSummary, IncrementalMart
+from railstar.plans.mart import DAILY_COUNTS, daily_counts, rebuild_mart, refresh_mart
+from railstar.plans.restore import STORED_DIMENSIONS, restore
+from railstar.queries.common import LOCATION_KEY, latest_locations, latest_schedules, new_warehouse
 from railstar.sources.exports import read_export, read_exports
 from railstar.workspace import materialize
 
@@ -46,6 +42,23 @@ def gold_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.table.rows()
 
 
+def gold_changed_dates_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the latest schedules into the stored fact, and count again only the dates they replaced.
+
+    Returns the counts of all dates, each marked by whether it was ``recounted``.
+    """
+    warehouse = new_warehouse(spark)
+    restore(warehouse, data_dir, "stored_stops")
+    summary = FactSummary(warehouse.fact)
+    summary.update()
+    dates, locations, statuses = read_exports(spark, data_dir, *STORED_DIMENSIONS)
+    stops = scheduled_stops(latest_schedules(spark, data_dir), dates, locations, statuses)
+    warehouse.fact.replace_partitions(stops, clustered=True)
+    recounted = F.col("schedule_date").isin(summary.update()).alias("recounted")
+    counts = summary.stops_count(dates, locations)
+    return counts.select("schedule_date", "location", "stops_count", recounted)
+
+
 def gold_refresh_after_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the latest names into the dimension, refresh the counts and list those that changed."""
     fact, locations = read_exports(spark, data_dir, "stored_stops", "stored_locations")

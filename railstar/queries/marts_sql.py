@@ -1,6 +1,13 @@
 """What the jobs on the mart return, in DuckDB SQL."""
 
-from railstar.queries.common_sql import DAILY_COUNTS, IS_TIMED, LATEST_LOCATIONS, valid_date
+from railstar.queries.common_sql import (
+    DAILY_COUNTS,
+    IS_TIMED,
+    LATEST_LOAD,
+    LATEST_LOCATIONS,
+    fact_rows,
+    valid_date,
+)
 
 GOLD_STOPS_COUNT_LOAD = f"""
 SELECT {valid_date("d.date")} AS schedule_date, day_name, iso_week, day_type, holiday_name,
@@ -20,6 +27,19 @@ JOIN (SELECT month, (row_number() OVER (ORDER BY month))::INT AS run_number
     ON month = date_trunc('month', schedule_date)
 """
 
+GOLD_CHANGED_DATES_REFRESH = f"""
+WITH loaded AS {fact_rows(LATEST_LOAD)},
+fact AS (FROM loaded UNION ALL BY NAME FROM stored_stops ANTI JOIN loaded USING (schedule_date))
+SELECT *, schedule_date IN (SELECT schedule_date FROM loaded) AS recounted
+FROM (SELECT {valid_date("d.date")} AS schedule_date, l.description AS location,
+             count(*) AS stops_count
+      FROM fact
+      JOIN stored_dates d ON d.surrogate_key = schedule_date_key
+      JOIN stored_locations l ON l.surrogate_key = location_key
+      WHERE {IS_TIMED} GROUP BY 1, 2)
+WHERE schedule_date IS NOT NULL AND location IS NOT NULL
+"""
+
 GOLD_REFRESH_AFTER_RENAME = f"""
 WITH named AS (
     SELECT schedule_date, o.description AS old_name,

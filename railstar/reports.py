@@ -1,4 +1,4 @@
-"""The reports that the command line offers, each a function of a loaded warehouse."""
+"""The reports and audits that can be run on a loaded warehouse, by name."""
 
 from __future__ import annotations
 
@@ -11,44 +11,62 @@ from railstar.plans.fact import preview_refresh
 from railstar.plans.warehouse import Warehouse
 
 
-def _dimensions(warehouse: Warehouse) -> list[DataFrame]:
-    ordered = (warehouse.dim_date, warehouse.dim_location, warehouse.dim_train_status)
-    return [dimension.rows() for dimension in ordered]
-
-
 def _latest_load(warehouse: Warehouse) -> DataFrame:
     bronze = warehouse.schedule
     latest = bronze.read_days(*bronze.days()[-1:])
     return bronze.rows() if latest is None else latest
 
 
-REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
-    "busiest-locations": lambda w: volumes.busiest_locations(w.mart.rows()),
-    "calendar-rollup": lambda w: volumes.calendar_rollup(w.mart.rows()),
-    "daily-trend": lambda w: volumes.daily_trend(w.mart.rows()),
-    "weekday-profile": lambda w: volumes.weekday_profile(w.mart.rows()),
-    "hourly-calls": lambda w: volumes.hourly_calls(w.fact.rows(), w.dim_date.rows()),
-    "headways": lambda w: service.departure_headways(w.fact.rows()),
-    "connections": lambda w: service.interchange_connections(w.fact.rows()),
-    "platform-conflicts": lambda w: service.platform_conflicts(w.fact.rows()),
-    "service-gaps": lambda w: service.service_gaps(w.fact.rows()),
-    "dwell-times": lambda w: summaries.dwell_percentiles(w.fact.rows()),
-    "hot-locations": lambda w: summaries.hot_locations(w.fact.rows()),
-    "star-integrity": lambda w: audits.star_integrity(w.fact.rows(), *_dimensions(w)),
-    "reconciliation": lambda w: audits.reconcile_mart(
-        w.fact.rows(), w.dim_date.rows(), w.dim_location.rows()
-    ),
-    "rejected-stops": lambda w: audits.rejected_stops(_latest_load(w), *_dimensions(w)),
-    "unknown-codes": lambda w: audits.unknown_codes(_latest_load(w), w.dim_location.rows()),
-    "refresh-preview": lambda w: preview_refresh(w.fact.rows(), _latest_load(w), *_dimensions(w)),
-    "effective-timetable": lambda w: timetable.effective_timetable(_latest_load(w)),
-    "effective-stops": lambda w: timetable.effective_stop_counts(_latest_load(w)),
-    "revisions": lambda w: timetable.schedule_revisions(w.schedule.rows()),
-    "journeys": lambda w: journeys.journey_summaries(_latest_load(w)),
-    "peak-trains": lambda w: journeys.peak_trains(_latest_load(w)),
-    "direct-services": lambda w: network.direct_services(_latest_load(w)),
-    "link-traffic": lambda w: network.link_traffic(_latest_load(w)),
-    "running-times": lambda w: network.running_times(_latest_load(w)),
-    "networks": lambda w: network.separate_networks(_latest_load(w)),
-    "importance": lambda w: network.location_importance(_latest_load(w)),
+_INPUTS: dict[str, Callable[[Warehouse], DataFrame]] = {
+    "all loads": lambda warehouse: warehouse.schedule.rows(),
+    "latest load": _latest_load,
+    "dates": lambda warehouse: warehouse.dim_date.rows(),
+    "locations": lambda warehouse: warehouse.dim_location.rows(),
+    "statuses": lambda warehouse: warehouse.dim_train_status.rows(),
+    "fact": lambda warehouse: warehouse.fact.rows(),
+    "mart": lambda warehouse: warehouse.mart.rows(),
+}
+_DIMENSIONS = ("dates", "locations", "statuses")
+
+
+class Report:
+    """A function of DataFrames, and the names of the warehouse's tables that it takes."""
+
+    def __init__(self, compute: Callable[..., DataFrame], *inputs: str) -> None:
+        self.compute = compute
+        self.readers = [_INPUTS[name] for name in inputs]
+        self.summary = compute.__doc__.splitlines()[0]
+
+    def run(self, warehouse: Warehouse) -> DataFrame:
+        """The report's rows."""
+        return self.compute(*(read(warehouse) for read in self.readers))
+
+
+REPORTS = {
+    "busiest-locations": Report(volumes.busiest_locations, "mart"),
+    "calendar-rollup": Report(volumes.calendar_rollup, "mart"),
+    "daily-trend": Report(volumes.daily_trend, "mart"),
+    "weekday-profile": Report(volumes.weekday_profile, "mart"),
+    "hourly-calls": Report(volumes.hourly_calls, "fact", "dates"),
+    "headways": Report(service.departure_headways, "fact"),
+    "connections": Report(service.interchange_connections, "fact"),
+    "platform-conflicts": Report(service.platform_conflicts, "fact"),
+    "service-gaps": Report(service.service_gaps, "fact"),
+    "dwell-times": Report(summaries.dwell_percentiles, "fact"),
+    "hot-locations": Report(summaries.hot_locations, "fact"),
+    "star-integrity": Report(audits.star_integrity, "fact", *_DIMENSIONS),
+    "reconciliation": Report(audits.reconcile_mart, "fact", "dates", "locations"),
+    "rejected-stops": Report(audits.rejected_stops, "latest load", *_DIMENSIONS),
+    "unknown-codes": Report(audits.unknown_codes, "latest load", "locations"),
+    "refresh-preview": Report(preview_refresh, "fact", "latest load", *_DIMENSIONS),
+    "effective-timetable": Report(timetable.effective_timetable, "latest load"),
+    "effective-stops": Report(timetable.effective_stop_counts, "latest load"),
+    "revisions": Report(timetable.schedule_revisions, "all loads"),
+    "journeys": Report(journeys.journey_summaries, "latest load"),
+    "peak-trains": Report(journeys.peak_trains, "latest load"),
+    "direct-services": Report(network.direct_services, "latest load"),
+    "link-traffic": Report(network.link_traffic, "latest load"),
+    "running-times": Report(network.running_times, "latest load"),
+    "networks": Report(network.separate_networks, "latest load"),
+    "importance": Report(network.location_importance, "latest load"),
 }

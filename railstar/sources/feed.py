@@ -16,18 +16,22 @@ from railstar.operators.sizing import estimated_bytes
 from railstar.schemas import END_TYPE, FEED_RECORDS, lower_cased, record, widened
 from railstar.sources.inline import inline_rows
 from railstar.sources.landing import LandingZone, feed_area
-from railstar.sources.listing import list_files, source_file
+from railstar.sources.listing import source_file
 
 UNKNOWN, MALFORMED = "unknown", "malformed"
 
-# A gzip file can't be split. One of this size unpacks to about as much as a task should parse.
-LARGE_GZIP_BYTES = 8 * 1024 * 1024
+# A gzip file of this size is parsed in about a second, so it is never worth a shuffle.
+SMALL_FILE_BYTES = 1024 * 1024
+
+_LINES = "source_file string, line string, oversized boolean"
 
 
 def read_lines(zone: LandingZone, day: date | None = None, *, any_name: bool = False) -> DataFrame:
     """The ``source_file`` and ``line`` of the feed files of one day or of all days.
 
-    ``any_name`` takes in stray files too. A missing folder has no lines.
+    A gzip file can't be split, so one with more than half of a core's share of the bytes would hold
+    up the others. Its lines are marked as ``oversized``, for ``spread``. ``any_name`` takes in
+    stray files too. A missing folder has no lines.
     """
     folder = zone.root if day is None else zone.feed_folder(day)
     present = [folder] if files.exists(zone.spark, folder) else []
@@ -44,43 +48,51 @@ def read_latest_extractions(zone: LandingZone, day: date) -> DataFrame:
 
 def _scan(zone: LandingZone, paths: Sequence[str], name_pattern: str) -> DataFrame:
     if not paths:
-        return inline_rows(zone.spark, [], "source_file string, line string")
+        return inline_rows(zone.spark, [], _LINES)
     reader = zone.spark.read.options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
     text = reader.text([files.literal(path) for path in paths])
-    return text.select(source_file(zone.spark, zone.root), F.col("value").alias("line"))
-
+    share = estimated_bytes(text) // zone.spark.sparkContext.defaultParallelism
+    oversized = F.col("_metadata.file_size") > max(share // 2, SMALL_FILE_BYTES)
+    line = F.col("value").alias("line")
+    return text.select(source_file(zone.spark, zone.root), line, oversized.alias("oversized"))
 
-def has_large_file(zone: LandingZone, lines: DataFrame, day: date | None = None) -> bool:
-    """Whether some file is so large that its lines are better shuffled before they are parsed."""
-    if estimated_bytes(lines) <= LARGE_GZIP_BYTES:
-        return False
-    folder = zone.root if day is None else zone.feed_folder(day)
-    listing = list_files(zone.spark, folder, recursive=True)
-    return not listing.where(F.col("length") > LARGE_GZIP_BYTES).isEmpty()
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Hand the lines of oversized files to all executors, and leave the others where they are.
 
-def spread_if_large(zone: LandingZone, lines: DataFrame, day: date | None = None) -> DataFrame:
-    """Hand the lines to all executors if some file is large, for work that ignores their order."""
-    return lines.hint("rebalance") if has_large_file(zone, lines, day) else lines
+    Before that each line gets a unique ``record_id``, which rises within its file. The two kinds of
+    file are told apart when they are listed, so each is still read once.
+    """
+    number = F.monotonically_increasing_id() * 2
+    staying = lines.where("NOT oversized").withColumn("record_id", number)
+    moving = lines.where("oversized").withColumn("record_id", number + 1)
+    return staying.union(moving.hint("rebalance", "record_id")).drop("oversized")
 
 
 def parse_records(
-    lines: DataFrame, record_type: str, schema: StructType | None = None, *, spread: bool = False
+    lines: DataFrame, record_type: str, schema: StructType | None = None
 ) -> DataFrame:
     """The well-formed records of one type, with their fields as lower-case columns.
 
-    ``source_file`` is kept, and ``record_id`` rises from line to line within a file. Lines that
-    can't be of the type are dropped by a text search, unparsed. ``spread`` hands the remaining
-    ones to all executors first.
+    Each has its ``source_file`` and ``record_id``. Lines that can't be of the type are dropped by a
+    text search, before they are spread or parsed.
     """
-    schema = FEED_RECORDS[record_type] if schema is None else schema
+    candidates = spread(lines.where(may_have_key("line", record_type)))
+    parsed = _with_content(candidates, record_type, schema)
+    return parsed.select("content.*", "source_file", "record_id")
+
+
+def has_records(lines: DataFrame, record_type: str, schema: StructType | None = None) -> bool:
+    """Whether ``parse_records`` would find any. Each task stops at its first."""
     candidates = lines.where(may_have_key("line", record_type))
-    numbered = candidates.withColumn("record_id", F.monotonically_increasing_id())
-    if spread:
-        numbered = numbered.hint("rebalance", "record_id")
+    return not _with_content(candidates, record_type, schema).isEmpty()
+
+
+def _with_content(lines: DataFrame, record_type: str, schema: StructType | None) -> DataFrame:
+    schema = FEED_RECORDS[record_type] if schema is None else schema
     content = json_value("line", record(**{record_type: schema}))[record_type]
-    parsed = numbered.select(computed_once(content=content.cast(lower_cased(schema))), "*")
-    return parsed.where("content IS NOT NULL").select("content.*", "source_file", "record_id")
+    parsed = lines.select(computed_once(content=content.cast(lower_cased(schema))), "*")
+    return parsed.where("content IS NOT NULL")
 
 
 def infer_record_schema(zone: LandingZone, day: date, record_type: str) -> StructType:

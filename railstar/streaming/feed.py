@@ -13,7 +13,7 @@ from railstar.concurrency import run_together
 from railstar.operators.sizing import estimated_bytes
 from railstar.plans.warehouse import Warehouse
 from railstar.schemas import LOAD_DATE, LOCATION_TYPE, SCHEDULE_TYPE
-from railstar.sources.feed import LARGE_GZIP_BYTES, parse_records
+from railstar.sources.feed import SMALL_FILE_BYTES, parse_records
 from railstar.sources.landing import LandingZone, landing_day
 from railstar.sources.listing import source_file
 from railstar.streaming import batches
@@ -47,6 +47,8 @@ def feed_to_bronze(
 
 
 def _append(lines: DataFrame, record_type: str, table: PartitionedTable, batch: str) -> None:
-    records = parse_records(lines, record_type, spread=estimated_bytes(lines) > LARGE_GZIP_BYTES)
+    # A batch is mostly a few files, so all its lines are spread unless it is small.
+    oversized = F.lit(estimated_bytes(lines) > 4 * SMALL_FILE_BYTES)
+    records = parse_records(lines.withColumn("oversized", oversized), record_type)
     stamps = {"loaded_at": F.current_timestamp(), LOAD_DATE: landing_day("source_file")}
     table.append_once(records.withColumns(stamps), batch, clustered=True)

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import logging
-import time
-import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -95,15 +93,20 @@ class PartitionedTable:
 
     def days(self) -> list[date]:
         """The partitions of a table that is partitioned by a date, ascending."""
-        values = (name.partition("=")[2] for name in files.names(self.spark, self.path))
-        return [date.fromisoformat(value) for value in values if value[:1].isdigit()]
+        return list(filter(None, map(_day_of, files.names(self.spark, self.path))))
+
+    def last_changes(self) -> dict[date, int]:
+        """For each date partition, ascending, the time at which its set of files last changed."""
+        times = sorted(files.modification_times(self.spark, self.path).items())
+        return {day: changed for name, changed in times if (day := _day_of(name))}
 
     def read_days(self, *days: date) -> DataFrame | None:
         """The rows of some date partitions; None if there are no such partitions.
 
         Only the files of those are listed, however many years the table holds.
         """
-        folders = [f"{self.path}/{self._day_name(day)}" for day in self.days() if day in days]
+        stored = sorted(set(days).intersection(self.days()))
+        folders = [f"{self.path}/{self._day_name(day)}" for day in stored]
         return self._scan(*folders) if folders else None
 
     def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
@@ -153,7 +156,7 @@ class PartitionedTable:
         partitions = tuple(f"{self._day_name(day)}/" for day in days)
         old, new = ([n for n in t._files() if n.startswith(partitions)] for t in (self, draft))
         draft._move(new, self.path)
-        self._move(old, f"{self.path}_replaced/{_unique_name()}")
+        self._move(old, f"{self.path}_replaced/{files.ascending_name()}")
         self.register()
 
     def register(self) -> None:
@@ -186,13 +189,14 @@ class PartitionedTable:
     ) -> None:
         known = self.stored_schema()
         if widened(known, rows.schema) != known:
-            note = f"{self.path}/_columns/{_unique_name()}.json"
+            note = f"{self.path}/_columns/{files.ascending_name()}.json"
             files.write_json(self.spark, note, rows.schema.jsonValue())
         arranged = rows if clustered else rows.hint("rebalance", *self.partition_by)
         writer = arranged.write.mode(mode).option("partitionOverwriteMode", scope)
         writer.partitionBy(*self.partition_by).parquet(path)
 
 
-def _unique_name() -> str:
-    """A name that sorts after those given out before it."""
-    return f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+def _day_of(partition: str) -> date | None:
+    """The date in a partition folder's name; None for the partition of null dates."""
+    value = partition.partition("=")[2]
+    return date.fromisoformat(value) if value[:1].isdigit() else None

@@ -41,7 +41,7 @@ def test_sql_finds_the_tables_in_a_catalog_that_has_never_seen_them(loaded, caps
 def test_a_report_is_written_whole(loaded, tmp_path, name):
     call(loaded, "report", name, "--output", str(tmp_path / name))
     written = loaded.spark.read.parquet(str(tmp_path / name))
-    assert rows_of(written) == rows_of(REPORTS[name](loaded))
+    assert rows_of(written) == rows_of(REPORTS[name].run(loaded))
 
 
 def test_exports_are_landed_restored_caught_up_and_maintained(warehouse, zone, awkward_exports):

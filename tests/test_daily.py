@@ -137,8 +137,11 @@ def test_an_unreadable_file_fails_the_run(load):
         load.run(day(0), ["schedule"])
 
 
-def test_a_later_day_replaces_its_own_dates_and_renames_all(load):
-    warehouse = load.warehouse
+@pytest.mark.parametrize("summarize_fact", [False, True])
+def test_a_later_day_replaces_its_own_dates_and_renames_all(warehouse, zone, summarize_fact):
+    land_day(zone, day(0))
+    load = DailyLoad(warehouse, zone, summarize_fact=summarize_fact)
+    load.run(day(0))
     endless = schedule("T1", [stop("A", None, "0600")], day(1), date.max)
     land_feed(load.zone, day(2), location_line("A", "Ash"), schedule_line(endless))
     outcomes = load.catch_up(day(0), day(2))

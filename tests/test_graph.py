@@ -8,7 +8,7 @@ import pytest
 
 from railstar.operators.graph import connected_components, least_costs, page_rank
 from railstar.sources.inline import inline_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 LINKS = "source int, target int"
 WEIGHTED = f"{LINKS}, weight int"
@@ -36,8 +36,10 @@ def test_a_cheap_detour_beats_a_direct_move(spark):
     assert_rows(costs, [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)])
 
 
-@pytest.mark.parametrize("links_per_block", [1000, 4], ids=["whole", "hub in blocks"])
-def test_page_rank_with_a_hub_dead_ends_and_nodes_nothing_links_to(spark, links_per_block):
+@pytest.mark.parametrize(
+    ("links_per_block", "broadcast_limit"), [(1000, "10m"), (4, "-1")], ids=["small", "large"]
+)
+def test_page_rank_with_a_hub_and_dead_ends(spark, links_per_block, broadcast_limit):
     draw, size = random.Random(1), 30
     weights = {(0, target): 1 for target in range(2, size)} | {(1, 0): 2}
     for _ in range(40):
@@ -52,5 +54,6 @@ def test_page_rank_with_a_hub_dead_ends_and_nodes_nothing_links_to(spark, links_
         expected = 0.15 / size + 0.85 * expected @ (moves / moves.sum(axis=1, keepdims=True))
 
     links = inline_rows(spark, [(*link, weight) for link, weight in weights.items()], WEIGHTED)
-    scores = page_rank(links, iterations=7, links_per_block=links_per_block).collect()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        scores = page_rank(links, iterations=7, links_per_block=links_per_block).collect()
     assert [score for _, score in sorted(scores)] == pytest.approx(expected, rel=1e-12)

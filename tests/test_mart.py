@@ -4,6 +4,7 @@ import pytest
 
 from railstar import files
 from railstar.plans import mart
+from railstar.plans.incremental import INCREMENTAL_COUNTS, FactSummary, IncrementalMart
 from railstar.sources.inline import inline_rows
 from tests.samples import day, table, write_file
 from tests.support import Stop, assert_rows, data_files, stopping_at
@@ -55,7 +56,7 @@ def test_a_refresh_rewrites_changed_dates_and_empties_those_without_rows(spark,
 
 def test_an_increment_reads_only_new_dates_and_is_repeated_if_it_stops(spark, warehouse, locations):
     fact = warehouse.fact
-    counts = mart.IncrementalMart(warehouse.dated_table("gold/counts", mart.INCREMENTAL_COUNTS))
+    counts = IncrementalMart(warehouse.dated_table("gold/counts", INCREMENTAL_COUNTS))
     fact.append(fact_of(spark, {}))
     assert counts.extend(fact, locations) == [day(0)]
 
@@ -69,3 +70,25 @@ def test_an_increment_reads_only_new_dates_and_is_repeated_if_it_stops(spark, wa
     assert counts.extend(fact, locations) == []
     assert counts.progress() == (2, day(1))
     assert_rows(counts.table.rows(), [(day(0), "Elm", 1, 1), (day(1), "Elm", 1, 2)])
+
+
+def test_the_summary_counts_again_exactly_the_dates_that_changed(spark, warehouse, locations):
+    def stops_on(*offsets, **others):
+        dated = ({"schedule_date": day(n), "schedule_date_key": str(n)} for n in offsets)
+        return fact_of(spark, *(row | others for row in dated))
+
+    fact, summary = warehouse.fact, FactSummary(warehouse.fact)
+    fact.append(stops_on(0, 1, 2, 3))
+    assert summary.update() == [day(0), day(1), day(2), day(3)]
+    fact.replace_partitions(stops_on(1, 1, 4))
+    fact.replace_partitions(stops_on(2, **{"pass": None}))
+    fact.append(stops_on(3, 3))
+    with stopping_at(files, "write_json"), pytest.raises(Stop):
+        summary.update()
+    assert summary.update() == [day(1), day(2), day(3), day(4)]
+    assert summary.update() == []
+
+    members = [(str(n), str(day(n))) for n in range(5)]
+    dates = inline_rows(spark, members, "surrogate_key string, date string")
+    counts = summary.stops_count(dates, locations.replace("Elm", "Ash"))
+    assert_rows(counts, [(day(n), "Ash", stops) for n, stops in {0: 1, 1: 2, 3: 3, 4: 1}.items()])

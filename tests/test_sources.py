@@ -12,7 +12,16 @@ from railstar.sources import feed, landing
 from railstar.sources.delimited import infer_types, read_csv
 from railstar.sources.inline import inline_rows
 from railstar.sources.listing import list_files
-from tests.samples import day, location_line, schedule, schedule_line, stop, table, write_file
+from tests.samples import (
+    day,
+    land_feed,
+    location_line,
+    schedule,
+    schedule_line,
+    stop,
+    table,
+    write_file,
+)
 from tests.support import assert_rows, plan_of
 
 END = '{"EOF": true}'
@@ -33,7 +42,7 @@ def test_landing_restores_each_file_byte_for_byte(spark, zone):
     assert content.decode() == "\n".join(lines) + "\n"
     assert (minute / "a=b/notes.txt").read_text() == "x\n"
     path = "2025/03/03/00/04/north 100%/rail_data.gz"
-    assert_rows(feed.read_lines(zone), [(path, line) for line in lines])
+    assert_rows(feed.read_lines(zone), [(path, line, False) for line in lines])
 
 
 def test_landing_neither_replaces_a_file_nor_leaves_the_zone(spark, zone):
@@ -90,17 +99,23 @@ def test_the_latest_complete_extraction_is_chosen_per_area(zone):
     assert_rows(lines, [("09/00/north",), ("00/04/south",), (END,), (END,)])
 
 
-def test_a_large_gzip_file_is_parsed_after_a_shuffle_and_keeps_its_order(zone, monkeypatch):
-    codes = [str(number * 7919 % 500) for number in range(500)]
-    path = f"{zone.feed_folder(day(0))}/00/04/rail_data.gz"
-    write_file(path, *(location_line(code, None) for code in codes))
+def test_only_an_oversized_file_is_shuffled_before_parsing_and_keeps_its_order(zone, monkeypatch):
+    monkeypatch.setattr(feed, "SMALL_FILE_BYTES", 500)
+    codes = {"00/04": [str(number * 7919 % 500) for number in range(500)], "09/00": ["B", "A"]}
+    for time, listed in codes.items():
+        land_feed(zone, day(0), *(location_line(code, None) for code in listed), at=time)
     lines = feed.read_lines(zone, day(0))
-    assert not feed.has_large_file(zone, lines, day(0))
-    monkeypatch.setattr(feed, "LARGE_GZIP_BYTES", 100)
-    assert feed.has_large_file(zone, lines, day(0))
-    records = feed.parse_records(lines, LOCATION_TYPE, spread=True)
+    assert_rows(lines.groupBy("oversized").count(), [(True, 500), (False, 2)])
+    records = feed.parse_records(lines, LOCATION_TYPE)
     assert "from_json" not in plan_of(records).split("Exchange")[1]
-    assert [row.tiploc_code for row in records.orderBy("record_id").collect()] == codes
+
+    rows = sorted(records.collect(), key=lambda row: (row.source_file, row.record_id))
+    assert [row.tiploc_code for row in rows] == [*codes["00/04"], *codes["09/00"]]
+    assert len({row.record_id for row in rows}) == len(rows)
+
+    # Made up to fail a read of the small file, which the large one's scan mustn't open.
+    Path(zone.feed_folder(day(0)), "09/00/rail_data.gz").write_bytes(b"no gzip at all")
+    assert lines.where("oversized").count() == 500
 
 
 def test_undeclared_fields_are_discovered_at_any_depth(zone):
