@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, MapType, StringType, VariantType
 
@@ -77,7 +77,7 @@ def broken_associations(associations: DataFrame, schedules: DataFrame) -> DataFr
     train = ["landing_day", "cif_train_uid"]
     visited = F.explode_outer(f"{STOP_LIST}.tiploc_code").alias("location")
     calls = materialize(schedules.select(*train, visited).distinct())
-    trains = calls.select(*train, F.lit("not_calling").alias("problem")).distinct()
+    trains = materialize(calls.select(*train, F.lit("not_calling").alias("problem")).distinct())
 
     pair = ("main_train_uid", "assoc_train_uid")
     stated = associations.select("landing_day", *pair, "category", "location").distinct()
@@ -126,28 +126,29 @@ def rejected_stops(
         running = expand_days(expand_weeks(rows), "schedule_date")
         return join_dimension(running, days, "schedule_date", how)
 
-    def lost_stops(records: DataFrame, how: str, reason: str, value: str) -> DataFrame:
+    def loss(reason: str, value: str) -> Column:
+        # One struct, so that grouping by it can't reuse the partitioning of the join on the code.
+        # Spark would otherwise keep that partitioning rather than split the hub.
+        missing_value = F.col(value).cast("string").alias("missing_value")
+        return F.struct(F.lit(reason).alias("reason"), missing_value).alias("loss")
+
+    def lost_stops(records: DataFrame, how: str, why: Column) -> DataFrame:
         stops = explode_children(records, STOP_LIST, ["tiploc_code"], [*origin, "train_status"])
-        return (
-            join_dimension(stops, codes, "tiploc_code", how)
-            .groupBy(*origin, F.lit(reason).alias("reason"), F.col(value).alias("missing_value"))
-            .agg(F.count("*").alias("stops"))
-        )
+        lost = join_dimension(stops, codes, "tiploc_code", how)
+        return lost.groupBy(*origin, why).agg(F.count("*").alias("stops"))
 
     sized = ranges.select(*origin, list_length(f"{STOP_LIST}.tiploc_code").alias("stops"))
-    by_date = on_days(sized.where(F.col("stops") > 0), "left_anti").withColumns(
-        {"reason": F.lit("date"), "missing_value": F.col("schedule_date").cast("string")}
+    by_date = on_days(sized.where(F.col("stops") > 0), "left_anti").select(
+        "load_date", loss("date", "schedule_date"), "record_id", "stops"
     )
     no_status = join_dimension(ranges, status_codes, "train_status", "left_anti")
-    by_stop = lost_stops(ranges, "left_anti", "location", "tiploc_code").unionByName(
-        lost_stops(no_status, "left_semi", "status", "train_status")
+    by_stop = lost_stops(ranges, "left_anti", loss("location", "tiploc_code")).union(
+        lost_stops(no_status, "left_semi", loss("status", "train_status"))
     )
-    loss = ("load_date", "reason", "missing_value")
-    per_record = on_days(by_stop, "left_semi").groupBy(*loss, "record_id")
+    per_record = on_days(by_stop, "left_semi").groupBy("load_date", "loss", "record_id")
     return (
-        by_date.select(*loss, "record_id", "stops")
-        .unionByName(per_record.agg(F.sum("stops").alias("stops")))
-        .groupBy(*loss)
+        by_date.unionByName(per_record.agg(F.sum("stops").alias("stops")))
+        .groupBy("load_date", "loss.reason", "loss.missing_value")
         .agg(F.sum("stops").alias("lost_rows"), F.count("*").alias("records"))
     )
 

@@ -31,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     with intermediate_results(links.sparkSession) as save:
         links, merges = save(_undirected(links.dropna())), []
         while not merges or not links.isEmpty():
-            first = _first_neighbours(links)
+            first = save(_first_neighbours(links))
             merges.append(save(_relabel(first, "label", first)))
             contracted = _relabel(_relabel(links, "source", merges[-1]), "target", merges[-1])
             links = save(_undirected(contracted.where("source != target")))
@@ -51,7 +51,7 @@ def _first_neighbours(links: DataFrame) -> DataFrame:
     ends = ("source", "target")
     ranked = (F.expr(f"struct(xxhash64({end}) AS rank, {end} AS node)") for end in ends)
     offers = links.select(F.explode(F.array(*ends)).alias("node"), F.least(*ranked).alias("first"))
-    return offers.where("node IS NOT NULL").groupBy("node").agg(F.expr("min(first).node AS label"))
+    return offers.groupBy("node").agg(F.expr("min(first).node AS label"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

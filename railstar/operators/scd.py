@@ -31,7 +31,7 @@ def scd1_merge(
     """Upsert ``source``, which has one row per key, into ``target``. Nothing is deleted.
 
     The result has the keys, then the attributes, then the surrogate key. It takes one full outer
-    join, whatever the options.
+    join, whatever the options. As elsewhere in Spark, the case of column names doesn't matter.
 
     Args:
         target: The dimension so far, or None on the first load.
@@ -56,6 +56,7 @@ def scd1_merge(
         raise ValueError(f"presence must be 'row' or 'value', not {presence!r}")
     new_key = random_key() if new_key is None else new_key
 
+    source = _spelled_as(source, [] if target is None else target.columns)
     offered = _attributes(source, keys, surrogate_key)
     if target is None:
         added = {surrogate_key: new_key, action_as: F.lit("inserted")}
@@ -119,7 +120,13 @@ def pair_by_key(
 
 
 def _attributes(rows: DataFrame, keys: Sequence[str], surrogate_key: str | None) -> list[str]:
-    return [name for name in rows.columns if name not in keys and name != surrogate_key]
+    identifying = {name.lower() for name in (*keys, surrogate_key) if name}
+    return [name for name in rows.columns if name.lower() not in identifying]
+
+
+def _spelled_as(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    spelling = {name.lower(): name for name in names}
+    return rows.toDF(*(spelling.get(name.lower(), name) for name in rows.columns))
 
 
 def _is_present(side: str, attributes: Sequence[str], presence: str) -> str:

@@ -76,6 +76,17 @@ def test_a_run_loads_each_table_once_and_starting_it_again_changes_nothing(load,
     assert all(rows_of(each.copy.read()) == rows_of(each.rows()) for each in warehouse.dimensions)
 
 
+def test_loading_a_day_again_appends_to_bronze_but_leaves_the_star_as_it_was(load):
+    warehouse = load.warehouse
+    star = (*warehouse.dimensions, warehouse.fact, warehouse.mart)
+    load.run(day(0))
+    before = [rows_of(table.rows()) for table in star]
+    assert tables_that(Outcome.LOADED, load.run(day(0), again=True)) == set(ONE_DAY_SIZES)
+    assert [rows_of(table.rows()) for table in star] == before
+    doubled = {"location": 4, "date": 6, "train_status": 2}
+    assert_rows(warehouse.row_counts(), (ONE_DAY_SIZES | doubled).items())
+
+
 def test_only_the_tables_asked_for_and_their_upstream_are_loaded(load):
     assert load.run(day(0), ["dim_date"], upstream=False) == {"dim_date": Outcome.SKIPPED}
     assert load.run(day(0), ["dim_date"]) == {"date": Outcome.LOADED, "dim_date": Outcome.LOADED}

@@ -3,10 +3,14 @@
 import importlib
 import inspect
 import pkgutil
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from railstar import queries
+from railstar.plans.warehouse import Warehouse
+from railstar.queries import common
 from tests.support import assert_matches_sql, plan_of
 
 # These have no exact result; test_estimates.py checks their accuracy.
@@ -30,11 +34,34 @@ def jobs_with_sql():
                 yield pytest.param(function, getattr(statements, job.upper()), id=job)
 
 
-@pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
-@pytest.mark.parametrize("tables", ["awkward", "empty", "sample"])
-def test_job_returns_what_its_sql_states(spark, request, tables, job, sql):
-    data_dir = request.getfixturevalue(f"{tables}_exports")
+def check(spark, job, sql, data_dir):
     result = job(spark, data_dir)
     plan = plan_of(result)
     assert not [step for step in UNWANTED_STEPS if step in plan]
     assert_matches_sql(result, sql, data_dir)
+
+
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The selected cases, running several at a time because each mostly waits for tiny Spark jobs.
+
+    Every warehouse gets a catalog database of its own, so that they don't take each other's names.
+    """
+
+    def separate_warehouse(session, root, _):
+        return Warehouse(session, root, f"test_{uuid.uuid4().hex}")
+
+    def start(pool, job, sql, tables):
+        return pool.submit(check, spark, job, sql, request.getfixturevalue(f"{tables}_exports"))
+
+    cases = [item for item in request.session.items if "checks" in item.fixturenames]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr(common, "Warehouse", separate_warehouse)
+        yield {case: start(pool, **case.callspec.params) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
+@pytest.mark.parametrize("tables", ["awkward", "empty", "sample"])
+def test_job_returns_what_its_sql_states(checks, request, tables, job, sql):
+    checks[request.node].result()

@@ -126,6 +126,12 @@ def test_column_names_may_be_anything(spark, names):
     assert_rows(scd1_merge(latest, target, names[:1], surrogate_key=None), [("A", "Aspen")])
 
 
+def test_column_names_match_in_any_case(spark):
+    target = inline_rows(spark, [("A", "Alder", "kept")], KEYED.upper())
+    source = inline_rows(spark, [("A", "Ash")], PLAIN.title())
+    assert_rows(scd1_merge(source, target, ["code"]), [("A", "Ash", "kept")])
+
+
 def test_a_series_of_merges_behaves_like_a_dictionary_and_never_changes_a_key(spark):
     draw, names, keys, dimension = random.Random(1), {}, {}, None
     for _ in range(5):

@@ -1,15 +1,18 @@
 """Joins with dimensions, and how they hold up when one key has a third of all rows."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from railstar.analytics.audits import rejected_stops
 from railstar.operators.nested import explode_children
 from railstar.operators.sizing import spread_by_date
 from railstar.operators.star import attributes_by_key, orphan_keys, resolve_key, star_count
-from railstar.schemas import STOP_LIST
+from railstar.schemas import LOAD_DATE, STOP_LIST
 from railstar.sources.inline import inline_rows
 from railstar.workspace import materialize
-from tests.samples import bronze_schedules, schedule, stop
+from tests.samples import bronze_schedules, day, schedule, stop
 from tests.support import assert_rows, plan_of, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -60,6 +63,22 @@ def test_a_hub_is_split_when_the_dimension_is_too_large_to_broadcast(spark):
     assert "SortMergeJoin(skew=true)" in plan_of(resolved)
 
 
+def test_a_hub_is_split_in_the_audit_of_rejected_stops_too(spark):
+    codes = "transform(sequence(0, 8), n -> string(if(n % 3 = 0, 0, (id * 9 + n) % 1000)))"
+    route = f"named_struct('schedule_location', transform({codes}, c -> struct(c AS tiploc_code)))"
+    records = spark.range(0, 20_000, 1, 8).selectExpr("hash(id) AS record_id", f"{route} AS route")
+    header = {name: F.lit(v) for name, v in schedule("T", None).items() if isinstance(v, str)}
+    schedules = records.withColumns(header | {LOAD_DATE: F.lit(day(0))})
+    dates = inline_rows(spark, [[str(day(0))]], "date string")
+    statuses = inline_rows(spark, [["P"]], "code string")
+    locations = spark.range(999).selectExpr("string(id) AS tiploc_code")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"} | SKEW_FROM_KILOBYTES):
+        stored = materialize(schedules.withColumnRenamed("route", "schedule_segment"))
+        lost = rejected_stops(stored, dates, locations, statuses)
+        assert lost.collect() == [(day(0), "location", "999", 120, 120)]
+    assert re.search(r"SortMergeJoin\(skew=true\) \[tiploc_code.*LeftAnti", plan_of(lost))
+
+
 def test_a_busy_date_is_spread_over_tasks_and_quiet_ones_stay_together(spark):
     when = "date_add(DATE '2025-03-03', int(if(id % 3 = 0, 7, id % 20))) AS day"
     rows = spark.range(400_000).selectExpr("id", when)
