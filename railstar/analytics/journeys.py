@@ -9,6 +9,7 @@ from railstar.analytics.timetable import winning_records
 from railstar.functions.columns import any_not_null
 from railstar.functions.dates import MINUTES_PER_DAY, clock_time, minute_of_day
 from railstar.operators.nested import adjacent_pairs, children
+from railstar.operators.sizing import on_all_cores
 from railstar.schemas import STOP_LIST, STOP_TIMES
 
 
@@ -85,8 +86,9 @@ def _journeys(schedules: DataFrame) -> DataFrame:
     midnights = F.size(F.filter(legs, lambda leg: leg["later"] < leg["earlier"]))
     span = F.try_element_at(times, F.lit(-1)) - F.get(times, 0)
     return (
-        schedules.withColumn("stops", children(STOP_LIST, ["tiploc_code", *STOP_TIMES]))
-        .where(F.array_size(stops) >= 2)
+        on_all_cores(schedules, "record_id")
+        .where(F.array_size(f"{STOP_LIST}.tiploc_code") >= 2)
+        .withColumn("stops", children(STOP_LIST, ["tiploc_code", *STOP_TIMES]))
         .withColumn("times", F.array_compact(F.flatten(minutes)))
         .withColumn("midnights", F.when(F.size(times) >= 2, midnights))
         .withColumn("journey_minutes", span + F.col("midnights") * MINUTES_PER_DAY)

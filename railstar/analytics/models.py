@@ -86,11 +86,11 @@ def _status_features() -> dict[str, Column]:
 
 
 def fit_status_model(examples: DataFrame) -> PipelineModel:
-    """Fit naive Bayes, which takes one pass, on rows with the status features and a ``label``."""
+    """Fit naive Bayes on rows with the status features, a ``label`` and a ``count`` as weight."""
     labels = StringIndexer(inputCol="label", outputCol="label_index").fit(examples)
     stages = [
         FeatureHasher(inputCols=list(_status_features()), outputCol="features", numFeatures=4096),
-        NaiveBayes(labelCol="label_index", smoothing=0.01),
+        NaiveBayes(labelCol="label_index", weightCol="count", smoothing=0.01),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
     ]
     return Pipeline(stages=stages).fit(labels.transform(examples))
@@ -101,7 +101,8 @@ def propose_statuses(schedules: DataFrame, statuses: DataFrame) -> DataFrame:
 
     ``label`` is the stated status if the dimension knows it. Trains whose id ends in 0 or 5 are
     the ``test`` split, so that no copy of a tested schedule is trained on. With nothing to train
-    on, ``predicted`` is null.
+    on, ``predicted`` is null. The features have few combinations, so the model is fitted on their
+    counts and asked once for each.
     """
     known = statuses.select(F.col("code").alias("train_status"), F.col("code").alias("label"))
     with_stops = schedules.where(list_length(f"{STOP_LIST}.public_departure") > 0)
@@ -110,15 +111,18 @@ def propose_statuses(schedules: DataFrame, statuses: DataFrame) -> DataFrame:
         .when(F.substring("cif_train_uid", -1, 1).isin("0", "5"), "test")
         .otherwise("train")
     )
-    features = [value.alias(name) for name, value in _status_features().items()]
-    rows = join_dimension(with_stops, known.distinct(), "train_status", "left").select(
-        "record_id", split.alias("split"), "label", *features
-    )
-    examples = rows.where(F.col("split") == "train")
+    features = _status_features()
+    labelled = join_dimension(with_stops, known.distinct(), "train_status", "left")
+    rows = labelled.withColumns({"split": split, **features})
+
+    taught = F.when(F.col("split") == "train", F.col("label")).alias("label")
+    cases = materialize(rows.groupBy(*features, taught).count())
+    examples, combinations = cases.dropna(subset="label"), cases.select(*features).distinct()
     if examples.isEmpty():
-        predictions = rows.withColumn("predicted", F.lit(None).cast("string"))
+        proposals = combinations.withColumn("predicted", F.lit(None).cast("string"))
     else:
-        predictions = fit_status_model(examples).transform(rows)
+        proposals = fit_status_model(examples).transform(combinations)
+    predictions = join_dimension(rows, proposals.select(*features, "predicted"), list(features))
     return predictions.select("record_id", "split", "label", "predicted")
 
 

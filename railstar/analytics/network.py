@@ -103,8 +103,8 @@ def direct_services(schedules: DataFrame) -> DataFrame:
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
     ]
-    running = current.where(F.col("runs") > 0).withColumn("schedules", F.lit(1))
-    patterns = running.groupBy("boarding", "alighting").agg(*totals)
+    counted = current.withColumn("schedules", (F.col("runs") > 0).cast("int"))
+    patterns = counted.groupBy("boarding", "alighting").agg(*totals).where(F.col("runs") > 0)
 
     first_boarding = F.array_position("boarding", F.col("from_code")).cast("int")
     onward = F.slice("alighting", first_boarding + 1, F.size("alighting"))

@@ -12,6 +12,7 @@ from railstar.operators.calendar import count_per_day, expand_weeks, has_weekday
 from railstar.operators.changes import snapshot_changes
 from railstar.operators.latest import latest_per_key
 from railstar.operators.nested import children
+from railstar.operators.sizing import on_all_cores
 from railstar.schemas import LOAD_DATE, SCHEDULE_KEY, SCHEDULE_VALIDITY, STOP_LIST, STOP_TIMES
 
 # Short-term planning indicators, weakest first: permanent, overlay, new, cancellation.
@@ -32,7 +33,7 @@ def winning_records(schedules: DataFrame, *by: str) -> DataFrame:
     strength = F.coalesce(F.array_position(indicators, F.col(_INDICATOR)), F.lit(0)).cast("int")
     # Only valid dates have running days, and those sort as text as they do in time.
     claim = F.struct(strength.alias("strength"), "schedule_start_date", "record_id")
-    claims = schedules.select(*by, _TRAIN, claim.alias("claim"), *SCHEDULE_VALIDITY)
+    claims = on_all_cores(schedules, "record_id").withColumn("claim", claim)
     winners = count_per_day(
         expand_weeks(with_validity(claims, *SCHEDULE_VALIDITY)),
         [*by, _TRAIN],
@@ -75,8 +76,10 @@ def effective_stop_counts(schedules: DataFrame) -> DataFrame:
     weeks = expand_weeks(with_validity(routes, *SCHEDULE_VALIDITY))
     # Spark's estimates ignore what an expansion adds, so it mustn't pick a side to broadcast.
     decided = weeks.join(won.hint("merge"), ["record_id", "week_start"], "left")
+    # For an inner explode Spark would build each list twice more, to test that it isn't empty.
+    stops = decided.withColumn("tiploc_code", F.explode_outer("codes")).dropna(subset="tiploc_code")
     return count_per_day(
-        decided.withColumn("tiploc_code", F.explode("codes")),
+        stops,
         ["tiploc_code"],
         "schedule_date",
         "planned_stops",
@@ -91,7 +94,8 @@ def schedule_revisions(schedules: DataFrame) -> DataFrame:
     """
     digest = content_digest(*_REVISABLE, "schedule_segment").alias("digest")
     loads = schedules.withColumnRenamed(LOAD_DATE, "load_date")
-    versions = loads.select("load_date", *SCHEDULE_KEY, "record_id", digest)
-    snapshots = latest_per_key(versions, ["load_date", *SCHEDULE_KEY], ["record_id"])
+    keys = ["load_date", *SCHEDULE_KEY]
+    versions = loads.select(*keys, "record_id", digest)
+    snapshots = latest_per_key(versions, keys, ["record_id"])
     changes = snapshot_changes(snapshots, loads, SCHEDULE_KEY, "load_date", "digest", "record_id")
     return changes.withColumnsRenamed({"old_id": "old_record_id", "new_id": "new_record_id"})

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from railstar.sources.inline import inline_rows
 
+# Parquet is split only between row groups, which are usually of this size.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 LEAST_ROWS_PER_TASK = 25_000
 MOST_ROWS_PER_TASK = 10_000_000
 MOST_TASKS = 100_000
@@ -25,6 +28,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def on_all_cores(rows: DataFrame, unique: str) -> DataFrame:
+    """Prepare stored ``rows`` for work that costs far more than reading them, such as an expansion.
+
+    If they are too few bytes to keep half of the cores busy, they are dealt out by their ``unique``
+    column. Larger inputs are spread well enough as they are, and aren't shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = estimated_bytes(rows) < cores * ROW_GROUP_BYTES // 2
+    return rows.repartition(cores, unique) if is_small else rows
+
+
 def spread_by_date(rows: DataFrame, sizes: DataFrame, salt: str) -> DataFrame:
     """Shuffle ``rows`` so that each task gets an equal share, from as few dates as possible.
 

@@ -13,7 +13,9 @@ from railstar.operators.sizing import fits_broadcast
 from railstar.schemas import SURROGATE_KEY
 
 
-def join_dimension(rows: DataFrame, dimension: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def join_dimension(
+    rows: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
     """Join by broadcast if the dimension is small enough, else by a sort-merge join.
 
     In the second case both sides are shuffled, and adaptive execution splits the partitions that

@@ -52,7 +52,7 @@ def feed_job(
         else:
             table.append_once(stamp(records, run.day), run.name, clustered=True)
 
-    return Job(table.name, {"records": read}, load)
+    return Job(table.name, {"records": read}, load, overwrites_other_days=False)
 
 
 def upload_job(table: PartitionedTable, zone: LandingZone, file_name: str) -> Job:
@@ -71,4 +71,4 @@ def upload_job(table: PartitionedTable, zone: LandingZone, file_name: str) -> Jo
     def load(run: Run, records: DataFrame) -> None:
         table.append_once(stamp(records, run.day), run.name, clustered=True)
 
-    return Job(table.name, {"records": read}, load)
+    return Job(table.name, {"records": read}, load, overwrites_other_days=False)

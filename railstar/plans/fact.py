@@ -44,11 +44,16 @@ def scheduled_stops(
     weeks are filled. That takes the only shuffle, which moves the weekly form and not the fact.
     """
     ranges = within_calendar(schedules, dates)
-    rows_in_week = F.sum(list_length(f"{STOP_LIST}.tiploc_code") * F.bit_count("running_days"))
-    sizes = expand_weeks(ranges).groupBy("week_start").agg(rows_in_week + _ROWS_PER_WEEK_OF_FILES)
     weeks = weekly_stops(ranges, locations, statuses, keep=[*_TRAIN, "record_id"])
-    days = expand_days(spread_by_date(weeks, sizes, salt="record_id"), "schedule_date")
-    return on_known_dates(days, dates).selectExpr(*FACT.names)
+    shares = spread_by_date(weeks, _work_per_week(ranges), salt="record_id")
+    return on_known_dates(expand_days(shares, "schedule_date"), dates).selectExpr(*FACT.names)
+
+
+def _work_per_week(ranges: DataFrame) -> DataFrame:
+    """About how many rows each week will have, from the lengths of the stop lists alone."""
+    sized = ranges.select(*VALIDITY_COLUMNS, list_length(f"{STOP_LIST}.tiploc_code").alias("stops"))
+    rows = F.sum(F.col("stops") * F.bit_count("running_days"))
+    return expand_weeks(sized).groupBy("week_start").agg(rows + _ROWS_PER_WEEK_OF_FILES)
 
 
 def within_calendar(schedules: DataFrame, dates: DataFrame) -> DataFrame:

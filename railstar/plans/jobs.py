@@ -59,12 +59,15 @@ class Job:
         inputs: Per input name, a function that reads it for a run date, or gives None for no data.
         load: Called with the run and the inputs by name; computes the rows and writes them.
         upstream: The jobs that write the inputs.
+        overwrites_other_days: Whether a run replaces what other run dates wrote, so that their
+            order matters.
     """
 
     name: str
     inputs: Mapping[str, Callable[[date], DataFrame | None]]
     load: Callable[..., None]
     upstream: Sequence[Job] = ()
+    overwrites_other_days: bool = True
 
     def reading(self, **given: DataFrame) -> Job:
         """The same job with some inputs taken from tables that are stored elsewhere."""
@@ -94,26 +97,33 @@ def with_upstream(targets: Iterable[Job]) -> list[Job]:
 
 @dataclass(frozen=True)
 class RunLog:
-    """Marker files that say which jobs a run has finished."""
+    """Marker files that say which jobs each run has finished, and in which order."""
 
     spark: SparkSession
     path: str
 
     def has_finished(self, run: Run, job: Job) -> bool:
-        """Whether ``job`` has finished, and no job upstream of it has finished since."""
-        return files.exists(self.spark, self._marker(run, job))
+        """Whether ``job`` has finished in this run, and its result still stands.
+
+        A late file can undo that in two ways: by letting a job upstream finish afterwards, or by
+        letting an earlier day overwrite the table.
+        """
+        involved = {each.name for each in with_upstream([job])}
+        if [name for name in self._entries(run.name) if name in involved][-1:] != [job.name]:
+            return False
+        return all(day >= str(run.day) for day in self._entries(f"tables/{job.name}")[-1:])
 
     def record(self, run: Run, job: Job) -> None:
         """Note that ``job`` has finished."""
-        files.touch(self.spark, self._marker(run, job))
-
-    def _marker(self, run: Run, job: Job) -> str:
-        # The name counts the finished upstream jobs. When a late file lets one more finish, the
-        # name changes, and everything downstream is loaded again.
-        folder = f"{self.path}/{run.name}"
-        finished = {name.rpartition(".")[0] for name in files.names(self.spark, folder)}
-        inputs = sum(earlier.name in finished for earlier in with_upstream(job.upstream))
-        return f"{folder}/{job.name}.{inputs}"
+        if job.overwrites_other_days:
+            self._add_entry(f"tables/{job.name}", str(run.day))
+        self._add_entry(run.name, job.name)
+
+    def _entries(self, folder: str) -> list[str]:
+        return [name.partition("-")[2] for name in files.names(self.spark, f"{self.path}/{folder}")]
+
+    def _add_entry(self, folder: str, entry: str) -> None:
+        files.touch(self.spark, f"{self.path}/{folder}/{len(self._entries(folder)):06}-{entry}")
 
 
 def run_jobs(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from railstar.functions.columns import labels_where, list_length
 from railstar.functions.dates import minute_of_day, strict_date
+from railstar.operators.sizing import on_all_cores
 from railstar.operators.star import join_dimension
 from railstar.schemas import STOP_LIST
 
@@ -31,7 +32,8 @@ def with_broken_rules(schedules: DataFrame, statuses: DataFrame) -> DataFrame:
         "no_stops": runs & (list_length(STOP_LIST) == 0),
     }
     codes = statuses.select(F.col("code").alias("train_status"), F.lit(True).alias("_known_status"))
-    checked = join_dimension(schedules, codes.distinct(), "train_status", "left")
+    records = on_all_cores(schedules, "record_id")
+    checked = join_dimension(records, codes.distinct(), "train_status", "left")
     return checked.select(*schedules.columns, labels_where(rules).alias("broken_rules"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railstar.analytics.audits import audit_files, broken_associations, field_usage
+from railstar.operators.sizing import on_all_cores
 from railstar.plans.demux import QUARANTINE, demux_feed
 from railstar.queries.common import landed_feed
 from railstar.schemas import ASSOCIATION_TYPE, LOAD_DATE, SCHEDULE_TYPE
@@ -49,7 +50,8 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover each record type's fields per day, to notice when the feed gains or loses one."""
     lines = read_export(spark, data_dir, "feed_lines").where(F.col("file_name") == FEED_FILE)
-    return field_usage(lines.select(F.to_date("landed_at").alias("landing_day"), "line"))
+    dated = lines.withColumn("landing_day", F.to_date("landed_at"))
+    return field_usage(on_all_cores(dated, "line_id"))
 
 
 def feed_association_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,24 +33,31 @@ def read_lines(zone: LandingZone, day: date | None = None, *, any_name: bool = F
     up the others. Its lines are marked as ``oversized``, for ``spread``. ``any_name`` takes in
     stray files too. A missing folder has no lines.
     """
-    folder = zone.root if day is None else zone.feed_folder(day)
-    present = [folder] if files.exists(zone.spark, folder) else []
-    return _scan(zone, present, "*" if any_name else zone.feed_file)
+    return _scan(zone, _folders(zone, day), "*" if any_name else zone.feed_file)
 
 
 def read_latest_extractions(zone: LandingZone, day: date) -> DataFrame:
-    """Like ``read_lines``, but per area only the day's last file that has its end marker."""
-    candidates = read_lines(zone, day).where(may_have_key("line", END_TYPE))
-    complete = candidates.where(json_value("line", record(**{END_TYPE: BooleanType()}))[END_TYPE])
+    """Like ``read_lines``, but per area only the day's last file that has its end marker.
+
+    A download that broke off in the middle of the gzip stream is passed over like any other.
+    """
+    lines = _scan(zone, _folders(zone, day), zone.feed_file, ignoreCorruptFiles=True)
+    is_end = json_value("line", record(**{END_TYPE: BooleanType()}))[END_TYPE]
+    complete = lines.where(may_have_key("line", END_TYPE) & is_end)
     latest = complete.groupBy(feed_area("source_file")).agg(F.max("source_file").alias("path"))
     return _scan(zone, [f"{zone.root}/{row.path}" for row in latest.collect()], zone.feed_file)
 
 
-def _scan(zone: LandingZone, paths: Sequence[str], name_pattern: str) -> DataFrame:
+def _folders(zone: LandingZone, day: date | None) -> list[str]:
+    folder = zone.root if day is None else zone.feed_folder(day)
+    return [folder] if files.exists(zone.spark, folder) else []
+
+
+def _scan(zone: LandingZone, paths: Sequence[str], name_pattern: str, **options: bool) -> DataFrame:
     if not paths:
         return inline_rows(zone.spark, [], _LINES)
     reader = zone.spark.read.options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    text = reader.text([files.literal(path) for path in paths])
+    text = reader.options(**options).text([files.literal(path) for path in paths])
     share = estimated_bytes(text) // zone.spark.sparkContext.defaultParallelism
     oversized = F.col("_metadata.file_size") > max(share // 2, SMALL_FILE_BYTES)
     line = F.col("value").alias("line")

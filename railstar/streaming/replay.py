@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railstar import files
+from railstar.operators.sizing import on_all_cores
 
 
 def replay(
@@ -29,7 +30,8 @@ def replay(
     files.make_folder(spark, inbox)
     stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox)
     with files.staging_folder(spark, f"{inbox}_pending") as pending:
-        parts = rows.withColumn("delivery", F.pmod(F.xxhash64(spread_by), F.lit(deliveries)))
+        delivery = F.pmod(F.xxhash64(spread_by), F.lit(deliveries))
+        parts = on_all_cores(rows, spread_by).withColumn("delivery", delivery)
         parts.write.partitionBy("delivery").parquet(pending)
         for part in files.names(spark, pending):
             files.move(spark, f"{pending}/{part}", f"{inbox}/{pending.rpartition('/')[2]}-{part}")

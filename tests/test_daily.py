@@ -141,6 +141,17 @@ def test_a_late_upload_reloads_what_was_built_without_it(load):
     assert_rows(counts(load.warehouse), [*ONE_DAY_COUNTS, (day(2), "Alder", 1)])
 
 
+def test_a_day_that_comes_late_does_not_undo_the_days_after_it(warehouse, zone):
+    land_day(zone, day(1))
+    load = DailyLoad(warehouse, zone)
+    load.catch_up(day(0), day(1))
+    outdated = schedule("T0", [stop("A", "0500"), stop("A", "0510")])
+    land_feed(zone, day(0), location_line("A", "Old Alder"), schedule_line(outdated))
+    outcomes = load.catch_up(day(0), day(1))
+    assert tables_that(Outcome.LOADED, outcomes[day(1)]) == {"dim_location", FACT_TABLE, MART_TABLE}
+    assert_rows(counts(warehouse), ONE_DAY_COUNTS)
+
+
 def test_an_unreadable_file_fails_the_run(load):
     # Made up: the name promises gzip, which the content isn't.
     Path(load.zone.feed_folder(day(0)), "00/04/rail_data.gz").write_bytes(b"no gzip at all")

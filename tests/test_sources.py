@@ -95,6 +95,9 @@ def test_the_latest_complete_extraction_is_chosen_per_area(zone):
         ("00/04/west", '{"EOF": "true"}'),
     ]:
         write_file(f"{zone.feed_folder(day(0))}/{folder}/rail_data.gz", folder, last_line)
+    broken_off = Path(zone.feed_folder(day(0)), "23/00/south/rail_data.gz")
+    write_file(broken_off, *range(1000), END)
+    broken_off.write_bytes(broken_off.read_bytes()[:500])
     lines = feed.read_latest_extractions(zone, day(0)).select("line")
     assert_rows(lines, [("09/00/north",), ("00/04/south",), (END,), (END,)])
 
