@@ -92,8 +92,8 @@ def refresh_mart(mart: PartitionedTable, rebuilt: DataFrame) -> DataFrame:
         changed = distinct_days(changes, "schedule_date")
         replacement = rebuilt.where(F.col("schedule_date").isin(changed))
         mart.replace_partitions(replacement)
-        for day in sorted(set(changed) - set(distinct_days(replacement, "schedule_date"))):
-            mart.empty_day(day)
+        if vanished := set(changed) - set(distinct_days(replacement, "schedule_date")):
+            mart.empty_days(vanished)
     return changes
 
 

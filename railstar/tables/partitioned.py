@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
@@ -47,7 +47,8 @@ class PartitionedTable:
 
     Every write first moves the rows of a partition together, splitting large partitions and
     merging small ones, so that files are of even size. Pass ``clustered`` to save that shuffle
-    when each task already holds rows of a few partitions only.
+    when each task already holds rows of a few partitions only. Work in progress and backups are
+    kept in folders beside the table, named like it with ``_batches``, ``_drafts`` or ``_replaced``.
 
     Attributes:
         schema: The declared columns, partition columns included. A write may bring further ones;
@@ -106,7 +107,7 @@ class PartitionedTable:
         Only the files of those are listed, however many years the table holds.
         """
         stored = sorted(set(days).intersection(self.days()))
-        folders = [f"{self.path}/{self._day_name(day)}" for day in stored]
+        folders = [f"{self.path}/{self.partition_by[0]}={day}" for day in stored]
         return self._scan(*folders) if folders else None
 
     def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
@@ -133,11 +134,9 @@ class PartitionedTable:
         self._write(rows, self.path, clustered)
         self.register()
 
-    def empty_day(self, day: date) -> None:
-        """Replace the rows of one date partition by none."""
-        nothing = inline_rows(self.spark, [], self.schema).drop(*self.partition_by)
-        nothing.write.mode("overwrite").parquet(f"{self.path}/{self._day_name(day)}")
-        self.register()
+    def empty_days(self, days: Collection[date]) -> None:
+        """Leave some date partitions without rows, keeping their files as a backup."""
+        self._retire(self._files(days))
 
     @contextmanager
     def draft(self) -> Iterator[PartitionedTable]:
@@ -145,19 +144,16 @@ class PartitionedTable:
         with files.staging_folder(self.spark, f"{self.path}_drafts") as folder:
             yield replace(self, path=folder, schema=self.stored_schema(), database=None)
 
-    def exchange_days(self, draft: PartitionedTable, days: Sequence[date]) -> None:
+    def exchange_days(self, draft: PartitionedTable, days: Collection[date]) -> None:
         """Put the files of some date partitions of a ``draft`` in the place of this table's.
 
         An overwrite deletes a partition just before it moves the new one in, which is too risky
         when the old rows are the only source of the new. Here all new files come before any old one
-        goes, so a stop can leave rows twice but never loses one. The old files are kept as a backup
-        in the folder that is named like the table with ``_replaced``.
+        goes, so a stop can leave rows twice but never loses one. The old files become a backup.
         """
-        partitions = tuple(f"{self._day_name(day)}/" for day in days)
-        old, new = ([n for n in t._files() if n.startswith(partitions)] for t in (self, draft))
-        draft._move(new, self.path)
-        self._move(old, f"{self.path}_replaced/{files.ascending_name()}")
-        self.register()
+        old = self._files(days)
+        draft._move(draft._files(days), self.path)
+        self._retire(old)
 
     def register(self) -> None:
         """Show the stored files in the catalog, if the table has a database."""
@@ -165,11 +161,13 @@ class PartitionedTable:
             files.make_folder(self.spark, self.path)
             self.database.register(self.name, self.path, self.stored_schema(), self.partition_by)
 
-    def _day_name(self, day: date) -> str:
-        return f"{self.partition_by[0]}={day.isoformat()}"
+    def _files(self, days: Collection[date] | None = None) -> list[str]:
+        names = files.names(self.spark, self.path, depth=len(self.partition_by) + 1)
+        return [name for name in names if days is None or _day_of(name) in days]
 
-    def _files(self) -> list[str]:
-        return files.names(self.spark, self.path, depth=len(self.partition_by) + 1)
+    def _retire(self, names: Sequence[str]) -> None:
+        self._move(names, f"{self.path}_replaced/{files.ascending_name()}")
+        self.register()
 
     def _move(self, names: Sequence[str], folder: str) -> None:
         files.move_all(self.spark, {f"{self.path}/{name}": f"{folder}/{name}" for name in names})
@@ -196,7 +194,7 @@ class PartitionedTable:
         writer.partitionBy(*self.partition_by).parquet(path)
 
 
-def _day_of(partition: str) -> date | None:
-    """The date in a partition folder's name; None for the partition of null dates."""
-    value = partition.partition("=")[2]
+def _day_of(path: str) -> date | None:
+    """The date of the partition that a path within a table starts with; None for null dates."""
+    value = path.partition("/")[0].partition("=")[2]
     return date.fromisoformat(value) if value[:1].isdigit() else None
