@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
@@ -13,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railstar.concurrency import run_together
 from railstar.functions.columns import computed_once, list_length
 from railstar.functions.dates import MINUTES_PER_DAY, minute_of_day
 from railstar.operators.calendar import distinct_days
@@ -136,15 +138,19 @@ def departure_profiles(fact: DataFrame) -> DataFrame:
     )
 
 
-def cluster_locations(fact: DataFrame, clusters: int = 5, *, seed: int = 1) -> DataFrame:
-    """Group locations by departure profile with k-means; ``distance`` is to the group's mean."""
+def cluster_locations(fact: DataFrame, clusters: int = 5, *, starts: int = 3) -> DataFrame:
+    """Group locations by departure profile with k-means; ``distance`` is to the group's mean.
+
+    K-means can settle on a poor grouping, so the best of several ``starts`` is taken.
+    """
     profiles = materialize(departure_profiles(fact))
     if len(profiles.select("profile").distinct().take(2)) < 2:
         assigned = profiles.withColumn("cluster", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        model = KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(points)
-        assigned = model.transform(points)
+        tries = (KMeans(k=clusters, seed=seed, predictionCol="cluster") for seed in range(starts))
+        fitted = run_together(fact.sparkSession, *(partial(each.fit, points) for each in tries))
+        assigned = min(fitted, key=lambda model: model.summary.trainingCost).transform(points)
     # The model's centres lag one step behind its assignments, so the means are taken anew.
     shares = [F.col("profile")[band] for band in range(DAY_BANDS)]
     means = assigned.groupBy("cluster").agg(F.array(*map(F.avg, shares)).alias("mean"))

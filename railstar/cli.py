@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 
 from railstar.plans.daily import DailyLoad
@@ -19,6 +19,8 @@ from railstar.sources.exports import read_export
 from railstar.sources.landing import LandingZone
 from railstar.streaming.feed import feed_to_bronze
 
+Command = Callable[[Warehouse, argparse.Namespace], None]
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -46,64 +48,36 @@ def _parser() -> argparse.ArgumentParser:
     parser.set_defaults(command=_mart)
     commands = parser.add_subparsers(title="commands")
 
-    def add(name: str, command) -> argparse.ArgumentParser:
+    def add(name: str, command: Command) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
         return added
 
-    def add_landing(command: argparse.ArgumentParser) -> None:
-        command.add_argument("--landing", required=True, help="the folder where files land")
-        command.add_argument(
-            "--flat-uploads", action="store_true", help="CSV uploads aren't in dated folders"
-        )
-        command.add_argument(
-            "--latest-extraction-only",
-            action="store_true",
-            help="take a day's schedules from its last complete extraction only",
-        )
-        command.add_argument(
-            "--summarize-fact",
-            action="store_true",
-            help="make the mart from a summary, reading only the fact's dates that changed",
-        )
-
-    add("mart", _mart)
-
-    run = add("run", _run)
-    add_landing(run)
-    run.add_argument(
-        "date",
-        nargs="?",
-        type=date.fromisoformat,
-        default=datetime.now(UTC).date(),
-        help="the run date, as yyyy-MM-dd; today in UTC by default",
-    )
-    run.add_argument("--table", action="append", help="a table to load; the mart by default")
-    run.add_argument("--upstream", action=argparse.BooleanOptionalAction, default=True)
-    run.add_argument("--again", action="store_true", help="load even what the date has finished")
+    _add_run_arguments(add("run", _run))
 
     catch_up = add("catch-up", _catch_up)
-    add_landing(catch_up)
-    catch_up.add_argument("first", type=date.fromisoformat)
-    catch_up.add_argument("last", type=date.fromisoformat)
+    catch_up.add_argument("first", type=date.fromisoformat, help="the first run date")
+    catch_up.add_argument("last", type=date.fromisoformat, help="the last run date")
+    _add_load_arguments(catch_up)
 
     stream = add("stream", _stream)
-    stream.add_argument("--landing", required=True, help="the folder where files land")
     stream.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
+    _add_landing_argument(stream)
 
-    reports = add("report", _report).add_subparsers(dest="name", metavar="NAME", required=True)
-    for name, report in REPORTS.items():
-        offered = reports.add_parser(name, help=report.summary, description=report.summary)
-        offered.add_argument("--output", help="a new folder to write all rows to, as Parquet")
-
+    add("mart", _mart)
     add("refresh-mart", _refresh_mart)
     add("dedup-fact", _dedup_fact)
     add("status", _status)
     add("sql", _sql).add_argument("statement")
 
+    reports = add("report", _report).add_subparsers(dest="name", metavar="NAME", required=True)
+    for name, report in REPORTS.items():
+        offered = reports.add_parser(name, help=report.summary, description=report.summary)
+        offered.add_argument("--output", help="a new folder to write all rows to, as Parquet")
+
     land = add("land", _land)
     land.add_argument("exports", help="the folder of exported tables")
-    land.add_argument("--landing", required=True, help="the folder where files land")
+    _add_landing_argument(land)
 
     adopt = add("restore", _restore)
     adopt.add_argument("exports", help="the folder of exported tables")
@@ -111,6 +85,42 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_landing_argument(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--landing", required=True, help="the folder where files land")
+
+
+def _add_load_arguments(command: argparse.ArgumentParser) -> None:
+    _add_landing_argument(command)
+    switches = {
+        "--flat-uploads": "CSV uploads aren't in dated folders",
+        "--latest-extraction-only": "take a day's schedules from its last complete extraction",
+        "--summarize-fact": "make the mart from a summary, reading only fact dates that changed",
+    }
+    for switch, meaning in switches.items():
+        command.add_argument(switch, action="store_true", help=meaning)
+
+
+def _add_run_arguments(run: argparse.ArgumentParser) -> None:
+    run.add_argument(
+        "date",
+        nargs="?",
+        type=date.fromisoformat,
+        default=datetime.now(UTC).date(),
+        help="the run date, as yyyy-MM-dd; today in UTC by default",
+    )
+    _add_load_arguments(run)
+    scope = run.add_mutually_exclusive_group()
+    scope.add_argument("--table", action="append", help="a table to load; the mart by default")
+    scope.add_argument("--after-stream", action="store_true", help="the feed is in bronze already")
+    run.add_argument(
+        "--no-upstream",
+        dest="upstream",
+        action="store_false",
+        help="don't load the tables that the chosen ones depend on",
+    )
+    run.add_argument("--again", action="store_true", help="load even what the date has finished")
+
+
 def _daily_load(warehouse: Warehouse, options: argparse.Namespace) -> DailyLoad:
     zone = LandingZone(warehouse.spark, options.landing, dated_uploads=not options.flat_uploads)
     return DailyLoad(
@@ -133,9 +143,11 @@ def _mart(warehouse: Warehouse, _: argparse.Namespace) -> None:
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Load one day, or complete a run of it that stopped."""
-    outcomes = _daily_load(warehouse, options).run(
-        options.date, options.table or [MART_TABLE], upstream=options.upstream, again=options.again
-    )
+    load, tables = _daily_load(warehouse, options), options.table or [MART_TABLE]
+    if options.after_stream:
+        outcomes = load.run_after_stream(options.date, again=options.again)
+    else:
+        outcomes = load.run(options.date, tables, upstream=options.upstream, again=options.again)
     _print_outcomes(options.date, outcomes)
 
 

@@ -78,6 +78,12 @@ class DailyLoad:
         targets = [self.jobs[name] for name in tables]
         return run_jobs(targets, run, self.warehouse.run_log, upstream=upstream)
 
+    def run_after_stream(self, day: date, *, again: bool = False) -> dict[str, Outcome]:
+        """Load all tables but the two that ``streaming.feed.feed_to_bronze`` has filled."""
+        streamed = (self.warehouse.schedule.name, self.warehouse.location.name)
+        others = [name for name in self.jobs if name not in streamed]
+        return self.run(day, others, upstream=False, again=again)
+
     def load_bronze(self, days: Sequence[date], tables: Sequence[str] = ()) -> Outcomes:
         """Load some bronze tables, by default all, for several days.
 

@@ -33,7 +33,7 @@ FACT_REJECTED_STOPS = f"""
 WITH candidates AS (
     SELECT *, strftime(schedule_date, '%Y-%m-%d') AS date_text
     FROM {stops(running_dates("schedule_records"))}),
-judged AS (
+explained AS (
     SELECT spark_job_creation_date AS load_date, record_id,
            CASE WHEN NOT EXISTS (FROM stored_dates WHERE date = c.date_text) THEN 'date'
                 WHEN NOT EXISTS (FROM stored_locations l WHERE l.tiploc_code = c.tiploc_code)
@@ -45,7 +45,7 @@ SELECT load_date, reason,
        CASE reason WHEN 'date' THEN date_text WHEN 'location' THEN tiploc_code
                    ELSE train_status END AS missing_value,
        count(*) AS lost_rows, count(DISTINCT record_id) AS records
-FROM judged WHERE reason IS NOT NULL
+FROM explained WHERE reason IS NOT NULL
 GROUP BY ALL
 """
 

@@ -5,21 +5,27 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from railstar.analytics import audits, journeys, network, service, summaries, timetable, volumes
 from railstar.plans.fact import preview_refresh
 from railstar.plans.warehouse import Warehouse
+from railstar.schemas import ORIGIN
 
 
-def _latest_load(warehouse: Warehouse) -> DataFrame:
+def _schedules(warehouse: Warehouse, loads: slice) -> DataFrame:
     bronze = warehouse.schedule
-    latest = bronze.read_days(*bronze.days()[-1:])
-    return bronze.rows() if latest is None else latest
+    loaded = bronze.read_days(*bronze.days()[loads])
+    # A record's number means something only within its load and file. With those, it identifies
+    # the record and tells which of two came later.
+    return (bronze.rows() if loaded is None else loaded).withColumn(
+        "record_id", F.struct(*ORIGIN.names)
+    )
 
 
 _INPUTS: dict[str, Callable[[Warehouse], DataFrame]] = {
-    "all loads": lambda warehouse: warehouse.schedule.rows(),
-    "latest load": _latest_load,
+    "all loads": lambda warehouse: _schedules(warehouse, slice(None)),
+    "latest load": lambda warehouse: _schedules(warehouse, slice(-1, None)),
     "dates": lambda warehouse: warehouse.dim_date.rows(),
     "locations": lambda warehouse: warehouse.dim_location.rows(),
     "statuses": lambda warehouse: warehouse.dim_train_status.rows(),
@@ -35,7 +41,7 @@ class Report:
     def __init__(self, compute: Callable[..., DataFrame], *inputs: str) -> None:
         self.compute = compute
         self.readers = [_INPUTS[name] for name in inputs]
-        self.summary = compute.__doc__.splitlines()[0]
+        self.summary = compute.__doc__.splitlines()[0].replace("``", "")
 
     def run(self, warehouse: Warehouse) -> DataFrame:
         """The report's rows."""

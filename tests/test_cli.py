@@ -3,10 +3,10 @@
 import pytest
 
 from railstar.cli import main
-from railstar.plans.warehouse import MART_TABLE, Warehouse
+from railstar.plans.warehouse import FACT_TABLE, MART_TABLE, Warehouse
 from railstar.reports import REPORTS
 from railstar.sources.landing import LandingZone
-from tests.samples import ONE_DAY_COUNTS, day, land_day
+from tests.samples import ONE_DAY_COUNTS, day, land_day, land_feed, schedule, schedule_line, stop
 from tests.support import assert_rows, rows_of
 
 
@@ -59,9 +59,20 @@ def test_exports_are_landed_restored_caught_up_and_maintained(warehouse, zone, a
     assert inflated != refreshed == rows_of(warehouse.mart.rows())
 
 
-def test_streaming_takes_each_file_once(warehouse, zone, capsys):
+def test_a_day_is_streamed_file_by_file_and_then_completed(warehouse, zone, tmp_path, capsys):
     land_day(zone, day(0))
-    for _ in range(2):
-        call(warehouse, "stream", "--landing", zone.root)
+    call(warehouse, "stream", "--landing", zone.root)
+    cancellation = schedule_line(schedule("T1", None, day(1), day(1), cif_stp_indicator="C"))
+    land_feed(zone, day(0), schedule_line(schedule("T1", [stop("A", "0700")])), at="09/00")
+    land_feed(zone, day(0), cancellation, at="10/00")
+    call(warehouse, "stream", "--landing", zone.root)
+    call(warehouse, "run", "--landing", zone.root, "--after-stream", "2025-03-03")
     call(warehouse, "status")
-    assert "|location|2|" in capsys.readouterr().out.replace(" ", "")
+    sizes = capsys.readouterr().out.replace(" ", "")
+    assert all(row in sizes for row in ("|schedule|3|", "|location|2|", f"|{FACT_TABLE}|5|"))
+
+    call(warehouse, "report", "effective-stops", "--output", str(tmp_path / "report"))
+    assert_rows(
+        warehouse.spark.read.parquet(str(tmp_path / "report")),
+        [(day(0), "A", 2, 1), (day(0), "B", 1, 0), (day(1), "A", 1, 0), (day(1), "B", 1, 0)],
+    )

@@ -1,4 +1,4 @@
-"""Sketches and models, judged by their accuracy on rows they haven't seen."""
+"""Sketches and models, scored by their accuracy on rows they haven't seen."""
 
 import numpy as np
 import pytest
