@@ -13,7 +13,7 @@ from railstar import files
 from railstar.functions.columns import any_not_null
 from railstar.operators.star import star_sum
 from railstar.plans.jobs import Job, Run
-from railstar.plans.mart import DAILY_COUNTS, daily_counts, mart_dimensions
+from railstar.plans.mart import DAILY_COUNTS, daily_counts, mart_dimensions, replace_counts
 from railstar.plans.warehouse import Warehouse
 from railstar.schemas import STOP_TIMES, record
 from railstar.tables.partitioned import PartitionedTable
@@ -49,7 +49,7 @@ class IncrementalMart:
         new_days = [day for day in fact.days() if (last is None or day > last) and day <= through]
         if new_days:
             counts = daily_counts(fact.read_days(*new_days), locations)
-            self.table.replace_partitions(counts.withColumn("run_number", F.lit(runs + 1)))
+            replace_counts(self.table, counts.withColumn("run_number", F.lit(runs + 1)), locations)
             files.touch(self.table.spark, f"{self._progress_folder}/{new_days[-1].isoformat()}")
         return new_days
 
@@ -58,6 +58,12 @@ class IncrementalMart:
         return f"{self.table.path}_progress"
 
 
+def key_counts(fact: DataFrame) -> DataFrame:
+    """The timed stops, possibly 0, per date and pair of surrogate keys in ``fact``."""
+    *keys, count = KEY_COUNTS.names
+    return fact.groupBy(*keys).agg(F.count_if(any_not_null(STOP_TIMES)).alias(count))
+
+
 @dataclass(frozen=True)
 class FactSummary:
     """A table beside the fact with its timed stops per date and surrogate keys.
@@ -84,10 +90,7 @@ class FactSummary:
         current = {str(day): changed for day, changed in self.fact.last_changes().items()}
         stale = [date.fromisoformat(day) for day in current if current[day] != seen.get(day)]
         if stale:
-            *keys, count = KEY_COUNTS.names
-            timed_stops = F.count_if(any_not_null(STOP_TIMES)).alias(count)
-            changed_rows = self.fact.read_days(*stale)
-            self.table.replace_partitions(changed_rows.groupBy(*keys).agg(timed_stops))
+            self.table.replace_partitions(key_counts(self.fact.read_days(*stale)))
             files.write_json(spark, f"{notes}/{files.ascending_name()}.json", current)
         return stale
 
@@ -103,7 +106,7 @@ def summarized_mart_job(warehouse: Warehouse, *upstream: Job) -> Job:
 
     def load(_: Run, dates: DataFrame, locations: DataFrame) -> None:
         summary.update()
-        warehouse.mart.replace_partitions(summary.stops_count(dates, locations))
+        replace_counts(warehouse.mart, summary.stops_count(dates, locations), locations)
 
     inputs = {
         "dates": lambda _: warehouse.dim_date.read(),

@@ -12,6 +12,7 @@ from railstar.functions.columns import any_not_null, quoted
 from railstar.functions.dates import strict_date
 from railstar.operators.calendar import distinct_days
 from railstar.operators.changes import count_changes
+from railstar.operators.sizing import fits_broadcast
 from railstar.operators.star import attributes_by_key, star_count
 from railstar.plans.jobs import Job, Outcome, Run
 from railstar.plans.warehouse import Warehouse
@@ -57,11 +58,23 @@ def daily_counts(fact: DataFrame, locations: DataFrame) -> DataFrame:
     return star_count(timed(fact), [names], by=["schedule_date"], count_as="stops_count")
 
 
+def replace_counts(mart: PartitionedTable, counts: DataFrame, locations: DataFrame) -> None:
+    """Replace the dates of ``mart`` that occur in ``counts``, which were made with ``locations``.
+
+    A date has at most one row per location. If those are few, no date needs splitting and opening
+    the files is most of the work, so all cores share it however little there is to write.
+    """
+    few_locations = fits_broadcast(locations)
+    if few_locations:
+        counts = counts.repartition(mart.spark.sparkContext.defaultParallelism, "schedule_date")
+    mart.replace_partitions(counts, clustered=few_locations)
+
+
 def mart_job(warehouse: Warehouse, *upstream: Job) -> Job:
     """Count the whole stored fact and replace the mart's rows on the dates that result."""
 
-    def load(_: Run, **inputs: DataFrame) -> None:
-        warehouse.mart.replace_partitions(stops_count(**inputs))
+    def load(_: Run, fact: DataFrame, dates: DataFrame, locations: DataFrame) -> None:
+        replace_counts(warehouse.mart, stops_count(fact, dates, locations), locations)
 
     inputs = {
         "fact": lambda _: warehouse.fact.read(),

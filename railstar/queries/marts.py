@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from railstar.analytics.audits import reconcile_mart
 from railstar.operators.scd import scd1_merge
+from railstar.operators.star import star_sum
 from railstar.plans.fact import scheduled_stops
-from railstar.plans.incremental import INCREMENTAL_COUNTS, FactSummary, IncrementalMart
-from railstar.plans.mart import DAILY_COUNTS, daily_counts, rebuild_mart, refresh_mart
+from railstar.plans.incremental import INCREMENTAL_COUNTS, FactSummary, IncrementalMart, key_counts
+from railstar.plans.mart import (
+    DAILY_COUNTS,
+    location_names,
+    rebuild_mart,
+    refresh_mart,
+    replace_counts,
+)
 from railstar.plans.restore import STORED_DIMENSIONS, restore
 from railstar.queries.common import LOCATION_KEY, latest_locations, latest_schedules, new_warehouse
 from railstar.sources.exports import read_export, read_exports
@@ -60,13 +67,22 @@ def gold_changed_dates_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_refresh_after_rename(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the latest names into the dimension, refresh the counts and list those that changed."""
+    """Merge the latest names into the dimension, refresh the counts and list those that changed.
+
+    The fact is read once, into counts by surrogate key, from which both states of the mart follow.
+    """
     fact, locations = read_exports(spark, data_dir, "stored_stops", "stored_locations")
+    by_key = materialize(key_counts(fact)).where(F.col("stops_count") > 0)
+
+    def by_name(members: DataFrame) -> DataFrame:
+        names = location_names(members)
+        return star_sum(by_key, [names], by=["schedule_date"], measure="stops_count")
+
     mart = new_warehouse(spark).dated_table("gold/daily_stop_counts", DAILY_COUNTS)
-    mart.replace_partitions(daily_counts(fact, locations))
-    names = latest_locations(spark, data_dir).select(*LOCATION_KEY, "description")
-    renamed = materialize(scd1_merge(names, locations, LOCATION_KEY, evolve_schema=True))
-    return refresh_mart(mart, daily_counts(fact, renamed))
+    replace_counts(mart, by_name(locations), locations)
+    latest = latest_locations(spark, data_dir).select(*LOCATION_KEY, "description")
+    renamed = materialize(scd1_merge(latest, locations, LOCATION_KEY, evolve_schema=True))
+    return refresh_mart(mart, by_name(renamed))
 
 
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
