@@ -11,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import lru_cache
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
@@ -19,6 +20,7 @@ RENAME_THREADS = 8
 
 # Spark's readers pass over names that start with _ or a dot: markers, checksums, unfinished work.
 _VISIBLE_NAME = "[!_.]*"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class _Hadoop:
@@ -64,6 +66,17 @@ def names(spark: SparkSession, folder: str, depth: int = 1) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
+def is_empty(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` is missing or has no visible entry."""
+    return len(_statuses(spark, folder, 1)) == 0
+
+
+def partition_values(path: str) -> dict[str, str | None]:
+    """The columns and values that Spark has encoded in the folders of a path within a table."""
+    pairs = (map(unquote, name.split("=")) for name in path.split("/") if "=" in name)
+    return {column: None if value == _NULL_PARTITION else value for column, value in pairs}
+
+
 def modification_times(spark: SparkSession, folder: str) -> dict[str, int]:
     """When each visible entry of ``folder`` last changed, in milliseconds."""
     statuses = _statuses(spark, folder, 1)

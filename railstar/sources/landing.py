@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,7 +120,7 @@ def land_lines(lines: DataFrame, root: str, path: Column, *, gzip: bool = False)
     with files.staging_folder(spark, f"{root}/_incoming") as staged:
         ordered.write.partitionBy("path").options(**(_FAST_GZIP if gzip else {})).text(staged)
         landed = {
-            f"{staged}/{part}": unquote(part.removeprefix("path=").partition("/")[0])
+            f"{staged}/{part}": files.partition_values(part)["path"]
             for part in files.names(spark, staged, depth=2)
         }
         if outside := [path for path in landed.values() if ".." in path.split("/")]:

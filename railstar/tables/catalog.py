@@ -21,6 +21,14 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition_clause(folder: str) -> str:
+    values = [
+        f"{quoted(column)} = {'NULL' if value is None else sql_text(value)}"
+        for column, value in files.partition_values(folder).items()
+    ]
+    return f"PARTITION ({', '.join(values)})"
+
+
 @dataclass(frozen=True)
 class Database:
     """A catalog database, created at ``location`` when it is first needed."""
@@ -65,7 +73,15 @@ class Database:
         elif moved:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(location)}")
         if partition_by:
-            self.spark.catalog.recoverPartitions(name)
+            self._add_partitions(name, files.names(self.spark, path, depth=len(partition_by)))
+
+    def _add_partitions(self, name: str, folders: Sequence[str]) -> None:
+        """Add those that the catalog lacks. Repairing the table would list every file of it."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
+        if missing := sorted(set(folders) - {row.partition for row in listed}):
+            clauses = " ".join(map(_partition_clause, missing))
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
+        self.spark.catalog.refreshTable(name)
 
     def _describe(self, name: str) -> dict | None:
         if not self.spark.catalog.tableExists(name):

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from railstar import files
 from railstar.functions.columns import quoted
-from railstar.schemas import widened
+from railstar.schemas import record, widened
 from railstar.sources.inline import inline_rows
 from railstar.tables.catalog import Database
 
@@ -82,15 +82,15 @@ class PartitionedTable:
     def read(self, where: PartitionValues | None = None) -> DataFrame | None:
         """The rows of the matching partitions; None, with a warning, if none was ever written."""
         condition = partition_filter(where)
-        if not files.names(self.spark, self.path):
+        if files.is_empty(self.spark, self.path):
             log.warning("no data in table %s at %s", self.name, self.path)
             return None
-        return self._scan(self.path).where(condition)
+        return self._scan(*self._folders_to_list(where or {})).where(condition)
 
     def rows(self, where: PartitionValues | None = None) -> DataFrame:
         """Like ``read``, but a table that was never written is an empty one."""
         stored = self.read(where)
-        return inline_rows(self.spark, [], self.schema) if stored is None else stored
+        return self._scan() if stored is None else stored
 
     def days(self) -> list[date]:
         """The partitions of a table that is partitioned by a date, ascending."""
@@ -172,10 +172,24 @@ class PartitionedTable:
     def _move(self, names: Sequence[str], folder: str) -> None:
         files.move_all(self.spark, {f"{self.path}/{name}": f"{folder}/{name}" for name in names})
 
+    def _folders_to_list(self, where: PartitionValues) -> list[str]:
+        """The top folders that can match. Spark would list all files before it prunes any."""
+        column = self.partition_by[0]
+        if column not in where:
+            return [self.path]
+        names = files.names(self.spark, self.path)
+        values = [(name, files.partition_values(name)[column]) for name in names]
+        folders = inline_rows(self.spark, values, record("_folder", column))
+        typed = folders.withColumn(column, F.col(quoted(column)).cast(self.schema[column].dataType))
+        matching = typed.where(partition_filter({column: where[column]})).select("_folder")
+        return [f"{self.path}/{name}" for [name] in matching.collect()]
+
     def _scan(self, *folders: str) -> DataFrame:
         schema = self.stored_schema()
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return rows.selectExpr(*map(quoted, schema.names))
+        if not folders:
+            return inline_rows(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(files.literal, folders)).selectExpr(*map(quoted, schema.names))
 
     def _write(
         self,
@@ -196,5 +210,5 @@ class PartitionedTable:
 
 def _day_of(path: str) -> date | None:
     """The date of the partition that a path within a table starts with; None for null dates."""
-    value = path.partition("/")[0].partition("=")[2]
-    return date.fromisoformat(value) if value[:1].isdigit() else None
+    value = next(iter(files.partition_values(path).values()), None)
+    return date.fromisoformat(value) if value else None

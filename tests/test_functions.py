@@ -1,4 +1,4 @@
-"""Column expressions."""
+"""Column expressions. The broken dates, times and JSON here are made up."""
 
 import hashlib
 import json

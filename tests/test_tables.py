@@ -101,13 +101,26 @@ def test_patterns_and_lists_select_partitions(table, rows):
         table.read({"day": 20250303})
 
 
-def test_other_partitions_are_not_opened(table, rows):
+def test_other_partitions_are_neither_listed_nor_opened(table, rows):
     table.append(rows(*ROWS))
     # Made up to fail any read that opens it.
     write_file(f"{table.path}/day={day(10)}/broken.parquet", "not Parquet")
     assert_rows(table.read({"day": "2025-03-0_"}), ROWS[:2])
     assert_rows(table.read({"day": [day(1)]}), ROWS[1:2])
     assert_rows(table.read_days(day(0), day(5)), ROWS[:1])
+    assert len(table.read({"day": "%04"}).inputFiles()) == 1
+
+
+def test_any_text_can_name_a_partition(spark, table):
+    columns = record("note", SCHEMA)
+    by_name = replace(table, schema=columns, partition_by=["name", "day"])
+    odd = [("x", name, day(0)) for name in ("it's", "a/b=c", "50% {x}*", " a", "null", None)]
+    odd.append(("x", "undated", None))
+    for _ in range(2):
+        by_name.replace_partitions(inline_rows(spark, odd, columns))
+    assert_holds(by_name, odd)
+    assert_rows(by_name.read({"name": "%{_}%"}), odd[2:3])
+    assert_rows(by_name.read({"name": ["a/b=c", "a"], "day": "2025%"}), odd[1:2])
 
 
 def test_a_write_may_add_columns(table, rows):
