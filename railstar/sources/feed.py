@@ -97,7 +97,10 @@ def has_records(lines: DataFrame, record_type: str, schema: StructType | None =
 
 def _with_content(lines: DataFrame, record_type: str, schema: StructType | None) -> DataFrame:
     schema = FEED_RECORDS[record_type] if schema is None else schema
-    content = json_value("line", record(**{record_type: schema}))[record_type]
+    fields = json_value("line", record(**{record_type: schema}))[record_type]
+    # A value that isn't an object is a record all the same, one that has none of the fields.
+    has_value = json_value("line", record(record_type))[record_type].isNotNull()
+    content = F.coalesce(fields, F.when(has_value, F.from_json(F.lit("{}"), schema)))
     parsed = lines.select(computed_once(content=content.cast(lower_cased(schema))), "*")
     return parsed.where("content IS NOT NULL")
 

@@ -115,6 +115,8 @@ BROKEN_LINES = [
     "[1]",
     "null",
     '{"TiplocV1": null}',
+    '{"TiplocV1": "withdrawn"}',
+    '{"JsonScheduleV1": {}}',
     '{"Other": {"a": 1, "b": null}}',
     '{"tiplocv1": {"tiploc_code": "A"}}',
     "{'TiplocV1': {'tiploc_code': 'A'}}",
@@ -244,6 +246,10 @@ class _Draw(random.Random):
         running = self.choices([day(-3), day(-2), day(0), day(1), day(4)], [9, 1, 2, 30, 9])[0]
         return self.train() | self.call() | foreign_keys | {"schedule_date": running}
 
+    def association_line(self):
+        trains = dict(zip(["main_train_uid", "assoc_train_uid"], self.choices(TRAINS, k=2)))
+        return json.dumps({"JsonAssociationV1": trains | {"location": self.choice(CODES)}})
+
     def feed_lines(self):
         header, end = '{"JsonTimetableV1": {"timestamp": 1}}', '{"EOF": true}'
         for landed, area, name, listed, complete in [
@@ -257,6 +263,7 @@ class _Draw(random.Random):
         ]:
             lines = [location_line(self.choice(CODES), self.choice(NAMES)) for _ in range(listed)]
             lines += [schedule_line(self.schedule()) for _ in range(8)]
+            lines += [self.association_line() for _ in range(3)]
             lines += BROKEN_LINES if listed else []
             self.shuffle(lines)
             file = {"landed_at": datetime.fromisoformat(landed), "area": area, "file_name": name}
