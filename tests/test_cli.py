@@ -1,13 +1,18 @@
 """The command line."""
 
+import shutil
+from pathlib import Path
+
 import pytest
 
 from railstar.cli import main
+from railstar.plans.restore import STORED_DIMENSIONS
 from railstar.plans.warehouse import FACT_TABLE, MART_TABLE, Warehouse
+from railstar.queries.runs_sql import DAILY_RUN_CATCH_UP
 from railstar.reports import REPORTS
 from railstar.sources.landing import LandingZone
 from tests.samples import ONE_DAY_COUNTS, day, land_day, land_feed, schedule, schedule_line, stop
-from tests.support import assert_rows, rows_of
+from tests.support import assert_matches_sql, assert_rows, rows_of
 
 
 def call(warehouse, *arguments):
@@ -15,6 +20,10 @@ def call(warehouse, *arguments):
     assert main([*place, *arguments]) == 0
 
 
+def counts(warehouse):
+    return warehouse.mart.rows().select("schedule_date", "location", "stops_count")
+
+
 @pytest.fixture(scope="module")
 def loaded(spark, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")), "command_line")
@@ -27,8 +36,7 @@ def loaded(spark, tmp_path_factory):
 def test_without_a_command_the_mart_alone_is_rebuilt(loaded, capsys):
     call(loaded)
     assert capsys.readouterr().out == f"{MART_TABLE}: loaded\n"
-    counts = loaded.mart.rows().select("schedule_date", "location", "stops_count")
-    assert_rows(counts, ONE_DAY_COUNTS)
+    assert_rows(counts(loaded), ONE_DAY_COUNTS)
 
 
 def test_sql_finds_the_tables_in_a_catalog_that_has_never_seen_them(loaded, capsys):
@@ -44,19 +52,23 @@ def test_a_report_is_written_whole(loaded, tmp_path, name):
     assert rows_of(written) == rows_of(REPORTS[name].run(loaded))
 
 
-def test_exports_are_landed_restored_caught_up_and_maintained(warehouse, zone, awkward_exports):
+def test_exports_are_landed_restored_and_caught_up(warehouse, zone, awkward_exports):
     call(warehouse, "land", awkward_exports, "--landing", zone.root)
-    call(warehouse, "restore", awkward_exports, "stored_stops", "stored_dates", "stored_locations")
-    call(warehouse, "catch-up", "--landing", zone.root, "2025-03-05", "2025-03-06")
-    distinct = set(rows_of(warehouse.fact.rows()))
-    call(warehouse, "dedup-fact")
-    assert_rows(warehouse.fact.rows(), distinct)
+    call(warehouse, "restore", awkward_exports, "stored_stops", *STORED_DIMENSIONS)
+    call(warehouse, "catch-up", "--landing", zone.root, "2025-03-03", "2025-03-06")
+    assert_matches_sql(counts(warehouse), DAILY_RUN_CATCH_UP, awkward_exports)
 
-    inflated = rows_of(warehouse.mart.rows())
+
+def test_a_day_that_was_downloaded_twice_is_repaired(warehouse, zone, capsys):
+    land_day(zone, day(0))
+    first_download = Path(zone.feed_folder(day(0)), "00")
+    shutil.copytree(first_download, first_download.with_name("12"))
+    call(warehouse, "run", "--landing", zone.root, "2025-03-03")
+    assert_rows(counts(warehouse), [(when, name, 2) for when, name, _ in ONE_DAY_COUNTS])
+    call(warehouse, "dedup-fact")
     call(warehouse, "refresh-mart")
-    refreshed = rows_of(warehouse.mart.rows())
-    call(warehouse, "mart")
-    assert inflated != refreshed == rows_of(warehouse.mart.rows())
+    assert capsys.readouterr().out.endswith("2 dates rewritten\n4 counts changed\n")
+    assert_rows(counts(warehouse), ONE_DAY_COUNTS)
 
 
 def test_a_day_is_streamed_file_by_file_and_then_completed(warehouse, zone, tmp_path, capsys):
