@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 
+from railstar.analytics.audits import audit_files
 from railstar.plans.daily import DailyLoad
 from railstar.plans.fact import remove_repeated_rows
 from railstar.plans.jobs import Outcome
@@ -16,8 +17,10 @@ from railstar.plans.warehouse import DATABASE, MART_TABLE, Warehouse
 from railstar.reports import REPORTS
 from railstar.session import build_session
 from railstar.sources.exports import read_export
+from railstar.sources.feed import read_lines, spread
 from railstar.sources.landing import LandingZone
 from railstar.streaming.feed import feed_to_bronze
+from railstar.workspace import materialize
 
 Command = Callable[[Warehouse, argparse.Namespace], None]
 
@@ -64,6 +67,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
     _add_landing_argument(stream)
 
+    check = add("check-feed", _check_feed)
+    check.add_argument("date", type=date.fromisoformat, help="the day whose files to check")
+    _add_landing_argument(check)
+
     add("mart", _mart)
     add("refresh-mart", _refresh_mart)
     add("dedup-fact", _dedup_fact)
@@ -164,6 +171,15 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     feed_to_bronze(zone, warehouse, interval=options.every).awaitTermination()
 
 
+def _check_feed(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Count the records and bad lines in a day's feed files; fail unless all are complete."""
+    lines = read_lines(LandingZone(warehouse.spark, options.landing), options.date)
+    audit = materialize(audit_files(spread(lines)))
+    audit.orderBy("complete", "path").show(truncate=False)
+    if audit.isEmpty() or not audit.where("NOT complete").isEmpty():
+        raise SystemExit(f"the feed of {options.date} is missing or incomplete")
+
+
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Show the first rows of a report or audit, or write all of them."""
     rows = REPORTS[options.name].run(warehouse)

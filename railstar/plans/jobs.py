@@ -109,9 +109,11 @@ class RunLog:
         letting an earlier day overwrite the table.
         """
         involved = {each.name for each in with_upstream([job])}
-        if [name for name in self._entries(run.name) if name in involved][-1:] != [job.name]:
+        finished = [name for name in self._entries(run.name) if name in involved]
+        if not finished or finished[-1] != job.name:
             return False
-        return all(day >= str(run.day) for day in self._entries(f"tables/{job.name}")[-1:])
+        days_loaded = self._entries(f"tables/{job.name}")
+        return not days_loaded or date.fromisoformat(days_loaded[-1]) >= run.day
 
     def record(self, run: Run, job: Job) -> None:
         """Note that ``job`` has finished."""

@@ -37,6 +37,12 @@ def with_broken_rules(schedules: DataFrame, statuses: DataFrame) -> DataFrame:
     return checked.select(*schedules.columns, labels_where(rules).alias("broken_rules"))
 
 
+def rule_counts(schedules: DataFrame, statuses: DataFrame) -> DataFrame:
+    """How many of each operator's records break each of the feed's rules."""
+    broken = with_broken_rules(schedules, statuses).withColumn("rule", F.explode("broken_rules"))
+    return broken.groupBy("atoc_code", "rule").agg(F.count("*").alias("records"))
+
+
 def _has_bad_time(field: str) -> Column:
     return F.exists(f"{STOP_LIST}.{field}", lambda t: t.isNotNull() & minute_of_day(t).isNull())
 

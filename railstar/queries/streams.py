@@ -26,6 +26,7 @@ from railstar.schemas import (
     SURROGATE_KEY,
 )
 from railstar.sources.exports import read_export, read_exports
+from railstar.sources.inline import inline_rows
 from railstar.streaming import schedules
 from railstar.streaming.dimensions import upsert_dimension
 from railstar.streaming.feed import feed_to_bronze
@@ -109,4 +110,6 @@ def stream_extraction_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
         spread_by="record_id",
     )
     published = volumes.read()
-    return schedules.extraction_volumes(records.limit(0)) if published is None else published
+    if published is None:
+        return inline_rows(spark, [], schedules.extraction_volumes(records).schema)
+    return published

@@ -7,8 +7,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railstar.analytics import audits, journeys, network, service, summaries, timetable, volumes
+from railstar.analytics import (
+    audits,
+    journeys,
+    models,
+    network,
+    service,
+    summaries,
+    timetable,
+    volumes,
+)
 from railstar.plans.fact import preview_refresh
+from railstar.plans.validation import rule_counts
 from railstar.plans.warehouse import Warehouse
 from railstar.schemas import ORIGIN
 
@@ -64,6 +74,8 @@ REPORTS = {
     "reconciliation": Report(audits.reconcile_mart, "fact", "dates", "locations"),
     "rejected-stops": Report(audits.rejected_stops, "latest load", *_DIMENSIONS),
     "unknown-codes": Report(audits.unknown_codes, "latest load", "locations"),
+    "calendar-coverage": Report(audits.calendar_coverage, "latest load", "dates"),
+    "broken-rules": Report(rule_counts, "latest load", "statuses"),
     "refresh-preview": Report(preview_refresh, "fact", "latest load", *_DIMENSIONS),
     "effective-timetable": Report(timetable.effective_timetable, "latest load"),
     "effective-stops": Report(timetable.effective_stop_counts, "latest load"),
@@ -75,4 +87,7 @@ REPORTS = {
     "running-times": Report(network.running_times, "latest load"),
     "networks": Report(network.separate_networks, "latest load"),
     "importance": Report(network.location_importance, "latest load"),
+    "forecast-backtest": Report(models.backtest_forecast, "fact"),
+    "location-clusters": Report(models.cluster_locations, "fact"),
+    "status-proposals": Report(models.propose_statuses, "latest load", "statuses"),
 }

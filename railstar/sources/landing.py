@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railstar import files
+from railstar.concurrency import run_together
 from railstar.functions.columns import ColumnOrName
 
 FEED_FILE = "rail_data.gz"
@@ -57,9 +58,12 @@ class LandingZone:
         minute = F.translate(F.substring(F.col("landed_at").cast("string"), 1, 16), "- :", "///")
         path = F.concat_ws("/", minute, "area", "file_name")
         is_gzip = F.col("file_name").endswith(".gz")
-        paths = []
-        for [gzip] in lines.select(is_gzip).distinct().collect():
-            paths += land_lines(lines.where(is_gzip == gzip), self.root, path, gzip=gzip)
+        packed, plain = lines.where(is_gzip), lines.where(~is_gzip)
+        paths, all_packed = run_together(
+            self.spark, lambda: land_lines(packed, self.root, path, gzip=True), plain.isEmpty
+        )
+        if not all_packed:
+            paths += land_lines(plain, self.root, path)
         return sorted({_leading_day(path) for path in paths})
 
     def land_uploads(self, lines: DataFrame) -> list[date]:

@@ -71,6 +71,18 @@ def test_a_day_that_was_downloaded_twice_is_repaired(warehouse, zone, capsys):
     assert_rows(counts(warehouse), ONE_DAY_COUNTS)
 
 
+def test_the_feed_check_passes_only_if_there_are_files_and_all_are_complete(warehouse, zone):
+    check = ("check-feed", "--landing", zone.root, "2025-03-03")
+    header = '{"JsonTimetableV1": {}}'
+    with pytest.raises(SystemExit, match="missing or incomplete"):
+        call(warehouse, *check)
+    land_feed(zone, day(0), header, '{"EOF": true}')
+    call(warehouse, *check)
+    land_feed(zone, day(0), header, at="09/00")
+    with pytest.raises(SystemExit, match="missing or incomplete"):
+        call(warehouse, *check)
+
+
 def test_a_day_is_streamed_file_by_file_and_then_completed(warehouse, zone, tmp_path, capsys):
     land_day(zone, day(0))
     call(warehouse, "stream", "--landing", zone.root)
