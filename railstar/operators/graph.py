@@ -104,7 +104,8 @@ def page_rank(
         pool_blocks = -(-size // links_per_block)
         moves = save(_moves(links, nodes, size, damping, pool_blocks))
 
-        pool = nodes.sparkSession.range(1).select(F.lit(None), F.lit(pool_blocks), F.lit(mean_leak))
+        one_row = nodes.sparkSession.range(1, numPartitions=1)
+        pool = one_row.select(F.lit(None), F.lit(pool_blocks), F.lit(mean_leak))
         scores = nodes.select("node", "blocks", F.lit(1 / size).alias("score")).union(pool)
         scores = scores.withColumn("node", F.struct("node"))
         strategy = "broadcast" if fits_broadcast(nodes) else "merge"

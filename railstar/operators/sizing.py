@@ -12,6 +12,7 @@ from railstar.sources.inline import inline_rows
 # Parquet is split only between row groups, which are usually of this size.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 
+LEAST_BYTES_PER_TASK = 128 * 1024
 LEAST_ROWS_PER_TASK = 25_000
 MOST_ROWS_PER_TASK = 10_000_000
 MOST_TASKS = 100_000
@@ -32,11 +33,12 @@ def on_all_cores(rows: DataFrame, unique: str) -> DataFrame:
     """Prepare stored ``rows`` for work that costs far more than reading them, such as an expansion.
 
     If they are too few bytes to keep half of the cores busy, they are dealt out by their ``unique``
-    column. Larger inputs are spread well enough as they are, and aren't shuffled.
+    column. Larger inputs are spread well enough as they are, and tiny ones aren't worth a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(rows) < cores * ROW_GROUP_BYTES // 2
-    return rows.repartition(cores, unique) if is_small else rows
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // LEAST_BYTES_PER_TASK)
+    row_groups = size // ROW_GROUP_BYTES + 1
+    return rows.repartition(tasks, unique) if tasks >= 2 * row_groups else rows
 
 
 def spread_by_date(rows: DataFrame, sizes: DataFrame, salt: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from railstar import files
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def start(
     stream: DataFrame,
@@ -32,3 +35,21 @@ def start(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+@contextmanager
+def small_state(spark: SparkSession, stores: int = 8) -> Iterator[None]:
+    """Give a query that first starts within the block at most this many state stores.
+
+    Spark keeps one per shuffle partition and saves each with every batch, however few rows it has.
+    A query copies the session's settings when it starts, so they are changed for that moment only.
+    """
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    if int(usual) <= stores:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_PARTITIONS, stores)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)

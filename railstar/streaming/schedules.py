@@ -119,6 +119,7 @@ def monitor_extractions(
     row per hour and operator, whatever the number of records.
     """
     volumes = extraction_volumes(records)
-    return batches.start(
-        volumes, table.publish, checkpoint, interval=interval, output_mode="complete"
-    )
+    with batches.small_state(records.sparkSession):
+        return batches.start(
+            volumes, table.publish, checkpoint, interval=interval, output_mode="complete"
+        )

@@ -4,7 +4,6 @@ from datetime import date
 
 import pytest
 
-from railstar.operators import sizing
 from railstar.plans.fact import preview_refresh, scheduled_stops
 from railstar.plans.validation import quarantine_schedules, rule_counts
 from railstar.workspace import materialize
@@ -70,10 +69,3 @@ def test_broken_rules_are_counted_per_operator(spark, dimensions):
     records = schedule("T1", []), schedule("T2", None), schedule(None, [], atoc_code="KB")
     counts = rule_counts(bronze_schedules(spark, *records), dimensions[2])
     assert_rows(counts, [("KA", "no_stops", 2), ("KB", "no_stops", 1), ("KB", "missing_uid", 1)])
-
-
-def test_only_a_small_load_is_dealt_out_to_the_cores(spark, monkeypatch):
-    schedules = materialize(bronze_schedules(spark, schedule("T1", [])))
-    assert "Exchange" in plan_of(sizing.on_all_cores(schedules, "record_id"))
-    monkeypatch.setattr(sizing, "ROW_GROUP_BYTES", 1)
-    assert "Exchange" not in plan_of(sizing.on_all_cores(schedules, "record_id"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from railstar.analytics.audits import rejected_stops
 from railstar.operators.nested import explode_children
-from railstar.operators.sizing import spread_by_date
+from railstar.operators.sizing import on_all_cores, spread_by_date
 from railstar.operators.star import attributes_by_key, orphan_keys, resolve_key, star_count
 from railstar.schemas import LOAD_DATE, STOP_LIST
 from railstar.sources.inline import inline_rows
@@ -91,6 +91,11 @@ def test_a_busy_date_is_spread_over_tasks_and_quiet_ones_stay_together(spark):
     assert len(pieces) < 20 + len(per_task)
 
 
+@pytest.mark.parametrize(("rows", "dealt_out"), [(10, False), (10**6, True), (10**12, False)])
+def test_neither_a_tiny_nor_a_large_input_is_dealt_out_to_the_cores(spark, rows, dealt_out):
+    assert ("Exchange" in plan_of(on_all_cores(spark.range(rows), "id"))) == dealt_out
+
+
 def test_a_stop_list_is_flattened_in_order_from_only_the_wanted_fields(spark):
     routes = [[stop("A"), None, stop("A", "0610")], [], None]
     schedules = materialize(bronze_schedules(spark, *(schedule("T", route) for route in routes)))

@@ -13,7 +13,7 @@ from railstar.streaming.feed import feed_to_bronze
 from railstar.tables.partitioned import PartitionedTable
 from railstar.tables.snapshot import SnapshotTable
 from tests.samples import bronze_schedules, day, land_day, schedule, stop, table
-from tests.support import assert_rows, rows_of, stopping_at
+from tests.support import assert_rows, rows_of, settings, stopping_at
 
 
 @pytest.fixture
@@ -107,3 +107,13 @@ def test_a_late_record_counts_in_the_hour_of_its_extraction(spark, tmp_path, del
     die_after(SnapshotTable, "publish", lambda: monitor(early, recent))
     monitor(late).awaitTermination()
     assert_rows(volumes.read(), [(day(0), 0, "KA", 2, 1, 1, 2), (day(30), 23, "KA", 1, 0, 0, 2)])
+
+
+def test_the_monitor_keeps_few_state_stores_on_a_large_cluster(spark, tmp_path, deliver, progress):
+    volumes = SnapshotTable(spark, str(tmp_path / "volumes"))
+    stream = deliver(bronze_schedules(spark, schedule("T", [], extracted_at=datetime(2025, 3, 3))))
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        monitor = schedules.monitor_extractions(stream, volumes, progress)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+        monitor.awaitTermination()
+    assert monitor.lastProgress.stateOperators[0].numStateStoreInstances == 8
