@@ -18,10 +18,17 @@ from pyspark.sql import functions as F
 from railstar.llm.frames import WORD, compute, pick, set_aside, text_or_empty, with_results
 
 # The character classes besides plain letters and white space. What fits none is a symbol.
-MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"[\p{P}&&[^#*%&@/\\_]]")
+MARKED_CLASSES = {
+    "capitals": r"[\p{Lu}\p{Lt}]",
+    "digits": r"\p{N}",
+    "punctuation": r"[\p{P}&&[^#*%&@/\\_]]",
+}
 PLAIN_LETTERS_AND_SPACES = r"[a-z \p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 MARKUP_SYMBOL = "[#*$%&|<>]"
 
+# Most texts have no digits, yet numbers belong to prose. Up to this share they count as letters.
+ORDINARY_DIGIT_SHARE = 0.2
+
 # What makes a word common. No single text can, even if a third of all documents are copies of it.
 LONGEST_COMMON_WORD = 5
 LEAST_SHARE_OF_DOCUMENTS = 0.4
@@ -54,8 +61,8 @@ class QualityRules:
 
     min_words: int = 50
     max_repeated_percent: int = 50
-    max_char_distance: float = 0.17
-    max_word_distance: float = 0.3
+    max_char_distance: float = 0.15
+    max_word_distance: float = 0.27
     guard_chars: int = 200
     guard_words: int = 80
 
@@ -213,12 +220,15 @@ def _with_character_classes(rows: DataFrame) -> DataFrame:
         marked=F.regexp_replace("text", PLAIN_LETTERS_AND_SPACES, ""),
         spaces=spaces,
     )
-    named = {f"class{n}": _count("marked", pattern) for n, pattern in enumerate(MARKED_CLASSES)}
+    named = {name: _count("marked", pattern) for name, pattern in MARKED_CLASSES.items()}
     rows = compute(rows, breaks=_count("marked", r"[\x09-\x0D]"), **named)
     blanks = F.col("spaces") + F.col("breaks")
     letters = F.col("chars") - F.col("spaces") - F.length("marked")
     symbols = F.length("marked") - F.col("breaks") - sum(map(F.col, named))
-    return compute(rows, blanks=blanks, classes=F.array(letters, blanks, *named, symbols))
+    numbers = F.least("digits", F.floor(F.col("chars") * ORDINARY_DIGIT_SHARE))
+    excess = F.col("digits") - numbers
+    classes = F.array(letters + numbers, blanks, "capitals", excess, "punctuation", symbols)
+    return compute(rows, blanks=blanks, classes=classes)
 
 
 def _with_word_counts(rows: DataFrame, chosen: Column) -> DataFrame:
