@@ -22,7 +22,7 @@ def smallest_reachable(
     In each pass the tasks unite the links they hold, first where they lie, which thins out a hub,
     and then gathered by node. Every link then moves up to its root's own parent. These are the
     small-star and large-star steps of Kiveris et al. (2014): links never multiply, and a chain
-    takes logarithmically many passes. No task holds more than ``nodes_per_forest`` nodes at once.
+    takes logarithmically many passes. No task holds more than twice ``nodes_per_forest`` nodes.
     """
 
     def unite(rows: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def smallest_reachable(
         )
 
     while True:
-        forest = save(unite(unite(links).repartition("node")))
+        forest = save(unite(unite(links).repartition("node").sortWithinPartitions("node")))
         parents = save(
             forest.groupBy("node").agg(
                 F.min("root").alias("parent"), (F.min("root") < F.max("root")).alias("torn")
@@ -61,11 +61,14 @@ def _forests(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Recor
         parents.clear()
         return pa.record_batch(columns, ["node", "root"])
 
+    previous = None
     for batch in batches:
-        for ends in zip(*(column.to_pylist() for column in batch.columns)):
-            low, high = sorted(map(find, ends))
+        for node, other in zip(*(column.to_pylist() for column in batch.columns)):
+            # The links of one node stay together if at all possible, or they might never be united.
+            if len(parents) >= (2 * limit if node == previous else limit):
+                yield flattened()
+            low, high = sorted((find(node), find(other)))
             if low != high:
                 parents[high] = low
-            if len(parents) >= limit:
-                yield flattened()
+            previous = node
     yield flattened()
