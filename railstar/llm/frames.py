@@ -28,14 +28,16 @@ def with_results(rows: DataFrame, worked: DataFrame, results: dict[str, ColumnOr
 
     A result takes the place of a column that has its name; the others follow at the end.
     """
-    unplaced = {name.lower(): as_column(value).alias(name) for name, value in results.items()}
+    unplaced = {name.lower(): (name, as_column(value)) for name, value in results.items()}
     replaced, columns = set(unplaced), []
     for name, neutral in zip(rows.columns, _neutral_names(rows)):
         if name.lower() not in replaced:
-            columns.append(F.col(neutral).alias(name))
+            columns.append((name, F.col(neutral)))
         elif name.lower() in unplaced:
             columns.append(unplaced.pop(name.lower()))
-    return worked.select(*columns, *unplaced.values())
+    # Naming comes last, or Spark could take a working name in a result for the caller's column.
+    names, values = zip(*columns, *unplaced.values())
+    return worked.select(*values).toDF(*names)
 
 
 def _neutral_names(rows: DataFrame) -> list[str]:

@@ -52,7 +52,7 @@ def pack_documents(
     ``sequence_id``, ``offset`` and ``capacity`` where it goes. Only a document that exceeds the
     longest length is cut, into full sequences and a rest.
 
-    Equal pieces are placed in the order of their ids. Rows with a null or a repeated id are packed
+    Equal pieces are placed in the order of their ids, null first, and repeated rows are packed
     like all others. A null, zero or negative length gives one piece of no tokens in no sequence.
     Other columns are ignored, and an empty table gives an empty one.
     """
@@ -141,7 +141,7 @@ def best_fit(
 
 def _pack_pool(pieces: pa.Table, costs: Mapping[int, float]) -> pa.Table:
     order = [("n_tokens", "descending"), ("doc_id", "ascending"), ("doc_offset", "ascending")]
-    pieces = pieces.sort_by(order)
+    pieces = pieces.sort_by(order, null_placement="at_start")
     bins, offsets, capacities = map(np.array, best_fit(pieces["n_tokens"].to_pylist(), costs))
     return (
         pieces.drop_columns("pool")

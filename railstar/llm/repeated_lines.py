@@ -32,11 +32,16 @@ class RunLength:
     lines: int
     chars: int
 
+    @property
+    def reach(self) -> int:
+        """Runs of this many lines overlap along any longer one, and so cover its blank lines too."""
+        return max(self.lines, 2)
+
     def runs_from(self, first: Column) -> Column:
-        """The long enough runs of up to ``lines`` lines from index ``first``, shortest first."""
-        lengths = F.sequence(F.lit(1), F.least(F.lit(self.lines), F.size("lines") - first))
+        """The long enough runs of up to ``reach`` lines from index ``first``, shortest first."""
+        lengths = F.sequence(F.lit(1), F.least(F.lit(self.reach), F.size("lines") - first))
         runs = F.transform(lengths, lambda length: F.slice("lines", first + 1, length))
-        return F.filter(runs, lambda run: (F.size(run) == self.lines) | (_chars(run) >= self.chars))
+        return F.filter(runs, lambda run: (F.size(run) >= self.lines) | (_chars(run) >= self.chars))
 
 
 def remove_repeated_runs(
@@ -152,7 +157,7 @@ def _extensions(anchor: Column, enough: RunLength) -> Column:
             F.array_max(run.number).alias("last"),
         )
 
-    firsts = F.sequence(F.greatest(anchor - (enough.lines - 1), F.lit(0)), anchor)
+    firsts = F.sequence(F.greatest(anchor - (enough.reach - 1), F.lit(0)), anchor)
     return F.transform(F.flatten(F.transform(firsts, reaching_anchor)), described)
 
 
