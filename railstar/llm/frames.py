@@ -46,7 +46,11 @@ def _neutral_names(rows: DataFrame) -> list[str]:
 
 def compute(rows: DataFrame, **values: Column) -> DataFrame:
     """Add costly ``values``, which Spark then won't copy into later lambdas and filters."""
-    return rows.select("*", computed_once(**values))
+    # A generator's own expressions are interpreted, so it only hands on what a projection compiled.
+    drafts = {name: f"_{name}" for name in values}
+    projected = rows.select("*", *(value.alias(drafts[name]) for name, value in values.items()))
+    fenced = computed_once(**{name: F.col(draft) for name, draft in drafts.items()})
+    return projected.select("*", fenced).drop(*drafts.values())
 
 
 def text_or_empty(text: ColumnOrName) -> Column:

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railstar.llm.frames import WORD, compute, pick, set_aside, text_or_empty, with_results
+from railstar.llm.frames import BLANKS, WORD, compute, pick, set_aside, text_or_empty, with_results
 
 # The character classes besides plain letters and white space. What fits none is a symbol.
 MARKED_CLASSES = {
@@ -23,7 +25,7 @@ MARKED_CLASSES = {
     "digits": r"\p{N}",
     "punctuation": r"[\p{P}&&[^#*%&@/\\_]]",
 }
-PLAIN_LETTERS_AND_SPACES = r"[a-z \p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+PLAIN_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 MARKUP_SYMBOL = "[#*$%&|<>]"
 
 # Most texts have no digits, yet numbers belong to prose. Up to this share they count as letters.
@@ -200,7 +202,9 @@ def _exceeds(divergence: Column, max_distance: float, bins: Column, draws: Colum
 
 
 def _words() -> Column:
-    return F.regexp_extract_all("text", F.lit(WORD), 0)
+    """The matches of ``WORD``, found several times faster without a regular expression."""
+    spaced = reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit(" ")), BLANKS[1:], "text")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _count(text: str, character: str) -> Column:
@@ -214,10 +218,12 @@ def _with_character_classes(rows: DataFrame) -> DataFrame:
     is searched for each class.
     """
     spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" ")))
+    # A class that spells out its characters is matched by table, which a range is not.
+    not_plain_ascii = F.regexp_replace("text", f"[ {ascii_lowercase}]+", "")
     rows = compute(
         rows,
         chars=F.length("text").cast("long"),
-        marked=F.regexp_replace("text", PLAIN_LETTERS_AND_SPACES, ""),
+        marked=F.regexp_replace(not_plain_ascii, PLAIN_LETTERS, ""),
         spaces=spaces,
     )
     named = {name: _count("marked", pattern) for name, pattern in MARKED_CLASSES.items()}
@@ -298,27 +304,30 @@ def _with_repeated_words(rows: DataFrame) -> DataFrame:
     half and the position in the lower. Only windows with a twin there are compared as text.
     """
 
-    def window(start: Column) -> list[Column]:
-        return [F.get("words", start + offset) for offset in range(3)]
+    def window(word: Column, start: Column) -> list[Column]:
+        return [word, F.get("words", start + 1), F.get("words", start + 2)]
 
-    def packed(_: Column, start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start.cast("long"))
+    def packed(word: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(word, start)), 32).bitwiseOR(start.cast("long"))
 
     def spelled_out(number: Column) -> Column:
         start = number.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
+        text = F.concat_ws(" ", *window(F.get("words", start), start))
+        return F.struct(text.alias("text"), start.alias("start"))
 
-    def twins(items: str, key) -> Column:
-        return F.filter(
-            items,
-            lambda item, at: (key(item) == key(F.get(items, at - 1)))
-            | (key(item) == key(F.get(items, at + 1))),
-        )
+    def same_hash(one: Column, other: Column) -> Column:
+        return F.when(F.shiftright(one.bitwiseXOR(other), 32) == 0, F.array(one, other))
+
+    def same_text(one: Column, other: Column) -> Column:
+        positions = (twin.start + offset for twin in (one, other) for offset in range(3))
+        return F.when(one.text == other.text, F.array(*positions))
+
+    def among_neighbours(items: str, pick_out: Callable[[Column, Column], Column]) -> Column:
+        picked = F.zip_with(items, F.slice(items, 2, F.size(items)), pick_out)
+        return F.array_distinct(F.flatten(F.array_compact(picked)))
 
-    starts = F.array_repeat(F.lit(0), F.size("words") - 2)
-    rows = compute(rows, windows=F.sort_array(F.transform(starts, packed)))
-    suspects = twins("windows", lambda number: F.shiftright(number, 32))
-    rows = compute(rows, suspects=F.sort_array(F.transform(suspects, spelled_out)))
-    repeats = twins("suspects", lambda suspect: suspect.text)
-    covered = F.flatten(F.transform(repeats, lambda one: F.sequence(one.start, one.start + 2)))
-    return compute(rows, repeated_words=F.size(F.array_distinct(covered)).cast("long"))
+    # The last two windows are incomplete, and so equal to no other.
+    rows = compute(rows, windows=F.sort_array(F.transform("words", packed)))
+    suspects = F.transform(among_neighbours("windows", same_hash), spelled_out)
+    rows = compute(rows, suspects=F.sort_array(suspects))
+    return compute(rows, repeated_words=F.size(among_neighbours("suspects", same_text)).cast("long"))
