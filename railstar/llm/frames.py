@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railstar.functions.columns import ColumnOrName, as_column, computed_once, quoted
-from railstar.operators.sizing import fits_broadcast
 
 BLANKS = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -60,7 +59,7 @@ def text_or_empty(text: ColumnOrName) -> Column:
 
 def lookup(stored: DataFrame) -> DataFrame:
     """Mark a narrow stored table with unique keys for a join that must not sort wide rows."""
-    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("shuffle_hash")
+    return stored.hint("shuffle_hash")
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
