@@ -25,24 +25,25 @@ from railstar.sources.inline import inline_rows
 from railstar.workspace import materialize
 
 FORECAST = "location_key string, schedule_date date, actual bigint, predicted double"
-HISTORY_WEEKS = 5
+OTHER_WEEKDAY_WEIGHT = 0.01
 DAY_BANDS = 6
 
 
-def forecast_stops(fact: DataFrame, history: Sequence[date], horizon: Sequence[date]) -> DataFrame:
+def forecast_stops(
+    fact: DataFrame, history: Sequence[date], horizon: Sequence[date], half_life_days: float = 21
+) -> DataFrame:
     """Forecast the timed stops on each ``horizon`` day of the locations served during ``history``.
 
-    The forecast is the median over the location's last few days of the same weekday. A median
-    follows a timetable change within weeks, and a holiday or a day loaded twice doesn't move it.
+    The forecast is a weighted median of the location's counts on all those days. A day's weight
+    halves with every ``half_life_days`` of age, and other weekdays than the forecast one weigh
+    little. So a timetable change shows within weeks, but a holiday or a day loaded twice doesn't.
     ``actual`` is what the fact holds for the day; only ``history`` days enter the forecast.
     """
     if not history or not horizon:
         return inline_rows(fact.sparkSession, [], FORECAST)
-    history = sorted(history)
-    bases = {target: _comparable_days(target, history) for target in horizon}
-    day, needed = F.col("schedule_date"), sorted({*horizon}.union(*bases.values()))
+    day = F.col("schedule_date")
     daily = timed(fact).groupBy("location_key", day).count()
-    entries = F.collect_list(F.when(day.isin(needed), F.struct(day, "count")))
+    entries = F.collect_list(F.struct(day, "count"))
     series = daily.groupBy("location_key").agg(
         F.map_from_entries(entries).alias("counts"), F.bool_or(day.isin(history)).alias("served")
     )
@@ -50,22 +51,28 @@ def forecast_stops(fact: DataFrame, history: Sequence[date], horizon: Sequence[d
     def count_on(when: Column) -> Column:
         return F.coalesce(F.try_element_at("counts", when), F.lit(0))
 
-    targets = [
-        F.struct(F.lit(target).alias("schedule_date"), F.lit(basis).alias("basis"))
-        for target, basis in bases.items()
-    ]
-    rows = series.where("served").select("*", F.inline(F.array(*targets)))
-    middle = [F.get("past", F.shiftright(F.size("past") - offset, 1)) for offset in (0, 1)]
-    return rows.withColumn("past", F.sort_array(F.transform("basis", count_on))).select(
-        "location_key", day, count_on(day).alias("actual"), (sum(middle) / 2).alias("predicted")
+    def weight(past: Column) -> Column:
+        recency = F.pow(0.5, F.datediff(F.lit(max(history)), past.day) / half_life_days)
+        is_alike = F.weekday(past.day) == F.weekday(day)
+        return F.when(is_alike, recency).otherwise(recency * OTHER_WEEKDAY_WEIGHT)
+
+    def until_half(so_far: Column, past: Column) -> Column:
+        further = F.struct((so_far.left - weight(past)).alias("left"), past.stops.alias("stops"))
+        return F.when(so_far.left > 0, further).otherwise(so_far)
+
+    def with_count(when: Column) -> Column:
+        return F.struct(count_on(when).alias("stops"), when.alias("day"))
+
+    ascending = F.sort_array(F.transform(F.lit(list(history)), with_count))
+    rows = series.where("served").select("*", computed_once(past=ascending))
+    half = F.aggregate("past", F.lit(0.0), lambda total, past: total + weight(past)) / 2
+    start = F.struct(half.alias("left"), F.lit(0).cast("long").alias("stops"))
+    median = F.aggregate("past", start, until_half).stops.cast("double")
+    return rows.withColumn("schedule_date", F.explode(F.lit(list(horizon)))).select(
+        "location_key", day, count_on(day).alias("actual"), median.alias("predicted")
     )
 
 
-def _comparable_days(target: date, history: Sequence[date]) -> Sequence[date]:
-    same_weekday = [day for day in history if day.weekday() == target.weekday()]
-    return (same_weekday or history)[-HISTORY_WEEKS:]
-
-
 def backtest_forecast(fact: DataFrame, held_out_days: int = 14) -> DataFrame:
     """Forecast the fact's last ``held_out_days`` dates from its earlier ones."""
     days = distinct_days(fact, "schedule_date")

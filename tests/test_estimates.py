@@ -67,6 +67,18 @@ def test_the_forecast_ignores_an_outlier_and_the_days_it_predicts(spark):
     assert_rows(forecast, [("a", day(21), 99, 3.0), ("b", day(21), 0, 0.0)])
 
 
+def test_the_forecast_learns_from_its_oldest_days_too(spark):
+    rows = [
+        {"location_key": "a", "schedule_date": day(7 * week), "pass": "0900"}
+        for week in range(12)
+        for _ in range(4 if week < 7 else 1)
+    ]
+    fact, history = table(spark, "stored_stops", rows), [day(7 * week) for week in range(12)]
+    for half_life, expected in [(10_000, 4.0), (21, 1.0)]:
+        forecast = models.forecast_stops(fact, history, [day(84)], half_life)
+        assert_rows(forecast, [("a", day(84), 0, expected)])
+
+
 def test_the_classifier_beats_the_commonest_status_on_unseen_trains(spark, larger_exports):
     rows = estimates.train_status_classifier(spark, larger_exports).toPandas()
     train, test = (rows[rows.split == split] for split in ("train", "test"))
