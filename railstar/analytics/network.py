@@ -157,7 +157,7 @@ def fewest_trains(schedules: DataFrame, origins: DataFrame) -> DataFrame:
         boardings = patterns.select("trip", F.posexplode("boarding").alias("index", "node"))
 
         def ride(reached: DataFrame) -> DataFrame:
-            boarded = join_dimension(boardings, reached, "node").groupBy("trip")
+            boarded = boardings.join(reached, "node").groupBy("trip")
             boarded = boarded.agg(F.min("index").alias("index"), F.min("cost").alias("cost"))
             onward = F.slice("alighting", F.col("index") + 2, F.size("alighting"))
             rides = patterns.join(boarded, "trip").withColumn("cost", F.col("cost") + 1)
@@ -202,7 +202,7 @@ def earliest_arrivals(
         calls = save(calls)
 
         def ride(reached: DataFrame) -> DataFrame:
-            waiting = join_dimension(calls, reached, "node")
+            waiting = calls.join(reached, "node")
             caught = waiting.where(F.col("departure") >= F.col("cost") + change_time)
             boarded = caught.groupBy("trip").agg(
                 F.collect_list(F.struct("position", "departure")).alias("boardings")

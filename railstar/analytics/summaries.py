@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from railstar.functions.columns import computed_once
 from railstar.functions.dates import MINUTES_PER_DAY, minute_of_day, week_start
+from railstar.workspace import materialize
 
 # 2 ** 13 buckets: a standard error of about 1%, in at most 8 KB.
 SKETCH_BITS = 13
@@ -58,8 +59,8 @@ def hot_locations(fact: DataFrame, one_in: int = 1000) -> DataFrame:
     Counting per task already reduces a hot key to one row, and the rest is the size of the
     location dimension. So this is as cheap as a sketch, and the estimates are exact.
     """
-    counts = fact.groupBy("location_key").agg(F.count("*").alias("estimated_rows"))
-    total = fact.agg(F.count("*")).scalar()
+    counts = materialize(fact.groupBy("location_key").agg(F.count("*").alias("estimated_rows")))
+    total = counts.agg(F.sum("estimated_rows")).scalar()
     return counts.withColumn("total_rows", total).where(
         F.col("estimated_rows") * one_in >= F.col("total_rows")
     )

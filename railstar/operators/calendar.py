@@ -142,9 +142,13 @@ def expand_calendar(rows: DataFrame, start: str, end: str, mask: str, day: str)
 
 def gapless_calendar(days: DataFrame) -> DataFrame:
     """Every day from the earliest to the latest of a one-column table, with its attributes."""
-    span = days.toDF("day").agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
+    span = days.toDF("day").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    # An open-ended schedule reaches the year 9999, so the years are dealt out before their days.
+    years = span.withColumn("first", F.explode(F.expr("sequence(first, last, INTERVAL 366 DAYS)")))
+    spread = years.repartition(days.sparkSession.sparkContext.defaultParallelism, "first")
+    of_year = F.sequence("first", F.least(F.date_add("first", 365), "last"))
     day = F.col("calendar_date")
-    return span.select(F.explode("days").alias("calendar_date")).select(
+    return spread.select(F.explode(of_year).alias("calendar_date")).select(
         day,
         F.date_format(day, "EEEE").alias("day_name"),
         iso_weekday(day).alias("weekday"),

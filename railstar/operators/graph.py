@@ -8,12 +8,14 @@ broadcasts those below its threshold, and shuffles the others with hot keys spli
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railstar import files
 from railstar.operators.sizing import fits_broadcast
-from railstar.workspace import intermediate_results, materialize
+from railstar.workspace import intermediate_results, materialize, shared_folder
 
 LINKS_PER_BLOCK = 1_000_000
 ITERATIONS_PER_WRITE = 5
@@ -66,19 +68,28 @@ def least_costs(start: DataFrame, expand: Callable[[DataFrame], DataFrame]) -> D
     ``expand`` takes the nodes whose cost has just fallen and offers a ``cost`` for each ``node``
     one move further on. That goes on until no offer improves anything. The moves are never listed,
     so they may be far more than the rows that describe them.
+
+    The frontier is stored as a partition of its own, so Spark broadcasts it whenever it is small,
+    however many nodes have been reached.
     """
-    with intermediate_results(start.sparkSession) as save:
-        best = save(start.select("node", "cost", F.lit(True).alias("improved")))
-        while not (frontier := best.where("improved").drop("improved")).isEmpty():
-            known = best.select("node", "cost", F.col("cost").alias("known"))
-            candidates = known.unionByName(expand(frontier), allowMissingColumns=True)
-            best = save(
-                candidates.groupBy("node").agg(
+    spark, best = start.sparkSession, start.select("node", "cost", F.lit(True).alias("improved"))
+    with files.staging_folder(spark, shared_folder(spark)) as folder:
+        for path in (f"{folder}/{step}" for step in count()):
+            best.write.partitionBy("improved").parquet(path)
+            reader = spark.read.schema(best.drop("improved").schema)
+            known = reader.parquet(path).select("node", "cost")
+            if not files.exists(spark, f"{path}/improved=true"):
+                return materialize(known)
+            offers = expand(reader.parquet(f"{path}/improved=true"))
+            known = known.withColumn("known", F.col("cost"))
+            best = (
+                known.unionByName(offers, allowMissingColumns=True)
+                .groupBy("node")
+                .agg(
                     F.min("cost").alias("cost"),
                     (~F.min("cost").eqNullSafe(F.min("known"))).alias("improved"),
                 )
             )
-        return materialize(best.drop("improved"))
 
 
 def page_rank(

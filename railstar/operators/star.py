@@ -84,13 +84,14 @@ def orphan_keys(
 ) -> DataFrame:
     """The values of each foreign key that its dimension lacks, with aggregates of their rows.
 
-    Returns ``key_column``, ``orphan_key`` and the ``measures``.
+    Returns ``key_column``, ``orphan_key`` and the ``measures``. The fact is read once for all keys.
     """
-
-    def orphans(foreign_key: str) -> DataFrame:
-        used = fact.groupBy(F.col(foreign_key).alias("orphan_key")).agg(*measures)
-        members = attributes_by_key(dimensions[foreign_key], "orphan_key")
-        unknown = join_dimension(used, members, "orphan_key", "left_anti")
-        return unknown.select(F.lit(foreign_key).alias("key_column"), "*")
-
-    return reduce(DataFrame.unionByName, map(orphans, dimensions))
+    pairs = F.create_map(*(part for key in dimensions for part in (F.lit(key), F.col(key))))
+    keyed = fact.select("*", F.explode(pairs).alias("key_column", "orphan_key"))
+    used = keyed.groupBy("key_column", "orphan_key").agg(*measures)
+    members = (
+        attributes_by_key(dimension, "orphan_key", F.lit(key).alias("key_column"))
+        for key, dimension in dimensions.items()
+    )
+    known = reduce(DataFrame.unionByName, members)
+    return join_dimension(used, known, ["key_column", "orphan_key"], "left_anti")

@@ -8,7 +8,7 @@ import pytest
 
 from railstar.operators.graph import connected_components, least_costs, page_rank
 from railstar.sources.inline import inline_rows
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, plan_of, settings
 
 LINKS = "source int, target int"
 WEIGHTED = f"{LINKS}, weight int"
@@ -57,3 +57,19 @@ def test_page_rank_with_a_hub_and_dead_ends(spark, links_per_block, broadcast_li
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         scores = page_rank(links, iterations=7, links_per_block=links_per_block).collect()
     assert [score for _, score in sorted(scores)] == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_small_frontier_is_broadcast_however_many_nodes_are_reached(spark):
+    # A hub leads to 20,000 nodes, and the last of those on to one more.
+    moves = spark.range(1, 20_002).selectExpr("if(id > 20000, 20000, 0) AS node", "id AS target")
+    broadcast = []
+
+    def expand(frontier):
+        offers = moves.join(frontier, "node").selectExpr("target AS node", "cost + 1 AS cost")
+        broadcast.append("BroadcastHashJoin" in plan_of(offers))
+        return offers
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        costs = least_costs(inline_rows(spark, [(0, 0)], "node long, cost int"), expand)
+    assert broadcast == [True, False, True]
+    assert_rows(costs.groupBy("cost").count(), [(0, 1), (1, 20_000), (2, 1)])
