@@ -5,6 +5,7 @@ from railstar.operators.latest import latest_per_key
 from railstar.operators.nested import explode_children
 from railstar.operators.scd import scd1_merge
 from railstar.operators.star import resolve_key, star_count
+from railstar.plans.custom import table_job
 from railstar.plans.daily import DailyLoad
 from railstar.plans.dimensions import Dimension
 from railstar.plans.jobs import Job, Outcome, Run, run_jobs
@@ -32,4 +33,5 @@ __all__ = [
     "run_jobs",
     "scd1_merge",
     "star_count",
+    "table_job",
 ]

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, MapType, StringType, VariantType
+from pyspark.sql.types import BooleanType
 
-from railstar.functions.columns import all_null, computed_once, list_length
+from railstar import files
+from railstar.functions.columns import all_null, computed_once, is_blank, list_length
 from railstar.functions.dates import strict_date
-from railstar.functions.json import json_value
+from railstar.functions.json import json_members, json_value
 from railstar.operators.calendar import (
     VALIDITY_COLUMNS,
     expand_days,
@@ -29,40 +32,64 @@ from railstar.schemas import (
     STOP_TIMES,
     record,
 )
-from railstar.sources.feed import is_blank
+from railstar.sources import feed
+from railstar.sources.inline import inline_rows
+from railstar.sources.landing import LandingZone
+from railstar.sources.raw_files import salvage_lines
 from railstar.workspace import materialize
 
 
-def audit_files(lines: DataFrame) -> DataFrame:
-    """Per ``source_file``: its lines, records and malformed lines, and whether it is complete.
+def audit_files(zone: LandingZone, paths: Sequence[str]) -> DataFrame:
+    """Per ``path``: its lines, records and malformed lines, and whether it is ``complete``.
 
-    A complete file has a header record and an end marker.
+    A complete file has a header record and an end marker, and its gzip stream is sound. Every file
+    gets its row, whatever its name and however empty or broken it is.
     """
+    plain = [p for p in paths if p.endswith(".gz") and files.is_visible(p.rpartition("/")[2])]
+    try:
+        return materialize(_audit(zone, plain, sorted(set(paths) - set(plain))))
+    except feed.JOB_FAILURES as error:
+        if not feed.is_read_failure(error):
+            raise
+    return materialize(_audit(zone, [], paths))
+
+
+def _audit(zone: LandingZone, plain: Sequence[str], odd: Sequence[str]) -> DataFrame:
+    lines = feed.spread(feed.read_files(zone, plain))
+    lines = lines.select("source_file", "line", F.lit(None).cast("string").alias("fault"))
+    if odd:
+        lines = lines.union(salvage_lines(zone.spark, zone.root, odd))
     shape = record(SCHEDULE_TYPE, LOCATION_TYPE, HEADER_TYPE, **{END_TYPE: BooleanType()})
     values = F.col("values")
+    has_both_ends = (F.count(values[HEADER_TYPE]) > 0) & (F.count_if(values[END_TYPE]) > 0)
+    # A row without a line stands for each file, so that an empty one shows too.
+    listed = inline_rows(zone.spark, zip([*plain, *odd]), "source_file string")
     parsed = lines.select("*", computed_once(values=json_value("line", shape)))
-    return parsed.groupBy(F.col("source_file").alias("path")).agg(
-        F.count("*").alias("line_count"),
+    rows = parsed.unionByName(listed, allowMissingColumns=True)
+    return rows.groupBy(F.col("source_file").alias("path")).agg(
+        F.count("line").alias("line_count"),
         F.count(values[SCHEDULE_TYPE]).alias("schedules"),
         F.count(values[LOCATION_TYPE]).alias("locations"),
         F.count_if(values.isNull() & ~is_blank("line")).alias("malformed"),
-        ((F.count(values[HEADER_TYPE]) > 0) & (F.count_if(values[END_TYPE]) > 0)).alias("complete"),
+        (has_both_ends & (F.count("fault") == 0)).alias("complete"),
     )
 
 
 def field_usage(lines: DataFrame) -> DataFrame:
     """The fields that each record type has per ``landing_day``, and the day each first appeared.
 
-    No schema is assumed: any top-level key that holds an object is a record type.
+    No schema is assumed: any top-level key that holds an object is a record type. A key that a
+    line repeats counts once, with its last value.
     """
-    entries = MapType(StringType(), VariantType())
-    records = lines.select(
-        "landing_day", F.explode(json_value("line", entries)).alias("record_type", "content")
+    records = lines.select("landing_day", F.inline(json_members("line"))).where("is_object")
+    fields = records.select(
+        "landing_day",
+        F.col("key").alias("record_type"),
+        F.explode(json_members("value")).alias("field"),
     )
-    content = F.try_variant_get("content", "$", entries.simpleString())
-    fields = records.select("*", F.explode(content).alias("field_name", "value"))
-    usage = fields.groupBy("landing_day", "record_type", "field_name").agg(
-        F.count("*").alias("present"), F.count_if(~F.is_variant_null("value")).alias("non_null")
+    name = F.col("field.key").alias("field_name")
+    usage = fields.groupBy("landing_day", "record_type", name).agg(
+        F.count("*").alias("present"), F.count("field.value").alias("non_null")
     )
     days_of_field = Window.partitionBy("record_type", "field_name")
     return usage.withColumn("first_seen", F.min("landing_day").over(days_of_field))

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railstar.functions.dates import hour_of, iso_weekday, minute_of_day, week_start
+from railstar.functions.evolution import conform
 from railstar.operators.star import attributes_by_key, join_dimension
 from railstar.plans.warehouse import FACT_TABLE
+from railstar.schemas import SURROGATE_KEY, record
 from railstar.tables.catalog import Database
 
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
@@ -127,12 +129,16 @@ def daily_trend(counts: DataFrame) -> DataFrame:
 
 
 def hourly_calls(fact: DataFrame, dates: DataFrame) -> DataFrame:
-    """Arrivals, departures and passes at valid times per location, type of day and hour."""
+    """Arrivals, departures and passes at valid times per location, type of day and hour.
+
+    If the calendar has no ``day_type``, all days are of the type null.
+    """
     minutes = {
         "arrivals": minute_of_day("public_arrival"),
         "departures": minute_of_day("public_departure"),
         "passes": minute_of_day("pass", half_minutes=True),
     }
+    dates = conform(dates, record(SURROGATE_KEY, "day_type"))
     day_types = attributes_by_key(dates, "schedule_date_key", "day_type")
     events = join_dimension(fact, day_types, "schedule_date_key", "left").select(
         "location_key", "day_type", F.posexplode(F.array(*minutes.values())).alias("kind", "minute")

@@ -10,6 +10,7 @@ from datetime import UTC, date, datetime
 from railstar.analytics.audits import audit_files
 from railstar.plans.daily import DailyLoad
 from railstar.plans.fact import remove_repeated_rows
+from railstar.plans.housekeeping import maintain
 from railstar.plans.jobs import Outcome
 from railstar.plans.mart import rebuild_mart, refresh_stops_count
 from railstar.plans.restore import RESTORABLE, restore
@@ -17,10 +18,8 @@ from railstar.plans.warehouse import DATABASE, MART_TABLE, Warehouse
 from railstar.reports import REPORTS
 from railstar.session import build_session
 from railstar.sources.exports import read_export
-from railstar.sources.feed import read_lines, spread
 from railstar.sources.landing import LandingZone
 from railstar.streaming.feed import feed_to_bronze
-from railstar.workspace import materialize
 
 Command = Callable[[Warehouse, argparse.Namespace], None]
 
@@ -46,7 +45,10 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--database", default=DATABASE, help="the catalog database for the tables")
     parser.add_argument("--hive", action="store_true", help="use the configured Hive metastore")
     parser.add_argument(
-        "--discover-fields", action="store_true", help="also load feed fields that aren't declared"
+        "--declared-fields-only",
+        dest="discover_fields",
+        action="store_false",
+        help="drop the feed fields that aren't declared instead of looking for them",
     )
     parser.set_defaults(command=_mart)
     commands = parser.add_subparsers(title="commands")
@@ -71,6 +73,10 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("date", type=date.fromisoformat, help="the day whose files to check")
     _add_landing_argument(check)
 
+    tidy = add("tidy-bronze", _tidy_bronze)
+    tidy.add_argument("--keep-days", type=int, required=True, help="days before the latest load")
+    tidy.add_argument("--file-megabytes", type=int, default=128, help="the size to merge files to")
+
     add("mart", _mart)
     add("refresh-mart", _refresh_mart)
     add("dedup-fact", _dedup_fact)
@@ -116,9 +122,7 @@ def _add_run_arguments(run: argparse.ArgumentParser) -> None:
         help="the run date, as yyyy-MM-dd; today in UTC by default",
     )
     _add_load_arguments(run)
-    scope = run.add_mutually_exclusive_group()
-    scope.add_argument("--table", action="append", help="a table to load; the mart by default")
-    scope.add_argument("--after-stream", action="store_true", help="the feed is in bronze already")
+    run.add_argument("--table", action="append", help="a table to load; the mart by default")
     run.add_argument(
         "--no-upstream",
         dest="upstream",
@@ -149,12 +153,9 @@ def _mart(warehouse: Warehouse, _: argparse.Namespace) -> None:
 
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Load one day, or complete a run of it that stopped."""
+    """Load one day, complete a run of it that stopped, or take in its late files."""
     load, tables = _daily_load(warehouse, options), options.table or [MART_TABLE]
-    if options.after_stream:
-        outcomes = load.run_after_stream(options.date, again=options.again)
-    else:
-        outcomes = load.run(options.date, tables, upstream=options.upstream, again=options.again)
+    outcomes = load.run(options.date, tables, upstream=options.upstream, again=options.again)
     _print_outcomes(options.date, outcomes)
 
 
@@ -173,8 +174,8 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _check_feed(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Count the records and bad lines in a day's feed files; fail unless all are complete."""
-    lines = read_lines(LandingZone(warehouse.spark, options.landing), options.date)
-    audit = materialize(audit_files(spread(lines)))
+    zone = LandingZone(warehouse.spark, options.landing)
+    audit = audit_files(zone, zone.feed_files(options.date))
     audit.orderBy("complete", "path").show(truncate=False)
     if audit.isEmpty() or not audit.where("NOT complete").isEmpty():
         raise SystemExit(f"the feed of {options.date} is missing or incomplete")
@@ -199,6 +200,13 @@ def _dedup_fact(warehouse: Warehouse, _: argparse.Namespace) -> None:
     print(f"{len(remove_repeated_rows(warehouse.fact))} dates rewritten")
 
 
+def _tidy_bronze(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Take old load dates out of the bronze tables and merge the small files of the others."""
+    for table in warehouse.bronze_tables:
+        expired, merged = maintain(table, options.keep_days, options.file_megabytes << 20)
+        print(f"{table.name}: {len(expired)} dates expired, {len(merged)} compacted")
+
+
 def _status(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Show how many rows each table has."""
     warehouse.row_counts().show(truncate=False)

@@ -29,6 +29,13 @@ class _Hadoop:
     def __init__(self, context: SparkContext) -> None:
         self.configuration = context._jsc.hadoopConfiguration()
         self.path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self.paths_of = getattr(context._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._wrap = getattr(context._jvm, "scala.Predef").genericWrapArray
+
+    def texts(self, paths: Any) -> list[str]:
+        """An array of paths, fetched at once however long it is."""
+        joined = self._wrap(paths).mkString("\0") if paths is not None else ""
+        return joined.split("\0") if joined else []
 
 
 _hadoop = lru_cache(maxsize=1)(_Hadoop)
@@ -62,10 +69,32 @@ def names(spark: SparkSession, folder: str, depth: int = 1) -> list[str]:
 
     A missing folder has none.
     """
-    found = (status.getPath().toString() for status in _statuses(spark, folder, depth))
+    hadoop = _hadoop(spark.sparkContext)
+    found = hadoop.texts(hadoop.paths_of(_statuses(spark, folder, depth)))
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
+def walk(spark: SparkSession, folder: str, *, recursive: bool = True) -> list[str]:
+    """All files below ``folder``, hidden and empty ones too, as sorted paths relative to it."""
+    hadoop, (system, location) = _hadoop(spark.sparkContext), _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    # A listed folder gives its entries and a listed file itself, so the files are what stays.
+    level = hadoop.paths_of(system.listStatus(location))
+    entries = hadoop.texts(level)
+    while True:
+        level = hadoop.paths_of(system.listStatus(level))
+        above, entries = set(entries), hadoop.texts(level)
+        if not recursive or above.issuperset(entries):
+            prefix = qualified(spark, folder).rstrip("/") + "/"
+            return sorted(path.removeprefix(prefix) for path in above.intersection(entries))
+
+
+def is_visible(name: str) -> bool:
+    """Whether Spark's readers take a file or folder of this name."""
+    return not name.startswith(("_", ".")) and not name.endswith("._COPYING_")
+
+
 def is_empty(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` is missing or has no visible entry."""
     return len(_statuses(spark, folder, 1)) == 0
@@ -77,12 +106,6 @@ def partition_values(path: str) -> dict[str, str | None]:
     return {column: None if value == _NULL_PARTITION else value for column, value in pairs}
 
 
-def modification_times(spark: SparkSession, folder: str) -> dict[str, int]:
-    """When each visible entry of ``folder`` last changed, in milliseconds."""
-    statuses = _statuses(spark, folder, 1)
-    return {status.getPath().getName(): status.getModificationTime() for status in statuses}
-
-
 def _statuses(spark: SparkSession, folder: str, depth: int) -> Any:
     system, pattern = _locate(spark, "/".join([literal(folder), *[_VISIBLE_NAME] * depth]))
     return system.globStatus(pattern)

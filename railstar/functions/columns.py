@@ -32,6 +32,11 @@ def all_null(columns: Iterable[ColumnOrName]) -> Column:
     return ~any_not_null(columns)
 
 
+def is_blank(line: ColumnOrName) -> Column:
+    """Whether a line is empty or only spaces."""
+    return F.trim(line) == ""
+
+
 def list_length(items: ColumnOrName) -> Column:
     """The number of elements of an array, 0 for a null one."""
     return F.coalesce(F.array_size(items), F.lit(0))

@@ -9,14 +9,14 @@ from railstar.functions.columns import ColumnOrName, as_column
 
 MINUTES_PER_DAY = 1440
 
-_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _CLOCK = r"\A(?:[01][0-9]|2[0-3])[0-5][0-9]"
 
 
 def strict_date(text: ColumnOrName) -> Column:
     """The day that ``text`` names as exactly ``yyyy-MM-dd``, else null."""
     text = as_column(text)
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
+    return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
 
 
 def iso_weekday(day: ColumnOrName) -> Column:

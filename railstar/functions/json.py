@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
 
 from railstar.functions.columns import ColumnOrName, as_column
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# In well-formed JSON, only a string can have an opening brace right after a quote.
+_BRACE_IN_STRING = r'"(\{|\\u007[bB])'
+
 
 def json_value(text: ColumnOrName, schema: DataType) -> Column:
     """``text`` parsed as exactly one JSON value of the given shape, else null.
@@ -24,8 +29,40 @@ def json_value(text: ColumnOrName, schema: DataType) -> Column:
         is_whole = parsed["reached"] & (F.array_size(parsed["values"]) == 1)
         return F.when(is_whole, F.get(parsed["values"], 0))
 
-    # A lambda names the parsed text, so that using it three times doesn't parse it three times.
-    return F.get(F.transform(F.array(F.from_json(wrapped, wrapper, STRICT_JSON)), only_value), 0)
+    return _naming(F.from_json(wrapped, wrapper, STRICT_JSON), only_value)
+
+
+def json_members(text: ColumnOrName) -> Column:
+    """The members of a JSON object as ``key``, ``value`` and ``is_object``; null for other text.
+
+    A string is given as its text and any other value as JSON. Of a repeated key the last counts.
+    """
+    text = as_column(text)
+
+    def parsed(source: Column) -> Column:
+        return F.map_entries(json_value(source, MapType(StringType(), StringType())))
+
+    def described(entries: Column) -> Column:
+        defused = parsed(F.regexp_replace(text, _BRACE_IN_STRING, '"'))
+        is_doubtful = text.contains('"{') | text.contains("\\u007")
+        members = F.zip_with(
+            entries,
+            F.when(is_doubtful, defused).otherwise(entries),
+            lambda entry, plain: entry.withField("is_object", plain.value.startswith("{")),
+        )
+        return F.filter(
+            members,
+            lambda member, at: ~F.array_contains(
+                F.slice(entries.key, at + 2, F.size(entries)), member.key
+            ),
+        )
+
+    return _naming(parsed(text), described)
+
+
+def _naming(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, through a lambda, so that several uses don't compute it several times."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def may_have_key(text: ColumnOrName, key: str) -> Column:

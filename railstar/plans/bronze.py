@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from railstar.plans.jobs import Job, Run
-from railstar.schemas import LOAD_DATE
-from railstar.sources import feed
+from railstar.plans.jobs import Job, Outcome, Run
+from railstar.schemas import LOAD_DATE, ORIGIN
 from railstar.sources.delimited import read_csv
+from railstar.sources.discovery import discover_layout
+from railstar.sources.feed import UnpackedFeed, typed_records, unpack
 from railstar.sources.landing import LandingZone
-from railstar.sources.listing import source_file
+from railstar.tables.commits import Batch
 from railstar.tables.partitioned import PartitionedTable
 
 
@@ -21,6 +26,69 @@ def stamp(records: DataFrame, day: date) -> DataFrame:
     return records.withColumns({"loaded_at": F.current_timestamp(), LOAD_DATE: F.lit(day)})
 
 
+@dataclass(frozen=True)
+class FeedTable:
+    """The bronze table of one record type, with the ledger of the files that it holds.
+
+    A day's loads are numbered batches of the table, and each names its files in the commit that
+    adds its rows. The daily run and the stream both go by that, so a file is loaded once whichever
+    of them sees it first.
+
+    The table's declared columns keep their types. With ``discover_fields`` all other fields are
+    loaded too. With ``objects_only``, a value that isn't an object is no record.
+    """
+
+    table: PartitionedTable
+    record_type: str
+    discover_fields: bool = True
+    objects_only: bool = False
+
+    def ledger(self, day: date) -> list[Batch]:
+        """The day's loads, oldest first."""
+        batches = (self.table.commits.batch(f"{day}-{number}") for number in count())
+        return list(takewhile(bool, batches))
+
+    def load(
+        self,
+        feed: UnpackedFeed,
+        day: date,
+        ledger: Sequence[Batch],
+        *,
+        replace: bool = False,
+        latest_only: bool = False,
+    ) -> Batch:
+        """Add the records of ``feed`` to the day, or ``replace`` it, as the load after ``ledger``.
+
+        With ``latest_only``, only those of each area's last complete extraction are taken.
+        """
+        records = feed.records(self.record_type)
+        if records is not None and latest_only:
+            records = records.where(F.col("source_file").isin(feed.latest_extractions()))
+        note = {"files": feed.paths, "latest_only": latest_only}
+        batch = self.table.write_batch(
+            None if records is None else stamp(self._typed(records), day),
+            f"{day}-{len(ledger)}",
+            replacing=[day] if replace and records is not None else [],
+            note=note,
+            clustered=True,
+        )
+        if batch.note != note:
+            raise RuntimeError(f"another process has just loaded {self.table.name} for {day}")
+        return batch
+
+    def _typed(self, records: DataFrame) -> DataFrame:
+        added = (*ORIGIN.names, LOAD_DATE)
+        layout = StructType([field for field in self.table.schema if field.name not in added])
+        if self.discover_fields:
+            layout = discover_layout(records, layout, self.table.stored_schema())
+        return typed_records(records.where("is_object") if self.objects_only else records, layout)
+
+
+def not_yet_loaded(paths: Sequence[str], ledger: Sequence[Batch]) -> list[str]:
+    """Those of ``paths`` that none of the loads names."""
+    return sorted(set(paths).difference(*(batch.note["files"] for batch in ledger)))
+
+
 def feed_job(
     table: PartitionedTable,
     zone: LandingZone,
@@ -28,31 +96,48 @@ def feed_job(
     *,
     replace: bool,
     latest_extraction_only: bool = False,
-    discover_fields: bool = False,
+    skip_truncated: bool = False,
+    discover_fields: bool = True,
 ) -> Job:
-    """Load one record type from the day's feed files.
+    """Load one record type from those of the day's feed files that the table doesn't hold yet.
 
-    With ``replace`` the records take the place of the day's partition; otherwise they are added to
-    it. Every extraction repeats the whole timetable, so a day with two has every record twice,
-    unless ``latest_extraction_only`` is set. ``discover_fields`` also loads the fields that aren't
-    declared, so that it works for a record type without any declaration too.
+    A repeated run loads all files anew: with ``replace`` in the place of the day's partition, and
+    otherwise on top of it. Every extraction repeats the whole timetable, so a day with two has
+    every record twice, unless ``latest_extraction_only`` is set. A download that broke off fails
+    the job, unless ``skip_truncated`` leaves it for a later run.
     """
-
-    def read(day: date) -> DataFrame | None:
-        read_lines = feed.read_latest_extractions if latest_extraction_only else feed.read_lines
-        lines = read_lines(zone, day)
-        schema = feed.infer_record_schema(zone, day, record_type) if discover_fields else None
-        if not feed.has_records(lines, record_type, schema):
-            return None
-        return feed.parse_records(lines, record_type, schema)
-
-    def load(run: Run, records: DataFrame) -> None:
-        if replace:
-            table.replace_partitions(stamp(records, run.day), clustered=True)
-        else:
-            table.append_once(stamp(records, run.day), run.name, clustered=True)
-
-    return Job(table.name, {"records": read}, load, overwrites_other_days=False)
+    target = FeedTable(table, record_type, discover_fields)
+
+    def waiting(day: date, ledger: Sequence[Batch]) -> list[str]:
+        landed = zone.feed_files(day)
+        if not latest_extraction_only:
+            return not_yet_loaded(landed, ledger)
+        # Any new file can change which extraction is the latest.
+        chosen_among = [batch for batch in ledger[-1:] if batch.note["latest_only"]]
+        return landed if not_yet_loaded(landed, chosen_among) else []
+
+    def load(run: Run) -> Outcome:
+        ledger = target.ledger(run.day)
+        if paths := zone.feed_files(run.day) if run.is_repeat else waiting(run.day, ledger):
+            opening = unpack(zone, paths, skip_truncated=skip_truncated)
+            with run.shared((zone, skip_truncated, *paths), opening) as feed:
+                choice = {"files": feed.paths, "latest_only": True}
+                is_as_before = bool(ledger) and ledger[-1].note == choice
+                if feed.paths and (run.is_repeat or not is_as_before):
+                    anew = latest_extraction_only or (replace and (run.is_repeat or not ledger))
+                    options = {"replace": anew, "latest_only": latest_extraction_only}
+                    ledger.append(target.load(feed, run.day, ledger, **options))
+        return Outcome.LOADED if any(batch.added for batch in ledger) else Outcome.SKIPPED
+
+    def revision(day: date) -> str:
+        return str(sum(bool(batch.added or batch.retired) for batch in target.ledger(day)))
+
+    def has_news(day: date) -> bool:
+        return bool(waiting(day, target.ledger(day)))
+
+    return Job(
+        table.name, {}, load, overwrites_other_days=False, has_news=has_news, revision=revision
+    )
 
 
 def upload_job(table: PartitionedTable, zone: LandingZone, file_name: str) -> Job:
@@ -62,11 +147,8 @@ def upload_job(table: PartitionedTable, zone: LandingZone, file_name: str) -> Jo
     """
 
     def read(day: date) -> DataFrame | None:
-        lines = read_csv(zone.spark, zone.upload_path(file_name, day))
-        if lines is None or lines.isEmpty():
-            return None
-        record_id = F.monotonically_increasing_id().alias("record_id")
-        return lines.select("*", source_file(zone.spark, zone.root), record_id)
+        rows = read_csv(zone.spark, zone.upload_path(file_name, day), origin_below=zone.root)
+        return None if rows is None or rows.isEmpty() else rows
 
     def load(run: Run, records: DataFrame) -> None:
         table.append_once(stamp(records, run.day), run.name, clustered=True)

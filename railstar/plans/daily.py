@@ -24,8 +24,9 @@ class DailyLoad:
     """The jobs that fill ``warehouse`` from ``zone``; ``jobs`` holds them by table name.
 
     With ``latest_extraction_only``, a day's schedules come from its last complete extraction
-    alone, so that a second download doesn't double the fact. With ``summarize_fact``, the mart is
-    made from a ``FactSummary``, which pays once the fact holds far more dates than a load replaces.
+    alone, so that a second download doesn't double the fact, and downloads that broke off are
+    passed over. With ``summarize_fact``, the mart is made from a ``FactSummary``, which pays once
+    the fact holds far more dates than a load replaces.
     """
 
     def __init__(
@@ -36,7 +37,11 @@ class DailyLoad:
         latest_extraction_only: bool = False,
         summarize_fact: bool = False,
     ) -> None:
-        records_of = partial(feed_job, discover_fields=warehouse.discover_fields)
+        records_of = partial(
+            feed_job,
+            skip_truncated=latest_extraction_only,
+            discover_fields=warehouse.discover_fields,
+        )
         schedule = records_of(
             warehouse.schedule,
             zone,
@@ -70,7 +75,8 @@ class DailyLoad:
         """Load ``tables`` for the run date ``day``, with ``upstream`` after all they depend on.
 
         Tables that the day has finished are passed over, so the same call restarts a stopped run.
-        ``again`` loads them regardless.
+        It also takes in feed files that have landed or been streamed since, and refreshes what
+        depends on them. ``again`` loads everything regardless.
         """
         if unknown := sorted(set(tables) - set(self.jobs)):
             raise ValueError(f"unknown tables {unknown}; choose from {list(self.jobs)}")
@@ -78,12 +84,6 @@ class DailyLoad:
         targets = [self.jobs[name] for name in tables]
         return run_jobs(targets, run, self.warehouse.run_log, upstream=upstream)
 
-    def run_after_stream(self, day: date, *, again: bool = False) -> dict[str, Outcome]:
-        """Load all tables but the two that ``streaming.feed.feed_to_bronze`` has filled."""
-        streamed = (self.warehouse.schedule.name, self.warehouse.location.name)
-        others = [name for name in self.jobs if name not in streamed]
-        return self.run(day, others, upstream=False, again=again)
-
     def load_bronze(self, days: Sequence[date], tables: Sequence[str] = ()) -> Outcomes:
         """Load some bronze tables, by default all, for several days.
 

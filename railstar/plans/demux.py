@@ -2,67 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railstar import files
 from railstar.concurrency import run_together
-from railstar.schemas import FEED_RECORDS, LOAD_DATE, lower_cased
+from railstar.schemas import FEED_RECORDS, LOAD_DATE, as_columns
 from railstar.sources import feed
-from railstar.sources.landing import LandingZone, landing_day
-from railstar.tables.partitioned import PartitionedTable
+from railstar.sources.discovery import discover_layout
+from railstar.sources.landing import LandingZone, day_of_path, landing_day
+from railstar.tables.evolving import EvolvingTable
 from railstar.workspace import shared_folder
 
 QUARANTINE = "quarantine"
 
 
-def demux_feed(
-    zone: LandingZone, root: str, day: date | None = None
-) -> dict[str, PartitionedTable]:
+def demux_feed(zone: LandingZone, root: str, day: date | None = None) -> dict[str, EvolvingTable]:
     """Write the records of one day, or of all days, to tables below ``root`` and return those.
 
-    There is a table per known record type, and ``quarantine`` for the text of unknown and malformed
-    lines. All are partitioned by landing day, and a second call replaces what the first wrote.
+    There is a table per known record type, with all the fields that its records have, and
+    ``quarantine`` for the text of unknown and malformed lines. All are partitioned by landing day,
+    and a second call replaces what the first wrote.
     """
-    spark = zone.spark
-    classified = feed.classify_lines(feed.spread(feed.read_lines(zone, day)))
+    spark, paths = zone.spark, zone.feed_files(day)
+    days = set(filter(None, map(day_of_path, paths)))
+    classified = feed.classify_lines(feed.spread(feed.read_files(zone, paths)))
+
+    def write(name: str) -> EvolvingTable:
+        table = EvolvingTable(spark, f"{root}/{name}", partition_by=[LOAD_DATE])
+        rows = _rejects(by_type) if name == QUARANTINE else _records(by_type, name, table)
+        dated = rows.withColumn(LOAD_DATE, landing_day("source_file"))
+        table.write_batch(dated, files.ascending_name(), replacing=days, clustered=True)
+        return table
+
     with files.staging_folder(spark, shared_folder(spark)) as folder:
         classified.write.partitionBy("record_type").parquet(folder)
         by_type = spark.read.schema(classified.schema).parquet(folder)
-        outputs = {name: _records(by_type, name) for name in FEED_RECORDS}
-        outputs[QUARANTINE] = _rejects(by_type)
-        writes: list[Callable[[], PartitionedTable]] = [
-            partial(_write, rows, f"{root}/{name}") for name, rows in outputs.items()
-        ]
-        return dict(zip(outputs, run_together(spark, *writes)))
-
+        names = [*FEED_RECORDS, QUARANTINE]
+        return dict(zip(names, run_together(spark, *(partial(write, name) for name in names))))
 
-def _records(by_type: DataFrame, record_type: str) -> DataFrame:
-    rows = by_type.where(F.col("record_type") == record_type)
-    return rows.select(_fields(record_type).alias("fields"), "source_file").select(
-        "fields.*", "source_file"
-    )
 
-
-def _fields(record_type: str) -> Column:
-    layout = FEED_RECORDS[record_type]
-    if isinstance(layout, StructType):
-        return F.from_json("content", layout).cast(lower_cased(layout))
-    return F.struct(F.col("content").try_cast(layout).alias(record_type.lower()))
+def _records(by_type: DataFrame, record_type: str, table: EvolvingTable) -> DataFrame:
+    rows, declared = by_type.where(F.col("record_type") == record_type), FEED_RECORDS[record_type]
+    if not isinstance(declared, StructType):
+        value = F.col("content").try_cast(declared).alias(record_type.lower())
+        return rows.select(value, "source_file")
+    rows = rows.withColumn("is_object", F.col("content").startswith("{"))
+    layout = discover_layout(rows, as_columns(declared), table.stored_schema())
+    return feed.typed_records(rows, layout).drop("record_id")
 
 
 def _rejects(by_type: DataFrame) -> DataFrame:
     rows = by_type.where(F.col("record_type").isin(feed.UNKNOWN, feed.MALFORMED))
     return rows.select("record_type", F.col("content").alias("line"), "source_file")
-
-
-def _write(rows: DataFrame, path: str) -> PartitionedTable:
-    dated = rows.withColumn(LOAD_DATE, landing_day("source_file"))
-    table = PartitionedTable(rows.sparkSession, path, dated.schema, [LOAD_DATE])
-    table.replace_partitions(dated, clustered=True)
-    return table

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railstar.functions.evolution import common_type, conform
 from railstar.operators.latest import latest_per_key
 from railstar.operators.scd import scd1_merge
 from railstar.plans.jobs import Job, Run
@@ -26,7 +27,7 @@ class Dimension:
     Attributes:
         keys: The natural key. Rows with a null in it never match, so each load inserts its own.
         restamp: Set the load date of all rows on each load, not only of those it carries.
-        evolve_schema: Take on new bronze columns and tolerate missing ones.
+        evolve_schema: Take on new bronze columns and wider types, and tolerate missing columns.
     """
 
     table: SnapshotTable
@@ -40,7 +41,7 @@ class Dimension:
 
     @property
     def copy(self) -> SnapshotTable:
-        return SnapshotTable(self.table.spark, f"{self.table.path}_merge_copy")
+        return replace(self.table, path=f"{self.table.path}_merge_copy", database=None)
 
     def read(self) -> DataFrame | None:
         """The published rows; None before the first load."""
@@ -82,6 +83,8 @@ class Dimension:
             candidates = candidates.unionByName(placeholders, allowMissingColumns=True)
         latest = latest_per_key(candidates, self.keys, ["_listed", *arrival])
         source = latest.drop("_listed", *_PROVENANCE)
+        if self.evolve_schema and saved is not None:
+            source, saved = _in_types_of_both(source, saved), _in_types_of_both(saved, source)
         merged = scd1_merge(source, saved, self.keys, evolve_schema=self.evolve_schema)
         if self.restamp:
             merged = merged.withColumn(LOAD_DATE, F.lit(run.day))
@@ -102,6 +105,20 @@ class Dimension:
         return keys if known is None else keys.join(known, list(self.keys), "left_anti")
 
 
+def _in_types_of_both(rows: DataFrame, other: DataFrame) -> DataFrame:
+    schema = common_type(rows.schema, other.schema)[: len(rows.schema)]
+    return rows if schema == rows.schema else conform(rows, schema)
+
+
+def merge_of(run: Run, bronze: PartitionedTable) -> Run:
+    """``run`` as it merges what ``bronze`` holds now. Late rows make it another merge."""
+    return replace(run, name=f"{run.name}-{bronze.version(run.day)}")
+
+
 def dimension_job(dimension: Dimension, bronze: PartitionedTable, *upstream: Job) -> Job:
     """Merge the run date's partition of ``bronze`` into ``dimension``."""
-    return Job(dimension.name, {"records": bronze.read_days}, dimension.load, upstream)
+
+    def load(run: Run, records: DataFrame) -> None:
+        dimension.load(merge_of(run, bronze), records)
+
+    return Job(dimension.name, {"records": bronze.read_days}, load, upstream)

@@ -13,9 +13,9 @@ from railstar import files
 from railstar.functions.columns import any_not_null
 from railstar.operators.star import star_sum
 from railstar.plans.jobs import Job, Run
-from railstar.plans.mart import DAILY_COUNTS, daily_counts, mart_dimensions, replace_counts
+from railstar.plans.mart import daily_counts, mart_dimensions, refresh_mart, replace_counts
 from railstar.plans.warehouse import Warehouse
-from railstar.schemas import STOP_TIMES, record
+from railstar.schemas import DAILY_COUNTS, STOP_TIMES, record
 from railstar.tables.partitioned import PartitionedTable
 
 INCREMENTAL_COUNTS = record(DAILY_COUNTS, run_number=IntegerType())
@@ -82,15 +82,20 @@ class FactSummary:
     def update(self) -> list[date]:
         """Count the fact's partitions that have changed since the last update; return their dates.
 
-        What was seen is noted after the write, so an update that stops is simply repeated.
+        Dates that were emptied or deleted leave the summary. What was seen is noted after the
+        write, so an update that stops is simply repeated.
         """
         spark, notes = self.fact.spark, f"{self.table.path}/_seen"
         earlier = files.names(spark, notes)
         seen = files.read_json(spark, f"{notes}/{earlier[-1]}") if earlier else {}
-        current = {str(day): changed for day, changed in self.fact.last_changes().items()}
-        stale = [date.fromisoformat(day) for day in current if current[day] != seen.get(day)]
-        if stale:
-            self.table.replace_partitions(key_counts(self.fact.read_days(*stale)))
+        current = {str(day): self.fact.version(day) for day in self.fact.days()}
+        changed = (day for day in current | seen if current.get(day) != seen.get(day))
+        if stale := sorted(map(date.fromisoformat, changed)):
+            outdated = {day: self.table.version(day) for day in set(stale) & set(self.table.days())}
+            if (stops := self.fact.read_days(*stale)) is not None:
+                self.table.replace_partitions(key_counts(stops))
+            if emptied := [day for day, was in outdated.items() if self.table.version(day) == was]:
+                self.table.empty_days(emptied)
             files.write_json(spark, f"{notes}/{files.ascending_name()}.json", current)
         return stale
 
@@ -101,12 +106,12 @@ class FactSummary:
 
 
 def summarized_mart_job(warehouse: Warehouse, *upstream: Job) -> Job:
-    """Like ``mart_job``, but it reads only those of the fact's dates that have changed."""
+    """Like ``mart_job``, but it reads and writes only the dates that have changed."""
     summary = FactSummary(warehouse.fact)
 
     def load(_: Run, dates: DataFrame, locations: DataFrame) -> None:
         summary.update()
-        replace_counts(warehouse.mart, summary.stops_count(dates, locations), locations)
+        refresh_mart(warehouse.mart, summary.stops_count(dates, locations))
 
     inputs = {
         "dates": lambda _: warehouse.dim_date.read(),

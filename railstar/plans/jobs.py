@@ -1,18 +1,21 @@
 """Jobs that each load one table, and running them after the jobs they depend on.
 
-To add a table of your own, describe it with a ``Job`` whose ``upstream`` holds existing ones, and
-pass it to ``run_jobs``.
+To add a table of your own, describe it with ``custom.table_job`` or with a ``Job`` whose
+``upstream`` holds existing ones, and pass it to ``run_jobs``.
 """
 
 from __future__ import annotations
 
 import logging
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from contextlib import AbstractContextManager, ExitStack, nullcontext
+from dataclasses import dataclass, field, replace
 from datetime import date
 from enum import StrEnum
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +33,22 @@ class Outcome(StrEnum):
     FINISHED_BEFORE = "finished before"
 
 
+class SharedInputs(ExitStack):
+    """Costly inputs that several jobs of a run need. Each is opened once, and closed at its end."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._opened: dict[Hashable, Any] = {}
+        self._lock = threading.Lock()
+
+    def open(self, key: Hashable, opening: AbstractContextManager) -> Any:
+        """What ``opening`` provides, or what an earlier one did under the same ``key``."""
+        with self._lock:
+            if key not in self._opened:
+                self._opened[key] = self.enter_context(opening)
+            return self._opened[key]
+
+
 @dataclass(frozen=True)
 class Run:
     """One load of the run date ``day``. No job looks at the clock to find that date.
@@ -39,6 +58,12 @@ class Run:
 
     day: date
     name: str
+    is_repeat: bool = False
+    inputs: SharedInputs | None = field(default=None, compare=False)
+
+    def shared(self, key: Hashable, opening: AbstractContextManager) -> AbstractContextManager:
+        """``opening``, but entered only once for all the jobs that run together."""
+        return opening if self.inputs is None else nullcontext(self.inputs.open(key, opening))
 
     @classmethod
     def of(cls, day: date) -> Run:
@@ -48,7 +73,7 @@ class Run:
     @classmethod
     def again(cls, day: date) -> Run:
         """A further run of the day, which loads everything anew and appends a second time."""
-        return cls(day, f"{day.isoformat()}-{uuid.uuid4().hex}")
+        return cls(day, f"{day.isoformat()}-{uuid.uuid4().hex}", is_repeat=True)
 
 
 @dataclass(frozen=True, eq=False)
@@ -57,17 +82,23 @@ class Job:
 
     Attributes:
         inputs: Per input name, a function that reads it for a run date, or gives None for no data.
-        load: Called with the run and the inputs by name; computes the rows and writes them.
+        load: Called with the run and the inputs by name; computes the rows and writes them. It
+            returns ``Outcome.SKIPPED`` if it finds that there is no data after all.
         upstream: The jobs that write the inputs.
         overwrites_other_days: Whether a run replaces what other run dates wrote, so that their
             order matters.
+        has_news: Tells for a run date whether input is waiting, even if the job has finished.
+        revision: Gives a text for a run date that changes whenever its rows do, also by another
+            writer. The jobs downstream then run again.
     """
 
     name: str
     inputs: Mapping[str, Callable[[date], DataFrame | None]]
-    load: Callable[..., None]
+    load: Callable[..., Outcome | None]
     upstream: Sequence[Job] = ()
     overwrites_other_days: bool = True
+    has_news: Callable[[date], bool] | None = None
+    revision: Callable[[date], str] | None = None
 
     def reading(self, **given: DataFrame) -> Job:
         """The same job with some inputs taken from tables that are stored elsewhere."""
@@ -84,7 +115,9 @@ class Job:
             if inputs[name] is None:
                 log.warning("skipping %s for %s: no data in input %s", self.name, run.day, name)
                 return Outcome.SKIPPED
-        self.load(run, **inputs)
+        if self.load(run, **inputs) is Outcome.SKIPPED:
+            log.warning("skipping %s for %s: no records", self.name, run.day)
+            return Outcome.SKIPPED
         log.info("loaded %s for %s", self.name, run.day)
         return Outcome.LOADED
 
@@ -105,21 +138,28 @@ class RunLog:
     def has_finished(self, run: Run, job: Job) -> bool:
         """Whether ``job`` has finished in this run, and its result still stands.
 
-        A late file can undo that in two ways: by letting a job upstream finish afterwards, or by
-        letting an earlier day overwrite the table.
+        A late file can undo that in three ways: by changing the job's revision, by letting a job
+        upstream finish afterwards, or by letting an earlier day overwrite the table.
         """
         involved = {each.name for each in with_upstream([job])}
         finished = [name for name in self._entries(run.name) if name in involved]
         if not finished or finished[-1] != job.name:
             return False
+        if job.revision and not files.exists(self.spark, self._revision_marker(run, job)):
+            return False
         days_loaded = self._entries(f"tables/{job.name}")
         return not days_loaded or date.fromisoformat(days_loaded[-1]) >= run.day
 
     def record(self, run: Run, job: Job) -> None:
-        """Note that ``job`` has finished."""
+        """Note that ``job`` has finished, and at which revision."""
         if job.overwrites_other_days:
             self._add_entry(f"tables/{job.name}", str(run.day))
         self._add_entry(run.name, job.name)
+        if job.revision:
+            files.touch(self.spark, self._revision_marker(run, job))
+
+    def _revision_marker(self, run: Run, job: Job) -> str:
+        return f"{self.path}/revisions/{run.name}/{job.name}/{job.revision(run.day)}"
 
     def _entries(self, folder: str) -> list[str]:
         return [name.partition("-")[2] for name in files.names(self.spark, f"{self.path}/{folder}")]
@@ -143,14 +183,17 @@ def run_jobs(
         for earlier in with_upstream(job.upstream):
             if earlier in started:
                 started[earlier].result()
-        if run_log.has_finished(run, job):
+        if run_log.has_finished(run, job) and not (job.has_news and job.has_news(run.day)):
             return Outcome.FINISHED_BEFORE
-        outcome = job.run(run)
+        outcome = job.run(replace(run, inputs=inputs))
         if outcome is Outcome.LOADED:
+            # A late file that brings the table no rows leaves its revision as it was.
+            if job.revision and run_log.has_finished(run, job):
+                return Outcome.FINISHED_BEFORE
             run_log.record(run, job)
         return outcome
 
-    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+    with SharedInputs() as inputs, ThreadPoolExecutor(max(len(jobs), 1)) as pool:
         for job in jobs:
             started[job] = pool.submit(in_callers_job_group(run_log.spark, run_when_ready), job)
     return {job.name: future.result() for job, future in started.items()}

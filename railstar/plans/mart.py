@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType
 
 from railstar.functions.columns import any_not_null, quoted
 from railstar.functions.dates import strict_date
@@ -16,12 +15,10 @@ from railstar.operators.sizing import fits_broadcast
 from railstar.operators.star import attributes_by_key, star_count
 from railstar.plans.jobs import Job, Outcome, Run
 from railstar.plans.warehouse import Warehouse
-from railstar.schemas import LOAD_DATE, STOP_TIMES, SURROGATE_KEY, record
+from railstar.schemas import LOAD_DATE, STOP_TIMES, SURROGATE_KEY
 from railstar.tables.partitioned import PartitionedTable
 from railstar.workspace import intermediate_results, materialize
 
-DAILY_COUNTS = record(record(schedule_date=DateType()), "location", stops_count=LongType())
-
 
 def timed(stops: DataFrame) -> DataFrame:
     """The stops that count: those where the train arrives, departs or passes at a stated time."""
@@ -104,7 +101,8 @@ def refresh_mart(mart: PartitionedTable, rebuilt: DataFrame) -> DataFrame:
         changes = materialize(count_changes(mart.rows(), rebuilt, "stops_count"))
         changed = distinct_days(changes, "schedule_date")
         replacement = rebuilt.where(F.col("schedule_date").isin(changed))
-        mart.replace_partitions(replacement)
+        if changed:
+            mart.replace_partitions(replacement)
         if vanished := set(changed) - set(distinct_days(replacement, "schedule_date")):
             mart.empty_days(vanished)
     return changes

@@ -12,6 +12,7 @@ from railstar import schemas
 from railstar.plans.dimensions import Dimension
 from railstar.plans.jobs import RunLog
 from railstar.tables.catalog import Database
+from railstar.tables.evolving import EvolvingTable
 from railstar.tables.partitioned import PartitionedTable
 from railstar.tables.snapshot import SnapshotTable
 
@@ -24,8 +25,9 @@ class Warehouse:
     """Bronze, silver and gold tables below ``root``; silver and gold are also in the catalog.
 
     The object holds no state of its own, so any process can open the same warehouse.
-    ``discover_fields`` carries feed fields that aren't declared into bronze and the dimensions,
-    at the cost of an extra pass over each day's files.
+    ``discover_fields`` carries feed fields that aren't declared into bronze and the dimensions;
+    turning it off saves a pass over each day's records. A ``scratch`` warehouse never takes a
+    catalog name from one that isn't.
     """
 
     def __init__(
@@ -34,17 +36,18 @@ class Warehouse:
         root: str,
         database: str = DATABASE,
         *,
-        discover_fields: bool = False,
+        discover_fields: bool = True,
+        scratch: bool = False,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = Database(spark, database, f"{self.root}/catalog")
+        self.database = Database(spark, database, f"{self.root}/catalog", scratch)
         self.run_log = RunLog(spark, f"{self.root}/runs")
         self.discover_fields = discover_fields
 
         def bronze(name: str, schema: StructType) -> PartitionedTable:
             path = f"{self.root}/bronze/{name}"
-            return PartitionedTable(spark, path, schema, [schemas.LOAD_DATE])
+            return EvolvingTable(spark, path, schema, [schemas.LOAD_DATE])
 
         def dimension(name: str, key: str, restamp: bool = False) -> Dimension:
             table = SnapshotTable(spark, f"{self.root}/silver/{name}", self.database)
@@ -60,7 +63,12 @@ class Warehouse:
         self.dim_train_status = dimension("dim_train_status", "code")
 
         self.fact = self.dated_table(f"silver/{FACT_TABLE}", schemas.FACT)
-        self.mart = self.dated_table(f"gold/{MART_TABLE}", schemas.MART)
+        self.mart = self.dated_table(f"gold/{MART_TABLE}", schemas.DAILY_COUNTS)
+
+    def reopened(self) -> Warehouse:
+        """The same warehouse as another process would see it."""
+        options = {"discover_fields": self.discover_fields, "scratch": self.database.scratch}
+        return Warehouse(self.spark, self.root, self.database.name, **options)
 
     def dated_table(self, folder: str, schema: StructType) -> PartitionedTable:
         """A catalog table below the root that is partitioned by ``schedule_date``."""

@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from railstar.analytics.profiles import profile_fields
+from railstar.functions.evolution import conform
 from railstar.plans.daily import DailyLoad
+from railstar.plans.discovered import DiscoveredFeed
 from railstar.plans.warehouse import Warehouse
 from railstar.queries.common import landed_feed, new_landing_zone, new_warehouse, stop_count
 from railstar.schemas import (
     DATE_ATTRIBUTES,
+    FEED_RECORDS,
     LOAD_DATE,
+    LOAD_STAMP,
+    LOCATION_TYPE,
     ORIGIN,
     SCHEDULE_HEADER,
     SCHEDULE_VALIDITY,
     STOP_LIST,
+    record,
 )
 from railstar.sources.exports import read_export
+from railstar.sources.inline import inline_rows
 from railstar.sources.landing import extraction_time, feed_area
 
 
@@ -55,13 +66,13 @@ def bronze_schedule_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_location_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each day's locations, then the last day's again; the dimension drops the repeats."""
     locations = _load_feed_and_rerun_last_day(spark, data_dir, "location").location.rows()
-    return locations.drop(*ORIGIN.names)
+    return locations.select(*FEED_RECORDS[LOCATION_TYPE].names, LOAD_DATE)
 
 
 def bronze_date_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each day's upload of the calendar file, whatever the order of its columns."""
     dates = _load_uploads(spark, data_dir, "date").date.rows()
-    return dates.select("date", *DATE_ATTRIBUTES, LOAD_DATE)
+    return conform(dates, record("date", *DATE_ATTRIBUTES, LOAD_STAMP))
 
 
 def bronze_train_status_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +94,26 @@ def bronze_latest_extraction_load(spark: SparkSession, data_dir: str) -> DataFra
         "cif_stp_indicator",
         *SCHEDULE_VALIDITY,
     )
+
+
+def bronze_discovered_fields_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a changing feed without any declared schema, and profile the tables that result.
+
+    Each record type gets a bronze table, and the location dimension gains every field. Returns the
+    type and the values of each field per table and load date.
+    """
+    feed = DiscoveredFeed(new_warehouse(spark), new_landing_zone(spark))
+    for day in feed.zone.land_feed(read_export(spark, data_dir, "evolving_feed_lines")):
+        feed.load(day)
+
+    def profile(name: str, rows: DataFrame, schema: StructType) -> DataFrame:
+        fields = StructType([f for f in schema if f.name not in (*ORIGIN.names, LOAD_DATE)])
+        figures = profile_fields(rows, fields, [LOAD_DATE])
+        return figures.select(F.lit(name).alias("table_name"), "*")
+
+    tables = {name: feed.table(name) for name in feed.record_types()}
+    profiles = [profile(name, t.rows(), t.stored_schema()) for name, t in tables.items()]
+    if (members := feed.warehouse.dim_location.read()) is not None:
+        profiles.append(profile("dim_location", members, tables[LOCATION_TYPE].stored_schema()))
+    nothing = profile("", inline_rows(spark, [], LOAD_STAMP), LOAD_STAMP)
+    return reduce(DataFrame.union, profiles, nothing)

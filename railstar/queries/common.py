@@ -13,7 +13,7 @@ from railstar.operators.latest import latest_per_key
 from railstar.plans.warehouse import DATABASE, Warehouse
 from railstar.schemas import LOAD_DATE, LOCATION_ATTRIBUTES, RECORD_ORDER, STOP_LIST, SURROGATE_KEY
 from railstar.sources.exports import read_export
-from railstar.sources.landing import LandingZone
+from railstar.sources.landing import LandingZone, archived_path
 from railstar.workspace import new_folder
 
 LOCATION_KEY = ["tiploc_code"]
@@ -21,13 +21,17 @@ LOCATION_COLUMNS = [*LOCATION_KEY, *LOCATION_ATTRIBUTES]
 
 
 def new_warehouse(spark: SparkSession, *, own_database: bool = False) -> Warehouse:
-    """An empty warehouse in the shared folder.
+    """An empty scratch warehouse in the shared folder.
 
-    Its tables take over their names in the standard database. A result that is read through the
-    catalog needs ``own_database``, so that no later job can redirect it.
+    Its tables take their names in the standard database, unless a real warehouse uses that; then
+    it gets a database of its own. A result that is read through the catalog needs
+    ``own_database`` in any case, so that no later job can redirect it.
     """
-    database = f"{DATABASE}_{uuid.uuid4().hex}" if own_database else DATABASE
-    return Warehouse(spark, new_folder(spark, "warehouse"), database)
+    root = new_folder(spark, "warehouse")
+    standard = Warehouse(spark, root, DATABASE, scratch=True)
+    if own_database or standard.database.is_in_use():
+        return Warehouse(spark, root, f"{DATABASE}_{uuid.uuid4().hex}", scratch=True)
+    return standard
 
 
 def new_landing_zone(spark: SparkSession) -> LandingZone:
@@ -41,6 +45,11 @@ def landed_feed(spark: SparkSession, data_dir: str) -> tuple[LandingZone, list[d
     return zone, zone.land_feed(read_export(spark, data_dir, "feed_lines"))
 
 
+def archived_files(lines: DataFrame) -> list[str]:
+    """The sorted paths of the files that archived feed lines belong to."""
+    return sorted(path for [path] in lines.select(archived_path()).distinct().collect())
+
+
 def latest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code and attributes of each location's latest bronze record."""
     records = read_export(spark, data_dir, "location_records")

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from railstar.concurrency import run_together
 from railstar.operators.calendar import distinct_days
-from railstar.plans.dimensions import Dimension, dimension_job
+from railstar.plans.custom import table_job
+from railstar.plans.dimensions import Dimension, dimension_job, merge_of
 from railstar.plans.jobs import Run
 from railstar.plans.restore import restore
-from railstar.plans.warehouse import Warehouse
 from railstar.queries.common import LOCATION_COLUMNS, LOCATION_KEY, new_warehouse, with_stored_key
 from railstar.schemas import LOAD_DATE, STOP_LIST, SURROGATE_KEY
 from railstar.sources.exports import read_export, read_exports
 from railstar.tables.partitioned import PartitionedTable
+from railstar.tables.snapshot import SnapshotTable
 from railstar.workspace import materialize
 
 
@@ -71,9 +72,9 @@ def dimension_publish_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     sightings = [keys(stored, None)]
     for day in bronze.days():
-        dimension.publish(Run.of(day), bronze.read_days(day))
+        dimension.publish(merge_of(Run.of(day), bronze), bronze.read_days(day))
         sightings.append(materialize(keys(dimension.rows(), day)))
-        reopened = Warehouse(spark, warehouse.root, warehouse.database.name)
+        reopened = warehouse.reopened()
         dimension_job(reopened.dim_location, reopened.location).run(Run.of(day))
         sightings.append(materialize(keys(dimension.rows(), day)))
 
@@ -126,3 +127,28 @@ def location_late_members(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("state", state)
         .join(dimension.rows().select(*LOCATION_KEY, "description", SURROGATE_KEY), LOCATION_KEY)
     )
+
+
+def partitioned_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a location dimension partitioned by ``shard``, the last two digits of ``stanox``.
+
+    A member whose number changes moves to its new partition under its old surrogate key.
+    """
+    warehouse, stored = new_warehouse(spark), read_export(spark, data_dir, "stored_locations")
+    path = f"{warehouse.root}/silver/dim_location_by_shard"
+    dimension = Dimension(SnapshotTable(spark, path, warehouse.database, ["shard"]), LOCATION_KEY)
+
+    def with_shard(records: DataFrame) -> DataFrame:
+        digits = F.regexp_extract("stanox", r"[0-9]{2}\z", 0)
+        return records.withColumn("shard", F.nullif(digits, F.lit("")))
+
+    run_together(
+        spark,
+        lambda: restore(warehouse, data_dir, "location_records"),
+        lambda: dimension.adopt(with_shard(stored)),
+    )
+    job = table_job(dimension, {"records": warehouse.location.read_days}, with_shard)
+    for day in warehouse.location.days():
+        job.run(Run.of(day))
+    members = dimension.rows().select("shard", *LOCATION_COLUMNS, SURROGATE_KEY)
+    return with_stored_key(members, stored)

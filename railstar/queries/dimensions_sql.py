@@ -57,3 +57,9 @@ LEFT JOIN (SELECT tiploc_code, min(spark_job_creation_date) AS first_listed
            FROM location_records GROUP BY 1) USING (tiploc_code)
 LEFT JOIN ({LATEST_LOCATIONS}) latest USING (tiploc_code)
 """
+
+PARTITIONED_DIMENSION_LOAD = f"""
+SELECT CASE WHEN regexp_full_match(stanox[-2:], '[0-9][0-9]') THEN stanox[-2:] END AS shard,
+       tiploc_code, description, crs_code, stanox, stored_key
+FROM ({_LOCATIONS})
+"""

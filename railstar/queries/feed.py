@@ -13,7 +13,7 @@ from railstar.plans.demux import QUARANTINE, demux_feed
 from railstar.queries.common import landed_feed
 from railstar.schemas import ASSOCIATION_TYPE, LOAD_DATE, SCHEDULE_TYPE
 from railstar.sources.exports import read_export
-from railstar.sources.feed import parse_records, read_lines, spread
+from railstar.sources.feed import parse_records, read_lines
 from railstar.sources.landing import FEED_FILE, landing_day
 from railstar.sources.listing import list_files
 from railstar.workspace import new_folder
@@ -44,7 +44,7 @@ def landing_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every landed file, stray ones too, for bad lines and a missing header or end."""
     zone, _ = landed_feed(spark, data_dir)
-    return audit_files(spread(read_lines(zone, any_name=True)))
+    return audit_files(zone, zone.feed_files(any_name=True))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

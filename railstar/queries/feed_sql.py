@@ -34,13 +34,13 @@ GROUP BY path
 
 FEED_SCHEMA_DRIFT = f"""
 WITH records AS (
-    SELECT day, record_type, doc -> record_type AS content
-    FROM (SELECT day, doc, unnest(json_keys(doc)) AS record_type FROM {FEED_LINES})),
+    SELECT day, line_id, member.key AS record_type, arg_max_null(member.value, member.id) AS content
+    FROM {FEED_LINES}, json_each(doc) member GROUP BY ALL),
 fields AS (
-    SELECT *, unnest(json_keys(content)) AS field_name
-    FROM records WHERE json_type(content) = 'OBJECT')
+    SELECT day, line_id, record_type, field.key AS field_name, arg_max(field.type, field.id) AS kind
+    FROM records, json_each(content) field WHERE json_type(content) = 'OBJECT' GROUP BY ALL)
 SELECT day AS landing_day, record_type, field_name, count(*) AS present,
-       count(content ->> field_name) AS non_null,
+       count(*) FILTER (kind <> 'NULL') AS non_null,
        min(day) OVER (PARTITION BY record_type, field_name) AS first_seen
 FROM fields
 GROUP BY day, record_type, field_name

@@ -6,19 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railstar.analytics.audits import reconcile_mart
+from railstar.functions.evolution import conform
 from railstar.operators.scd import scd1_merge
 from railstar.operators.star import star_sum
 from railstar.plans.fact import scheduled_stops
 from railstar.plans.incremental import INCREMENTAL_COUNTS, FactSummary, IncrementalMart, key_counts
-from railstar.plans.mart import (
-    DAILY_COUNTS,
-    location_names,
-    rebuild_mart,
-    refresh_mart,
-    replace_counts,
-)
+from railstar.plans.mart import location_names, rebuild_mart, refresh_mart, replace_counts
 from railstar.plans.restore import STORED_DIMENSIONS, restore
 from railstar.queries.common import LOCATION_KEY, latest_locations, latest_schedules, new_warehouse
+from railstar.schemas import DAILY_COUNTS, MART
 from railstar.sources.exports import read_export, read_exports
 from railstar.workspace import materialize
 
@@ -30,7 +26,7 @@ def gold_stops_count_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     fact, dates, locations = read_exports(spark, data_dir, *_STAR)
     rebuild_mart(warehouse, fact=fact, dates=dates, locations=locations)
-    return warehouse.mart.rows()
+    return conform(warehouse.mart.rows(), MART)
 
 
 def gold_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,18 +48,21 @@ def gold_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_changed_dates_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the latest schedules into the stored fact, and count again only the dates they replaced.
 
-    Returns the counts of all dates, each marked by whether it was ``recounted``.
+    Only the mart's dates that then differ are rewritten. Returns the mart read back, with each date
+    marked by whether it was ``recounted``.
     """
     warehouse = new_warehouse(spark)
     restore(warehouse, data_dir, "stored_stops")
+    dates, locations, statuses = read_exports(spark, data_dir, *STORED_DIMENSIONS)
     summary = FactSummary(warehouse.fact)
     summary.update()
-    dates, locations, statuses = read_exports(spark, data_dir, *STORED_DIMENSIONS)
+    replace_counts(warehouse.mart, summary.stops_count(dates, locations), locations)
+
     stops = scheduled_stops(latest_schedules(spark, data_dir), dates, locations, statuses)
     warehouse.fact.replace_partitions(stops, clustered=True)
     recounted = F.col("schedule_date").isin(summary.update()).alias("recounted")
-    counts = summary.stops_count(dates, locations)
-    return counts.select("schedule_date", "location", "stops_count", recounted)
+    refresh_mart(warehouse.mart, summary.stops_count(dates, locations))
+    return warehouse.mart.rows().select(*DAILY_COUNTS.names, recounted)
 
 
 def gold_refresh_after_rename(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from railstar.concurrency import run_together
 from railstar.functions.dates import strict_date
+from railstar.functions.evolution import conform
 from railstar.operators.star import attributes_by_key, star_count
 from railstar.plans.daily import DailyLoad
 from railstar.plans.mart import rebuild_mart
 from railstar.plans.restore import STORED_DIMENSIONS, restore
-from railstar.plans.warehouse import FACT_TABLE, Warehouse
-from railstar.queries.common import new_landing_zone, new_warehouse, with_stored_key
+from railstar.plans.warehouse import FACT_TABLE
+from railstar.queries.common import archived_files, new_landing_zone, new_warehouse, with_stored_key
 from railstar.schemas import LOAD_DATE, MART
 from railstar.sources.exports import read_export
 from railstar.sources.inline import inline_rows
+from railstar.sources.landing import FEED_FILE, archived_path
+from railstar.streaming.feed import feed_to_bronze
 from railstar.workspace import materialize
 
 
@@ -44,7 +47,7 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     load, feed_days, _ = _prepare(spark, data_dir)
     if feed_days:
         load.run(feed_days[-1])
-    return load.warehouse.mart.rows().select(*MART.names)
+    return conform(load.warehouse.mart.rows(), MART)
 
 
 def fact_load_with_upstream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +95,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     if feed_days:
         load.run(feed_days[-1], before_the_stop)
         for _ in range(2):
-            reopened = Warehouse(spark, warehouse.root, warehouse.database.name)
-            DailyLoad(reopened, load.zone).run(feed_days[-1])
+            DailyLoad(warehouse.reopened(), load.zone).run(feed_days[-1])
     return warehouse.row_counts()
 
 
@@ -117,3 +119,27 @@ def daily_run_skip_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.join(sizes, ["run_date", "source"], "left").select(
         "run_date", "table_name", F.coalesce("count", F.lit(0)).alias("input_rows"), "status"
     )
+
+
+def late_feed_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the last day's feed files in four waves, and start the ordinary daily run after each.
+
+    The stream sees the third wave first. Returns the rows of bronze and fact after every wave, in
+    which each file counts once.
+    """
+    lines, waves = read_export(spark, data_dir, "feed_lines"), 4
+    warehouse, zone = new_warehouse(spark), new_landing_zone(spark)
+    restore(warehouse, data_dir, *STORED_DIMENSIONS)
+    day = lines.agg(F.max(F.to_date("landed_at"))).first()[0]
+    lines = lines.where((F.to_date("landed_at") == day) & (F.col("file_name") == FEED_FILE))
+    paths, report = archived_files(lines), []
+    for wave in range(1, waves + 1):
+        zone.land_feed(lines.where(archived_path().isin(paths[wave - 1 :: waves])))
+        if wave == 3:
+            feed_to_bronze(zone, warehouse).awaitTermination()
+        if day:
+            DailyLoad(warehouse, zone).run(day)
+        tables = (warehouse.schedule, warehouse.location, warehouse.fact)
+        counts = run_together(spark, *(table.rows().count for table in tables))
+        report += [(wave, table.name, count) for table, count in zip(tables, counts)]
+    return inline_rows(spark, report, "wave int, table_name string, row_count bigint")

@@ -1,6 +1,7 @@
 """What the whole runs return, in DuckDB SQL."""
 
 from railstar.queries.common_sql import (
+    FEED_LINES,
     FEED_LOCATIONS,
     FEED_SCHEDULES,
     IS_TIMED,
@@ -124,3 +125,29 @@ SELECT run_date, table_name, input_rows,
           'loaded', 'skipped') AS status
 FROM loads
 """
+
+LATE_FEED_FILES_LOAD = f"""
+WITH dealt AS (
+    SELECT path, (row_number() OVER (ORDER BY path) - 1) % 4 + 1 AS landed_in
+    FROM (SELECT DISTINCT path FROM {FEED_LINES}
+          WHERE day = (SELECT max(landed_at)::DATE FROM feed_lines))),
+schedules AS (FROM {FEED_SCHEDULES} JOIN dealt USING (path)),
+locations AS (FROM {FEED_LOCATIONS} JOIN dealt USING (path)),
+codes AS (
+    SELECT tiploc_code, min(landed_in) AS known_in
+    FROM (SELECT tiploc_code, landed_in FROM locations
+          UNION ALL SELECT tiploc_code, 0 FROM stored_locations)
+    GROUP BY tiploc_code),
+arrivals AS (
+    SELECT 'schedule' AS stored_in, landed_in FROM schedules
+    UNION ALL SELECT 'location', landed_in FROM locations
+    UNION ALL SELECT 'fact_scheduled_stops', greatest(landed_in, known_in)
+    FROM {stops(running_dates("schedules"))} JOIN codes USING (tiploc_code)
+    JOIN stored_dates ON date = strftime(schedule_date, '%Y-%m-%d')
+    JOIN stored_statuses ON code = train_status)
+SELECT wave::INT AS wave, table_name, count(landed_in) AS row_count
+FROM range(1, 5) waves (wave)
+CROSS JOIN (VALUES ('schedule'), ('location'), ('fact_scheduled_stops')) names (table_name)
+LEFT JOIN arrivals ON stored_in = table_name AND landed_in <= wave
+GROUP BY ALL
+"""

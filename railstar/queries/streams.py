@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railstar.operators.calendar import distinct_days
 from railstar.plans.restore import STORED_DIMENSIONS
 from railstar.queries.common import (
     LOCATION_COLUMNS,
     LOCATION_KEY,
+    archived_files,
     new_landing_zone,
     new_warehouse,
     stop_count,
@@ -26,7 +26,7 @@ from railstar.schemas import (
     SURROGATE_KEY,
 )
 from railstar.sources.exports import read_export, read_exports
-from railstar.sources.inline import inline_rows
+from railstar.sources.landing import FEED_FILE, archived_path
 from railstar.streaming import schedules
 from railstar.streaming.dimensions import upsert_dimension
 from railstar.streaming.feed import feed_to_bronze
@@ -38,12 +38,12 @@ from railstar.workspace import new_folder
 
 def stream_feed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed in two waves and stream it into bronze; count the rows per day and key."""
-    lines, day = read_export(spark, data_dir, "feed_lines"), F.to_date("landed_at")
+    lines = read_export(spark, data_dir, "feed_lines")
     zone, warehouse = new_landing_zone(spark), new_warehouse(spark)
-    days = distinct_days(lines, day)
-    half = len(days) // 2
-    for wave in (days[:half], days[half:]):
-        zone.land_feed(lines.where(day.isin(wave)))
+    paths = archived_files(lines.where(F.col("file_name") == FEED_FILE))
+    is_early = archived_path().isin(paths[: (len(paths) + 1) // 2])
+    for wave in (is_early, ~is_early):
+        zone.land_feed(lines.where(wave))
         feed_to_bronze(zone, warehouse).awaitTermination()
 
     def keys(table: PartitionedTable, key: str) -> DataFrame:
@@ -102,14 +102,12 @@ def stream_schedule_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_extraction_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the feed's volume and lateness per operator and hour of extraction."""
     records, folder = read_export(spark, data_dir, "schedule_records"), new_folder(spark, "stream")
-    volumes = SnapshotTable(spark, f"{folder}/volumes")
+    path = f"{folder}/volumes"
+    volumes = PartitionedTable(spark, path, schedules.EXTRACTION_VOLUMES, ["window_date"])
     replay(
         records,
         f"{folder}/inbox",
         lambda stream: schedules.monitor_extractions(stream, volumes, f"{folder}/progress"),
         spread_by="record_id",
     )
-    published = volumes.read()
-    if published is None:
-        return inline_rows(spark, [], schedules.extraction_volumes(records).schema)
-    return published
+    return volumes.rows()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -29,6 +31,9 @@ STOP_DETAILS = ("platform", "location_type", *STOP_TIMES)
 # Orders the exported bronze records of one key from oldest to newest.
 RECORD_ORDER = (LOAD_DATE, "record_id")
 
+# The key in a column's metadata for the name of its feed field, where that is another.
+FEED_NAME = "feed_name"
+
 
 def record(*parts: str | StructType, **typed: DataType) -> StructType:
     """A struct of text fields and the fields of other structs, followed by typed fields."""
@@ -40,10 +45,33 @@ def record(*parts: str | StructType, **typed: DataType) -> StructType:
 
 def lower_cased(kind: DataType) -> DataType:
     """The same type with all field names, nested ones too, in lower case."""
+    return renamed(kind, lambda field: (field.name.lower(), {}))
+
+
+def as_columns(kind: DataType) -> DataType:
+    """Like ``lower_cased``, but each field remembers how the feed spells it."""
+    return renamed(kind, lambda field: (field.name.lower(), {FEED_NAME: field.name}))
+
+
+def as_in_feed(kind: DataType) -> DataType:
+    """The same type with all fields spelled as in the feed."""
+    return renamed(kind, lambda field: (feed_name(field), {}))
+
+
+def feed_name(field: StructField) -> str:
+    """How the feed spells a stored field."""
+    return field.metadata.get(FEED_NAME, field.name)
+
+
+def renamed(kind: DataType, rename: Callable[[StructField], tuple[str, dict]]) -> DataType:
+    """The same type with the name and metadata that ``rename`` gives each field, at any depth."""
     if isinstance(kind, StructType):
-        return StructType([StructField(f.name.lower(), lower_cased(f.dataType)) for f in kind])
+        named = ((field, *rename(field)) for field in kind)
+        return StructType(
+            [StructField(name, renamed(f.dataType, rename), True, note) for f, name, note in named]
+        )
     if isinstance(kind, ArrayType):
-        return ArrayType(lower_cased(kind.elementType))
+        return ArrayType(renamed(kind.elementType, rename))
     return kind
 
 
@@ -101,9 +129,9 @@ FEED_RECORDS: dict[str, DataType] = {
 ORIGIN = record(loaded_at=TimestampType(), source_file=StringType(), record_id=LongType())
 LOAD_STAMP = record(**{LOAD_DATE: DateType()})
 
-BRONZE_SCHEDULE = record(lower_cased(FEED_RECORDS[SCHEDULE_TYPE]), ORIGIN, LOAD_STAMP)
+BRONZE_SCHEDULE = record(as_columns(FEED_RECORDS[SCHEDULE_TYPE]), ORIGIN, LOAD_STAMP)
 BRONZE_LOCATION = record(FEED_RECORDS[LOCATION_TYPE], ORIGIN, LOAD_STAMP)
-BRONZE_DATE = record("date", *DATE_ATTRIBUTES, ORIGIN, LOAD_STAMP)
+BRONZE_DATE = record("date", ORIGIN, LOAD_STAMP)
 BRONZE_TRAIN_STATUS = record("code", "description", ORIGIN, LOAD_STAMP)
 
 FACT = record(
@@ -115,6 +143,9 @@ FACT = record(
     "schedule_date_key",
     "location_key",
 )
+
+# The mart has these columns and whichever the calendar file has, such as the usual ones below.
+DAILY_COUNTS = record(record(schedule_date=DateType()), "location", stops_count=LongType())
 MART = record(
     record(schedule_date=DateType()), *DATE_ATTRIBUTES, "location", stops_count=LongType()
 )

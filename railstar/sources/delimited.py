@@ -2,29 +2,22 @@
 
 from __future__ import annotations
 
+import csv
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railstar import files
-from railstar.functions.columns import quoted
+from railstar.functions.columns import computed_once, is_blank, quoted
 from railstar.functions.dates import strict_date
+from railstar.schemas import record
+from railstar.sources.listing import source_file
 
 # Double quotes protect commas, and a doubled one stands for itself.
 QUOTED = {"escape": '"'}
 
-# Every comma separates, nothing is trimmed, and only yyyy-MM-dd is a date.
-UNQUOTED = {
-    "quote": "",
-    "escape": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "dateFormat": "yyyy-MM-dd",
-    "enableDateTimeParsingFallback": "false",
-}
-
-_INTEGER = r"\A[+-]?[0-9]+\z"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The types that inference tries, narrowest first. Each is one bit in a set of fitting types.
@@ -41,15 +34,51 @@ class ColumnProfile:
     non_null_count: int
 
 
-def read_csv(spark: SparkSession, path: str, *, quoting: bool = True) -> DataFrame | None:
-    """A headed CSV file or folder with all columns as text; None if it is missing or empty.
+def read_csv(
+    spark: SparkSession, path: str, *, quoting: bool = True, origin_below: str | None = None
+) -> DataFrame | None:
+    """A CSV file, or a folder of files with one header, as text; None if it is missing or empty.
 
-    Blank lines are skipped, empty and missing fields are null and extra ones are ignored.
+    Lines of nothing but spaces are skipped, empty and missing fields are null and extra ones are
+    ignored. Without ``quoting`` every comma separates. ``origin_below`` adds each row's
+    ``source_file``, relative to that folder, and a ``record_id`` that rises within the file.
+
+    The lines are read as text, as Spark's CSV reader also drops those of only control characters.
     """
     if not files.exists(spark, path):
         return None
-    rows = spark.read.options(**(QUOTED if quoting else UNQUOTED)).csv(path, header=True)
-    return rows if rows.columns else None
+    lines = spark.read.text(files.literal(path)).where(~is_blank("value"))
+    start = lines.where("_metadata.file_block_start = 0").first()
+    if start is None:
+        return None
+    names = _usable(next(csv.reader([start.value])) if quoting else start.value.split(","))
+
+    record_id = F.monotonically_increasing_id().alias("record_id")
+    lines = lines.select("value", source_file(spark, origin_below or path), record_id)
+    # A later line that reads like the header is data.
+    is_header = F.col("value") == start.value
+    number = F.row_number().over(Window.partitionBy("source_file").orderBy("record_id"))
+    echoes = lines.where(is_header).withColumn("number", number).where("number > 1").drop("number")
+    rows = lines.where(~is_header).union(echoes)
+
+    if quoting:
+        fields = F.from_csv("value", record(*map(str, range(len(names)))).toDDL(), QUOTED)
+        cells = [F.col("fields").getField(str(position)) for position in range(len(names))]
+    else:
+        fields = F.split("value", ",")
+        cells = [F.nullif(F.get("fields", position), F.lit("")) for position in range(len(names))]
+    origin = ("source_file", "record_id") if origin_below else ()
+    parsed = rows.select("*", computed_once(fields=fields))
+    return parsed.select(*(cell.alias(name) for cell, name in zip(cells, names)), *origin)
+
+
+def _usable(names: list[str]) -> list[str]:
+    """Column names with their position added where they are empty or repeated, as Spark does."""
+    lowered = [name.lower() for name in names]
+    return [
+        name if name and lowered.count(name.lower()) == 1 else f"{name or '_c'}{position}"
+        for position, name in enumerate(names)
+    ]
 
 
 def infer_types(text: DataFrame) -> tuple[DataFrame, list[ColumnProfile]]:
@@ -81,7 +110,7 @@ def _fitting_types(value: Column) -> Column:
         .otherwise(bits("double"))
     )
     return (
-        F.when(value.rlike(_INTEGER), as_integer)
+        F.when(value.rlike(INTEGER_PATTERN), as_integer)
         .when(value.rlike(_NUMBER), bits("double"))
         .when(strict_date(value).isNotNull(), bits("date"))
         .when(value.isNotNull(), bits())

@@ -17,11 +17,12 @@ _EXTRACTED = record(_BRONZE, extracted_at=TimestampNTZType())
 _LOCATION = record("tiploc_code", *schemas.LOCATION_ATTRIBUTES)
 _DATE = record("date", *schemas.DATE_ATTRIBUTES)
 _STATUS = record("code", "description")
+_LANDED = record(line_id=LongType(), landed_at=TimestampNTZType())
+_FEED = record(_LANDED, "area", "file_name", "line")
 
 EXPORT_SCHEMAS = {
-    "feed_lines": record(
-        record(line_id=LongType(), landed_at=TimestampNTZType()), "area", "file_name", "line"
-    ),
+    "feed_lines": _FEED,
+    "evolving_feed_lines": _FEED,
     "static_lines": record(record(line_id=LongType(), uploaded_on=DateType()), "file_name", "line"),
     "user_lines": record(record(line_id=LongType(), exported_on=DateType()), "line"),
     "schedule_records": record(

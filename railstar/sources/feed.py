@@ -2,21 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from railstar import files
-from railstar.functions.columns import computed_once
-from railstar.functions.json import STRICT_JSON, json_value, may_have_key
+from railstar.functions.columns import computed_once, is_blank
+from railstar.functions.json import json_members, json_value, may_have_key
 from railstar.operators.sizing import estimated_bytes
-from railstar.schemas import END_TYPE, FEED_RECORDS, lower_cased, record, widened
+from railstar.schemas import END_TYPE, FEED_RECORDS, as_columns, as_in_feed, record
 from railstar.sources.inline import inline_rows
 from railstar.sources.landing import LandingZone, feed_area
 from railstar.sources.listing import source_file
+from railstar.sources.raw_files import TRUNCATED, salvage_lines
+from railstar.workspace import shared_folder
+
+log = logging.getLogger(__name__)
+
+# What a failed Spark job raises, depending on its cause.
+JOB_FAILURES = (Py4JJavaError, PySparkException)
 
 UNKNOWN, MALFORMED = "unknown", "malformed"
 
@@ -26,44 +38,34 @@ SMALL_FILE_BYTES = 1024 * 1024
 _LINES = "source_file string, line string, oversized boolean"
 
 
-def read_lines(zone: LandingZone, day: date | None = None, *, any_name: bool = False) -> DataFrame:
-    """The ``source_file`` and ``line`` of the feed files of one day or of all days.
-
-    A gzip file can't be split, so one with more than half of a core's share of the bytes would hold
-    up the others. Its lines are marked as ``oversized``, for ``spread``. ``any_name`` takes in
-    stray files too. A missing folder has no lines.
-    """
-    return _scan(zone, _folders(zone, day), "*" if any_name else zone.feed_file)
+def read_lines(zone: LandingZone, day: date | None = None) -> DataFrame:
+    """``read_files`` for the feed files of one day or of all days. A missing folder has none."""
+    return read_files(zone, zone.feed_files(day))
 
 
-def read_latest_extractions(zone: LandingZone, day: date) -> DataFrame:
-    """Like ``read_lines``, but per area only the day's last file that has its end marker.
+def read_files(zone: LandingZone, paths: Sequence[str]) -> DataFrame:
+    """The ``source_file`` and ``line`` of some files, given by their paths within the zone.
 
-    A download that broke off in the middle of the gzip stream is passed over like any other.
+    A gzip file can't be split, so one with more than half of a core's share of the bytes would hold
+    up the others. Its lines are marked as ``oversized``, for ``spread``.
     """
-    lines = _scan(zone, _folders(zone, day), zone.feed_file, ignoreCorruptFiles=True)
-    is_end = json_value("line", record(**{END_TYPE: BooleanType()}))[END_TYPE]
-    complete = lines.where(may_have_key("line", END_TYPE) & is_end)
-    latest = complete.groupBy(feed_area("source_file")).agg(F.max("source_file").alias("path"))
-    return _scan(zone, [f"{zone.root}/{row.path}" for row in latest.collect()], zone.feed_file)
-
-
-def _folders(zone: LandingZone, day: date | None) -> list[str]:
-    folder = zone.root if day is None else zone.feed_folder(day)
-    return [folder] if files.exists(zone.spark, folder) else []
-
-
-def _scan(zone: LandingZone, paths: Sequence[str], name_pattern: str, **options: bool) -> DataFrame:
     if not paths:
         return inline_rows(zone.spark, [], _LINES)
-    reader = zone.spark.read.options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    text = reader.options(**options).text([files.literal(path) for path in paths])
+    if hidden := [path for path in paths if not files.is_visible(path.rpartition("/")[2])]:
+        raise ValueError(f"Spark would pass over {hidden[0]} because of its name")
+    reader = zone.spark.read.option("recursiveFileLookup", True)
+    text = reader.text([files.literal(f"{zone.root}/{path}") for path in paths])
     share = estimated_bytes(text) // zone.spark.sparkContext.defaultParallelism
     oversized = F.col("_metadata.file_size") > max(share // 2, SMALL_FILE_BYTES)
     line = F.col("value").alias("line")
     return text.select(source_file(zone.spark, zone.root), line, oversized.alias("oversized"))
 
 
+def is_read_failure(error: Exception) -> bool:
+    """Whether a job failed because one of its input files couldn't be read."""
+    return "FAILED_READ_FILE" in str(error)
+
+
 def spread(lines: DataFrame) -> DataFrame:
     """Hand the lines of oversized files to all executors, and leave the others where they are.
 
@@ -76,57 +78,115 @@ def spread(lines: DataFrame) -> DataFrame:
     return staying.union(moving.hint("rebalance", "record_id")).drop("oversized")
 
 
-def parse_records(
-    lines: DataFrame, record_type: str, schema: StructType | None = None
-) -> DataFrame:
-    """The well-formed records of one type, with their fields as lower-case columns.
+@dataclass(frozen=True)
+class UnpackedFeed:
+    """The records in the files ``paths``, stored by type so that no file is unpacked twice.
 
-    Each has its ``source_file`` and ``record_id``. Lines that can't be of the type are dropped by a
-    text search, before they are spread or parsed.
+    A record is a top-level member that isn't null. ``kinds`` names the declared types that occur.
     """
-    candidates = spread(lines.where(may_have_key("line", record_type)))
-    parsed = _with_content(candidates, record_type, schema)
-    return parsed.select("content.*", "source_file", "record_id")
 
-
-def has_records(lines: DataFrame, record_type: str, schema: StructType | None = None) -> bool:
-    """Whether ``parse_records`` would find any. Each task stops at its first."""
-    candidates = lines.where(may_have_key("line", record_type))
-    return not _with_content(candidates, record_type, schema).isEmpty()
+    paths: list[str]
+    kinds: set[str]
+    members: DataFrame
+
+    def records(self, record_type: str) -> DataFrame | None:
+        """``content``, ``is_object``, ``source_file`` and ``record_id``; None if there are none."""
+        kind = record_type if record_type in FEED_RECORDS else UNKNOWN
+        rows = self.members.where((F.col("kind") == kind) & (F.col("record_type") == record_type))
+        is_absent = kind not in self.kinds or (kind == UNKNOWN and rows.isEmpty())
+        return None if is_absent else rows.drop("kind", "record_type")
+
+    def object_types(self, limit: int) -> list[str]:
+        """The record types, declared or not, that hold an object; at most ``limit`` may."""
+        found = self.members.where("is_object").select("record_type").distinct().take(limit + 1)
+        if len(found) > limit:
+            raise ValueError(f"the feed has more than {limit} record types")
+        return sorted(row.record_type for row in found)
+
+    def latest_extractions(self) -> list[str]:
+        """Per area, the last file that has its end marker."""
+        markers = self.records(END_TYPE)
+        if markers is None:
+            return []
+        complete = markers.where("is_end")
+        latest = complete.groupBy(feed_area("source_file")).agg(F.max("source_file").alias("path"))
+        return sorted(row.path for row in latest.collect())
+
+
+@contextmanager
+def unpack(
+    zone: LandingZone, paths: Sequence[str], *, skip_truncated: bool = False
+) -> Iterator[UnpackedFeed]:
+    """Read some feed files once, and keep their records in the shared folder during the block.
+
+    ``skip_truncated`` passes over downloads that broke off inside the gzip stream, with a warning.
+    They are looked for only after a read has failed, and any other failure is raised.
+    """
+    with files.staging_folder(zone.spark, shared_folder(zone.spark)) as folder:
+        try:
+            unpacked = _unpack(zone, paths, f"{folder}/all")
+        except JOB_FAILURES as error:
+            broken = _truncated(zone, paths) if skip_truncated and is_read_failure(error) else []
+            if not broken:
+                raise
+            log.warning("passing over feed files that were cut short: %s", ", ".join(broken))
+            unpacked = _unpack(zone, sorted(set(paths) - set(broken)), f"{folder}/whole")
+        yield unpacked
+
+
+def _unpack(zone: LandingZone, paths: Sequence[str], folder: str) -> UnpackedFeed:
+    key = F.col("key")
+    is_true = json_value("line", record(**{END_TYPE: BooleanType()}))[END_TYPE]
+    members = (
+        spread(read_files(zone, paths))
+        .select("*", F.inline(json_members("line")))
+        .where("value IS NOT NULL")
+        .select(
+            key.alias("record_type"),
+            F.col("value").alias("content"),
+            "is_object",
+            F.when(key == END_TYPE, is_true).alias("is_end"),
+            "source_file",
+            "record_id",
+            F.when(key.isin(*FEED_RECORDS), key).otherwise(UNKNOWN).alias("kind"),
+        )
+    )
+    members.write.partitionBy("kind").parquet(folder)
+    kinds = {files.partition_values(name)["kind"] for name in files.names(zone.spark, folder)}
+    stored = zone.spark.read.schema(members.schema).parquet(files.literal(folder))
+    return UnpackedFeed(list(paths), kinds, stored)
 
 
-def _with_content(lines: DataFrame, record_type: str, schema: StructType | None) -> DataFrame:
-    schema = FEED_RECORDS[record_type] if schema is None else schema
-    fields = json_value("line", record(**{record_type: schema}))[record_type]
-    # A value that isn't an object is a record all the same, one that has none of the fields.
-    has_value = json_value("line", record(record_type))[record_type].isNotNull()
-    content = F.coalesce(fields, F.when(has_value, F.from_json(F.lit("{}"), schema)))
-    parsed = lines.select(computed_once(content=content.cast(lower_cased(schema))), "*")
-    return parsed.where("content IS NOT NULL")
+def _truncated(zone: LandingZone, paths: Sequence[str]) -> list[str]:
+    faults = salvage_lines(zone.spark, zone.root, paths).where(F.col("fault") == TRUNCATED)
+    return sorted(row.source_file for row in faults.collect())
 
 
-def infer_record_schema(zone: LandingZone, day: date, record_type: str) -> StructType:
-    """The declared fields of a record type, if any, then the others that the day's files hold.
+def typed_records(records: DataFrame, layout: StructType) -> DataFrame:
+    """The fields of each ``content`` as the columns ``layout``, then the records' own origin.
 
-    This costs an extra pass over the files. Plain values are typed as text, so that a field's
-    type can't change from one day to the next.
+    A value that isn't an object is a record all the same, one that has none of the fields.
     """
-    declared = FEED_RECORDS.get(record_type, record())
-    if not read_lines(zone, day).inputFiles():
-        return declared
-    reader = zone.spark.read.options(recursiveFileLookup=True, pathGlobFilter=zone.feed_file)
-    inferring = reader.options(**STRICT_JSON, primitivesAsString=True, dropFieldIfAllNull=True)
-    seen = inferring.json(files.literal(zone.feed_folder(day))).schema
-    return widened(declared, seen[record_type].dataType) if record_type in seen.names else declared
+    content = F.when(F.col("is_object"), F.col("content")).otherwise("{}")
+    fields = F.from_json(content, as_in_feed(layout)).cast(layout)
+    parsed = records.select(computed_once(fields=fields), "source_file", "record_id")
+    return parsed.select("fields.*", "source_file", "record_id")
+
 
+def parse_records(lines: DataFrame, record_type: str) -> DataFrame:
+    """The declared fields of one record type as lower-case columns, straight from ``lines``.
 
-def is_blank(line: str) -> Column:
-    """Whether a line is empty or only spaces."""
-    return F.trim(line) == ""
+    Each record has its ``source_file`` and ``record_id``. Lines that can't be of the type are
+    dropped by a text search, before they are spread or parsed.
+    """
+    value = F.filter(json_members("line"), lambda member: member.key == record_type)
+    members = spread(lines.where(may_have_key("line", record_type))).select("*", F.inline(value))
+    records = members.withColumnRenamed("value", "content").where("content IS NOT NULL")
+    return typed_records(records, as_columns(FEED_RECORDS[record_type]))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Give each non-blank line its ``record_type`` and ``content``, keeping ``source_file``.
+    """Give each non-blank line its ``record_type`` and ``content``, keeping its origin.
 
     The type is the first known one that has a non-null value, and the content that value's JSON.
     Other objects are ``unknown`` and the remaining lines ``malformed``; their content is the line.
@@ -140,4 +200,6 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.when(values.isNotNull(), UNKNOWN).otherwise(MALFORMED),
     )
     content = F.coalesce(*(values[name] for name in FEED_RECORDS), "line")
-    return parsed.select("source_file", record_type.alias("record_type"), content.alias("content"))
+    return parsed.select(
+        record_type.alias("record_type"), content.alias("content"), "source_file", "record_id"
+    )

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railstar import files
-from railstar.concurrency import run_together
 from railstar.functions.columns import ColumnOrName
+from railstar.sources.listing import file_paths
 
 FEED_FILE = "rail_data.gz"
 DATES_FILE = "dates.csv"
@@ -43,6 +43,13 @@ class LandingZone:
         """The folder with all extractions of a day."""
         return f"{self.root}/{day:%Y/%m/%d}"
 
+    def feed_files(self, day: date | None = None, *, any_name: bool = False) -> list[str]:
+        """The paths within the zone of a day's feed files, or of all; ``any_name`` adds strays."""
+        prefix = "" if day is None else f"{day:%Y/%m/%d}/"
+        found = file_paths(self.spark, f"{self.root}/{prefix}", recursive=True)
+        paths = (prefix + path for path in found if not path.startswith(f"{UPLOAD_FOLDER}/"))
+        return [path for path in paths if any_name or path.rpartition("/")[2] == self.feed_file]
+
     def upload_path(self, file_name: str, day: date) -> str:
         """Where a day's upload of a CSV file is."""
         folder = f"{UPLOAD_FOLDER}/{day:%Y/%m/%d}" if self.dated_uploads else UPLOAD_FOLDER
@@ -51,20 +58,11 @@ class LandingZone:
     def land_feed(self, lines: DataFrame) -> list[date]:
         """Write archived feed lines into their files and return the days that got some.
 
-        ``lines`` has ``landed_at``, ``area``, ``file_name``, ``line_id`` and ``line``. Files are
-        compressed if their name ends in ``.gz``, which is how readers tell.
+        ``lines`` has ``landed_at``, ``area``, ``file_name``, ``line_id`` and ``line``. All files
+        are compressed with gzip, whatever their names.
         """
-        # Casting to text keeps the clock time of a zone-less timestamp in every session zone.
-        minute = F.translate(F.substring(F.col("landed_at").cast("string"), 1, 16), "- :", "///")
-        path = F.concat_ws("/", minute, "area", "file_name")
-        is_gzip = F.col("file_name").endswith(".gz")
-        packed, plain = lines.where(is_gzip), lines.where(~is_gzip)
-        paths, all_packed = run_together(
-            self.spark, lambda: land_lines(packed, self.root, path, gzip=True), plain.isEmpty
-        )
-        if not all_packed:
-            paths += land_lines(plain, self.root, path)
-        return sorted({_leading_day(path) for path in paths})
+        paths = land_lines(lines, self.root, archived_path(), gzip=True)
+        return sorted({day_of_path(path) for path in paths})
 
     def land_uploads(self, lines: DataFrame) -> list[date]:
         """Write archived CSV lines into dated uploads and return the days that got some.
@@ -73,7 +71,14 @@ class LandingZone:
         """
         path = F.concat_ws("/", _day_folders("uploaded_on"), "file_name")
         paths = land_lines(lines, f"{self.root}/{UPLOAD_FOLDER}", path)
-        return sorted({_leading_day(path) for path in paths})
+        return sorted({day_of_path(path) for path in paths})
+
+
+def archived_path() -> Column:
+    """The path within the zone of the file that an archived feed line belongs to."""
+    # Casting to text keeps the clock time of a zone-less timestamp in every session zone.
+    minute = F.translate(F.substring(F.col("landed_at").cast("string"), 1, 16), "- :", "///")
+    return F.concat_ws("/", minute, "area", "file_name")
 
 
 def landing_day(feed_path: ColumnOrName) -> Column:
@@ -108,7 +113,7 @@ def land_exports(
         # A null line_id sorts before the data.
         headers = placed.select("path").distinct().withColumn("line", F.lit(header))
         placed = placed.unionByName(headers, allowMissingColumns=True)
-    return sorted({_leading_day(path) for path in land_lines(placed, root, F.col("path"))})
+    return sorted({day_of_path(path) for path in land_lines(placed, root, F.col("path"))})
 
 
 def land_lines(lines: DataFrame, root: str, path: Column, *, gzip: bool = False) -> list[str]:
@@ -137,5 +142,9 @@ def _day_folders(day: str) -> Column:
     return F.translate(F.col(day).cast("string"), "-", "/")
 
 
-def _leading_day(path: str) -> date:
-    return date.fromisoformat(path[:10].replace("/", "-"))
+def day_of_path(path: str) -> date | None:
+    """The day that a path starts with, as ``yyyy/MM/dd`` or ``yyyy-MM-dd``, if it does."""
+    try:
+        return date.fromisoformat(path[:10].replace("/", "-"))
+    except ValueError:
+        return None

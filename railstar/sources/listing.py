@@ -12,6 +12,9 @@ from railstar.sources.inline import inline_rows
 
 _SCHEME_AND_AUTHORITY = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
+# Checksums, markers of finished jobs, and the folders in which files are still being written.
+_BOOKKEEPING = re.compile(r"(^|/)(\.[^/]*\.crc|_SUCCESS)$|(^|/)_temporary/\d+/|^_incoming/")
+
 
 def _relative_to(spark: SparkSession, root: str, path: Column) -> Column:
     prefix = re.sub(_SCHEME_AND_AUTHORITY, "", files.qualified(spark, root)).rstrip("/") + "/"
@@ -25,20 +28,20 @@ def source_file(spark: SparkSession, root: str) -> Column:
     return _relative_to(spark, root, path).alias("source_file")
 
 
+def file_paths(spark: SparkSession, root: str, *, recursive: bool = False) -> list[str]:
+    """The sorted paths, relative to ``root``, of the files in a folder. No file is opened.
+
+    Unlike a Spark scan this also finds empty files and names that start with ``_`` or ``.``. Only
+    checksums, markers and unfinished job output are left out. A missing folder has no files.
+    """
+    found = files.walk(spark, root, recursive=recursive)
+    return [path for path in found if not _BOOKKEEPING.search(path)]
+
+
 def list_files(
     spark: SparkSession, root: str, pattern: str | None = None, *, recursive: bool = False
 ) -> DataFrame:
-    """The ``path``, relative to ``root``, and ``length`` of the files in a folder.
-
-    ``pattern`` is a regular expression to be found anywhere in that path. No file is opened. As
-    in any Spark scan, empty files and names that start with ``_`` or ``.`` are left out. A missing
-    folder has no files.
-    """
-    if not files.exists(spark, root):
-        return inline_rows(spark, [], "path string, length bigint")
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(root)
-    listing = found.select(_relative_to(spark, root, F.col("path")).alias("path"), "length")
-    if not recursive:
-        # Spark enters partition folders even without recursion.
-        listing = listing.where(~F.col("path").contains("/"))
+    """``file_paths`` as a column ``path``, or those in which a regular expression is found."""
+    paths = zip(file_paths(spark, root, recursive=recursive))
+    listing = inline_rows(spark, paths, "path string")
     return listing.where(F.col("path").rlike(pattern)) if pattern else listing

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railstar import files
-
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+from railstar.operators.calendar import distinct_days
+from railstar.tables.partitioned import PartitionedTable
+from railstar.tables.snapshot import SnapshotTable
+from railstar.workspace import intermediate_results
 
 
 def start(
@@ -19,7 +21,6 @@ def start(
     checkpoint: str,
     *,
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``write`` with each batch and its name, resuming from ``checkpoint``.
 
@@ -32,24 +33,25 @@ def start(
         stream_id = files.read_json(stream.sparkSession, f"{checkpoint}/metadata")["id"]
         write(batch, f"{stream_id}-{number}")
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
+    writer = stream.writeStream.foreachBatch(write_batch)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-@contextmanager
-def small_state(spark: SparkSession, stores: int = 8) -> Iterator[None]:
-    """Give a query that first starts within the block at most this many state stores.
+def add_to_totals(
+    table: PartitionedTable, increments: DataFrame, measures: Sequence[str], batch: str
+) -> None:
+    """Add ``increments`` to the ``measures`` of a date-partitioned table, once per ``batch`` name.
 
-    Spark keeps one per shuffle partition and saves each with every batch, however few rows it has.
-    A query copies the session's settings when it starts, so they are changed for that moment only.
+    Only the dates that the batch touches are read and rewritten, so its cost doesn't grow with the
+    history. Their new totals are saved beside the table first; a replay copies them in again.
     """
-    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-    if int(usual) <= stores:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_PARTITIONS, stores)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    latest = SnapshotTable(table.spark, f"{table.path}_last_batch")
+    if latest.label() != batch:
+        with intermediate_results(table.spark) as save:
+            rows = save(increments)
+            stored = table.read_days(*distinct_days(rows, table.partition_by[0]))
+            rows = rows if stored is None else stored.unionByName(rows)
+            groups = rows.groupBy(*(name for name in rows.columns if name not in measures))
+            latest.publish(groups.agg(*(F.sum(name).alias(name) for name in measures)), batch)
+    table.replace_partitions(latest.read(), clustered=True)

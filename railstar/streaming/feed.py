@@ -2,53 +2,78 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railstar import files
 from railstar.concurrency import run_together
-from railstar.operators.sizing import estimated_bytes
+from railstar.plans.bronze import FeedTable, not_yet_loaded
+from railstar.plans.jobs import SharedInputs
 from railstar.plans.warehouse import Warehouse
-from railstar.schemas import LOAD_DATE, LOCATION_TYPE, SCHEDULE_TYPE
-from railstar.sources.feed import SMALL_FILE_BYTES, parse_records
-from railstar.sources.landing import LandingZone, landing_day
+from railstar.schemas import LOCATION_TYPE, SCHEDULE_TYPE
+from railstar.sources.feed import unpack
+from railstar.sources.landing import LandingZone, day_of_path
 from railstar.sources.listing import source_file
 from railstar.streaming import batches
-from railstar.tables.partitioned import PartitionedTable
 
-# By default the file source ignores files a week older than its newest, such as restored ones.
-_MAX_FILE_AGE = "36500d"
+_FILES = "path string, modificationTime timestamp, length long, content binary"
+
+# Spark passes over an area folder whose name starts with _ or a dot unless a pattern names it.
+_AREAS = "[0-9]*/*/*/*/*/*"
 
 
 def feed_to_bronze(
-    zone: LandingZone, warehouse: Warehouse, *, interval: str | None = None
+    zone: LandingZone,
+    warehouse: Warehouse,
+    *,
+    interval: str | None = None,
+    bytes_per_batch: int = 64 << 30,
+    remember: str = "90d",
 ) -> StreamingQuery:
     """Append the schedules and locations of each new feed file to bronze, exactly once.
 
-    The load date is the day of the file's folder, however late the file comes. The stream's
-    progress is kept in the warehouse, beside the tables that it describes.
+    The load date is the day of the file's folder, however late the file comes. A backlog is taken
+    ``bytes_per_batch`` at a time, and each file is unpacked once for both tables. Files that a
+    daily run has loaded are passed over, as both keep the same ledger.
+
+    Two kinds of file are left to the daily run: downloads that broke off, and those whose
+    modification time is more than ``remember`` behind the newest. That bounds the stream's memory.
     """
     spark = zone.spark
-    files.make_folder(spark, zone.root)
-    text = spark.readStream.option("maxFileAge", _MAX_FILE_AGE).text(
-        zone.root, recursiveFileLookup=True, pathGlobFilter=zone.feed_file
-    )
-    lines = text.select(source_file(spark, zone.root), F.col("value").alias("line"))
-    tables = {SCHEDULE_TYPE: warehouse.schedule, LOCATION_TYPE: warehouse.location}
+    targets = [
+        FeedTable(warehouse.schedule, SCHEDULE_TYPE, warehouse.discover_fields),
+        FeedTable(warehouse.location, LOCATION_TYPE, warehouse.discover_fields),
+    ]
 
-    def write(batch: DataFrame, name: str) -> None:
-        appends = [partial(_append, batch, kind, table, name) for kind, table in tables.items()]
-        run_together(spark, *appends)
+    def append(inputs: SharedInputs, target: FeedTable, day: date, landed: list[str]) -> None:
+        if paths := not_yet_loaded(landed, ledger := target.ledger(day)):
+            feed = inputs.open(tuple(paths), unpack(zone, paths, skip_truncated=True))
+            target.load(feed, day, ledger)
 
-    return batches.start(lines, write, f"{warehouse.root}/streams/feed", interval=interval)
+    def load_day(day: date, landed: list[str]) -> None:
+        with SharedInputs() as inputs:
+            run_together(spark, *(partial(append, inputs, each, day, landed) for each in targets))
 
+    def write(batch: DataFrame, _: str) -> None:
+        by_day = defaultdict(list)
+        for [path] in batch.collect():
+            if (day := day_of_path(path)) is None:
+                raise ValueError(f"the folders of the feed file {path} name no day")
+            by_day[day].append(path)
+        run_together(spark, *(partial(load_day, *landed) for landed in by_day.items()))
 
-def _append(lines: DataFrame, record_type: str, table: PartitionedTable, batch: str) -> None:
-    # A batch is mostly a few files, so all its lines are spread unless it is small.
-    oversized = F.lit(estimated_bytes(lines) > 4 * SMALL_FILE_BYTES)
-    records = parse_records(lines.withColumn("oversized", oversized), record_type)
-    stamps = {"loaded_at": F.current_timestamp(), LOAD_DATE: landing_day("source_file")}
-    table.append_once(records.withColumns(stamps), batch, clustered=True)
+    files.make_folder(spark, zone.root)
+    reader = spark.readStream.format("binaryFile").schema(_FILES)
+    arrivals = reader.load(
+        f"{files.literal(zone.root)}/{_AREAS}",
+        recursiveFileLookup=True,
+        pathGlobFilter=zone.feed_file,
+        maxBytesPerTrigger=bytes_per_batch,
+        maxFileAge=remember,
+    )
+    paths = arrivals.select(source_file(spark, zone.root))
+    return batches.start(paths, write, f"{warehouse.root}/streams/feed", interval=interval)

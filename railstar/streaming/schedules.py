@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BinaryType, DateType, LongType
+from pyspark.sql.types import BinaryType, DateType, IntegerType, LongType
 
 from railstar.functions.columns import list_length
 from railstar.functions.keys import content_digest
@@ -27,7 +25,7 @@ from railstar.schemas import (
 )
 from railstar.streaming import batches
 from railstar.tables.partitioned import PartitionedTable
-from railstar.tables.snapshot import SnapshotTable
+from railstar.workspace import intermediate_results
 
 _CONTENT = record(*SCHEDULE_HEADER, *SCHEDULE_VALIDITY, schedule_segment=lower_cased(SEGMENT))
 
@@ -35,6 +33,12 @@ DISTINCT_SCHEDULES = record(_CONTENT, LOAD_STAMP, digest=BinaryType())
 LOAD_COUNTS = record(
     record(load_date=DateType(), schedule_date=DateType()), "location", stops_count=LongType()
 )
+_VOLUMES = ("records", "late_records", "cancellations", "stops")
+EXTRACTION_VOLUMES = record(
+    record(window_date=DateType(), window_hour=IntegerType()),
+    "atoc_code",
+    **dict.fromkeys(_VOLUMES, LongType()),
+)
 
 
 def append_distinct_schedules(
@@ -44,14 +48,20 @@ def append_distinct_schedules(
 
     A copy may come years late, so no watermark could bound a state store. The table's digest
     column is the memory instead. That also lets each task drop its own copies before the shuffle,
-    which streaming deduplication doesn't do.
+    which streaming deduplication doesn't do. The digests of a batch that is small enough are
+    broadcast to a scan of that column, so the history isn't shuffled.
     """
 
     def write(batch: DataFrame, name: str) -> None:
         fresh = batch.dropDuplicates(["digest"])
-        if table.days():
-            fresh = fresh.join(table.read().select("digest"), "digest", "left_anti")
-        table.append_once(fresh, name, clustered=True)
+        with intermediate_results(table.spark) as save:
+            if table.days():
+                fresh = save(fresh)
+                digests = save(fresh.select("digest"))
+                history = table.read().select("digest")
+                known = join_dimension(history, digests, "digest", "left_semi")
+                fresh = join_dimension(fresh, save(known), "digest", "left_anti")
+            table.append_once(fresh, name, clustered=True)
 
     digest = content_digest(*_CONTENT.names).alias("digest")
     schedules = records.select(*_CONTENT.names, LOAD_DATE, digest)
@@ -68,12 +78,7 @@ def count_stops(
     *,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep a table of ``LOAD_COUNTS``, partitioned by ``load_date``, up to date.
-
-    Each batch's own counts are logged exactly once. The load dates it touches are then summed anew
-    from that log, so a replay can't count twice and other load dates are never rewritten.
-    """
-    increments = replace(table, path=f"{table.path}_increments", database=None)
+    """Keep a table of ``LOAD_COUNTS``, partitioned by ``load_date``, up to date."""
     *groups, count = LOAD_COUNTS.names
 
     def write(batch: DataFrame, name: str) -> None:
@@ -81,10 +86,7 @@ def count_stops(
         named = join_dimension(timed(stops), location_names(locations), "location_key")
         days = count_per_day(named, ["load_date", "location"], "schedule_date", count)
         added = on_known_dates(days, dates).select(*groups, count)
-        touched = increments.read_days(*increments.append_once(added, name, clustered=True))
-        if touched is not None:
-            totals = touched.groupBy(*groups).agg(F.sum(count).alias(count))
-            table.replace_partitions(totals, clustered=True)
+        batches.add_to_totals(table, added, [count], name)
 
     needed = records.select(
         F.col(LOAD_DATE).alias("load_date"), "train_status", *SCHEDULE_VALIDITY, "schedule_segment"
@@ -95,8 +97,7 @@ def count_stops(
 def extraction_volumes(records: DataFrame) -> DataFrame:
     """Records, late ones, cancellations and stops per operator and clock hour of extraction.
 
-    A record is late if it was loaded on a later day than it was extracted. Works on a table as on
-    a stream.
+    A record is late if it was loaded on a later day than it was extracted.
     """
     day = F.to_date("extracted_at")
     hours = records.groupBy(
@@ -111,15 +112,19 @@ def extraction_volumes(records: DataFrame) -> DataFrame:
 
 
 def monitor_extractions(
-    records: DataFrame, table: SnapshotTable, checkpoint: str, *, interval: str | None = None
+    records: DataFrame, table: PartitionedTable, checkpoint: str, *, interval: str | None = None
 ) -> StreamingQuery:
-    """Publish ``extraction_volumes`` after each batch.
+    """Keep a table of ``EXTRACTION_VOLUMES``, partitioned by ``window_date``, up to date.
 
-    There is no watermark, because late records are what is being watched. The state is one small
-    row per hour and operator, whatever the number of records.
+    There is no watermark, because late records are what is being watched. The table is the only
+    state, and a late record costs the rewrite of its own day.
     """
-    volumes = extraction_volumes(records)
-    with batches.small_state(records.sparkSession):
-        return batches.start(
-            volumes, table.publish, checkpoint, interval=interval, output_mode="complete"
-        )
+
+    def write(batch: DataFrame, name: str) -> None:
+        batches.add_to_totals(table, extraction_volumes(batch), _VOLUMES, name)
+
+    # A batch is handed over as it was read, so the stop lists are narrowed here.
+    stops = F.arrays_zip(F.col(f"{STOP_LIST}.location_type").alias("location_type"))
+    segment = F.struct(stops.alias("schedule_location")).alias("schedule_segment")
+    needed = records.select("extracted_at", LOAD_DATE, "atoc_code", "cif_stp_indicator", segment)
+    return batches.start(needed, write, checkpoint, interval=interval)

@@ -14,6 +14,7 @@ from railstar import files
 from railstar.functions.columns import quoted
 
 _LAYOUT_PROPERTY = "railstar.layout"
+_SCRATCH_PROPERTY = "railstar.scratch"
 
 
 def sql_text(value: str) -> str:
@@ -31,11 +32,15 @@ def _partition_clause(folder: str) -> str:
 
 @dataclass(frozen=True)
 class Database:
-    """A catalog database, created at ``location`` when it is first needed."""
+    """A catalog database, created at ``location`` when it is first needed.
+
+    Tables registered as ``scratch`` are marked so, and only ever replace others like them.
+    """
 
     spark: SparkSession
     name: str
     location: str
+    scratch: bool = False
 
     def table_name(self, table: str) -> str:
         """The name by which SQL refers to ``table``."""
@@ -46,6 +51,14 @@ class Database:
         location = sql_text(files.qualified(self.spark, self.location))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {location}")
 
+    def is_in_use(self) -> bool:
+        """Whether the database holds any table that isn't scratch."""
+        if not self.spark.catalog.databaseExists(quoted(self.name)):
+            return False
+        tables = self.spark.sql(f"SHOW TABLE EXTENDED IN {quoted(self.name)} LIKE '*'").collect()
+        lasting = (table for table in tables if not table.isTemporary)
+        return any(f"{_SCRATCH_PROPERTY}=True" not in table.information for table in lasting)
+
     def register(
         self, table: str, path: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> None:
@@ -58,9 +71,13 @@ class Database:
         definition = f"({schema.toNullable().toDDL()}) USING parquet"
         if partition_by:
             definition += f" PARTITIONED BY ({', '.join(map(quoted, partition_by))})"
-        layout = hashlib.sha256(definition.encode()).hexdigest()
+        layout = hashlib.sha256(f"{definition}{self.scratch}".encode()).hexdigest()
 
         known = self._describe(name)
+        if known and known["type"] != "EXTERNAL":
+            raise ValueError(f"{name} exists and isn't external; replacing it would destroy it")
+        if self.scratch and _is_live(known):
+            raise ValueError(f"{name} belongs to a warehouse in use; a scratch table can't take it")
         moved = known is not None and known["location"] != location
         same_layout = known and known.get("table_properties", {}).get(_LAYOUT_PROPERTY) == layout
         if not same_layout or (moved and partition_by):
@@ -68,17 +85,21 @@ class Database:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
             self.spark.sql(
                 f"CREATE TABLE {name} {definition} LOCATION {sql_text(location)} "
-                f"TBLPROPERTIES ('{_LAYOUT_PROPERTY}' = '{layout}')"
+                f"TBLPROPERTIES ('{_LAYOUT_PROPERTY}' = '{layout}', "
+                f"'{_SCRATCH_PROPERTY}' = '{self.scratch}')"
             )
         elif moved:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(location)}")
         if partition_by:
-            self._add_partitions(name, files.names(self.spark, path, depth=len(partition_by)))
-
-    def _add_partitions(self, name: str, folders: Sequence[str]) -> None:
-        """Add those that the catalog lacks. Repairing the table would list every file of it."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
-        if missing := sorted(set(folders) - {row.partition for row in listed}):
+            self._match_partitions(name, files.names(self.spark, path, depth=len(partition_by)))
+
+    def _match_partitions(self, name: str, folders: Sequence[str]) -> None:
+        """List exactly these, touching no file. Repairing the table would list every file of it."""
+        listed = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        if vanished := sorted(listed - set(folders)):
+            clauses = ", ".join(map(_partition_clause, vanished))
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {clauses}")
+        if missing := sorted(set(folders) - listed):
             clauses = " ".join(map(_partition_clause, missing))
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
         self.spark.catalog.refreshTable(name)
@@ -87,7 +108,8 @@ class Database:
         if not self.spark.catalog.tableExists(name):
             return None
         [[description]] = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()
-        known = json.loads(description)
-        if known["type"] != "EXTERNAL":
-            raise ValueError(f"{name} exists and isn't external; replacing it would destroy it")
-        return known
+        return json.loads(description)
+
+
+def _is_live(known: dict | None) -> bool:
+    return bool(known) and known.get("table_properties", {}).get(_SCRATCH_PROPERTY) != "True"

@@ -5,18 +5,27 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DateType, IntegralType, StructField, StructType
 
 from railstar import files
-from railstar.sources.delimited import UNQUOTED
+from railstar.functions.columns import quoted
+from railstar.functions.dates import DATE_PATTERN
+from railstar.sources.delimited import INTEGER_PATTERN
 from railstar.tables.catalog import Database, sql_text
 
+# What a field must look like before it is cast. A cast alone also takes padding and odd years.
+_SHAPES = {IntegralType: INTEGER_PATTERN, DateType: DATE_PATTERN}
+
 
 @dataclass(frozen=True)
 class DelimitedTable:
     """Headerless, unquoted text files in the folder ``path``, queried as the table ``name``.
 
     ``columns`` is a DDL column list. A field that is missing or doesn't fit its type is null,
-    extra fields are ignored, and no row is dropped for either.
+    extra fields are ignored, and no row is dropped for either. Lines of only spaces are.
+
+    Spark's CSV parser is laxer than that about numbers, dates and blank lines. So the files form
+    the external table ``<name>_lines``, and ``name`` is a view that splits and types them.
     """
 
     database: Database
@@ -28,22 +37,39 @@ class DelimitedTable:
     def sql_name(self) -> str:
         return self.database.table_name(self.name)
 
+    @property
+    def _lines_table(self) -> str:
+        return self.database.table_name(f"{self.name}_lines")
+
     def declare(self) -> None:
         """Create the table unless it exists. Files already in the folder become its rows."""
         spark = self.database.spark
-        options = ", ".join(f"{key} {sql_text(value)}" for key, value in UNQUOTED.items())
         self.database.create()
         files.make_folder(spark, self.path)
         spark.sql(
-            f"CREATE EXTERNAL TABLE IF NOT EXISTS {self.sql_name} ({self.columns}) USING csv "
-            f"OPTIONS ({options}) LOCATION {sql_text(files.qualified(spark, self.path))}"
+            f"CREATE EXTERNAL TABLE IF NOT EXISTS {self._lines_table} (line string) USING text "
+            f"LOCATION {sql_text(files.qualified(spark, self.path))}"
+        )
+        declared = StructType.fromDDL(self.columns)
+        columns = ", ".join(_typed(*column) for column in enumerate(declared))
+        spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {self.sql_name} AS SELECT {columns} FROM "
+            f"(SELECT split(line, ',') AS fields FROM {self._lines_table} WHERE trim(line) <> '')"
         )
 
     def load(self, source: str, *, overwrite: bool = True) -> None:
-        """Copy the delimited files at ``source`` into the table, by default replacing its rows."""
-        rows = self.database.spark.read.schema(self.columns).options(**UNQUOTED).csv(source)
-        rows.write.insertInto(self.sql_name, overwrite=overwrite)
+        """Copy the lines at ``source`` into the table unchanged, by default replacing its rows."""
+        lines = self.database.spark.read.text(source)
+        lines.write.insertInto(self._lines_table, overwrite=overwrite)
 
     def select_all(self) -> DataFrame:
         """All rows, queried by the table's name."""
         return self.database.spark.sql(f"SELECT * FROM {self.sql_name}")
+
+
+def _typed(position: int, column: StructField) -> str:
+    text = f"nullif(get(fields, {position}), '')"
+    for kind, shape in _SHAPES.items():
+        if isinstance(column.dataType, kind):
+            text = f"CASE WHEN {text} RLIKE {sql_text(shape)} THEN {text} END"
+    return f"try_cast({text} AS {column.dataType.simpleString()}) AS {quoted(column.name)}"

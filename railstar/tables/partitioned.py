@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field
 from datetime import date
+from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,6 +20,7 @@ from railstar.functions.columns import quoted
 from railstar.schemas import record, widened
 from railstar.sources.inline import inline_rows
 from railstar.tables.catalog import Database
+from railstar.tables.commits import Batch, Commits
 
 log = logging.getLogger(__name__)
 
@@ -53,24 +57,52 @@ class PartitionedTable:
     Attributes:
         schema: The declared columns, partition columns included. A write may bring further ones;
             they join the table and are null in the rows that lack them.
+        partition_by: Without any, the whole table is one partition.
         database: If given, every write keeps an external table there up to date. It is named like
             the folder.
     """
 
     spark: SparkSession
     path: str
-    schema: StructType
-    partition_by: Sequence[str]
+    schema: StructType = field(default_factory=StructType)
+    partition_by: Sequence[str] = ()
     database: Database | None = None
 
     def __post_init__(self) -> None:
-        if not self.partition_by or not set(self.partition_by) <= set(self.schema.names):
-            raise ValueError(f"{self.name} must be partitioned by some of {self.schema.names}")
+        if self.schema.names and not set(self.partition_by) <= set(self.schema.names):
+            raise ValueError(f"{self.name} can only be partitioned by some of {self.schema.names}")
+
+    @classmethod
+    def attach(
+        cls, spark: SparkSession, path: str, database: Database | None = None
+    ) -> PartitionedTable | None:
+        """Open and register what another writer left at ``path``, changing no file.
+
+        The table has every column that any file holds, and those that its folders name. Executors
+        read the footers. Without any data file the result is None, with a warning.
+        """
+        try:
+            schema = spark.read.option("mergeSchema", True).parquet(files.literal(path)).schema
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            log.warning("no data in a table at %s", path)
+            return None
+        folder = ""
+        while below := [name for name in files.names(spark, f"{path}/{folder}") if "=" in name]:
+            folder += f"{below[0]}/"
+        table = cls(spark, path, schema, list(files.partition_values(folder)), database)
+        table.register()
+        return table
 
     @property
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def commits(self) -> Commits:
+        return Commits(self.spark, self.path, len(self.partition_by), flat=bool(self.database))
+
     def stored_schema(self) -> StructType:
         """The declared columns, then those that writes have added. No data file is opened."""
         folder, schema = f"{self.path}/_columns", self.schema
@@ -82,6 +114,7 @@ class PartitionedTable:
     def read(self, where: PartitionValues | None = None) -> DataFrame | None:
         """The rows of the matching partitions; None, with a warning, if none was ever written."""
         condition = partition_filter(where)
+        self.commits.finish_pending()
         if files.is_empty(self.spark, self.path):
             log.warning("no data in table %s at %s", self.name, self.path)
             return None
@@ -94,12 +127,16 @@ class PartitionedTable:
 
     def days(self) -> list[date]:
         """The partitions of a table that is partitioned by a date, ascending."""
+        self.commits.finish_pending()
         return list(filter(None, map(_day_of, files.names(self.spark, self.path))))
 
-    def last_changes(self) -> dict[date, int]:
-        """For each date partition, ascending, the time at which its set of files last changed."""
-        times = sorted(files.modification_times(self.spark, self.path).items())
-        return {day: changed for name, changed in times if (day := _day_of(name))}
+    def version(self, day: date) -> str:
+        """A digest that changes whenever a date partition does, whoever writes it.
+
+        Every write gives its files new names, so no clock or modification time is involved.
+        """
+        names = files.walk(self.spark, f"{self.path}/{self._folder(day)}")
+        return hashlib.sha256("\n".join(names).encode()).hexdigest()[:32]
 
     def read_days(self, *days: date) -> DataFrame | None:
         """The rows of some date partitions; None if there are no such partitions.
@@ -107,53 +144,68 @@ class PartitionedTable:
         Only the files of those are listed, however many years the table holds.
         """
         stored = sorted(set(days).intersection(self.days()))
-        folders = [f"{self.path}/{self.partition_by[0]}={day}" for day in stored]
+        folders = [f"{self.path}/{self._folder(day)}" for day in stored]
         return self._scan(*folders) if folders else None
 
     def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Add rows."""
-        self._write(rows, self.path, clustered, mode="append")
+        self._note_columns(rows)
+        self._write_files(rows, self.path, clustered, mode="append")
         self.register()
 
     def append_once(self, rows: DataFrame, batch: str, *, clustered: bool = False) -> list[date]:
-        """Add rows exactly once per ``batch`` name, and return the date partitions they went to.
+        """Add rows exactly once per ``batch`` name, and return the date partitions they went to."""
+        added = self.write_batch(rows, batch, clustered=clustered).added
+        return list(dict.fromkeys(filter(None, map(_day_of, added))))
 
-        The rows are written beside the table, marked as complete and then renamed into it. A
-        repeated call finds the marker and only renames the files that are left.
+    def write_batch(
+        self,
+        rows: DataFrame | None,
+        name: str,
+        *,
+        replacing: Collection[date] = (),
+        note: Mapping[str, Any] | None = None,
+        clustered: bool = False,
+    ) -> Batch:
+        """Add ``rows``, if any, in the place of the dates ``replacing``, and record a ``note``.
+
+        All of that happens together, and once per ``name``. The rows may be computed from those
+        that they replace, which are kept as a backup.
         """
-        staged = replace(self, path=f"{self.path}_batches/{batch}", database=None)
-        if not files.exists(self.spark, f"{staged.path}/_complete"):
-            self._write(rows, staged.path, clustered, scope="static")
-            files.touch(self.spark, f"{staged.path}/_complete")
-        staged._move(staged._files(), self.path)
+        batch = self.commits.batch(name)
+        if batch is None:
+            with self.draft() as draft:
+                if rows is not None:
+                    self._write_draft(rows, draft.path, clustered)
+                retire = list(map(self._folder, replacing))
+                batch = self.commits.commit(name, draft.path, retire=retire, note=note)
         self.register()
-        return staged.days()
+        return batch
 
     def replace_partitions(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Replace the partitions that occur in ``rows`` and leave all others untouched."""
-        self._write(rows, self.path, clustered)
+        self._note_columns(rows)
+        self._write_files(rows, self.path, clustered)
+        if not self.partition_by:
+            # Overwriting the one partition has replaced the whole folder, notes included.
+            self._note_columns(rows)
         self.register()
 
     def empty_days(self, days: Collection[date]) -> None:
-        """Leave some date partitions without rows, keeping their files as a backup."""
-        self._retire(self._files(days))
+        """Take some date partitions out of the table, keeping their files as a backup."""
+        self.write_batch(None, files.ascending_name(), replacing=days)
 
     @contextmanager
     def draft(self) -> Iterator[PartitionedTable]:
         """A temporary table beside this one, for new partitions that are computed from the old."""
         with files.staging_folder(self.spark, f"{self.path}_drafts") as folder:
-            yield replace(self, path=folder, schema=self.stored_schema(), database=None)
+            yield PartitionedTable(self.spark, folder, self.schema, self.partition_by)
 
     def exchange_days(self, draft: PartitionedTable, days: Collection[date]) -> None:
-        """Put the files of some date partitions of a ``draft`` in the place of this table's.
-
-        An overwrite deletes a partition just before it moves the new one in, which is too risky
-        when the old rows are the only source of the new. Here all new files come before any old one
-        goes, so a stop can leave rows twice but never loses one. The old files become a backup.
-        """
-        old = self._files(days)
-        draft._move(draft._files(days), self.path)
-        self._retire(old)
+        """Put some date partitions of a ``draft`` in the place of this table's, all or none."""
+        folders = list(map(self._folder, days))
+        self.commits.commit(files.ascending_name(), draft.path, retire=folders, only=folders)
+        self.register()
 
     def register(self) -> None:
         """Show the stored files in the catalog, if the table has a database."""
@@ -161,37 +213,45 @@ class PartitionedTable:
             files.make_folder(self.spark, self.path)
             self.database.register(self.name, self.path, self.stored_schema(), self.partition_by)
 
-    def _files(self, days: Collection[date] | None = None) -> list[str]:
-        names = files.names(self.spark, self.path, depth=len(self.partition_by) + 1)
-        return [name for name in names if days is None or _day_of(name) in days]
-
-    def _retire(self, names: Sequence[str]) -> None:
-        self._move(names, f"{self.path}_replaced/{files.ascending_name()}")
-        self.register()
-
-    def _move(self, names: Sequence[str], folder: str) -> None:
-        files.move_all(self.spark, {f"{self.path}/{name}": f"{folder}/{name}" for name in names})
+    def _folder(self, day: date) -> str:
+        return f"{self.partition_by[0]}={day}"
 
     def _folders_to_list(self, where: PartitionValues) -> list[str]:
         """The top folders that can match. Spark would list all files before it prunes any."""
-        column = self.partition_by[0]
+        column = next(iter(self.partition_by), None)
         if column not in where:
             return [self.path]
         names = files.names(self.spark, self.path)
         values = [(name, files.partition_values(name)[column]) for name in names]
         folders = inline_rows(self.spark, values, record("_folder", column))
-        typed = folders.withColumn(column, F.col(quoted(column)).cast(self.schema[column].dataType))
+        kind = self.stored_schema()[column].dataType
+        typed = folders.withColumn(column, F.col(quoted(column)).cast(kind))
         matching = typed.where(partition_filter({column: where[column]})).select("_folder")
         return [f"{self.path}/{name}" for [name] in matching.collect()]
 
     def _scan(self, *folders: str) -> DataFrame:
         schema = self.stored_schema()
-        if not folders:
-            return inline_rows(self.spark, [], schema)
+        return self._read_as(schema, folders) if folders else inline_rows(self.spark, [], schema)
+
+    def _read_as(
+        self, schema: StructType, folders: Sequence[str], condition: Column | None = None
+    ) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(files.literal, folders)).selectExpr(*map(quoted, schema.names))
+        rows = reader.parquet(*map(files.literal, folders))
+        rows = rows if condition is None else rows.where(condition)
+        return rows.selectExpr(*map(quoted, schema.names))
+
+    def _write_draft(self, rows: DataFrame, draft: str, clustered: bool) -> None:
+        self._note_columns(rows)
+        self._write_files(rows, draft, clustered, scope="static")
+
+    def _note_columns(self, rows: DataFrame) -> None:
+        known = self.stored_schema()
+        if widened(known, rows.schema) != known:
+            note = f"{self.path}/_columns/{files.ascending_name()}.json"
+            files.write_json(self.spark, note, rows.schema.toNullable().jsonValue())
 
-    def _write(
+    def _write_files(
         self,
         rows: DataFrame,
         path: str,
@@ -199,10 +259,6 @@ class PartitionedTable:
         mode: str = "overwrite",
         scope: str = "dynamic",
     ) -> None:
-        known = self.stored_schema()
-        if widened(known, rows.schema) != known:
-            note = f"{self.path}/_columns/{files.ascending_name()}.json"
-            files.write_json(self.spark, note, rows.schema.jsonValue())
         arranged = rows if clustered else rows.hint("rebalance", *self.partition_by)
         writer = arranged.write.mode(mode).option("partitionOverwriteMode", scope)
         writer.partitionBy(*self.partition_by).parquet(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,16 +27,18 @@ class Version:
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """An unpartitioned Parquet table whose versions alternate between two sub-folders.
+    """A Parquet table whose versions alternate between two sub-folders.
 
     A new version overwrites the folder that isn't in use and counts once its manifest exists.
     So it may be computed from the current one, a stop at any point leaves a complete version, and
     a reader's files stay until the second publication after. There is one writer at a time.
+    With ``partition_by``, each version has its own partitions, so none outlives its last row.
     """
 
     spark: SparkSession
     path: str
     database: Database | None = None
+    partition_by: Sequence[str] = ()
 
     @property
     def name(self) -> str:
@@ -61,7 +64,9 @@ class SnapshotTable:
         previous = self.recover()
         number = previous.number + 1 if previous else 0
         version = Version(number, label, f"{self.path}/{_SLOTS[number % 2]}", rows.schema)
-        rows.write.mode("overwrite").parquet(version.path)
+        arranged = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*self.partition_by).parquet(version.path)
         manifest = {"number": number, "label": label, "schema": version.schema.jsonValue()}
         files.write_json(self.spark, f"{version.path}/{_MANIFEST}", manifest)
         self._register(version)
@@ -80,7 +85,7 @@ class SnapshotTable:
 
     def _register(self, version: Version) -> None:
         if self.database:
-            self.database.register(self.name, version.path, version.schema)
+            self.database.register(self.name, version.path, version.schema, self.partition_by)
             files.touch(self.spark, f"{version.path}/_registered")
 
     def _version_in(self, folder: str) -> Version | None:

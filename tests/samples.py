@@ -124,6 +124,7 @@ BROKEN_LINES = [
     '{"TiplocV1": {"tiploc_code": "A"}}{"EOF": true}',
     '{"\\u0054iplocV1": {"tiploc_code": "ESCAPED"}}',
     '{"EOF": false}',
+    '{"Other": {"a": "1", "a": null, "c": "3"}, "Quoted": "{\\"d\\": 1}"}',
 ]
 USER_LINES = [
     "1,Ann,1990-01-31",
@@ -137,6 +138,28 @@ USER_LINES = [
     "4.5,Di,1990-1-5",
     "x,Smith, Ed,1990-01-01",
     "6",
+    "١٢,n\0ul,0000-01-01",
+    "7,Fay,-0001-01-01",
+    " 8,Gus,+12345-01-01",
+    "\t",
+]
+
+# Per landing day, what a publisher adds to or changes in its feed.
+EVOLVING_LINES = [
+    [
+        location_line("A", "Alder", height=5, rank=1, tags=[], later=None, **{"Old-Name": "x"}),
+        location_line("B", "Birch", height=7, rank=2**60 + 1, blank=""),
+        location_line(None, "Nameless", height=5),
+        schedule_line(schedule("T1", [stop("A"), None])),
+    ],
+    [
+        location_line("A", None, height=5.5, tags=["x", "y", None, "x"], record_id="its own"),
+        location_line("C", "Cedar", height=5, zone=1, Zone=True, rank=2**70),
+        schedule_line(schedule("T1", [stop("A", extra={"doors": [[1, 2], [2]]}), stop("B")])),
+        '{"Fleet/Unit": {"cars": [{"seats": 6}, {"seats": 4}]}, "TiplocV1": {"tiploc_code": "D"}}',
+    ],
+    [schedule_line(schedule("T2", [stop("A", extra={"doors": [[2.5]], "side": "left"})]))],
+    [location_line("C", "Cedar", height="big"), location_line("E", "Elm", height=5), *BROKEN_LINES],
 ]
 CALENDAR = [day(offset) for offset in range(-3, 6)]
 LOADS = [day(0), day(1), day(4)]
@@ -171,6 +194,12 @@ def awkward_tables(seed):
         "date_records": dates + dates[:5],
         "status_records": statuses + statuses[:5],
         "feed_lines": _numbered(draw.feed_lines()),
+        "evolving_feed_lines": _numbered(
+            {"landed_at": datetime(2025, 3, 17 + n), "area": "north", "file_name": "rail_data.gz"}
+            | {"line": line}
+            for n, lines in enumerate(EVOLVING_LINES)
+            for line in lines
+        ),
         "static_lines": _numbered(draw.static_lines()),
         "user_lines": _numbered(users),
     }
@@ -256,6 +285,10 @@ class _Draw(random.Random):
             ("2025-03-03T00:04", "north", "rail_data.gz", 0, True),
             ("2025-03-04T00:04", "north", "old_rail_data.gz", 5, True),
             ("2025-03-04T00:04", "north", "notes.txt", 5, False),
+            ("2025-03-04T00:04", "north", "_old_rail_data.gz", 1, True),
+            ("2025-03-04T00:04", "north", "rail_data.gz._COPYING_", 1, False),
+            ("2025-03-04T00:04", "north", "rail_data.bz2", 1, True),
+            ("2025-03-06T00:04", "_east", "rail_data.gz", 3, True),
             ("2025-03-06T00:04", "north", "rail_data.gz", 12, True),
             ("2025-03-06T00:04", "south [a+b]", "rail_data.gz", 12, True),
             ("2025-03-06T23:59", "north", "rail_data.gz", 5, False),
@@ -272,7 +305,7 @@ class _Draw(random.Random):
     def static_lines(self):
         dates = [self.date_text() or "" for _ in range(14)]
         statuses = ["code,description", 'P,"Passenger, parcels"', "F", " ", ",None", "P,Again,more"]
-        usual = ["date,day_name,iso_week,day_type,holiday_name", "", *dates[:5]]
+        usual = ["date,day_name,iso_week,day_type,holiday_name", "", "\t", *dates[:5]]
         turned = ["holiday_name,date,day_type,iso_week,day_name"]
         turned += [f'"Fair, No. {n}",{text},holiday' for n, text in enumerate(dates)]
         for when, name, lines in [

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from railstar.plans.bronze import feed_job
+from railstar.plans.bronze import FeedTable, feed_job
 from railstar.plans.daily import DailyLoad
 from railstar.plans.dimensions import Dimension, dimension_job
 from railstar.plans.jobs import Job, Outcome, Run, RunLog, run_jobs
@@ -98,11 +98,12 @@ def test_only_the_tables_asked_for_and_their_upstream_are_loaded(load):
     ("owner", "step", "call", "after"),
     [
         (PartitionedTable, "append_once", 1, True),
+        (FeedTable, "load", 1, True),
         (SnapshotTable, "publish", 1, True),
-        (PartitionedTable, "replace_partitions", 2, False),
+        (PartitionedTable, "replace_partitions", 1, False),
         (RunLog, "record", 7, False),
     ],
-    ids=["in bronze", "before a copy", "before the fact", "before a note of progress"],
+    ids=["after an upload", "after the feed", "before a copy", "before the fact", "before a note"],
 )
 def test_a_stopped_run_restarts_without_doubled_rows_or_new_keys(load, owner, step, call, after):
     warehouse = load.warehouse
@@ -207,10 +208,10 @@ def test_undeclared_columns_reach_the_dimensions_and_the_mart(spark, warehouse,
     land_day(zone, day(0))
     land_feed(zone, day(0), location_line("B", "Birch", region="West"), at="01/00")
     write_file(zone.upload_path("dates.csv", day(0)), "Term No.,date", f"2,{day(0)}")
-    discovering = Warehouse(spark, warehouse.root, warehouse.database.name, discover_fields=True)
-    DailyLoad(discovering, zone).run(day(0))
+    DailyLoad(warehouse, zone).run(day(0))
     assert_rows(warehouse.dim_location.rows().select("region"), [(None,), ("West",)])
     mart = spark.table(warehouse.database.table_name(MART_TABLE))
+    assert set(mart.columns) == {"schedule_date", "Term No.", "location", "stops_count"}
     assert_rows(mart.select("`Term No.`", "location"), [("2", "Alder"), ("2", "Birch")])
 
 
@@ -219,7 +220,7 @@ def test_jobs_of_ones_own_load_a_record_type_without_a_declared_schema(spark, wa
     land_feed(zone, day(1), location_line("A", "Alder"))
     bronze = PartitionedTable(spark, f"{warehouse.root}/bronze/operator", LOAD_STAMP, [LOAD_DATE])
     table = SnapshotTable(spark, f"{warehouse.root}/silver/dim_operator", warehouse.database)
-    records = feed_job(bronze, zone, "OperatorV1", replace=False, discover_fields=True)
+    records = feed_job(bronze, zone, "OperatorV1", replace=False)
     operators = dimension_job(Dimension(table, ["code"]), bronze, records)
     for when, outcome in [(day(0), Outcome.LOADED), (day(1), Outcome.SKIPPED)]:
         outcomes = run_jobs([operators], Run.of(when), warehouse.run_log)

@@ -1,10 +1,20 @@
 """Building, refreshing and extending the stop counts."""
 
+import os
+import shutil
+
 import pytest
 
 from railstar import files
 from railstar.plans import mart
-from railstar.plans.incremental import INCREMENTAL_COUNTS, FactSummary, IncrementalMart
+from railstar.plans.incremental import (
+    INCREMENTAL_COUNTS,
+    FactSummary,
+    IncrementalMart,
+    summarized_mart_job,
+)
+from railstar.plans.jobs import Run
+from railstar.schemas import DAILY_COUNTS
 from railstar.sources.inline import inline_rows
 from tests.samples import day, table, write_file
 from tests.support import Stop, assert_rows, data_files, stopping_at
@@ -40,13 +50,13 @@ def test_timed_stops_count_per_real_day_and_name(spark, locations):
 
 
 def test_a_refresh_rewrites_changed_dates_and_empties_those_without_rows(spark, warehouse):
-    counts = warehouse.dated_table("gold/counts", mart.DAILY_COUNTS)
+    counts = warehouse.dated_table("gold/counts", DAILY_COUNTS)
     old = [(day(0), "Elm", 1), (day(1), "Oak", 2), (day(1), "Elm", 1), (day(2), "Yew", 3)]
     new = [(day(0), "Elm", 1), (day(1), "Elm", 3)]
-    counts.append(inline_rows(spark, old, mart.DAILY_COUNTS))
+    counts.append(inline_rows(spark, old, DAILY_COUNTS))
     untouched = data_files(f"{counts.path}/schedule_date={day(0)}")
 
-    rebuilt = inline_rows(spark, new, mart.DAILY_COUNTS)
+    rebuilt = inline_rows(spark, new, DAILY_COUNTS)
     changes = mart.refresh_mart(counts, rebuilt)
     assert_rows(changes, [(day(1), "Oak", 2, 0), (day(1), "Elm", 1, 3), (day(2), "Yew", 3, 0)])
     assert_rows(counts.rows(), new)
@@ -92,3 +102,29 @@ def test_the_summary_counts_again_exactly_the_dates_that_changed(spark, warehous
     dates = inline_rows(spark, members, "surrogate_key string, date string")
     counts = summary.stops_count(dates, locations.replace("Elm", "Ash"))
     assert_rows(counts, [(day(n), "Ash", stops) for n, stops in {0: 1, 1: 2, 3: 3, 4: 1}.items()])
+
+
+def test_the_summarized_mart_equals_a_rebuild_after_dates_vanish(spark, warehouse, locations):
+    def stops_on(*offsets):
+        dated = ({"schedule_date": day(n), "schedule_date_key": str(n)} for n in offsets)
+        return fact_of(spark, *dated)
+
+    members = [(str(n), str(day(n))) for n in range(4)]
+    dates = inline_rows(spark, members, "surrogate_key string, date string")
+    job, fact = summarized_mart_job(warehouse), warehouse.fact
+
+    def refresh():
+        # Object stores keep no times of folders.
+        for when in fact.days():
+            os.utime(f"{fact.path}/schedule_date={when}", (0, 0))
+        job.reading(dates=dates, locations=locations).run(Run.again(day(0)))
+
+    fact.append(stops_on(0, 1, 2, 3))
+    refresh()
+    untouched = data_files(f"{warehouse.mart.path}/schedule_date={day(0)}")
+    fact.empty_days([day(1)])
+    shutil.rmtree(f"{fact.path}/schedule_date={day(2)}")
+    fact.replace_partitions(stops_on(3, 3))
+    refresh()
+    assert_rows(warehouse.mart.rows(), [(day(0), "Elm", 1), (day(3), "Elm", 2)])
+    assert untouched and untouched < data_files(warehouse.mart.path)

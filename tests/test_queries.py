@@ -48,8 +48,8 @@ def checks(spark, request):
     Every warehouse gets a catalog database of its own, so that they don't take each other's names.
     """
 
-    def separate_warehouse(session, root, _):
-        return Warehouse(session, root, f"test_{uuid.uuid4().hex}")
+    def separate_warehouse(session, root, _, **options):
+        return Warehouse(session, root, f"test_{uuid.uuid4().hex}", **options)
 
     def start(pool, job, sql, tables):
         return pool.submit(check, spark, job, sql, request.getfixturevalue(f"{tables}_exports"))

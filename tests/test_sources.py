@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 
 from railstar.plans.demux import QUARANTINE, demux_feed
-from railstar.schemas import LOCATION_TYPE, SCHEDULE_TYPE
+from railstar.schemas import FEED_RECORDS, LOCATION_TYPE, SCHEDULE_TYPE, as_columns, record
 from railstar.sources import feed, landing
 from railstar.sources.delimited import infer_types, read_csv
+from railstar.sources.discovery import discover_layout
 from railstar.sources.inline import inline_rows
 from railstar.sources.listing import list_files
 from tests.samples import (
@@ -40,7 +41,7 @@ def test_landing_restores_each_file_byte_for_byte(spark, zone):
     minute = Path(zone.root, "2025/03/03/00/04")
     content = gzip.decompress((minute / "north 100%/rail_data.gz").read_bytes())
     assert content.decode() == "\n".join(lines) + "\n"
-    assert (minute / "a=b/notes.txt").read_text() == "x\n"
+    assert gzip.decompress((minute / "a=b/notes.txt").read_bytes()) == b"x\n"
     path = "2025/03/03/00/04/north 100%/rail_data.gz"
     assert_rows(feed.read_lines(zone), [(path, line, False) for line in lines])
 
@@ -64,15 +65,18 @@ def test_a_large_export_lands_as_several_headed_files(spark, tmp_path, monkeypat
 
 
 def test_listings_by_depth_and_pattern(spark, tmp_path):
-    for name in ["top.gz", "a/b/deep.gz", "a/deep.gz.bak", "a/_SUCCESS", "a/.hidden"]:
+    for name in ["top.gz", "a/b/deep.gz", "a/deep.gz.bak", "a/_SUCCESS", "a/.deep.crc"]:
         write_file(tmp_path / name, "x")
+    write_file(tmp_path / "_c/.empty")
+    (tmp_path / "folder.gz").mkdir()
 
     def listed(root, *pattern, **options):
         found = list_files(spark, str(root), *pattern, **options)
         return sorted(row.path for row in found.collect())
 
     assert listed(tmp_path) == ["top.gz"]
-    assert listed(tmp_path, recursive=True) == ["a/b/deep.gz", "a/deep.gz.bak", "top.gz"]
+    everything = ["_c/.empty", "a/b/deep.gz", "a/deep.gz.bak", "top.gz"]
+    assert listed(tmp_path, recursive=True) == everything
     assert listed(tmp_path, r"p\.gz$", recursive=True) == ["a/b/deep.gz", "top.gz"]
     assert listed(tmp_path / "missing", recursive=True) == []
 
@@ -98,8 +102,9 @@ def test_the_latest_complete_extraction_is_chosen_per_area(zone):
     broken_off = Path(zone.feed_folder(day(0)), "23/00/south/rail_data.gz")
     write_file(broken_off, *range(1000), END)
     broken_off.write_bytes(broken_off.read_bytes()[:500])
-    lines = feed.read_latest_extractions(zone, day(0)).select("line")
-    assert_rows(lines, [("09/00/north",), ("00/04/south",), (END,), (END,)])
+    with feed.unpack(zone, zone.feed_files(day(0)), skip_truncated=True) as unpacked:
+        chosen = unpacked.latest_extractions()
+    assert chosen == [f"2025/03/03/{at}/rail_data.gz" for at in ("00/04/south", "09/00/north")]
 
 
 def test_only_an_oversized_file_is_shuffled_before_parsing_and_keeps_its_order(zone, monkeypatch):
@@ -124,18 +129,20 @@ def test_only_an_oversized_file_is_shuffled_before_parsing_and_keeps_its_order(z
 def test_undeclared_fields_are_discovered_at_any_depth(zone):
     line = schedule_line(schedule("T1", [stop("A", Line="fast")], coaches=8))
     write_file(f"{zone.feed_folder(day(0))}/00/04/rail_data.gz", line, "{cut")
-    schema = feed.infer_record_schema(zone, day(0), SCHEDULE_TYPE)
-    records = feed.parse_records(feed.read_lines(zone, day(0)), SCHEDULE_TYPE, schema)
-    fields = ["cif_train_uid", "coaches", "schedule_segment.schedule_location[0].line"]
-    assert_rows(records.selectExpr(*fields), [("T1", "8", "fast")])
+    fields = ["cif_train_uid", "coaches", "schedule_segment.schedule_location[0].Line"]
+    with feed.unpack(zone, zone.feed_files(day(0))) as unpacked:
+        records = unpacked.records(SCHEDULE_TYPE)
+        layout = discover_layout(records, as_columns(FEED_RECORDS[SCHEDULE_TYPE]), record())
+        assert_rows(feed.typed_records(records, layout).selectExpr(*fields), [("T1", 8, "fast")])
 
 
 def test_demux_keeps_the_fields_of_records_and_the_text_of_rejects(zone, tmp_path):
     path = "2025/03/03/00/04/rail_data.gz"
-    write_file(f"{zone.root}/{path}", location_line("A", "Elm"), " ", "{cut", '{"New": {}}', END)
+    place = location_line("A", "Elm", lifts=2)
+    write_file(f"{zone.root}/{path}", place, " ", "{cut", '{"New": {}}', END)
     for _ in range(2):
         tables = demux_feed(zone, str(tmp_path / "records"))
-    assert_rows(tables[LOCATION_TYPE].rows().select("tiploc_code", "description"), [("A", "Elm")])
+    assert_rows(tables[LOCATION_TYPE].rows().select("description", "lifts"), [("Elm", 2)])
     assert tables[SCHEDULE_TYPE].rows().isEmpty()
     rejects = [("malformed", "{cut", path, day(0)), ("unknown", '{"New": {}}', path, day(0))]
     assert_rows(tables[QUARANTINE].rows(), rejects)
@@ -144,11 +151,12 @@ def test_demux_keeps_the_fields_of_records_and_the_text_of_rejects(zone, tmp_pat
 def test_csv_fields_stay_text(spark, tmp_path):
     path = str(tmp_path / "upload.csv")
     assert read_csv(spark, path) is None
-    write_file(path, "b,a", '007,"x, ""y"""', "", "  ", " 1 ,,extra", "#short", '"",\\', "b,a")
+    lines = ["b,a", '007,"x, ""y"""', "", "  ", " 1 ,,extra", "#short", '"",\\', "b,a", "\t"]
+    write_file(path, *lines)
     rows = read_csv(spark, path)
     assert rows.columns == ["b", "a"]
     expected = [("007", 'x, "y"'), (" 1 ", None), ("#short", None), (None, "\\"), ("b", "a")]
-    assert_rows(rows, expected)
+    assert_rows(rows, [*expected, ("\t", None)])
 
 
 def test_each_column_gets_the_narrowest_type_that_fits_all_its_values(spark):

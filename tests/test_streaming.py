@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from railstar import workspace
 from railstar.schemas import LOAD_DATE, STOP_LIST
 from railstar.sources.inline import inline_rows
 from railstar.streaming import schedules
@@ -12,8 +13,8 @@ from railstar.streaming.dimensions import upsert_dimension
 from railstar.streaming.feed import feed_to_bronze
 from railstar.tables.partitioned import PartitionedTable
 from railstar.tables.snapshot import SnapshotTable
-from tests.samples import bronze_schedules, day, land_day, schedule, stop, table
-from tests.support import assert_rows, rows_of, settings, stopping_at
+from tests.samples import bronze_schedules, day, land_day, schedule, stop, table, write_file
+from tests.support import assert_rows, data_files, plan_of, rows_of, settings, stopping_at
 
 
 @pytest.fixture
@@ -39,7 +40,7 @@ def die_after(owner, step, start):
 
 def test_each_feed_file_reaches_bronze_once_under_the_day_of_its_folder(warehouse, zone):
     land_day(zone, day(5))
-    die_after(PartitionedTable, "append_once", lambda: feed_to_bronze(zone, warehouse))
+    die_after(PartitionedTable, "write_batch", lambda: feed_to_bronze(zone, warehouse))
     land_day(zone, day(0))
     feed_to_bronze(zone, warehouse).awaitTermination()
     assert_rows(warehouse.schedule.rows().select(LOAD_DATE), [(day(0),), (day(5),)])
@@ -74,7 +75,9 @@ def test_a_schedule_is_passed_on_once_however_late_its_copies(spark, tmp_path, d
     assert_rows(routes, [("AB",), ("BA",), ("",), (None,)])
 
 
-@pytest.mark.parametrize("step", ["append_once", "replace_partitions"])
+@pytest.mark.parametrize(
+    "step", [(SnapshotTable, "publish"), (PartitionedTable, "replace_partitions")]
+)
 def test_a_replayed_batch_is_counted_once(spark, tmp_path, deliver, progress, step):
     counts = PartitionedTable(spark, str(tmp_path / "counts"), schedules.LOAD_COUNTS, ["load_date"])
     members = {
@@ -89,13 +92,14 @@ def test_a_replayed_batch_is_counted_once(spark, tmp_path, deliver, progress, st
         return schedules.count_stops(stream, *dimensions, counts, progress)
 
     train = schedule("T", [stop("A", "0900")])
-    die_after(PartitionedTable, step, lambda: count(train, train, train | {LOAD_DATE: day(1)}))
+    die_after(*step, lambda: count(train, train, train | {LOAD_DATE: day(1)}))
     count(train).awaitTermination()
     assert_rows(counts.rows(), [(day(0), day(0), "Alder", 3), (day(1), day(0), "Alder", 1)])
 
 
 def test_a_late_record_counts_in_the_hour_of_its_extraction(spark, tmp_path, deliver, progress):
-    volumes = SnapshotTable(spark, str(tmp_path / "volumes"))
+    path = str(tmp_path / "volumes")
+    volumes = PartitionedTable(spark, path, schedules.EXTRACTION_VOLUMES, ["window_date"])
 
     def monitor(*records):
         stream = deliver(bronze_schedules(spark, *records))
@@ -108,12 +112,29 @@ def test_a_late_record_counts_in_the_hour_of_its_extraction(spark, tmp_path, del
     monitor(late).awaitTermination()
     assert_rows(volumes.read(), [(day(0), 0, "KA", 2, 1, 1, 2), (day(30), 23, "KA", 1, 0, 0, 2)])
 
+    # Made up to fail any batch that reads the history.
+    write_file(f"{volumes.path}/window_date={day(30)}/broken.parquet", "not Parquet")
+    history, session = data_files(f"{volumes.path}/window_date={day(30)}"), spark.conf.getAll
+    query = monitor(late)
+    assert spark.conf.getAll == session
+    query.awaitTermination()
+    assert history < data_files(volumes.path) and not query.lastProgress.stateOperators
+    assert_rows(volumes.read_days(day(0)), [(day(0), 0, "KA", 3, 2, 2, 2)])
 
-def test_the_monitor_keeps_few_state_stores_on_a_large_cluster(spark, tmp_path, deliver, progress):
-    volumes = SnapshotTable(spark, str(tmp_path / "volumes"))
-    stream = deliver(bronze_schedules(spark, schedule("T", [], extracted_at=datetime(2025, 3, 3))))
-    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
-        monitor = schedules.monitor_extractions(stream, volumes, progress)
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
-        monitor.awaitTermination()
-    assert monitor.lastProgress.stateOperators[0].numStateStoreInstances == 8
+
+def test_a_small_batch_does_not_shuffle_the_known_schedules(spark, tmp_path, deliver, progress):
+    seen = PartitionedTable(spark, f"{tmp_path}/seen", schedules.DISTINCT_SCHEDULES, [LOAD_DATE])
+    plans, store = [], workspace.materialize
+
+    def append(*trains):
+        stream = deliver(bronze_schedules(spark, *(schedule(str(n), []) for n in trains)))
+        schedules.append_distinct_schedules(stream, seen, progress).awaitTermination()
+
+    append(*range(3000))
+    small = {"spark.sql.autoBroadcastJoinThreshold": "20k"}
+    with settings(spark, small), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(workspace, "materialize", lambda *a: plans.append(plan_of(a[0])) or store(*a))
+        append(7, 3000)
+    [history_scan] = [plan for plan in plans if seen.path in plan]
+    assert "BroadcastHashJoin" in history_scan and "hashpartitioning" not in history_scan
+    assert seen.rows().count() == 3001

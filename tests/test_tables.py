@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from railstar import files
+from railstar.plans.custom import table_job
+from railstar.plans.dimensions import Dimension
 from railstar.plans.fact import remove_repeated_rows
+from railstar.plans.housekeeping import maintain, partition_sizes
+from railstar.plans.jobs import Outcome, Run
+from railstar.queries import common
 from railstar.schemas import record
 from railstar.sources.inline import inline_rows
 from railstar.tables.catalog import Database
 from railstar.tables.delimited import DelimitedTable
+from railstar.tables.evolving import EvolvingTable
 from railstar.tables.partitioned import PartitionedTable
 from railstar.tables.snapshot import SnapshotTable
 from tests.samples import day, write_file
@@ -131,7 +137,7 @@ def test_a_write_may_add_columns(table, rows):
         assert_rows(stored.select("name", "zone"), [("a", None), ("b", 4), (None, 5)])
 
 
-@pytest.mark.parametrize(("step", "call"), [("touch", 1), ("move", 1), ("move", 3)])
+@pytest.mark.parametrize(("step", "call"), [("write_json", 1), *(("move", n) for n in (2, 4, 6))])
 def test_a_batch_is_appended_once_wherever_it_stops(table, rows, step, call):
     with stopping_at(files, step, call), pytest.raises(Stop):
         table.append_once(rows(*ROWS), "first")
@@ -152,7 +158,7 @@ def test_removing_repeats_rewrites_only_the_partitions_that_have_some(table, row
     assert_holds(table, distinct)
 
 
-@pytest.mark.parametrize("renames", range(4))
+@pytest.mark.parametrize("renames", range(1, 7))
 def test_a_rewrite_that_stops_loses_no_row(table, rows, renames):
     table.append(rows(*ROWS, *ROWS[:2]))
     with stopping_at(files, "move", renames + 1), pytest.raises(Stop):
@@ -228,3 +234,128 @@ def test_a_delimited_table_shows_its_files_until_a_load_replaces_them(warehouse,
     assert_rows(users.select_all(), second)
     users.load(str(tmp_path / "second.txt"), overwrite=False)
     assert_rows(users.select_all(), second * 2)
+
+
+def test_delimited_fields_are_typed_strictly_in_place_and_after_a_load(warehouse, tmp_path):
+    lines = ["١٢,n\0ul,0000-01-01", "+1,,-0001-01-01", "-2,Bo,+12345-01-01", "\t"]
+    lines.append(" 3,Cy,0001-01-01")
+    expected = [(None, "n\0ul", None), (1, None, None), (-2, "Bo", None), (None, None, None)]
+    expected.append((None, "Cy", date.min))
+    columns = "id int, name string, born date"
+    users = DelimitedTable(warehouse.database, "users", columns, str(tmp_path / "users"))
+    for path in ("users/export.txt", "export.txt"):
+        write_file(tmp_path / path, *lines)
+    users.declare()
+    assert_rows(users.select_all(), expected)
+    users.load(str(tmp_path / "export.txt"))
+    assert_rows(users.select_all(), expected)
+
+
+def test_appending_and_exchanging_cost_the_same_calls_however_many_files(spark, tmp_path, rows):
+    def paths_touched(count):
+        table = PartitionedTable(spark, f"{tmp_path}/of{count}", SCHEMA, ["day"])
+        table.append(rows(*ROWS))
+        many = rows(*((str(n), day(n % 2)) for n in range(200))).repartition(count)
+        touched, locate = [], files._locate
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(files, "_locate", lambda *a: touched.append(a[1]) or locate(*a))
+            table.append_once(many, "batch", clustered=True)
+            with table.draft() as draft:
+                draft.append(many, clustered=True)
+                table.exchange_days(draft, [day(1)])
+        sizes = [(day(0), 101), (day(1), 100), (day(10), 1)]
+        assert_rows(table.rows().groupBy("day").count(), sizes)
+        assert not [path for path in touched if path.startswith(f"{table.path}/[")]
+        assert not [path for path in touched if str(day(10)) in path]
+        return len(touched)
+
+    assert paths_touched(1) == paths_touched(12)
+
+
+def test_emptied_days_leave_the_table_and_the_catalog(table, rows):
+    table.append(rows(*ROWS))
+    table.empty_days([day(1), day(5)])
+    assert table.days() == [day(0), day(10)]
+    assert_holds(table, [ROWS[0], ROWS[2]])
+    assert len(data_files(f"{table.path}_replaced")) == 1
+
+
+def test_a_column_may_change_its_type_without_a_rewrite(spark, tmp_path):
+    table = EvolvingTable(spark, f"{tmp_path}/evolving", partition_by=["day"])
+
+    def append(kind, value):
+        layout = f"part struct<sizes: array<{kind}>>, day date"
+        table.append_once(inline_rows(spark, [({"sizes": [value]}, day(0))], layout), kind)
+        return table.rows().selectExpr("part.sizes[0]")
+
+    assert_rows(append("long", 2**60 + 1), [(2**60 + 1,)])
+    first = data_files(table.path)
+    assert_rows(append("double", 5.0), [(2.0**60,), (5.0,)])
+    assert_rows(append("string", "tall"), [(str(2**60 + 1),), ("5",), ("tall",)])
+    assert first < data_files(table.path)
+
+
+def test_a_table_without_partitions_or_schema_is_appended_to_once_per_run(spark, tmp_path, rows):
+    table = PartitionedTable(spark, f"{tmp_path}/log")
+    inputs = {"events": lambda when: rows(("a", when)) if when == day(0) else None}
+    job = table_job(table, inputs, lambda events: events.select("name"))
+    runs = [Run.of(day(0)), Run.of(day(0)), Run.again(day(0)), Run.of(day(1))]
+    assert [job.run(run) for run in runs] == [Outcome.LOADED] * 3 + [Outcome.SKIPPED]
+    assert_rows(table.read(), [("a",), ("a",)])
+    assert {file.parent for file in data_files(table.path)} == {Path(table.path)}
+
+
+def test_a_member_moves_to_its_new_partition_and_leaves_nothing_behind(spark, snapshot):
+    dimension = Dimension(replace(snapshot, partition_by=["shard"]), ["code"])
+
+    def load(offset, *members):
+        records = inline_rows(spark, members, "code string, shard string")
+        dimension.load(Run.of(day(offset)), records)
+        return rows_of(dimension.rows(), "code", "surrogate_key")
+
+    keys = load(0, ("A", "07"), ("B", None))
+    assert load(1, ("A", "08")) == load(2, ("B", "00")) == keys
+    for stored in (dimension.rows(), dimension.copy.read(), in_catalog(dimension.table)):
+        assert_rows(stored.select("code", "shard"), [("A", "08"), ("B", "00")])
+    for table in (dimension.table, dimension.copy):
+        assert files.names(spark, table.current().path) == ["shard=00", "shard=08"]
+
+
+def test_another_writers_table_is_attached_with_all_its_columns(spark, table, rows, caplog):
+    assert PartitionedTable.attach(spark, table.path) is None and "no data" in caplog.text
+    for part in (rows(*ROWS[:2]), rows(ROWS[2]).withColumn("new", F.lit(True))):
+        part.write.mode("append").partitionBy("day").parquet(table.path)
+    written = set(Path(table.path).rglob("*"))
+    attached = PartitionedTable.attach(spark, table.path, table.database)
+    assert attached.partition_by == ["day"]
+    assert_holds(attached, [("a", None, day(0)), ("b", None, day(1)), ("c", True, day(10))])
+    assert set(Path(table.path).rglob("*")) == written
+
+
+@pytest.mark.parametrize("renames", [2, 6, 7])
+def test_housekeeping_that_stops_loses_and_doubles_no_retained_row(table, rows, renames):
+    retained = [("a", day(7)), ("a", day(7)), ("b", day(10))]
+    for row in [ROWS[0], *retained]:
+        table.append(rows(row))
+    untouched = data_files(f"{table.path}/day={day(10)}")
+    with stopping_at(files, "move", renames + 1), pytest.raises(Stop):
+        maintain(table, retention_days=3)
+    assert_rows(table.read_days(day(7), day(10)), retained)
+    maintain(table, retention_days=3)
+    assert maintain(table, retention_days=3) == ([], [])
+    assert_holds(table, retained)
+    assert [size.files for size in partition_sizes(table).values()] == [1, 1]
+    assert untouched < data_files(table.path)
+
+
+def test_a_scratch_warehouse_leaves_a_real_ones_catalog_alone(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(common, "DATABASE", table.database.name)
+    first = common.new_warehouse(spark)
+    replace(table, path=f"{first.root}/{table.name}", database=first.database).append(rows(ROWS[0]))
+    assert common.new_warehouse(spark).database.name == table.database.name
+
+    table.append(rows(*ROWS))
+    assert common.new_warehouse(spark).database.name != table.database.name
+    with pytest.raises(ValueError, match="in use"):
+        first.database.register(table.name, first.root, SCHEMA)
+    assert_holds(table, ROWS)
