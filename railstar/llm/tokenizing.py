@@ -61,7 +61,7 @@ class Tokenizer:
         parts = list(slices(np.diff(borders), BYTES_PER_SLICE))
         starts = [self._word_starts(data, borders[part.start : part.stop + 1]) for part in parts]
         starts = np.concatenate([*starts, borders[-1:]])
-        words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+        words = pa.StringArray.from_buffers(len(starts) - 1, *map(pa.py_buffer, (starts, data)))
         words = words.dictionary_encode()
         encoded, first_words = self._encode_words(words.dictionary), starts.searchsorted(borders)
         for part in parts:
@@ -70,21 +70,27 @@ class Tokenizer:
             yield lists.values.to_numpy(), np.diff(lists.offsets.to_numpy()[firsts - firsts[0]])
 
     def _word_starts(self, data: np.ndarray, borders: np.ndarray) -> np.ndarray:
-        """Where a text begins, or a space before a word. No token reaches across either."""
+        """The places that no token reaches across, and on whose far side none depends.
+
+        These are a text's start, a space or line feed before a word, and a word's closing mark.
+        """
         stretch = data[borders[0] : borders[-1]]
         begins = np.zeros(len(stretch) + 1, bool)
-        spaces = np.flatnonzero(stretch[:-1] == ord(" "))
-        begins[spaces] = self._word_openers[stretch[spaces + 1]]
+        gaps = np.flatnonzero(_is_gap(stretch[:-1]))
+        begins[gaps] = self._word_openers[stretch[gaps + 1]]
         inner = borders - borders[0]
         begins[inner - 1] = False
         begins[inner] = True
+        marks = np.flatnonzero(((stretch[1:] == ord(".")) | (stretch[1:] == ord(","))) & begins[2:])
+        before = stretch[marks] | 0x20
+        begins[marks[(before >= ord("a")) & (before <= ord("z"))] + 1] = True
         return (np.flatnonzero(begins[:-1]) + borders[0]).astype(np.int32)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each word. Those with a leading space are run together to save calls."""
+        """The ids of each word. Those with a leading gap are run together to save calls."""
         borders, data = _buffers(words)
         sizes, second = np.diff(borders), data.take(borders[:-1] + 1, mode="clip")
-        spaced = (sizes > 1) & (data[borders[:-1]] == ord(" ")) & self._word_openers[second]
+        spaced = (sizes > 1) & _is_gap(data[borders[:-1]]) & self._word_openers[second]
         ids = [np.empty(0, np.uint32), *self._each(words.filter(~spaced))]
         borders, data = _buffers(words.filter(spaced))
         for part in slices(sizes[spaced], BYTES_PER_CALL):
@@ -113,7 +119,7 @@ class Tokenizer:
 
     @cached_property
     def _word_openers(self) -> np.ndarray | None:
-        """Per byte, whether a space before it surely begins a piece of the tokenizer's split.
+        """Per byte, whether a gap before it surely begins a piece of the tokenizer's split.
 
         None for any tokenizer but a plain byte-level one; texts are then encoded one by one.
         """
@@ -146,6 +152,10 @@ def token_count(text: ColumnOrName, tokenizer: Tokenizer) -> Column:
     return count(text_or_empty(text))
 
 
+def _is_gap(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) | (data == ord("\n"))
+
+
 def _buffers(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """Where each text begins and the last one ends, and the bytes that these offsets refer to."""
     if not len(texts):
