@@ -48,7 +48,8 @@ def code_arrays(ids: np.ndarray) -> dict[str, np.ndarray]:
             coarse = before[::WORDS_PER_SUPERBLOCK]
             fine = before - np.repeat(coarse, WORDS_PER_SUPERBLOCK)[: len(before)]
             arrays[f"marks{level}"] = marks
-            arrays[f"coarse_ranks{level}"], arrays[f"fine_ranks{level}"] = coarse, fine.astype("<u2")
+            arrays[f"coarse_ranks{level}"] = coarse
+            arrays[f"fine_ranks{level}"] = fine.astype("<u2")
             ids = ids.compress(continues) >> width
     return arrays
 
@@ -84,7 +85,8 @@ class AddressableCodes:
             if level < len(self.widths) - 1:
                 octets = self._arrays[f"marks{level}"].view(np.uint8)
                 continues = (octets[positions >> 3] >> (positions & 7) & 1).astype(bool)
-                unfinished, positions = unfinished[continues], self._rank(level, positions[continues])
+                unfinished = unfinished[continues]
+                positions = self._rank(level, positions[continues])
             shift += width
         return ids
 

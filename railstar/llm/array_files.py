@@ -8,7 +8,6 @@ header and every array are padded to a multiple of 8 bytes.
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Mapping
 
@@ -16,12 +15,14 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
+from railstar.sources.raw_files import locate
+
 MAGIC = b"RSARRAY1"
 
 
 def write_arrays(path: str, arrays: Mapping[str, np.ndarray]) -> None:
     """Write a file that appears whole or not at all, so a task may be retried or run twice."""
-    system, target = _locate(path)
+    system, target = locate(path)
     folder = target.rpartition("/")[0]
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
     header = json.dumps([(name, a.dtype.str, len(a)) for name, a in arrays.items()]).encode()
@@ -36,7 +37,7 @@ def write_arrays(path: str, arrays: Mapping[str, np.ndarray]) -> None:
 
 def map_arrays(path: str) -> dict[str, np.ndarray]:
     """The arrays of a file: mapped if it is on a mounted file system, and fetched otherwise."""
-    system, source = _locate(path)
+    system, source = locate(path)
     mounted = isinstance(system, fs.LocalFileSystem)
     with pa.memory_map(source) if mounted else system.open_input_file(source) as file:
         content = file.read_buffer()
@@ -48,9 +49,3 @@ def map_arrays(path: str) -> dict[str, np.ndarray]:
         arrays[name] = np.frombuffer(content, kind, length, offset)
         offset += arrays[name].nbytes
     return arrays
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith(("/", "file:")):
-        return fs.LocalFileSystem(), re.sub("^file:/+", "/", path)
-    return fs.FileSystem.from_uri(path)

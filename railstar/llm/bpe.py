@@ -164,7 +164,7 @@ def encode_texts(
 
     def encode(texts: list[str]) -> list[tuple]:
         encodings = map(codec.encode, texts)
-        return [(np.array(ids, np.int32), codec.decode(ids) if decode else None) for ids in encodings]
+        return [(np.int32(ids), codec.decode(ids) if decode else None) for ids in encodings]
 
     coded = map_texts("text", encode, "struct<token_ids: array<int>, decoded: binary>")
     rows = compute(set_aside(docs, text=text_column), coded=coded)

@@ -71,7 +71,8 @@ def near_duplicate_groups(
         roots = smallest_reachable(links, save)
         unsettled = save(sets.join(_in_mixed_buckets(followers, roots, save), "node"))
         if not unsettled.isEmpty():
-            more = save(_verified(_pairs_across(unsettled, similarity, save), unsettled, similarity))
+            proposed = _pairs_across(unsettled, similarity, save)
+            more = save(_verified(proposed, unsettled, similarity))
             roots = roots if more.isEmpty() else smallest_reachable(roots.union(more), save)
 
         groups = _with_group(distinct, roots).select("digest", "group")
@@ -117,7 +118,7 @@ def _followers(distinct: DataFrame, save: Save) -> DataFrame:
     postings = distinct.select("node", F.explode("buckets").alias("bucket"))
     shared = save(postings.groupBy("bucket").count().where("count > 1"))
     company = F.sum("count").over(Window.partitionBy("node"))
-    members = save(postings.join(shared, "bucket").select("bucket", "node", company.alias("company")))
+    members = save(postings.join(shared, "bucket").withColumn("company", company).drop("count"))
     central = F.min_by("node", F.struct(-F.col("company"), "node"))
     leaders = save(members.groupBy("bucket").agg(central.alias("leader")))
     return members.join(leaders, "bucket").where("node != leader").drop("company")
@@ -180,13 +181,14 @@ def _pairs_across(sets: DataFrame, similarity: Fraction, save: Save) -> DataFram
     )
     crossing = save(_in_several_groups(tokens, "shingle"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-    ranked = tokens.join(crossing, "shingle").withColumn("left", F.row_number().over(commonest_first))
+    position = F.row_number().over(commonest_first)
+    ranked = tokens.join(crossing, "shingle").withColumn("left", position)
     left, size = F.col("left"), F.col("size")
     prefixes = save(ranked.where(_is_enough(left, size + left, similarity)).drop("count"))
 
     # The smaller set of a pair needs more left, as its partner is at least as large as itself.
     smaller = prefixes.where(_is_enough(left, 2 * size, similarity))
-    smaller = smaller.withColumnsRenamed({c: f"other_{c}" for c in ("node", "group", "size", "left")})
+    smaller = smaller.toDF(*(c if c == "shingle" else f"other_{c}" for c in smaller.columns))
     other_left, other_size = F.col("other_left"), F.col("other_size")
     possible = (other_size <= size) & _is_enough(
         F.least(left, other_left), size + other_size, similarity

@@ -99,7 +99,7 @@ def assemble_sequences(
     placed = placements.dropna(subset="sequence_id")
     per_document = placed.groupBy("doc_id").agg(F.collect_list(spots).alias("spots"))
     cut = F.transform(
-        "spots", lambda spot: spot.withField("ids", F.slice("ids", spot.doc_offset + 1, spot.n_tokens))
+        "spots", lambda at: at.withField("ids", F.slice("ids", at.doc_offset + 1, at.n_tokens))
     )
     pieces = pick(docs, doc_id=id_column, ids=ids_column).join(per_document, "doc_id")
     sequences = (

@@ -137,4 +137,4 @@ def _labelled(text: str, spans: list[dict] | None, example: int) -> Iterator[dic
     truth = {Span(span["kind"], span["start"], span["end"]) for span in spans or () if span}
     proposed = list(candidates(text))
     for span, row in zip(proposed, _feature_rows(text, proposed)):
-        yield {"example": example, "kind": span.kind, "features": bytes(row), "label": span in truth}
+        yield dict(example=example, kind=span.kind, features=bytes(row), label=span in truth)

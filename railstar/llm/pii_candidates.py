@@ -151,7 +151,7 @@ def _numeric_candidates(text: str) -> Iterator[Span]:
                     yield Span(kind, start - opened, end)
             if groups == 3 and 6 <= digits <= 8:
                 yield Span("birth_date", start, end)
-            if groups == 4 and digits <= 12 and end - start - digits == 3 == text.count(".", start, end):
+            if groups == 4 and digits <= 12 and _DIGITS.sub("", text[start:end]) == "...":
                 yield Span("ip", start, end)
 
 

@@ -22,16 +22,18 @@ PHONES = ("(%##) %##-####", "%##-%##-####", "%##.%##.####", "+1 (%##) %##-####",
 PHONES += ("+%# ## #### ####", "+%# ### #######", "0% ## ## ## ##", "0%# #### ####")
 CARDS = ("4##############", "5### #### #### ###", "4###-####-####-###", "37## ###### ####")
 CARDS += ("4###########", "6###.####.####.###", "5##############", "4### #### #### ###")
-ACCOUNTS = ("DE##################", "GB^^^^##############", "ES####################", "NL^^^^##########")
+ACCOUNTS = ("DE" + "#" * 18, "GB^^^^" + "#" * 14, "ES" + "#" * 20, "NL^^^^" + "#" * 10)
 
 # Formats that are personal only after a word that says so.
 AMBIGUOUS = {
     "phone": ("%##%######", "%## %## ####", "%##-####", "0%## #######"),
     "national_id": ("1########", "4########", "5## ## ####"),
 }
-HARMLESS = ("#.#.#", "#.##.####", "%##.###.###", "## ### ###", "####-####", "19##-20##", "1#########")
+HARMLESS = ("#.#.#", "#.##.####", "%##.###.###", "## ### ###", "####-####")
+HARMLESS += ("19##-20##", "1#########")
 HARMLESS += ("978-#-###-#####-#", "## ## ## ## ## ##", "### #### ## # ###", "##:##:##", "#########")
-HARMLESS += ("9%#.###.%##.#", "#.#.#.#.#.#", "#.######## ##.#####", "^^## #### #### #### ##", "#######")
+HARMLESS += ("9%#.###.%##.#", "#.#.#.#.#.#", "#.######## ##.#####")
+HARMLESS += ("^^## #### #### #### ##", "#######")
 HARMLESS += ("lib@#.#.#", "## @ ##.##", "19## 19## 20## 20##", "std::vector", " :: ", "%##%######")
 
 EXAMPLES_PER_TASK = 1000

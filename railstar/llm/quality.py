@@ -181,7 +181,7 @@ def assess_quality(
 
 
 def jensen_shannon(counts: Column, total: Column, shares: Column) -> Column:
-    """The divergence in bits between ``counts`` out of ``total`` and ``shares``: distance squared."""
+    """The divergence (distance squared) of ``counts`` out of ``total`` from ``shares``, in bits."""
 
     def term(count: Column, expected: Column) -> Column:
         seen = count / total
@@ -203,7 +203,8 @@ def _exceeds(divergence: Column, max_distance: float, bins: Column, draws: Colum
 
 def _words() -> Column:
     """The matches of ``WORD``, found several times faster without a regular expression."""
-    spaced = reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit(" ")), BLANKS[1:], "text")
+    others = map(F.lit, BLANKS.replace(" ", ""))
+    spaced = reduce(lambda text, blank: F.replace(text, blank, F.lit(" ")), others, "text")
     return F.array_remove(F.split(spaced, " "), "")
 
 
@@ -274,7 +275,7 @@ def _with_nearest(rows: DataFrame, references: Sequence[Reference]) -> DataFrame
     vocabulary = sorted({word for one in references for word in one.common_words})
     rows = _with_word_counts(rows, F.filter("words", lambda word: word.isin(vocabulary)))
     known = F.from_json(F.lit(json.dumps([asdict(one) for one in references])), REFERENCES_TYPE)
-    total = F.size("words")
+    total, classes = F.size("words"), F.col("classes")
 
     def uses(word: Column) -> Column:
         return F.coalesce(F.try_element_at("word_counts", word), F.lit(0))
@@ -283,7 +284,7 @@ def _with_nearest(rows: DataFrame, references: Sequence[Reference]) -> DataFrame
         others = F.aggregate(common, total, lambda rest, count: rest - count)
         histogram = F.concat(common, F.array(others))
         return F.struct(
-            jensen_shannon(F.col("classes"), F.col("chars"), reference.characters).alias("characters"),
+            jensen_shannon(classes, F.col("chars"), reference.characters).alias("characters"),
             jensen_shannon(histogram, total, reference.words).alias("words"),
             F.size(reference.words).alias("bins"),
             reference.language.alias("language"),
@@ -330,4 +331,5 @@ def _with_repeated_words(rows: DataFrame) -> DataFrame:
     rows = compute(rows, windows=F.sort_array(F.transform("words", packed)))
     suspects = F.transform(among_neighbours("windows", same_hash), spelled_out)
     rows = compute(rows, suspects=F.sort_array(suspects))
-    return compute(rows, repeated_words=F.size(among_neighbours("suspects", same_text)).cast("long"))
+    covered = among_neighbours("suspects", same_text)
+    return compute(rows, repeated_words=F.size(covered).cast("long"))

@@ -1,6 +1,6 @@
 """Ready-made jobs: each operator over a whole table of a corpus folder, with compact results.
 
-The folder holds ``documents`` (doc_id, text, lang), ``embeddings`` (vec_id, embedding) and ``pages``
+A folder holds ``documents`` (doc_id, text, lang), ``embeddings`` (vec_id, embedding) and ``pages``
 (page_id, url) as Parquet. Vocabularies are read from ``tokenizer_dir``, by default the folder that
 the environment variable ``TOKENIZER_DIR`` names.
 """
@@ -82,7 +82,9 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess_quality(docs, fit_references(docs)).drop("text", "lang")
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes they decode to."""
     codec = BytePairCodec.from_rank_file(vocabulary_path(MULTILINGUAL_RANKS, tokenizer_dir))
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
@@ -109,7 +111,7 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_corpus(spark, data_dir, "pages").select("page_id", "url")
     policy = inline_rows(spark, URL_POLICY, "rule string, verdict string")
     blocklist = hosts_named_with(pages, BLOCKED_WORDS).withColumn("verdict", F.lit("block"))
-    rules = policy.withColumn("priority", F.lit(1)).union(blocklist.withColumn("priority", F.lit(0)))
+    rules = policy.selectExpr("*", "1 AS priority").union(blocklist.selectExpr("*", "0"))
     return judge_urls(pages, build_url_index(rules)).select(
         "page_id",
         "host",

@@ -58,7 +58,7 @@ WITH {_WORDS}, repeats AS (
     FROM (
         SELECT doc_id, start
         FROM (SELECT doc_id, words, unnest(generate_series(1, len(words) - 2)) AS start FROM words)
-        QUALIFY count(*) OVER (PARTITION BY doc_id, words[start], words[start + 1], words[start + 2]) > 1
+        QUALIFY count(*) OVER (PARTITION BY doc_id, words[start:start + 2]) > 1
     ), range(3) steps (step)
     GROUP BY doc_id
 ), lined AS (

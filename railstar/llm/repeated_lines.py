@@ -34,7 +34,7 @@ class RunLength:
 
     @property
     def reach(self) -> int:
-        """Runs of this many lines overlap along any longer one, and so cover its blank lines too."""
+        """Runs of this many lines overlap along a longer one, so they cover its blank lines too."""
         return max(self.lines, 2)
 
     def runs_from(self, first: Column) -> Column:

@@ -208,7 +208,8 @@ def _search_block(rows: pa.Table, queries: pa.Table, k: int, skip_own_id: bool)
         vectors = _matrix(queries["vector"])
         block = Block(rows, vectors.shape[1])
         vectors = _widened(vectors, block.vectors.shape[1])
-        for query_id, *query in zip(queries["id"].to_numpy(), vectors, _matrix(queries["distances"])):
+        distances = _matrix(queries["distances"])
+        for query_id, *query in zip(queries["id"].to_numpy(), vectors, distances):
             ids, scores = block.best(*query, k, query_id if skip_own_id else None)
             found.append(np.stack([np.full_like(ids, query_id), ids, scores]))
     return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])

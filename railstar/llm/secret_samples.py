@@ -84,7 +84,8 @@ def _key(draw: random.Random) -> str:
 def _identifier(draw: random.Random, corpus_words: Sequence[str]) -> str:
     parts = draw.choices(draw.choice([PROGRAM_WORDS, corpus_words]), k=draw.randint(1, 4))
     if draw.random() < 0.25:
-        number = draw.choice([draw.randrange(100), f"v{draw.randrange(10)}", draw.randint(1990, 2035)])
+        version, year = f"v{draw.randrange(10)}", draw.randint(1990, 2035)
+        number = draw.choice([draw.randrange(100), version, year])
         parts.insert(draw.randint(1, len(parts)), str(number))
     case = draw.choice([str.lower, str.lower, str.capitalize, str.upper])
     return draw.choice(["", "", "", "_", "_", "-", "/"]).join(map(case, parts))

@@ -58,7 +58,7 @@ def train_randomness_model(
     """Fit both second-order chains to all labelled ``samples``.
 
     Spark counts the transitions, and the alphabet bounds the result. Rows with a null are ignored,
-    and foreign characters part a token. A chain without samples takes all classes as equally likely.
+    and foreign characters part a token. Without samples, all classes are equally likely.
     """
     runs = F.regexp_extract_all("token", F.lit(f"{TOKEN_CHARACTER}+"), 0)
     rows = pick(samples, token=token_column, label=label_column).dropna()

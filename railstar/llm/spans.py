@@ -42,12 +42,12 @@ def coverage(text: str, spans: Sequence[Span]) -> bytearray:
 
 
 def mark_spans(docs: DataFrame, find: Callable[[str], list[Span]], text_column: str) -> DataFrame:
-    """Add ``spans``, by start and otherwise as found, and ``redacted_text``. Nothing is shuffled."""
+    """Add ``spans``, by start and otherwise as found, and ``redacted_text``, without a shuffle."""
 
     def scan(texts: list[str]) -> list[tuple]:
         found = (sorted(find(text), key=lambda span: span.start) for text in texts)
         # A text without findings isn't sent back to Spark, which still has it.
-        return [(spans, redact(text, spans) if spans else None) for text, spans in zip(texts, found)]
+        return [(hits, redact(text, hits) if hits else None) for text, hits in zip(texts, found)]
 
     scanned = map_texts("text", scan, f"struct<spans: {SPANS_TYPE}, redacted: string>")
     rows = compute(set_aside(docs, text=text_column), scan=scanned)

@@ -56,7 +56,7 @@ def write_token_store(
         for number, (doc_ids, ids, counts) in enumerate(shards):
             name = f"{TaskContext.get().partitionId():08d}-{number:06d}.tokens"
             _write_shard(f"{folder}/{name}", doc_ids, ids, counts)
-            yield pa.record_batch({"shard": [name], "documents": [len(counts)], "tokens": [len(ids)]})
+            yield pa.record_batch(dict(shard=[name], documents=[len(counts)], tokens=[len(ids)]))
 
     # Texts are sorted before they are encoded: they are smaller than their ids, and the sample
     # that finds the ranges then costs no encoding.

@@ -55,7 +55,9 @@ def url_path(url: ColumnOrName) -> Column:
     return F.regexp_extract(text_or_empty(url), HOST_AND_PATH, 2)
 
 
-def hosts_named_with(pages: DataFrame, words: Iterable[str], *, url_column: str = "url") -> DataFrame:
+def hosts_named_with(
+    pages: DataFrame, words: Iterable[str], *, url_column: str = "url"
+) -> DataFrame:
     """A blocklist from a crawl: as ``rule``, each domain with one of ``words`` in its name.
 
     The name is a label with at least one more after it, and the word must be a whole part of it.
@@ -132,7 +134,8 @@ def judge_urls(
 
     def rule_keys(host: Column) -> Column:
         lengths = F.filter(F.from_json(host.value, "array<int>"), lambda n: n <= F.length("path"))
-        return F.transform(lengths, lambda n: F.concat(F.substr(host.key, F.lit(2)), F.left("path", n)))
+        name = F.substr(host.key, F.lit(len(HOST_MARK) + 1))
+        return F.transform(lengths, lambda length: F.concat(name, F.left("path", length)))
 
     def strength(rule: Column) -> Column:
         decision = F.from_json(rule.value, "priority int, verdict string")
@@ -188,7 +191,7 @@ def _probe_by_shuffle(index: UrlIndex) -> Probe:
                 if shard in paths:
                     opened = opened if shard in opened else {shard: DigestArray(paths[shard])}
                     found = opened[shard].find([row["key"] for row in wanted])
-                    columns = [pa.array(list(part), pa.string()) for part in (found, found.values())]
+                    columns = [pa.array(list(c), pa.string()) for c in (found, found.values())]
                     yield pa.record_batch(columns, ["key", "value"])
 
     def probe(rows: DataFrame, name: str) -> DataFrame:

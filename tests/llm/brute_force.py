@@ -15,7 +15,9 @@ from railstar.llm.queries import MULTILINGUAL_RANKS, TRAINING_TOKENIZER, vocabul
 
 
 def rank_encoder(ranks):
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 

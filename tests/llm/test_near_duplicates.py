@@ -68,7 +68,7 @@ def test_groups_equal_those_of_all_pairs(spark, threshold):
 def test_large_groups_and_common_passages_cost_few_comparisons_per_document(spark, monkeypatch):
     compared, verify = [], near_duplicates._verified
     monkeypatch.setattr(
-        near_duplicates, "_verified", lambda *given: compared.append(given[0].count()) or verify(*given)
+        near_duplicates, "_verified", lambda *a: compared.append(a[0].count()) or verify(*a)
     )
     base, passage = prose(1, 150), prose(2, 100)
     texts = [edited(base, seed % 4, seed) for seed in range(1500)]

@@ -17,7 +17,8 @@ from tests.support import plan_of, rows_of
 
 # The credentials and personal data in these texts are made up for the test.
 SENSITIVE_TEXTS = [
-    "😀 PassWord = 'abcdefghijkl' token:short API_KEY\":\"0123456789abcdef0123\" ſecret=abcdefghijklm",
+    "😀 PassWord = 'abcdefghijkl' token:short API_KEY\":\"0123456789abcdef0123\"",
+    "ſecret=abcdefghijklm",
     "AKIA0123456789ABCD AKIA0123456789ABC secret=token=abcdefghijklmnop 0123456789abcde",
     "é a@b.example@c.example a@nodot 1.2.3.4.5.6.7.8 256.1.1.1 0001.2.3.255 1.2.3.4@x.example",
     "4111 1111 1111 1111, 4111-1111-1111-1112 and +1 (202) 555-0100 or +12 345, +4111111111111111",
@@ -26,7 +27,7 @@ URLS = [
     *(None, "", "no scheme.org/", "://", "http://org", "http://org/", "x://EXAMPLE.org/es/a?b#c"),
     *("http://notexample.org/es/", "http://a.b.example.org/en/12", "http://example.org/EN/1"),
     *("http://a.com/de/?u=http://b.org/", "http://a.com?x/de/", "http://example.org:80/es/"),
-    *("http://m.casino-x.example.com/en/", "http://casino-x.example.com/fr/", "http://ÄRGER.com/de/"),
+    *("http://m.casino-x.example.com/en/", "http://casino-x.example.com/fr/", "http://Ä.com/de/"),
     *("http://roads.example.net/", "http://ads.example.net", "http://a.com/de", "http://a.com/de/"),
 ]
 
@@ -156,7 +157,7 @@ def check(spark, job, folder):
 
 @pytest.fixture(scope="module")
 def corpus_checks(spark, request):
-    """The selected cases, running several at a time because each mostly waits for tiny Spark jobs."""
+    """The selected cases, running several at a time as each mostly waits for tiny Spark jobs."""
 
     def start(pool, job, tables):
         return pool.submit(check, spark, job, request.getfixturevalue(f"{tables}_corpus"))

@@ -49,7 +49,7 @@ def test_null_and_repeated_ids(spark):
 def test_a_very_long_copy_goes_whole_and_no_step_runs_python(spark, monkeypatch):
     plans, store = [], workspace.materialize
     monkeypatch.setattr(
-        workspace, "materialize", lambda rows, path: plans.append(plan_of(rows)) or store(rows, path)
+        workspace, "materialize", lambda *given: plans.append(plan_of(given[0])) or store(*given)
     )
     long = "\n".join(f"line {number}" for number in range(60_000))
     cut = remove_repeated_runs(documents(spark, [long, f"first\n{long}\nlast"]))

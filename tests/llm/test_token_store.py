@@ -61,7 +61,7 @@ def test_small_ids_take_little_room():
     assert sum(array.nbytes for array in arrays.values()) < len(ids) * 1.1
 
 
-def test_a_store_of_many_shards_keeps_the_order_and_serves_single_tokens(spark, tokenizer, tmp_path):
+def test_a_store_of_many_shards_keeps_order_and_serves_single_tokens(spark, tokenizer, tmp_path):
     rows = [(None, "no id"), (-4, None), (-2, ""), (-1, "twice"), (-1, "twice")]
     rows += [(n, prose(n, 100_000 if n == 30 else 20)) for n in range(80)]
     docs, path = with_clashing_columns(documents(spark, rows[::-1])), f"{tmp_path}/a store"
