@@ -30,8 +30,8 @@ def scd1_merge(
 ) -> DataFrame:
     """Upsert ``source``, which has one row per key, into ``target``. Nothing is deleted.
 
-    The result has the keys, then the attributes, then the surrogate key. It takes one full outer
-    join, whatever the options. As elsewhere in Spark, the case of column names doesn't matter.
+    The result has the keys, then the attributes, then the surrogate key. Rows with whole keys meet
+    in one full outer join. As elsewhere in Spark, the case of column names doesn't matter.
 
     Args:
         target: The dimension so far, or None on the first load.
@@ -104,19 +104,22 @@ def pair_by_key(
         parts = (f"{quoted(key)} AS {name}_{number}" for number, key in enumerate(keys))
         return rows.selectExpr(*parts, f"struct(*) AS {name}")
 
-    def joined(matchable: DataFrame, equals: str) -> DataFrame:
+    def joined(olds: DataFrame, news: DataFrame, equals: str, how: str) -> DataFrame:
         on = " AND ".join(f"old_{number} {equals} new_{number}" for number in range(len(keys)))
-        pairs = side(matchable, "old").join(side(new, "new"), F.expr(on), "full")
-        return pairs.select("old", "new")
+        return side(olds, "old").join(side(news, "new"), F.expr(on), how).select("old", "new")
 
+    # Rows with a null in their key pile up on the old side. They stay out of the full join, in
+    # which they would all meet in one task that Spark can't split.
+    keyless = F.expr(" OR ".join(f"{quoted(key)} IS NULL" for key in keys))
+    keyed, piled = old.where(~keyless), old.where(keyless)
     if match_null_keys:
-        return joined(old, "<=>")
-    # Rows that nothing can match pile up on the old side. They skip the shuffle, in which they
-    # would all meet in one task.
-    keyless = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
-    unmatchable = old.where(keyless).selectExpr("struct(*) AS old")
-    matched = joined(old.where(f"NOT ({keyless})"), "=")
-    return matched.unionByName(unmatchable, allowMissingColumns=True)
+        piled_keys = piled.select(*map(quoted, keys)).distinct()
+        further = joined(piled_keys, new.where(keyless), "<=>", "right").where("old IS NULL")
+        rest = joined(piled, new.where(keyless), "<=>", "left")
+        rest = rest.unionByName(further.drop("old"), allowMissingColumns=True)
+        return joined(keyed, new.where(~keyless), "=", "full").union(rest)
+    rest = piled.selectExpr("struct(*) AS old")
+    return joined(keyed, new, "=", "full").unionByName(rest, allowMissingColumns=True)
 
 
 def _attributes(rows: DataFrame, keys: Sequence[str], surrogate_key: str | None) -> list[str]:

@@ -100,3 +100,14 @@ def test_a_day_is_streamed_file_by_file_and_then_completed(warehouse, zone, tmp_
         warehouse.spark.read.parquet(str(tmp_path / "report")),
         [(day(0), "A", 2, 1), (day(0), "B", 1, 0), (day(1), "A", 1, 0), (day(1), "B", 1, 0)],
     )
+
+
+def test_tidying_bronze_merges_late_files_and_reloads_nothing(warehouse, zone, capsys):
+    for when, time in [(day(0), "00/04"), (day(5), "00/04"), (day(5), "09/00")]:
+        land_feed(zone, when, schedule_line(schedule(time, [])), at=time)
+        call(warehouse, "run", "--landing", zone.root, "--table", "schedule", str(when))
+    call(warehouse, "tidy-bronze", "--keep-days", "3")
+    assert "schedule: 1 dates expired, 1 compacted" in capsys.readouterr().out
+    call(warehouse, "stream", "--landing", zone.root)
+    assert_rows(warehouse.schedule.rows().select("cif_train_uid"), [("00/04",), ("09/00",)])
+    assert len(warehouse.schedule.rows().inputFiles()) == 1
