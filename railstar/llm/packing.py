@@ -63,12 +63,15 @@ def pack_documents(
     rows = pick(docs, doc_id=id_column, length=length_column).select(
         F.col("doc_id").cast("long"), F.greatest("length", F.lit(0)).cast("long").alias("length")
     )
-    # Repeated rows are counted and then numbered, so that they too spread over all pools.
-    rows = materialize(rows.groupBy("doc_id", "length").count())
     length, zero = F.col("length"), F.lit(0).cast("long")
-    cuts = F.sequence(zero, F.greatest(length - 1, zero), F.lit(longest).cast("long"))
+    # Repeated rows are counted and then numbered, a block at a time, so that they too spread.
+    blocks = F.explode(F.sequence(zero, F.col("count") - 1, zero + pieces_per_pool))
+    counted = rows.groupBy("doc_id", "length").count().withColumn("first_copy", blocks)
+    rows = materialize(counted.repartition("doc_id", "length", "first_copy"))
+    last_copy = F.least("count", F.col("first_copy") + pieces_per_pool) - 1
+    cuts = F.sequence(zero, F.greatest(length - 1, zero), zero + longest)
     pieces = (
-        rows.withColumn("copy", F.explode(F.sequence(zero, F.col("count") - 1)))
+        rows.withColumn("copy", F.explode(F.sequence("first_copy", last_copy)))
         .withColumn("doc_offset", F.explode(cuts))
         .withColumn("n_tokens", F.least(length - F.col("doc_offset"), F.lit(longest)))
     )

@@ -58,7 +58,8 @@ def build_pivot_table(
 
     The pivots are chosen among ``sample_rows`` vectors; they affect speed, never results. A row
     takes no part if its id, its vector or a component is null. Of rows that share an id, the one
-    with the greatest vector counts. Short and empty vectors are padded with zeros.
+    with the greatest vector counts. Short and empty vectors are padded with zeros, and other
+    columns are ignored.
     """
     with intermediate_results(vectors.sparkSession) as save:
         rows = save(_usable(vectors, id_column, vector_column))

@@ -59,9 +59,11 @@ def write_token_store(
             yield pa.record_batch(dict(shard=[name], documents=[len(counts)], tokens=[len(ids)]))
 
     # Texts are sorted before they are encoded: they are smaller than their ids, and the sample
-    # that finds the ranges then costs no encoding.
+    # that finds the ranges then costs no encoding. Their origin lets repeated rows be parted.
     rows = pick(docs, id=id_column, text=text_column).withColumn("id", F.col("id").cast("long"))
-    rows = rows.orderBy("id", F.xxhash64("text")).select("id", text_or_empty("text").alias("text"))
+    rows = rows.withColumn("origin", F.spark_partition_id())
+    rows = rows.orderBy("id", F.xxhash64("text"), "origin")
+    rows = rows.select("id", text_or_empty("text").alias("text"))
     with intermediate_results(spark) as save:
         shards = save(rows.mapInArrow(write, "shard string, documents long, tokens long"))
         so_far = F.sum("tokens").over(Window.orderBy("shard"))

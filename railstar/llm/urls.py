@@ -128,8 +128,11 @@ def judge_urls(
     probe = _probe_in_place(index, pages) if index.shards == 1 else _probe_by_shuffle(index)
     rows = compute(set_aside(pages, url=url_column), host=url_host("url"), path=url_path("url"))
 
-    domains = (F.substring_index("host", ".", -depth) for depth in range(1, index.labels + 1))
-    host_keys = F.array_distinct(F.array(*(F.concat(F.lit(HOST_MARK), one) for one in domains)))
+    rows = compute(rows, labels=F.split(F.substring_index("host", ".", -index.labels), r"\."))
+    host_keys = F.transform(
+        F.sequence(F.lit(1), F.size("labels")),
+        lambda n: F.concat(F.lit(HOST_MARK), F.array_join(F.slice("labels", -n, n), ".")),
+    )
     rows = probe(compute(rows, keys=host_keys), "hosts")
 
     def rule_keys(host: Column) -> Column:

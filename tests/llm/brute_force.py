@@ -70,7 +70,8 @@ def without_repeated_runs(texts, min_lines, min_chars):
             if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars):
                 cut.update(range(numbers[0], numbers[-1] + 1))
             seen.add(run)
-        results.append("\n".join(l for n, l in enumerate(lines) if n not in cut) if cut else text)
+        rest = "\n".join(line for number, line in enumerate(lines) if number not in cut)
+        results.append(rest if cut else text)
     return results
 
 

@@ -53,6 +53,12 @@ def test_odd_rows_all_appear(spark):
     )
 
 
+def test_copies_of_one_row_spread_over_all_pools(spark):
+    packed = pack_documents(inline_rows(spark, [(1, 300)] * 1050, LENGTHS), pieces_per_pool=100)
+    sizes = rows_of(packed.select(F.shiftright("sequence_id", 32)))
+    assert sizes.total() == 1050 and len(sizes) == 11 and max(sizes.values()) < 140
+
+
 def test_placements_become_padded_sequences(spark):
     rows = [(1, [1, 2, 3, 4, 5, 6, 7]), (2, [8, 9]), (3, [])]
     docs = inline_rows(spark, rows, "doc_id long, token_ids array<int>")
