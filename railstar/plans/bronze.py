@@ -116,18 +116,22 @@ def feed_job(
         chosen_among = [batch for batch in ledger[-1:] if batch.note["latest_only"]]
         return landed if not_yet_loaded(landed, chosen_among) else []
 
+    def take_in(run: Run, feed: UnpackedFeed, ledger: Sequence[Batch]) -> None:
+        # A file that is still cut short keeps waiting, although nothing readable is new.
+        same_choice = {"files": feed.paths, "latest_only": True}
+        is_old = bool(ledger) and ledger[-1].note == same_choice and not run.is_repeat
+        if feed.paths and not is_old:
+            anew = latest_extraction_only or (replace and (run.is_repeat or not ledger))
+            target.load(feed, run.day, ledger, replace=anew, latest_only=latest_extraction_only)
+
     def load(run: Run) -> Outcome:
         ledger = target.ledger(run.day)
         if paths := zone.feed_files(run.day) if run.is_repeat else waiting(run.day, ledger):
             opening = unpack(zone, paths, skip_truncated=skip_truncated)
             with run.shared((zone, skip_truncated, *paths), opening) as feed:
-                choice = {"files": feed.paths, "latest_only": True}
-                is_as_before = bool(ledger) and ledger[-1].note == choice
-                if feed.paths and (run.is_repeat or not is_as_before):
-                    anew = latest_extraction_only or (replace and (run.is_repeat or not ledger))
-                    options = {"replace": anew, "latest_only": latest_extraction_only}
-                    ledger.append(target.load(feed, run.day, ledger, **options))
-        return Outcome.LOADED if any(batch.added for batch in ledger) else Outcome.SKIPPED
+                take_in(run, feed, ledger)
+        has_rows = any(batch.added for batch in target.ledger(run.day))
+        return Outcome.LOADED if has_rows else Outcome.SKIPPED
 
     def revision(day: date) -> str:
         return str(sum(bool(batch.added or batch.retired) for batch in target.ledger(day)))

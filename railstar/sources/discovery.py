@@ -18,13 +18,14 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from railstar.schemas import FEED_NAME, LOAD_DATE, ORIGIN, SURROGATE_KEY, feed_name
+from railstar.schemas import FEED_NAME, LOAD_DATE, ORIGIN, SURROGATE_KEY, feed_name, renamed
 
 log = logging.getLogger(__name__)
 
 # The warehouse's own columns. A feed field of such a name is stored under another.
 _RESERVED = (*ORIGIN.names, "extracted_at", LOAD_DATE, SURROGATE_KEY)
-_EMPTY_TEXT_VALUE = r'([:,\[])""(?!:)'
+_EMPTY_TEXT = r'""(?<=[:,\[{]"")'
+_STAND_IN = "(empty text)"
 
 
 def discover_layout(records: DataFrame, declared: StructType, stored: StructType) -> StructType:
@@ -40,14 +41,15 @@ def discover_layout(records: DataFrame, declared: StructType, stored: StructType
 
 def _infer(records: DataFrame) -> StructType:
     spark = records.sparkSession
-    # Inference takes empty text for null, and would then drop the field or type it as a number.
-    filled = F.regexp_replace("content", _EMPTY_TEXT_VALUE, '$1"x"')
+    # Inference takes an empty value for null and passes over an empty name.
+    filled = F.regexp_replace("content", _EMPTY_TEXT, f'"{_STAND_IN}"')
     texts = records.where("is_object").select(filled)
     # Only the JVM's reader infers from a column; Python's would need an RDD or files.
     encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
     strings = getattr(texts._jdf, "as")(encoder)
     reader = spark.read.options(dropFieldIfAllNull=True, mode="DROPMALFORMED")
-    return DataFrame(reader._jreader.json(strings), spark).schema
+    seen = DataFrame(reader._jreader.json(strings), spark).schema
+    return renamed(seen, lambda field: ("" if field.name == _STAND_IN else field.name, {}))
 
 
 def _layout(
@@ -83,6 +85,8 @@ def _by_feed_name(kind: DataType | None) -> dict[str, StructField]:
 
 
 def _new_field(name: str, taken: Collection[str]) -> StructField:
-    spellings = (f"{name}_{number}" if number > 1 else name for number in count(1))
-    free = next(spelling for spelling in spellings if spelling and spelling.lower() not in taken)
+    # Names that start with _ are left to Spark and to the operators' working columns.
+    stem = f"feed{name}" if name[:1] in ("", "_") else name
+    spellings = (f"{stem}_{number}" if number > 1 else stem for number in count(1))
+    free = next(spelling for spelling in spellings if spelling.lower() not in taken)
     return StructField(free, StringType(), True, {FEED_NAME: name})

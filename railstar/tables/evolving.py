@@ -25,7 +25,8 @@ class EvolvingTable(PartitionedTable):
 
     So no value is lost and no history is rewritten when a field changes. ``_layouts`` holds each
     schema that batches have used, with the ids of those writes. Parquet readers can't convert
-    types, so a table that has changed one can't be read through a catalog.
+    types, so a table that has changed one can't be read through a catalog. Only ``write_batch`` and
+    ``append_once`` note their layout; other writes are for columns that keep their types.
     """
 
     def stored_schema(self) -> StructType:
@@ -33,16 +34,15 @@ class EvolvingTable(PartitionedTable):
         return reduce(common_type, self._layouts().values(), super().stored_schema())
 
     def _layouts(self) -> dict[str, StructType]:
-        folders = (f"{self.path}/_layouts/{name}" for name in self._layout_files())
+        """Each schema in use, under the folder that lists its writes."""
+        root = f"{self.path}/_layouts"
+        paths = (f"{root}/{name}" for name in files.names(self.spark, root))
         return {
             path.removesuffix(".json"): StructType.fromJson(files.read_json(self.spark, path))
-            for path in folders
+            for path in paths
+            if path.endswith(".json")
         }
 
-    def _layout_files(self) -> list[str]:
-        names = files.names(self.spark, f"{self.path}/_layouts")
-        return [name for name in names if name.endswith(".json")]
-
     def _scan(self, *folders: str) -> DataFrame:
         """One scan for all files of the current types, and one per outdated layout."""
         if not folders:

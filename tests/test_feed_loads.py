@@ -115,6 +115,22 @@ def test_of_two_writers_that_read_the_same_ledger_only_one_commits(warehouse, zo
     assert warehouse.location.rows().count() == 2
 
 
+def test_new_fields_may_have_any_name_and_change_their_type(warehouse, zone):
+    names = ["a.b", "", "x y", "Description", "surrogate_key", "_metadata", "_merge", "old"]
+    train = schedule("T2", [stop("A", "0100")], schedule_date="x", tiploc_code="Z", platform=3)
+    land_day(zone, day(0))
+    first = location_line("A", "Alder", **dict.fromkeys(names, 1))
+    land_feed(zone, day(0), first, schedule_line(train), at="09/00")
+    land_feed(zone, day(1), location_line("B", "Birch", **dict.fromkeys(names, "two")))
+    DailyLoad(warehouse, zone).catch_up(day(0), day(1))
+
+    columns = ["`a.b`", "feed", "x y", "Description_2", "surrogate_key_2", "feed_metadata"]
+    members = warehouse.spark.table(warehouse.database.table_name("dim_location"))
+    found = members.select("description", *columns, "feed_merge", "old")
+    assert_rows(found, [("Alder", *["1"] * 8), ("Birch", *["two"] * 8)])
+    assert warehouse.fact.rows().count() == 5
+
+
 def test_the_audit_has_a_row_for_every_file(zone):
     folder = Path(zone.feed_folder(day(0)), "00/04")
     write_file(folder / "rail_data.gz", HEADER, *LATE_LINES, "", "{cut", END)
