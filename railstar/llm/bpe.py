@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from heapq import heappop, heappush
 from itertools import chain
 from pathlib import Path
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from railstar.llm.batches import map_texts
 from railstar.llm.frames import compute, set_aside, with_results
+from railstar.llm.unicode_16 import find_all
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, the rest, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -130,7 +131,7 @@ class BytePairCodec:
 
     @cached_property
     def _split(self) -> Callable[[str], list[str]]:
-        return regex.compile(self.pattern).findall
+        return partial(find_all, regex.compile(self.pattern))
 
     @cached_property
     def _spellings(self) -> dict[int, bytes]:

@@ -1,12 +1,15 @@
 """The tree encoder against an established encoder, and its monoid laws."""
 
 import pytest
+import regex
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from railstar.llm import bpe
 from railstar.llm.bpe import BytePairCodec, decode_tokens, encode_texts
 from railstar.llm.queries import MULTILINGUAL_RANKS, vocabulary_path
+from railstar.llm.unicode_16 import find_all
 from railstar.sources.inline import inline_rows
 from tests.llm.brute_force import multilingual_encoder, rank_encoder
 from tests.llm.corpora import (
@@ -25,7 +28,7 @@ def codec():
 
 
 @settings(deadline=None, max_examples=300, database=None, derandomize=True)
-@given(text=st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("aeht '\n1.é"))
+@given(text=st.text(st.characters(exclude_categories=["Cs"])) | st.text("aeht '\n1.é"))
 def test_any_text_gets_the_usual_ids_and_comes_back(codec, text):
     ids = codec.encode(text)
     assert ids == multilingual_encoder()(text)
@@ -47,6 +50,26 @@ def test_joining_is_associative_and_exact_for_any_order_of_merges(merges, parts)
     assert codec.encode(whole) == rank_encoder(ranks)(whole)
 
 
+@pytest.mark.parametrize("members", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_in_the_usual_class(members):
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    usual = tiktoken.Encoding("bytes", pat_str=members, mergeable_ranks=ranks, special_tokens={})
+    expected = set(bytes(usual.encode_ordinary(text)).decode())
+    assert not expected.symmetric_difference(find_all(regex.compile(members), text))
+
+
+def test_letters_and_digits_newer_than_the_tokenizer_are_split_like_symbols(codec):
+    for text in ("\u088f's", " 中\U000323b0'll 1\U00011de0't", "a\ua7ce're \u0c5c."):
+        assert codec.encode(text) == multilingual_encoder()(text)
+        assert codec.decode(codec.encode(text)) == text.encode()
+
+
+def test_groups_in_a_split_pattern_lose_no_text(codec):
+    grouped = BytePairCodec(codec.ranks, r"'(s|t)| ?\p{L}+|.")
+    assert grouped.encode("it's so.") == codec.encode("it's so.")
+
+
 def test_very_long_pieces_with_a_memory_that_keeps_filling_up(codec, monkeypatch):
     monkeypatch.setattr(bpe, "MEMO_ENTRIES", 50)
     for text in ("a" * 20_001, " " * 9_999 + "x", "=-" * 5_000, prose(1, 2_000).replace(" ", "")):
