@@ -11,8 +11,6 @@ import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
-from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +24,7 @@ MARKED_CLASSES = {
     "punctuation": r"[\p{P}&&[^#*%&@/\\_]]",
 }
 PLAIN_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+PLAIN_LATIN_1 = "".join(filter(str.islower, map(chr, range(256))))
 MARKUP_SYMBOL = "[#*$%&|<>]"
 
 # Most texts have no digits, yet numbers belong to prose. Up to this share they count as letters.
@@ -189,7 +188,7 @@ def jensen_shannon(counts: Column, total: Column, shares: Column) -> Column:
             F.when(share > 0, share * F.log2(2 * share / (seen + expected))).otherwise(0.0)
             for share in (seen, expected)
         )
-        return sum(parts) / 2
+        return F.when(count == 0, expected).otherwise(sum(parts)) / 2
 
     divergence = F.aggregate(F.zip_with(counts, shares, term), F.lit(0.0), lambda a, b: a + b)
     return F.greatest(divergence, F.lit(0.0))
@@ -202,10 +201,8 @@ def _exceeds(divergence: Column, max_distance: float, bins: Column, draws: Colum
 
 
 def _words() -> Column:
-    """The matches of ``WORD``, found several times faster without a regular expression."""
-    others = map(F.lit, BLANKS.replace(" ", ""))
-    spaced = reduce(lambda text, blank: F.replace(text, blank, F.lit(" ")), others, "text")
-    return F.array_remove(F.split(spaced, " "), "")
+    """The matches of ``WORD``. Splitting finds them several times faster than matching."""
+    return F.array_remove(F.split("text", f"[{BLANKS}]"), "")
 
 
 def _count(text: str, character: str) -> Column:
@@ -219,12 +216,12 @@ def _with_character_classes(rows: DataFrame) -> DataFrame:
     is searched for each class.
     """
     spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" ")))
-    # A class that spells out its characters is matched by table, which a range is not.
-    not_plain_ascii = F.regexp_replace("text", f"[ {ascii_lowercase}]+", "")
+    # A class that spells out characters of Latin-1 is matched by table, which no other is.
+    not_plain_latin = F.regexp_replace("text", f"[ {PLAIN_LATIN_1}]+", "")
     rows = compute(
         rows,
         chars=F.length("text").cast("long"),
-        marked=F.regexp_replace(not_plain_ascii, PLAIN_LETTERS, ""),
+        marked=F.regexp_replace(not_plain_latin, PLAIN_LETTERS, ""),
         spaces=spaces,
     )
     named = {name: _count("marked", pattern) for name, pattern in MARKED_CLASSES.items()}
@@ -238,20 +235,19 @@ def _with_character_classes(rows: DataFrame) -> DataFrame:
     return compute(rows, blanks=blanks, classes=classes)
 
 
-def _with_word_counts(rows: DataFrame, chosen: Column) -> DataFrame:
-    """Add ``word_counts``, a map, from the lengths of equal stretches of the sorted ``chosen``."""
+def _with_stretches(rows: DataFrame, chosen: Column) -> DataFrame:
+    """Add the words ``chosen``, sorted, and the ``ends`` of their stretches of equal ones."""
     rows = compute(rows, chosen=F.sort_array(chosen))
     ends = F.transform(
-        "chosen", lambda word, at: F.when(~F.get("chosen", at + 1).eqNullSafe(word), at + 1)
+        "chosen", lambda word, at: F.when(F.get("chosen", at + 1) == word, 0).otherwise(at + 1)
     )
-    entries = F.transform(
-        "ends",
-        lambda end, at: F.struct(
-            F.get("chosen", end - 1), end - F.coalesce(F.get("ends", at - 1), F.lit(0))
-        ),
-    )
-    rows = compute(rows, ends=F.array_compact(ends))
-    return compute(rows, word_counts=F.map_from_entries(entries))
+    return compute(rows, ends=F.array_remove(ends, 0))
+
+
+def _word_and_uses(end: Column, at: Column) -> list[Column]:
+    """The ``word`` and the number of ``uses`` in the stretch number ``at``."""
+    start = F.coalesce(F.get("ends", at - 1), F.lit(0))
+    return [F.get("chosen", end - 1).alias("word"), (end - start).alias("uses")]
 
 
 def _leading_words(rows: DataFrame, languages: list[str | None], count: int) -> DataFrame:
@@ -259,8 +255,9 @@ def _leading_words(rows: DataFrame, languages: list[str | None], count: int) ->
     wanted = F.col("language").isNull() if None in languages else F.col("language").isin(languages)
     rows = compute(rows.where(wanted), words=_words())
     short = F.filter("words", lambda word: F.length(word) <= LONGEST_COMMON_WORD)
-    rows = _with_word_counts(compute(rows, total=F.size("words")), short)
-    uses = rows.select("language", "total", F.explode("word_counts").alias("word", "uses"))
+    rows = _with_stretches(compute(rows, total=F.size("words")), short)
+    stretches = rows.select("*", F.posexplode("ends").alias("at", "end"))
+    uses = stretches.select("language", "total", *_word_and_uses(F.col("end"), F.col("at")))
     share = F.least(F.col("uses") / F.col("total"), F.lit(LARGEST_SHARE_OF_A_TEXT))
     totals = uses.groupBy("language", "word").agg(
         F.count("*").alias("documents"), F.sum(F.floor(share * 1e6)).alias("millionths")
@@ -273,7 +270,9 @@ def _leading_words(rows: DataFrame, languages: list[str | None], count: int) ->
 def _with_nearest(rows: DataFrame, references: Sequence[Reference]) -> DataFrame:
     """Add ``nearest``: both divergences from the reference for which their sum is least."""
     vocabulary = sorted({word for one in references for word in one.common_words})
-    rows = _with_word_counts(rows, F.filter("words", lambda word: word.isin(vocabulary)))
+    rows = _with_stretches(rows, F.filter("words", lambda word: word.isin(vocabulary)))
+    entries = F.transform("ends", lambda end, at: F.struct(*_word_and_uses(end, at)))
+    rows = compute(rows, word_counts=F.map_from_entries(entries))
     known = F.from_json(F.lit(json.dumps([asdict(one) for one in references])), REFERENCES_TYPE)
     total, classes = F.size("words"), F.col("classes")
 
