@@ -8,12 +8,12 @@ wins.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railstar.llm.boosting import (
@@ -24,6 +24,7 @@ from railstar.llm.boosting import (
     sigmoid,
 )
 from railstar.llm.frames import bounded_sample, pick
+from railstar.llm.model_files import read_model, write_model
 from railstar.llm.pii_candidates import KINDS, candidates, certain_spans, features, may_hold_any
 from railstar.llm.spans import Span, coverage, mark_spans
 from railstar.workspace import intermediate_results
@@ -49,6 +50,20 @@ class PiiModel:
                 if probability >= self.thresholds[span.kind]:
                     yield span._replace(score=float(probability))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file."""
+        trees = {name: values.tolist() for name, values in asdict(self.trees).items()}
+        write_model(spark, path, "personal data model", {**asdict(self), "trees": trees})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PiiModel:
+        """The model that was saved at ``path``."""
+        saved = read_model(spark, path, "personal data model")
+        if tuple(saved["thresholds"]) != KINDS:
+            raise ValueError(f"{path} was trained for other kinds of personal data")
+        trees = BoostedTrees(**{name: np.array(values) for name, values in saved["trees"].items()})
+        return cls(trees, tuple(saved["calibration"]), saved["thresholds"])
+
 
 def train_pii_model(
     examples: DataFrame,

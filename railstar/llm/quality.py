@@ -12,10 +12,11 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railstar.llm.frames import BLANKS, WORD, compute, pick, set_aside, text_or_empty, with_results
+from railstar.llm.model_files import read_model, write_model
 
 # The character classes besides plain letters and white space. What fits none is a symbol.
 MARKED_CLASSES = {
@@ -120,6 +121,16 @@ def fit_references(
     return references
 
 
+def save_references(spark: SparkSession, references: Sequence[Reference], path: str) -> None:
+    """Write ``references`` to a new file, to hold later documents against the same ones."""
+    write_model(spark, path, "language references", [asdict(one) for one in references])
+
+
+def load_references(spark: SparkSession, path: str) -> list[Reference]:
+    """The references that were saved at ``path``."""
+    return [Reference(**one) for one in read_model(spark, path, "language references")]
+
+
 def assess_quality(
     docs: DataFrame,
     references: Sequence[Reference],

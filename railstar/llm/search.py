@@ -15,16 +15,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from railstar import files
 from railstar.functions.columns import ColumnOrName
 from railstar.llm.frames import bounded_sample, pick
-from railstar.workspace import intermediate_results, materialize
+from railstar.llm.model_files import read_model, write_model
+from railstar.workspace import intermediate_results, materialize, new_folder
 
 LARGEST_SCORE = 2**63 - 1
 FIRST_BATCH = 64
+STORED_ROWS = "id long, vector array<long>, distances array<float>"
 
 
 @dataclass(frozen=True)
@@ -59,13 +62,25 @@ def build_pivot_table(
     The pivots are chosen among ``sample_rows`` vectors; they affect speed, never results. A row
     takes no part if its id, its vector or a component is null. Of rows that share an id, the one
     with the greatest vector counts. Short and empty vectors are padded with zeros, and other
-    columns are ignored.
+    columns are ignored. ``path`` must not exist; ``open_pivot_table`` finds the table there again.
     """
-    with intermediate_results(vectors.sparkSession) as save:
+    spark = vectors.sparkSession
+    path = path or new_folder(spark, "pivots")
+    with intermediate_results(spark) as save:
         rows = save(_usable(vectors, id_column, vector_column))
         sample = bounded_sample(rows.select("vector"), sample_rows).toArrow()["vector"]
         chosen = _far_apart(_matrix(sample).astype(np.float64), pivots)
-        return PivotTable(chosen, materialize(_with_distances(rows, chosen), path), rows.count())
+        _with_distances(rows, chosen).write.parquet(path)
+        described = {"pivots": chosen.tolist(), "size": rows.count()}
+    write_model(spark, f"{path}/_pivots.json", "pivot table", described)
+    return open_pivot_table(spark, path)
+
+
+def open_pivot_table(spark: SparkSession, path: str) -> PivotTable:
+    """The table that was built at ``path``. One that was never finished raises an error."""
+    described = read_model(spark, f"{path}/_pivots.json", "pivot table")
+    rows = spark.read.schema(STORED_ROWS).parquet(files.literal(path))
+    return PivotTable(np.array(described["pivots"]), rows, described["size"])
 
 
 def top_k(

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railstar.llm.frames import compute, pick
+from railstar.llm.model_files import read_model, write_model
 from railstar.llm.spans import Span, coverage, mark_spans
 
 # Each kind with its pattern and the least length of its value, which is the pattern's last group.
@@ -51,6 +52,15 @@ class RandomnessModel:
         numbers = np.frombuffer(f"  {token}".encode().translate(SYMBOL_NUMBERS), np.uint8)
         return float(self.log_ratios[numbers[:-2], numbers[1:-1], numbers[2:]].sum(dtype=float))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file."""
+        write_model(spark, path, "randomness model", self.log_ratios.tolist())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RandomnessModel:
+        """The model that was saved at ``path``."""
+        return cls(np.array(read_model(spark, path, "randomness model"), np.float32))
+
 
 def train_randomness_model(
     samples: DataFrame, *, token_column: str = "token", label_column: str = "is_random"

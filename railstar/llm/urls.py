@@ -11,7 +11,6 @@ are judged where they lie. A longer list is cut into shards, and the probes are
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -19,13 +18,14 @@ from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railstar import files
 from railstar.functions.columns import ColumnOrName
 from railstar.llm.digest_array import DigestArray, write_digest_array
 from railstar.llm.frames import compute, pick, set_aside, text_or_empty, with_results
+from railstar.llm.model_files import read_model, write_model
 from railstar.workspace import intermediate_results, materialize, new_folder
 
 VERDICTS = ("allow", "block")
@@ -75,10 +75,11 @@ def build_url_index(
 
     A rule without a slash covers its whole host. Rows without a host or without one of the verdicts
     ``allow`` and ``block`` are ignored, and a null priority is 0. Of rows with the same rule the
-    highest priority counts, and then ``block``.
+    highest priority counts, and then ``block``. An earlier index at ``path`` stays usable for the
+    jobs that have it open; ``open_url_index`` gives the new one as soon as it is complete.
     """
-    spark = rules.sparkSession
-    stem = f"{files.qualified(spark, path or new_folder(spark, 'urls'))}/{uuid.uuid4().hex}"
+    spark, version = rules.sparkSession, files.ascending_name()
+    folder = files.qualified(spark, path or new_folder(spark, "urls"))
     priority = F.col("priority").cast("int") if "priority" in rules.columns else F.lit(0)
     parsed = rules.where(F.col("verdict").isin(*VERDICTS)).select(
         _lower(F.substring_index("rule", "/", 1)).alias("host"),
@@ -90,8 +91,8 @@ def build_url_index(
     def write(entries: pa.Table) -> pa.Table:
         shard = entries["shard"][0].as_py()
         pairs = zip(entries["key"].to_pylist(), entries["value"].to_pylist())
-        write_digest_array(f"{stem}-{shard}.digests", dict(pairs))
-        return pa.table({"shard": [shard], "path": [f"{stem}-{shard}.digests"]})
+        write_digest_array(_shard_path(folder, version, shard), dict(pairs))
+        return pa.table({"shard": [shard]})
 
     with intermediate_results(spark) as save:
         of_rules = parsed.groupBy("host", F.concat("host", "path").alias("key")).agg(
@@ -107,8 +108,18 @@ def build_url_index(
         ).first()
         shards = (size or 0) // max_shard_bytes + 1
         dealt = entries.select("key", "value", _shard_of("key", shards).alias("shard"))
-        written = dealt.groupBy("shard").applyInArrow(write, "shard long, path string").collect()
-    return UrlIndex(dict(written), shards, labels or 1)
+        written = dealt.groupBy("shard").applyInArrow(write, "shard long").collect()
+    described = {"filled": [row.shard for row in written], "shards": shards, "labels": labels or 1}
+    write_model(spark, f"{folder}/versions/{version}", "URL index", described)
+    return _open_version(spark, folder, version)
+
+
+def open_url_index(spark: SparkSession, path: str) -> UrlIndex:
+    """The newest complete index that was built at ``path``."""
+    versions = files.names(spark, f"{path}/versions")
+    if not versions:
+        raise FileNotFoundError(f"{path} holds no URL index")
+    return _open_version(spark, files.qualified(spark, path), versions[-1])
 
 
 def judge_urls(
@@ -213,6 +224,16 @@ def _probe_by_shuffle(index: UrlIndex) -> Probe:
     return probe
 
 
+def _open_version(spark: SparkSession, folder: str, version: str) -> UrlIndex:
+    described = read_model(spark, f"{folder}/versions/{version}", "URL index")
+    paths = {shard: _shard_path(folder, version, shard) for shard in described["filled"]}
+    return UrlIndex(paths, described["shards"], described["labels"])
+
+
+def _shard_path(folder: str, version: str, shard: int) -> str:
+    return f"{folder}/{version}-{shard}.digests"
+
+
 def _shard_of(key: str, shards: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(shards))
 
