@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from railstar import files
@@ -52,11 +52,13 @@ def write_token_store(
     folder = f"{files.qualified(spark, path)}/shards"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
         shards = _gather(_encoded(batches, tokenizer, end_id), tokens_per_shard)
         for number, (doc_ids, ids, counts) in enumerate(shards):
-            name = f"{TaskContext.get().partitionId():08d}-{number:06d}.tokens"
+            name = f"{task:08d}-{number:06d}.tokens"
             _write_shard(f"{folder}/{name}", doc_ids, ids, counts)
-            yield pa.record_batch(dict(shard=[name], documents=[len(counts)], tokens=[len(ids)]))
+            entry = dict(task=task, shard=name, documents=len(counts), tokens=len(ids))
+            yield pa.RecordBatch.from_pylist([entry])
 
     # Texts are sorted before they are encoded: they are smaller than their ids, and the sample
     # that finds the ranges then costs no encoding. Their origin lets repeated rows be parted.
@@ -65,9 +67,8 @@ def write_token_store(
     rows = rows.orderBy("id", F.xxhash64("text"), "origin")
     rows = rows.select("id", text_or_empty("text").alias("text"))
     with intermediate_results(spark) as save:
-        shards = save(rows.mapInArrow(write, "shard string, documents long, tokens long"))
-        so_far = F.sum("tokens").over(Window.orderBy("shard"))
-        shards.withColumn("start", so_far - F.col("tokens")).write.parquet(f"{path}/manifest")
+        shards = rows.mapInArrow(write, "task long, shard string, documents long, tokens long")
+        _with_starts(save(shards)).write.parquet(f"{path}/manifest")
 
 
 def read_token_store(spark: SparkSession, path: str, *, as_bytes: bool = False) -> DataFrame:
@@ -112,6 +113,18 @@ def tokens_at(positions: DataFrame, path: str, *, position_column: str = "positi
     )
 
 
+def _with_starts(shards: DataFrame) -> DataFrame:
+    """Add the tokens before each shard. Only one total per writing task meets in a single place."""
+
+    def before(order: WindowSpec) -> Column:
+        return F.sum("tokens").over(order) - F.col("tokens")
+
+    tasks = shards.groupBy("task").agg(F.sum("tokens").alias("tokens"))
+    tasks = tasks.select("task", before(Window.orderBy("task")).alias("first"))
+    start = F.col("first") + before(Window.partitionBy("task").orderBy("shard"))
+    return shards.join(tasks, "task").select("shard", "documents", "tokens", start.alias("start"))
+
+
 def _manifest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MANIFEST).parquet(files.literal(f"{path}/manifest"))
 
