@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from railstar.llm.bpe import BytePairCodec, encode_texts
 from railstar.llm.near_duplicates import near_duplicate_groups
-from railstar.llm.packing import pack_documents
+from railstar.llm.packing import assemble_sequences, pack_documents
 from railstar.llm.pii import find_personal_data, train_pii_model
 from railstar.llm.pii_examples import made_up_examples
 from railstar.llm.quality import assess_quality, fit_references
@@ -24,7 +24,7 @@ from railstar.llm.search import build_pivot_table, quantize, top_k
 from railstar.llm.secret_samples import labelled_tokens
 from railstar.llm.secret_scan import find_secrets, train_randomness_model
 from railstar.llm.token_store import read_token_store, write_token_store
-from railstar.llm.tokenizing import Tokenizer, token_count
+from railstar.llm.tokenizing import Tokenizer, token_count, token_ids
 from railstar.llm.urls import build_url_index, hosts_named_with, judge_urls
 from railstar.sources.exports import export_path
 from railstar.sources.inline import inline_rows
@@ -32,6 +32,7 @@ from railstar.workspace import new_folder
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
+END_TOKEN = "<|endoftext|>"
 
 # The crawl's own policy, which overrides the blocklist.
 URL_POLICY = (
@@ -136,6 +137,16 @@ def pack_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     return pack_documents(docs.select("doc_id", length.alias("n_tokens")))
 
 
+def fill_sequences(
+    placements: DataFrame, docs: DataFrame, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The sequences that ``pack_texts`` planned for ``docs``, padded with the end token."""
+    tokenizer = Tokenizer.from_file(vocabulary_path(TRAINING_TOKENIZER, tokenizer_dir))
+    end_id = tokenizer.id_of(END_TOKEN)
+    ids = F.array_append(token_ids("text", tokenizer), end_id).alias("token_ids")
+    return assemble_sequences(placements, docs.select("doc_id", ids), pad_id=end_id)
+
+
 def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as a token store, and read back each one's place and checksum."""
     tokenizer = Tokenizer.from_file(vocabulary_path(TRAINING_TOKENIZER, tokenizer_dir))

@@ -49,6 +49,10 @@ class Tokenizer:
             else:
                 yield from self._by_distinct_words(texts[part])
 
+    def id_of(self, token: str) -> int:
+        """The id of one token, such as the end of a text. An unknown one raises ``KeyError``."""
+        return self._library.get_vocab()[token]
+
     def _each(self, texts: pa.Array) -> Iterator[np.ndarray]:
         return (self._ids(text.as_py()) for text in texts)
 
@@ -152,6 +156,19 @@ def token_count(text: ColumnOrName, tokenizer: Tokenizer) -> Column:
     return count(text_or_empty(text))
 
 
+def token_ids(text: ColumnOrName, tokenizer: Tokenizer) -> Column:
+    """The ids of each text, none for a null one."""
+
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for ids, counts in tokenizer.encode(texts):
+                borders = np.append(0, np.cumsum(counts)).astype(np.int32)
+                yield pa.ListArray.from_arrays(borders, ids.astype(np.int32))
+
+    return encode(text_or_empty(text))
+
+
 def _is_gap(data: np.ndarray) -> np.ndarray:
     return (data == ord(" ")) | (data == ord("\n"))
 
