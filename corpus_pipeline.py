@@ -3,22 +3,29 @@
 Each stage takes what the one before it kept. All but the last return the columns they were given,
 with ``n_chars`` following any change of ``text``; further columns pass through whatever their
 names. Each result is stored before the next stage reads it, so a lost executor costs part of one
-stage. No documents give no rows.
+stage, and a run that stopped goes on after its last finished one. No documents give no rows.
+
+    spark-submit corpus_pipeline.py CORPUS OUTPUT [--sequences FOLDER]
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railstar.llm.frames import WORD, set_aside, with_results
 from railstar.llm.near_duplicates import drop_near_duplicates
 from railstar.llm.quality import assess_quality, fit_references
-from railstar.llm.queries import pack_texts, read_corpus
+from railstar.llm.queries import fill_sequences, pack_texts, read_corpus
 from railstar.llm.repeated_lines import remove_repeated_runs
 from railstar.llm.secret_samples import labelled_tokens
 from railstar.llm.secret_scan import find_secrets, train_randomness_model
-from railstar.workspace import intermediate_results, materialize
+from railstar.llm.stages import corpus_sizes, run_stages, stage_result
+from railstar.session import build_session
+from railstar.workspace import new_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,16 +73,46 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` in ``sf_dir`` and return the packed pieces."""
-    *cleaning, (_, packing) = STAGES
-    docs = read_corpus(spark, sf_dir)
-    with intermediate_results(spark) as save:
-        for _, stage in cleaning:
-            docs = save(stage(spark, docs, sf_dir))
-        return materialize(packing(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` in ``sf_dir`` and return the packed pieces.
+
+    Every result stays below ``output`` under the name of its stage, as the pieces refer to the
+    cleaned texts. By default that is a new folder in ``spark.checkpoint.dir``.
+    """
+    output = output or new_folder(spark, "corpus")
+    return run_stages(read_corpus(spark, sf_dir), STAGES, sf_dir, output)
+
+
+def training_sequences(spark: SparkSession, output: str) -> DataFrame:
+    """The padded token ids of a finished run. For this, each document needs an id of its own."""
+    cleaned, placements = (stage_result(spark, output, name) for name, _ in STAGES[-2:])
+    return fill_sequences(placements, cleaned)
+
+
+def remaining(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """How many documents and characters a finished run had at first and after each cleaning."""
+    cleaned = {name: stage_result(spark, output, name) for name, _ in STAGES[:-1]}
+    return corpus_sizes({"input": read_corpus(spark, sf_dir), **cleaned})
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Clean and pack a corpus, or finish a run that stopped, and show what each stage left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the results of the stages")
+    parser.add_argument("--sequences", help="a new folder for the padded token ids, as Parquet")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus-pipeline")
+    run(spark, options.corpus, options.output)
+    if options.sequences:
+        training_sequences(spark, options.output).write.parquet(options.sequences)
+    remaining(spark, options.corpus, options.output).show(truncate=False)
 
 
 def _with_text(docs: DataFrame, worked: DataFrame, text: str) -> DataFrame:
     length = F.when(F.col("changed"), F.length(text)).otherwise(F.col("n_chars"))
     return with_results(docs, worked, {"text": text, "n_chars": length})
+
+
+if __name__ == "__main__":
+    main()
