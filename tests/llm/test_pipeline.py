@@ -1,5 +1,7 @@
 """The five stages together."""
 
+import pytest
+
 import corpus_pipeline
 from railstar.workspace import materialize
 from tests.llm.brute_force import library_encoder
@@ -13,7 +15,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     write_corpus,
 )
-from tests.support import assert_rows
+from tests.support import Stop, assert_rows, data_files, stopping_at
 
 
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path):
@@ -56,3 +58,32 @@ def test_every_stage_takes_odd_rows_as_its_input(spark):
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).count() == 0
+
+
+def test_a_stopped_run_goes_on_and_its_sequences_hold_the_cleaned_texts(spark, tmp_path, capsys):
+    clean = [prose(seed) for seed in range(20)] + [prose(20, 9000)]
+    # This password is made up for the test.
+    texts = [*clean, f"{prose(21)} password=correct-horse-battery", clean[0], "too short"]
+    corpus, output, target = write_corpus(tmp_path, texts), f"{tmp_path}/run [1]", f"{tmp_path}/ids"
+    with stopping_at(corpus_pipeline, "drop_near_duplicates"), pytest.raises(Stop):
+        corpus_pipeline.run(spark, corpus, output)
+    finished = data_files(output)
+    with stopping_at(corpus_pipeline, "remove_repeated_runs"):
+        corpus_pipeline.main([corpus, output, "--sequences", target])
+    assert finished and finished < data_files(output)
+    assert "near_dedup" in capsys.readouterr().out
+
+    final = [*clean, f"{prose(21)} [ASSIGN]"]
+    sizes = corpus_pipeline.remaining(spark, corpus, output).collect()
+    assert [row.documents for row in sizes] == [24, 23, 22, 22, 22]
+    assert sizes[-1].characters == sum(map(len, final))
+
+    sequences, rejoined = by_id(spark.read.parquet(target), "sequence_id"), [[] for _ in final]
+    for piece in corpus_pipeline.run(spark, corpus, output).orderBy("doc_offset").collect():
+        ids = sequences[piece.sequence_id]["token_ids"]
+        assert len(ids) == piece.capacity
+        rejoined[piece.doc_id] += ids[piece.offset : piece.offset + piece.n_tokens]
+    assert rejoined == [[*library_encoder()(text), 50256] for text in final]
+
+    with pytest.raises(ValueError, match="other documents"):
+        corpus_pipeline.run(spark, write_corpus(tmp_path, clean), output)
