@@ -68,7 +68,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of 3 lines or 200 characters that occurred before."""
+    """Each document without repeated boilerplate or repeated runs of 3 lines or 200 characters."""
     return remove_repeated_runs(read_corpus(spark, data_dir).select("doc_id", "text"))
 
 

@@ -7,7 +7,9 @@
 3. The others are extended to the left and to the right until the run is long enough. Positions
    whose extensions still agree are grouped, never paired, so a line in a billion documents costs a
    billion rows, and a match is found even if the line first occurred in other company.
-4. All but the first run of each group are deleted. Overlapping ones chain up to the whole match.
+4. Boilerplate is often shorter than any window, so the documents of every line are counted too.
+   A run of lines that are each in many documents is long enough as it is, and joins the groups.
+5. All but the first run of each group are deleted. Overlapping ones chain up to the whole match.
 
 Texts are read twice and shuffled at most once; everything between works on hashes.
 """
@@ -49,11 +51,15 @@ def remove_repeated_runs(
     *,
     min_lines: int = 3,
     min_chars: int = 200,
+    min_documents: int | None = 10,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Delete every run of ``min_lines`` lines or ``min_chars`` characters that occurred earlier.
 
+    A shorter run that occurred earlier, even a single line, is deleted if it is boilerplate: each
+    of its lines is in ``min_documents`` documents or more. With None, only the length counts.
+
     Earlier means under a smaller id, or further up in the same text. Lines end at line feeds and
     are compared without surrounding white space, by a 64-bit hash and their length. Blank lines
     neither count nor interrupt a run; those inside a deleted run go with it.
@@ -66,11 +72,14 @@ def remove_repeated_runs(
     """
     if min_lines < 1 or min_chars < 1:
         raise ValueError("a run needs at least one line and one character")
+    if min_documents is not None and min_documents < 1:
+        raise ValueError("boilerplate needs at least one document")
     rows = set_aside(docs, id=id_column, text=text_column)
     rows = rows.withColumn("doc", F.struct("id", F.xxhash64("text").alias("content")))
     with intermediate_results(docs.sparkSession) as save:
         hashed = save(rows.select("doc", line_hashes(F.col("text")).alias("lines")))
-        cuts = materialize(_lines_to_cut(hashed, RunLength(min_lines, min_chars), save))
+        common = _common_lines(hashed, min_documents, save)
+        cuts = materialize(_lines_to_cut(hashed, common, RunLength(min_lines, min_chars), save))
 
     rows = rows.join(lookup(cuts), "doc", "left")
     is_cut = F.col("cut").isNotNull()
@@ -118,8 +127,20 @@ def winnow(hashed: DataFrame, enough: RunLength) -> DataFrame:
     return hashed.select("doc", F.inline(selected))
 
 
+def _common_lines(
+    hashed: DataFrame, min_documents: int | None, save: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The ``doc`` and ``index`` of every occurrence of a line that ``min_documents`` hold."""
+    lines, key = hashed.select("doc", F.inline("lines")), ["hash", "chars"]
+    if min_documents is None:
+        return lines.select("doc", "index").limit(0)
+    spread = lines.groupBy(key).agg(F.count_distinct("doc").alias("documents"))
+    common = save(spread.where(F.col("documents") >= min_documents).select(key))
+    return lines.join(common, key, "left_semi").select("doc", "index")
+
+
 def _lines_to_cut(
-    hashed: DataFrame, enough: RunLength, save: Callable[[DataFrame], DataFrame]
+    hashed: DataFrame, common: DataFrame, enough: RunLength, save: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Per ``doc`` that loses lines, their sorted numbers as ``cut``.
 
@@ -129,10 +150,16 @@ def _lines_to_cut(
     positions = save(winnow(hashed, enough))
     shared = save(positions.groupBy("fingerprint").count().where("count > 1").drop("count"))
     matches = positions.join(shared, "fingerprint", "left_semi")
-    anchors = matches.groupBy("doc").agg(F.collect_set("index").alias("anchors"))
+    marked = matches.select("doc", F.col("index").alias("anchor"))
+    marked = marked.unionByName(common, allowMissingColumns=True)
+    anchors = marked.groupBy("doc").agg(
+        F.collect_set("anchor").alias("anchors"),
+        F.sort_array(F.collect_set("index")).alias("common"),
+    )
 
     extended = F.flatten(F.transform("anchors", lambda anchor: _extensions(anchor, enough)))
-    runs = save(hashed.join(anchors, "doc").select("doc", F.inline(extended)))
+    candidates = F.concat(extended, _boilerplate_runs(F.col("common")))
+    runs = save(hashed.join(anchors, "doc").select("doc", F.inline(candidates)))
     place = F.struct("doc", "first")
     groups = runs.groupBy("hash", "chars").agg(
         F.min(place).alias("earliest"), F.max(place).alias("latest")
@@ -149,16 +176,26 @@ def _extensions(anchor: Column, enough: RunLength) -> Column:
     def reaching_anchor(first: Column) -> Column:
         return F.filter(enough.runs_from(first), lambda run: first + F.size(run) > anchor)
 
-    def described(run: Column) -> Column:
-        return F.struct(
-            F.xxhash64(run.hash).alias("hash"),
-            _chars(run).alias("chars"),
-            F.array_min(run.number).alias("first"),
-            F.array_max(run.number).alias("last"),
-        )
-
     firsts = F.sequence(F.greatest(anchor - (enough.reach - 1), F.lit(0)), anchor)
-    return F.transform(F.flatten(F.transform(firsts, reaching_anchor)), described)
+    return F.transform(F.flatten(F.transform(firsts, reaching_anchor)), _described)
+
+
+def _boilerplate_runs(common: Column) -> Column:
+    """Each line at the sorted indexes ``common``, and each two in a row for the blanks between."""
+    followed = F.filter(common, lambda index, at: F.get(common, at + 1) == index + 1)
+    return F.concat(
+        F.transform(common, lambda index: _described(F.slice("lines", index + 1, 1))),
+        F.transform(followed, lambda index: _described(F.slice("lines", index + 1, 2))),
+    )
+
+
+def _described(run: Column) -> Column:
+    return F.struct(
+        F.xxhash64(run.hash).alias("hash"),
+        _chars(run).alias("chars"),
+        F.array_min(run.number).alias("first"),
+        F.array_max(run.number).alias("last"),
+    )
 
 
 def _chars(run: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import base64
 import re
+from collections import Counter
 from fractions import Fraction
 from functools import cache
 from itertools import combinations
@@ -59,15 +60,19 @@ def near_duplicate_groups(texts, threshold):
     return [(node, len(sets[node]), root, node == root) for node, root in roots.items()]
 
 
-def without_repeated_runs(texts, min_lines, min_chars):
+def without_repeated_runs(texts, min_lines, min_chars, min_documents):
     """Compare runs of every length, not only the short ones that the operator looks at."""
+    held = ({line.strip(" \t\v\f\r") for line in (text or "").split("\n")} for text in texts)
+    spread = Counter(line for lines in held for line in lines)
+    common = {line for line, count in spread.items() if min_documents and count >= min_documents}
     seen, results = set(), []
     for text in texts:
         lines, cut = (text or "").split("\n"), set()
         content = [(n, bare) for n, line in enumerate(lines) if (bare := line.strip(" \t\v\f\r"))]
         for first, stop in combinations(range(len(content) + 1), 2):
             numbers, run = zip(*content[first:stop])
-            if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars):
+            is_long = len(run) >= min_lines or sum(map(len, run)) >= min_chars
+            if run in seen and (is_long or common.issuperset(run)):
                 cut.update(range(numbers[0], numbers[-1] + 1))
             seen.add(run)
         rest = "\n".join(line for number, line in enumerate(lines) if number not in cut)

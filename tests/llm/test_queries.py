@@ -74,7 +74,7 @@ def sha256(text):
 
 def cut_texts(folder):
     texts = texts_in(folder)
-    return zip(texts, brute_force.without_repeated_runs(texts.values(), 3, 200))
+    return zip(texts, brute_force.without_repeated_runs(texts.values(), 3, 200, 10))
 
 
 def token_digests(folder):

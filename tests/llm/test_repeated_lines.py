@@ -19,14 +19,16 @@ from tests.support import assert_rows, plan_of, settings
 
 
 @pytest.mark.parametrize(("min_lines", "min_chars"), [(3, 200), (4, 12), (1, 200)])
-def test_exactly_the_later_runs_go(spark, min_lines, min_chars):
+@pytest.mark.parametrize("min_documents", [None, 75])
+def test_exactly_the_later_runs_go(spark, min_lines, min_chars, min_documents):
+    limits = {"min_lines": min_lines, "min_chars": min_chars, "min_documents": min_documents}
     draw = random.Random(min_lines)
     lines = ["a", "b", " b\r", "cc", "ddd", "eeeee", "f", "g" * 11, "h" * 250, "", " "]
     texts = ODD_TEXTS + ["\n".join(draw.choices(lines, k=draw.randint(1, 14))) for _ in range(150)]
     docs = documents(spark, texts).repartition(5)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        found = by_id(remove_repeated_runs(docs, min_lines=min_lines, min_chars=min_chars))
-    expected = without_repeated_runs(texts, min_lines, min_chars)
+        found = by_id(remove_repeated_runs(docs, **limits))
+    expected = without_repeated_runs(texts, **limits)
     assert [found[number]["text"] for number in range(len(texts))] == expected
 
 
@@ -39,6 +41,18 @@ def test_a_match_is_found_although_each_of_its_lines_first_occurred_elsewhere(sp
     assert_clashing_columns_survive(found.values())
 
 
+def test_short_boilerplate_stays_only_where_it_first_occurred(spark):
+    texts = [f"Share this\nown {n}\nHome\n\nContact\nend {n}" for n in range(10)]
+    first, texts[0] = texts[0], f"{texts[0]}\n Share this"
+    cut = remove_repeated_runs(documents(spark, texts)).select("doc_id", "text")
+    assert_rows(cut, [(0, first), *((n, f"own {n}\nend {n}") for n in range(1, 10))])
+
+
+def test_a_short_line_in_few_documents_stays_however_often_they_or_their_rows_repeat_it(spark):
+    rows = [(n, f"Yes.\nown {n}\nYes.") for n in range(9)] * 2
+    assert_rows(remove_repeated_runs(documents(spark, rows)).select("doc_id", "text"), rows)
+
+
 def test_null_and_repeated_ids(spark):
     run = "a\nb\nc"
     rows = [(5, f"{run}\nx"), (5, f"{run}\nx"), (5, f"y\n{run}"), (None, run), (6, None), (7, run)]
