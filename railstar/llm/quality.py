@@ -12,7 +12,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railstar.llm.frames import BLANKS, WORD, compute, pick, set_aside, text_or_empty, with_results
@@ -82,12 +82,13 @@ def fit_references(
     """Learn a reference per language from all its documents of ``min_chars`` characters or more.
 
     Junk may be among them: class shares are medians, and a word's share of one text is clipped.
-    A language needs ``min_documents``. Documents without a language make a reference only if there
-    is no other. More than ``max_languages`` raise an error, which bounds the result.
+    A language needs ``min_documents``. Documents with a null or empty language make a reference
+    only if there is no other, and if they are too few as well, all documents make one together.
+    More than ``max_languages`` raise an error, which bounds the result.
     """
     rows = pick(docs, language=language_column, text=text_column)
     rows = rows.where(F.length("text") >= max(min_chars, 1))
-    rows = rows.withColumn("language", F.col("language").cast("string"))
+    rows = rows.withColumn("language", _language())
 
     # Shares are rounded to thousandths, so the exact median keeps at most 1,001 counters.
     thousandths = [
@@ -95,14 +96,21 @@ def fit_references(
         for position in range(len(MARKED_CLASSES) + 3)
     ]
     medians = F.array(*map(F.median, thousandths))
-    languages = (
-        _with_character_classes(rows)
-        .groupBy("language")
-        .agg(F.count("*").alias("documents"), medians.alias("classes"))
-        .where(F.col("documents") >= min_documents)
-        .orderBy("language")
-        .take(max_languages + 1)
-    )
+
+    def frequent_languages(labelled: DataFrame) -> list[Row]:
+        return (
+            _with_character_classes(labelled)
+            .groupBy("language")
+            .agg(F.count("*").alias("documents"), medians.alias("classes"))
+            .where(F.col("documents") >= min_documents)
+            .orderBy("language")
+            .take(max_languages + 1)
+        )
+
+    languages = frequent_languages(rows)
+    if not languages:
+        rows = rows.withColumn("language", F.lit(None).cast("string"))
+        languages = frequent_languages(rows)
     if len(languages) > max_languages:
         raise ValueError(f"{language_column} holds more than {max_languages} languages")
     languages = [row for row in languages if row.language is not None] or languages
@@ -147,10 +155,11 @@ def assess_quality(
     words or references. ``reason`` names the first rule that failed. All these replace columns of
     the same names.
 
-    A null text counts as empty and is too short. A wrong or null language does no harm, as the
-    nearest reference is taken; a language that has no reference is judged by the counts alone. Each
-    row is judged on its whole text and by itself, so repeated rows fare alike, and an empty table
-    gives an empty one.
+    A null text counts as empty and is too short. A wrong, null or empty language does no harm, as
+    the nearest reference is taken. A language that has no reference is held against the one with
+    the nearest characters, but not against its words, which good text in another language lacks.
+    Each row is judged on its whole text and by itself, so repeated rows fare alike, and an empty
+    table gives an empty one.
     """
     rows = set_aside(docs, raw=text_column, language=language_column)
     rows = _with_character_classes(compute(rows, text=text_or_empty("raw")).drop("raw"))
@@ -159,11 +168,11 @@ def assess_quality(
         words=_words(),
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
     )
-    rows = _with_nearest(_with_repeated_words(rows), references)
+    fitted = [one.language for one in references if one.language]
+    by_words = _language().isNull() | _language().isin(fitted)
+    rows = _with_nearest(_with_repeated_words(rows), references, by_words)
 
-    words, chars = F.size("words").cast("long"), F.col("chars")
-    nearest, language = F.col("nearest"), F.col("language").cast("string")
-    judged = language.isNull() | language.isin([one.language for one in references if one.language])
+    words, chars, nearest = F.size("words").cast("long"), F.col("chars"), F.col("nearest")
     too_short = words < rules.min_words
     repetitive = 100 * F.col("repeated_words") > rules.max_repeated_percent * words
     odd_characters = _exceeds(nearest.characters, rules.max_char_distance, F.size("classes"), chars)
@@ -171,8 +180,8 @@ def assess_quality(
     reason = (
         F.when(too_short, "too_short")
         .when(repetitive, "repetitive")
-        .when(judged & (chars >= rules.guard_chars) & odd_characters, "odd_characters")
-        .when(judged & (words >= rules.guard_words) & odd_words, "odd_words")
+        .when((chars >= rules.guard_chars) & odd_characters, "odd_characters")
+        .when(by_words & (words >= rules.guard_words) & odd_words, "odd_words")
     )
     results = {
         "n_words": words,
@@ -211,6 +220,11 @@ def _exceeds(divergence: Column, max_distance: float, bins: Column, draws: Colum
     return divergence > max_distance**2 + by_chance
 
 
+def _language() -> Column:
+    """The label as text. An empty one says as little as null."""
+    return F.nullif(F.col("language").cast("string"), F.lit(""))
+
+
 def _words() -> Column:
     """The matches of ``WORD``. Splitting finds them several times faster than matching."""
     return F.array_remove(F.split("text", f"[{BLANKS}]"), "")
@@ -278,8 +292,11 @@ def _leading_words(rows: DataFrame, languages: list[str | None], count: int) ->
     return ranked.where(F.col("rank") <= count).sortWithinPartitions("language", "rank")
 
 
-def _with_nearest(rows: DataFrame, references: Sequence[Reference]) -> DataFrame:
-    """Add ``nearest``: both divergences from the reference for which their sum is least."""
+def _with_nearest(rows: DataFrame, references: Sequence[Reference], by_words: Column) -> DataFrame:
+    """Add ``nearest``: both divergences from the reference for which their sum is least.
+
+    That of the words is part of the sum only in rows that are judged ``by_words``.
+    """
     vocabulary = sorted({word for one in references for word in one.common_words})
     rows = _with_stretches(rows, F.filter("words", lambda word: word.isin(vocabulary)))
     entries = F.transform("ends", lambda end, at: F.struct(*_word_and_uses(end, at)))
@@ -301,7 +318,8 @@ def _with_nearest(rows: DataFrame, references: Sequence[Reference]) -> DataFrame
         )
 
     def by_sum(one: Column) -> Column:
-        return F.struct(one.characters + one.words, one.alias("comparison"))
+        words = F.when(by_words, one.words).otherwise(0.0)
+        return F.struct(one.characters + words, one.alias("comparison"))
 
     rows = compute(rows, common=F.transform(known, lambda one: F.transform(one.common_words, uses)))
     nearest = F.array_min(F.transform(F.zip_with(known, "common", compared), by_sum)).comparison

@@ -61,11 +61,36 @@ def test_each_kind_of_junk_has_its_reason(spark, references):
     assert not any(step in plan_of(assessed) for step in ("Python", "Arrow", "Exchange"))
 
 
-def test_without_a_reference_only_the_counts_decide(spark, references):
+def test_without_any_reference_only_the_counts_decide(spark):
     rows = [(None, prose(1).upper()), (None, prose(1).upper()), (3, "short")]
-    for docs, known in ((documents(spark, rows, "fi"), references), (documents(spark, rows), [])):
-        verdicts = assess_quality(docs, known).select("doc_id", "kept")
-        assert_rows(verdicts, [(None, True), (None, True), (3, False)])
+    verdicts = assess_quality(documents(spark, rows), []).select("doc_id", "kept")
+    assert_rows(verdicts, [(None, True), (None, True), (3, False)])
+
+
+def test_a_language_without_a_reference_is_judged_by_its_characters(spark, references):
+    # This language and its junk are made up for the test.
+    foreign = prose(1, 300).translate(str.maketrans("aeioudt", "äyöuikp"))
+    rows = [(None, prose(1).upper())] * 2
+    rows += [(3, "short"), (4, foreign), (5, foreign.replace(" ", "### "))]
+    reasons = assess_quality(documents(spark, rows, "fi"), references).select("doc_id", "reason")
+    odd = [(number, "odd_characters") for number in (None, None, 5)]
+    assert_rows(reasons, [*odd, (3, "too_short"), (4, None)])
+
+
+def test_an_empty_language_is_like_null(spark, references):
+    # This junk is made up for the test.
+    keywords = " ".join(word for word in prose(99, 400).split() if len(word) > 4)
+    docs = documents(spark, [prose(1), prose(1).upper(), keywords], "")
+    reasons = assess_quality(docs, references).select("doc_id", "reason")
+    assert_rows(reasons, [(0, None), (1, "odd_characters"), (2, "odd_words")])
+    assert [one.language for one in fit_references(docs, min_documents=3)] == [None]
+
+
+def test_languages_that_are_all_too_rare_share_a_reference(spark):
+    english = documents(spark, [*map(prose, range(8)), prose(8).upper()])
+    docs = english.union(documents(spark, [prose(seed, language="de") for seed in range(5)], "de"))
+    dropped = assess_quality(docs, fit_references(docs)).where("NOT kept")
+    assert_rows(dropped.select("doc_id", "reason"), [(8, "odd_characters")])
 
 
 def test_documents_without_languages_share_a_reference_and_too_many_are_refused(spark):
