@@ -90,6 +90,20 @@ def walk(spark: SparkSession, folder: str, *, recursive: bool = True) -> list[st
             return sorted(path.removeprefix(prefix) for path in above.intersection(entries))
 
 
+def branches(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    """The entries ``depth`` levels below ``folder`` and the files above them, hidden ones too.
+
+    Every file is one of these relative paths or lies below exactly one. A missing folder has none.
+    """
+    hadoop, (system, level) = _hadoop(spark.sparkContext), _locate(spark, folder)
+    if not system.exists(level):
+        return []
+    for _ in range(depth):
+        level = hadoop.paths_of(system.listStatus(level))
+    prefix = qualified(spark, folder).rstrip("/") + "/"
+    return [path.removeprefix(prefix) for path in hadoop.texts(level)]
+
+
 def is_visible(name: str) -> bool:
     """Whether Spark's readers take a file or folder of this name."""
     return not name.startswith(("_", ".")) and not name.endswith("._COPYING_")

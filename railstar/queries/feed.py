@@ -32,13 +32,10 @@ def feed_demux(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landing zone in three ways: all files, those named like the feed, and its top."""
     zone, _ = landed_feed(spark, data_dir)
-    listings = {
-        "all": list_files(spark, zone.root, recursive=True),
-        "feed": list_files(spark, zone.root, r"rail_data\.gz$", recursive=True),
-        "flat": list_files(spark, zone.root),
-    }
-    named = (found.select(F.lit(name).alias("listing"), "path") for name, found in listings.items())
-    return reduce(DataFrame.union, named)
+    is_feed = F.col("path").rlike(r"rail_data\.gz$")
+    listing = F.explode(F.when(is_feed, F.lit(["all", "feed"])).otherwise(F.lit(["all"])))
+    deep = list_files(spark, zone.root, recursive=True).select(listing.alias("listing"), "path")
+    return deep.union(list_files(spark, zone.root).select(F.lit("flat"), "path"))
 
 
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

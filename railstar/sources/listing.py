@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railstar import files
 from railstar.sources.inline import inline_rows
+from railstar.sources.raw_files import locate
+
+# Folders this far down are dealt out to tasks. In a landing zone they are the days, yyyy/MM/dd.
+BRANCH_DEPTH = 3
+TASKS_PER_CORE = 4
 
 _SCHEME_AND_AUTHORITY = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
@@ -41,7 +49,25 @@ def file_paths(spark: SparkSession, root: str, *, recursive: bool = False) -> li
 def list_files(
     spark: SparkSession, root: str, pattern: str | None = None, *, recursive: bool = False
 ) -> DataFrame:
-    """``file_paths`` as a column ``path``, or those in which a regular expression is found."""
-    paths = zip(file_paths(spark, root, recursive=recursive))
-    listing = inline_rows(spark, paths, "path string")
+    """The files of ``file_paths`` as a column ``path``, or those that a regular expression finds.
+
+    Tasks walk the folders through Arrow's file systems, in no order and whenever the result is
+    computed. Only the top ``BRANCH_DEPTH`` levels are listed beforehand, to deal out that work.
+    """
+    folder = files.qualified(spark, root).rstrip("/") + "/"
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = locate(folder)
+        for start in (base + path for batch in batches for path in batch["path"].to_pylist()):
+            entry = system.get_file_info(start)
+            below = fs.FileSelector(start, allow_not_found=True, recursive=recursive)
+            entries = [entry] if entry.is_file else system.get_file_info(below)
+            found = (one.path.removeprefix(base) for one in entries if one.is_file)
+            paths = [path for path in found if not _BOOKKEEPING.search(path)]
+            yield pa.record_batch([pa.array(paths, pa.string())], ["path"])
+
+    starts = files.branches(spark, root, BRANCH_DEPTH) if recursive else [""]
+    tasks = min(max(len(starts), 1), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    dealt = inline_rows(spark, zip(starts), "path string").repartition(tasks)
+    listing = dealt.mapInArrow(walk, "path string")
     return listing.where(F.col("path").rlike(pattern)) if pattern else listing

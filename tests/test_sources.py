@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from railstar import files
 from railstar.plans.demux import QUARANTINE, demux_feed
+from railstar.queries.feed import landing_file_listing
 from railstar.schemas import FEED_RECORDS, LOCATION_TYPE, SCHEDULE_TYPE, as_columns, record
 from railstar.sources import feed, landing
 from railstar.sources.delimited import infer_types, read_csv
@@ -81,6 +83,27 @@ def test_listings_by_depth_and_pattern(spark, tmp_path):
     assert listed(tmp_path / "missing", recursive=True) == []
 
 
+def test_the_files_of_a_day_are_found_by_tasks_alone(spark, tmp_path, monkeypatch):
+    root, days = tmp_path / "zone [1] 100%", ["2025/03/03", "2025/03/04"]
+    names = ["00/04/a+b %20é/rail_data.gz", "00/04/_hidden/.empty", "stray"]
+    paths = [f"{folder}/{name}" for folder in days for name in names] + ["2025/03/note"]
+    for path in [*paths, f"{days[0]}/_SUCCESS", f"{days[0]}/_temporary/0/x", "_incoming/a/b/c"]:
+        write_file(root / path)
+    fetched, texts = [], files._Hadoop.texts
+    monkeypatch.setattr(
+        files._Hadoop, "texts", lambda *given: fetched.extend(texts(*given)) or texts(*given)
+    )
+    assert_rows(list_files(spark, str(root), recursive=True), list(zip(paths)))
+    assert not any(f"{folder}/" in path for folder in days for path in fetched)
+
+
+def test_both_recursive_listings_come_from_one_walk(spark, sample_exports):
+    listings = landing_file_listing(spark, sample_exports)
+    plan = listings._jdf.queryExecution().optimizedPlan().toString()
+    # The second one lists the top folder.
+    assert plan.count("MapInArrow") == 2
+
+
 def test_a_day_is_read_from_all_its_feed_files_and_no_others(zone):
     for path in ["03/00/04/rail_data.gz", "03/18/30/a/rail_data.gz", "03/00/04/old_rail_data.gz"]:
         write_file(f"{zone.root}/2025/03/{path}", path[3:8])
