@@ -8,6 +8,7 @@ from railstar.concurrency import run_together
 from railstar.plans.dimensions import Dimension
 from railstar.plans.warehouse import FACT_TABLE, Warehouse
 from railstar.sources.exports import read_export
+from railstar.tables.writing import is_clustered
 
 STORED_DIMENSIONS = ("stored_dates", "stored_locations", "stored_statuses")
 
@@ -33,6 +34,6 @@ def restore(warehouse: Warehouse, data_dir: str, *exports: str) -> None:
         if isinstance(table, Dimension):
             table.adopt(rows)
         else:
-            table.replace_partitions(rows)
+            table.replace_partitions(rows, clustered=is_clustered(rows, table.partition_by))
 
     run_together(warehouse.spark, *(partial(restore_one, export) for export in exports))

@@ -21,6 +21,7 @@ from railstar.schemas import record, widened
 from railstar.sources.inline import inline_rows
 from railstar.tables.catalog import Database
 from railstar.tables.commits import Batch, Commits
+from railstar.tables.writing import unsorted_writer
 
 log = logging.getLogger(__name__)
 
@@ -260,8 +261,9 @@ class PartitionedTable:
         scope: str = "dynamic",
     ) -> None:
         arranged = rows if clustered else rows.hint("rebalance", *self.partition_by)
-        writer = arranged.write.mode(mode).option("partitionOverwriteMode", scope)
-        writer.partitionBy(*self.partition_by).parquet(path)
+        with unsorted_writer(arranged) as writer:
+            writer.mode(mode).option("partitionOverwriteMode", scope)
+            writer.partitionBy(*self.partition_by).parquet(path)
 
 
 def _day_of(path: str) -> date | None:
