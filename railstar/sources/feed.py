@@ -23,6 +23,7 @@ from railstar.sources.inline import inline_rows
 from railstar.sources.landing import LandingZone, feed_area
 from railstar.sources.listing import source_file
 from railstar.sources.raw_files import TRUNCATED, salvage_lines
+from railstar.tables.writing import unsorted_writer
 from railstar.workspace import shared_folder
 
 log = logging.getLogger(__name__)
@@ -151,7 +152,8 @@ def _unpack(zone: LandingZone, paths: Sequence[str], folder: str) -> UnpackedFee
             F.when(key.isin(*FEED_RECORDS), key).otherwise(UNKNOWN).alias("kind"),
         )
     )
-    members.write.partitionBy("kind").parquet(folder)
+    with unsorted_writer(members) as writer:
+        writer.partitionBy("kind").parquet(folder)
     kinds = {files.partition_values(name)["kind"] for name in files.names(zone.spark, folder)}
     stored = zone.spark.read.schema(members.schema).parquet(files.literal(folder))
     return UnpackedFeed(list(paths), kinds, stored)
