@@ -11,6 +11,7 @@ from pyspark.sql.types import DateType, LongType
 from railstar.plans.restore import restore
 from railstar.schemas import record
 from railstar.sources.exports import export_path
+from railstar.tables.evolving import EvolvingTable
 from railstar.tables.partitioned import PartitionedTable
 from tests.samples import day
 from tests.support import assert_rows, data_files, settings
@@ -77,3 +78,14 @@ def test_a_restore_shuffles_only_to_avoid_tiny_files(warehouse, tmp_path, dates,
     assert len(data_files(warehouse.fact.path)) == dates * files_per_date
     totals = F.count("*"), F.sum(F.hash(*stops.columns))
     assert warehouse.fact.rows().agg(*totals).first() == stops.agg(*totals).first()
+
+
+@pytest.mark.parametrize("as_batch", [False, True])
+def test_bronze_appends_and_rewrites_hold_no_rows_back(spark, tmp_path, as_batch):
+    table = EvolvingTable(spark, f"{tmp_path}/table", SCHEMA, ["day"])
+    rows = rows_that_count_open_files(spark, str(tmp_path))
+    if as_batch:
+        table.write_batch(rows, "merged", replacing=[day(0), day(1)], clustered=True)
+    else:
+        table.append(rows, clustered=True)
+    assert_written_as_they_came(table)
