@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railstar.functions.columns import list_length, quoted
@@ -27,12 +27,17 @@ from railstar.plans.jobs import Job, Run
 from railstar.plans.warehouse import Warehouse
 from railstar.schemas import FACT, SCHEDULE_VALIDITY, STOP_DETAILS, STOP_LIST
 from railstar.tables.partitioned import PartitionedTable
+from railstar.workspace import materialize
 
 _TRAIN = ("cif_train_uid", "cif_stp_indicator", "atoc_code")
 
 # Opening and closing a week's seven files takes about as long as writing this many rows.
 _ROWS_PER_WEEK_OF_FILES = 20_000
 
+# Hashes have eight bytes, and take several times that in a hash table.
+_MOST_BROADCAST_HASHES = 500_000
+_HASHES_PER_TASK = 2_000_000
+
 
 def scheduled_stops(
     schedules: DataFrame, dates: DataFrame, locations: DataFrame, statuses: DataFrame
@@ -128,21 +133,51 @@ def fact_job(warehouse: Warehouse, *upstream: Job) -> Job:
 def remove_repeated_rows(table: PartitionedTable) -> list[date]:
     """Rewrite the date partitions that repeat a row, keeping one copy of each; return their dates.
 
-    A first pass shuffles only a hash per row. The wide rows move only for the dates where a hash
-    repeats, and there they are compared in full. A repair that stops is completed by the next.
+    A first pass shuffles only a hash per row. Rows whose hash repeats are then brought together and
+    compared in full, while the others are copied by the tasks that read them. Only a date with too
+    many such hashes to broadcast is shuffled whole. A repair that stops is completed by the next.
     """
     rows = table.read()
     if rows is None:
         return []
     [day], digest = table.partition_by, F.xxhash64(*map(quoted, rows.columns))
-    repeats = rows.groupBy(day, digest).count().where("count > 1")
-    suspects = table.read_days(*distinct_days(repeats, day))
-    if suspects is None:
-        return []
-
-    with table.draft() as draft:
-        draft.append(suspects.distinct())
-        sizes = (side.groupBy(day).count() for side in (suspects, draft.rows()))
+    with table.draft() as scratch, table.draft() as draft:
+        repeats = materialize(_repeated_hashes(rows, day, digest), scratch.path)
+        per_day = dict(repeats.groupBy(day).count().dropna().collect())
+        if not per_day:
+            return []
+        for days in _fill_batches(per_day, _MOST_BROADCAST_HASHES):
+            suspects = table.read_days(*days)
+            if sum(map(per_day.get, days)) <= _MOST_BROADCAST_HASHES:
+                hashes = F.broadcast(repeats.where(F.col(day).isin(days)).select("_hash"))
+                matches = digest == F.col("_hash")
+                draft.append(suspects.join(hashes, matches, "left_anti"), clustered=True)
+                suspects = suspects.join(hashes, matches, "left_semi")
+            draft.append(suspects.distinct())
+        sizes = (side.groupBy(day).count() for side in (table.read_days(*per_day), draft.rows()))
         shrunk = distinct_days(count_changes(*sizes, "count"), day)
         table.exchange_days(draft, shrunk)
     return shrunk
+
+
+def _repeated_hashes(rows: DataFrame, day: str, digest: Column) -> DataFrame:
+    """Each ``day`` and ``_hash`` that several rows share.
+
+    Nearly all hashes differ, so counting them before the shuffle would only fill the tasks' memory.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, rows.count() // _HASHES_PER_TASK + 1)
+    hashes = rows.select(day, digest.alias("_hash")).repartition(tasks, "_hash")
+    return hashes.groupBy(day, "_hash").count().where("count > 1").drop("count")
+
+
+def _fill_batches(sizes: Mapping[date, int], limit: int) -> list[list[date]]:
+    """The dates in runs whose sizes add up to ``limit`` at most; a larger date stands alone."""
+    batches, room = [], 0
+    for day, size in sorted(sizes.items()):
+        if size > room:
+            batches.append([])
+            room = limit
+        batches[-1].append(day)
+        room -= size
+    return batches
