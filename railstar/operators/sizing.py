@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ LEAST_ROWS_PER_TASK = 25_000
 MOST_ROWS_PER_TASK = 10_000_000
 MOST_TASKS = 100_000
 
+# A date may stand for a week, for which a writing task has seven files open.
+MOST_DATES_PER_TASK = 12
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate, which for a scan comes from the sizes of its files. Unknown is huge."""
@@ -47,15 +51,22 @@ def spread_by_date(rows: DataFrame, sizes: DataFrame, salt: str) -> DataFrame:
     ``sizes`` has two columns: a date column of ``rows``, and for each of its values the number of
     rows that the tasks will produce from it. The calendar bounds that table, so it is collected.
     The dates are laid end to end and cut into equal lengths, and a hash of ``salt`` places a row
-    within its date. Unlike ``repartitionByRange`` this needs no trial run of ``rows``.
+    within its date. Unlike ``repartitionByRange`` this needs no trial run of ``rows``. Quiet dates
+    count as longer than they are, so that no task gets more than ``MOST_DATES_PER_TASK``.
     """
     spark, day = rows.sparkSession, sizes.columns[0]
     lengths = {when: max(size, 1) for when, size in sorted(sizes.collect())}
     if not lengths:
         return rows
-    *starts, total = accumulate(lengths.values(), initial=0)
+    total = sum(lengths.values())
     one_per_core = min(spark.sparkContext.defaultParallelism, total // LEAST_ROWS_PER_TASK)
-    tasks = min(max(one_per_core, total // MOST_ROWS_PER_TASK + 1), MOST_TASKS)
+    share = ceil(total / max(one_per_core, total // MOST_ROWS_PER_TASK + 1))
+
+    # A share can begin and end within a date.
+    shortest = ceil(share / (MOST_DATES_PER_TASK - 1))
+    lengths = {when: max(length, shortest) for when, length in lengths.items()}
+    *starts, total = accumulate(lengths.values(), initial=0)
+    tasks = min(ceil(total / share), MOST_TASKS)
 
     layout = inline_rows(
         spark, zip(lengths, starts, lengths.values()), f"{day} date, _start bigint, _length bigint"

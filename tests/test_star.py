@@ -11,6 +11,7 @@ from railstar.operators.sizing import on_all_cores, spread_by_date
 from railstar.operators.star import attributes_by_key, orphan_keys, resolve_key, star_count
 from railstar.schemas import LOAD_DATE, STOP_LIST
 from railstar.sources.inline import inline_rows
+from railstar.tables.writing import MOST_OPEN_FILES
 from railstar.workspace import materialize
 from tests.samples import bronze_schedules, day, schedule, stop
 from tests.support import assert_rows, plan_of, settings
@@ -91,6 +92,15 @@ def test_a_busy_date_is_spread_over_tasks_and_quiet_ones_stay_together(spark):
     assert len(pieces) < 20 + len(per_task)
 
 
+def test_no_task_gets_more_quiet_weeks_than_it_can_keep_files_open_for(spark):
+    when = "date_add(DATE '2025-03-03', int(if(id < 150, id * 7, 0))) AS week"
+    rows = spark.range(60_000).selectExpr("id", when)
+    spread = spread_by_date(rows, rows.groupBy("week").count(), salt="id")
+    pieces = spread.groupBy(F.spark_partition_id().alias("task"), "week").count().toPandas()
+    assert pieces["count"].sum() == 60_000
+    assert pieces.groupby("task").size().max() * 7 < MOST_OPEN_FILES
+
+
 @pytest.mark.parametrize(("rows", "dealt_out"), [(10, False), (10**6, True), (10**12, False)])
 def test_neither_a_tiny_nor_a_large_input_is_dealt_out_to_the_cores(spark, rows, dealt_out):
     assert ("Exchange" in plan_of(on_all_cores(spark.range(rows), "id"))) == dealt_out
