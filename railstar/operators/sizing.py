@@ -14,6 +14,7 @@ from railstar.sources.inline import inline_rows
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 LEAST_BYTES_PER_TASK = 128 * 1024
+MOST_BYTES_PER_TASK = 32 * 1024 * 1024
 LEAST_ROWS_PER_TASK = 25_000
 MOST_ROWS_PER_TASK = 10_000_000
 MOST_TASKS = 100_000
@@ -33,6 +34,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def tasks_for(stored: DataFrame, *, least: int) -> int:
+    """The number of tasks, ``least`` or more, that leaves each a bounded share of some files."""
+    return max(least, min(ceil(estimated_bytes(stored) / MOST_BYTES_PER_TASK), MOST_TASKS))
+
+
 def on_all_cores(rows: DataFrame, unique: str) -> DataFrame:
     """Prepare stored ``rows`` for work that costs far more than reading them, such as an expansion.
 
