@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType
 
 from railstar import files
 from railstar.functions.columns import any_not_null
+from railstar.operators.sizing import tasks_for
 from railstar.operators.star import star_sum
 from railstar.plans.jobs import Job, Run
 from railstar.plans.mart import daily_counts, mart_dimensions, refresh_mart, replace_counts
@@ -23,6 +26,10 @@ KEY_COUNTS = record(
     "schedule_date_key", "location_key", schedule_date=DateType(), stops_count=LongType()
 )
 
+# Dates are counted in spans. Longer ones give smaller files, and more of them a larger plan.
+_DAYS_PER_SPAN = 14
+_SPANS_PER_WRITE = 16
+
 
 @dataclass(frozen=True)
 class IncrementalMart:
@@ -92,8 +99,9 @@ class FactSummary:
         changed = (day for day in current | seen if current.get(day) != seen.get(day))
         if stale := sorted(map(date.fromisoformat, changed)):
             outdated = {day: self.table.version(day) for day in set(stale) & set(self.table.days())}
-            if (stops := self.fact.read_days(*stale)) is not None:
-                self.table.replace_partitions(key_counts(stops))
+            stored = [day for day in stale if str(day) in current]
+            for days in _runs_of(stored, _DAYS_PER_SPAN * _SPANS_PER_WRITE):
+                self._count(days)
             if emptied := [day for day, was in outdated.items() if self.table.version(day) == was]:
                 self.table.empty_days(emptied)
             files.write_json(spark, f"{notes}/{files.ascending_name()}.json", current)
@@ -104,6 +112,20 @@ class FactSummary:
         counts = self.table.rows().where(F.col("stops_count") > 0)
         return star_sum(counts, mart_dimensions(dates, locations), measure="stops_count")
 
+    def _count(self, days: Sequence[date]) -> None:
+        """Replace the counts of ``days``, shuffling them once.
+
+        Each span has an aggregate of its own. Its tasks share the locations evenly and hold only a
+        few dates, so they can write their counts without those being moved together by date.
+        """
+        spans = (self.fact.read_days(*span) for span in _runs_of(days, _DAYS_PER_SPAN))
+        counts = (key_counts(stops).coalesce(tasks_for(stops, least=2)) for stops in spans)
+        self.table.replace_partitions(reduce(DataFrame.union, counts), clustered=True)
+
+
+def _runs_of(days: Sequence[date], length: int) -> list[Sequence[date]]:
+    return [days[start : start + length] for start in range(0, len(days), length)]
+
 
 def summarized_mart_job(warehouse: Warehouse, *upstream: Job) -> Job:
     """Like ``mart_job``, but it reads and writes only the dates that have changed."""

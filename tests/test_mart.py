@@ -16,8 +16,9 @@ from railstar.plans.incremental import (
 from railstar.plans.jobs import Run
 from railstar.schemas import DAILY_COUNTS
 from railstar.sources.inline import inline_rows
+from railstar.tables import partitioned
 from tests.samples import day, table, write_file
-from tests.support import Stop, assert_rows, data_files, stopping_at
+from tests.support import Stop, assert_rows, data_files, plan_of, stopping_at
 
 
 def fact_of(spark, *rows):
@@ -128,3 +129,17 @@ def test_the_summarized_mart_equals_a_rebuild_after_dates_vanish(spark, warehous
     refresh()
     assert_rows(warehouse.mart.rows(), [(day(0), "Elm", 1), (day(3), "Elm", 2)])
     assert untouched and untouched < data_files(warehouse.mart.path)
+
+
+@pytest.mark.parametrize("dates", [3, 230])
+def test_the_summary_shuffles_its_counts_once(spark, warehouse, monkeypatch, dates):
+    stops = [{"schedule_date": day(n), "location_key": key} for n in range(dates) for key in "aab"]
+    warehouse.fact.append(fact_of(spark, *stops))
+    summary, writer, plans = FactSummary(warehouse.fact), partitioned.unsorted_writer, []
+    monkeypatch.setattr(
+        partitioned, "unsorted_writer", lambda rows: plans.append(plan_of(rows)) or writer(rows)
+    )
+    assert summary.update() == [day(n) for n in range(dates)]
+    assert plans and all(plan.count(" Exchange ") == plan.count("FileScan") for plan in plans)
+    counts = [("mon", key, day(n), "aab".count(key)) for n in range(dates) for key in "ab"]
+    assert_rows(summary.table.rows(), counts)
