@@ -43,3 +43,12 @@ def map_texts(
                 yield pa.array(function(texts[part].to_pylist()), arrow_type)
 
     return over_texts(text_or_empty(text))
+
+
+def text_buffers(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text begins and the last one ends, and the bytes that these offsets refer to."""
+    if not len(texts):
+        return np.zeros(1, np.int32), np.empty(0, np.uint8)
+    _, offsets, data = texts.buffers()
+    borders = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    return borders, np.frombuffer(data or b"", np.uint8)

@@ -6,13 +6,14 @@ two tokens present. Joining two encodings therefore re-encodes a window around t
 it until the pairs at both its edges hold. The tokens outside then provably stay as they are.
 
 The tree keeps a piece of any length near linear time, and its small subtrees recur so often that
-most are answered from memory.
+most are answered from memory. In a batch of texts, each distinct word is split and encoded once.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Sequence
+from array import array
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from heapq import heappop, heappush
@@ -21,12 +22,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railstar.llm.batches import map_texts
-from railstar.llm.frames import compute, set_aside, with_results
+from railstar.llm.batches import BYTES_PER_SLICE, slices, text_buffers
+from railstar.llm.frames import compute, set_aside, text_or_empty, with_results
 from railstar.llm.unicode_16 import find_all
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, the rest, white space.
@@ -35,6 +37,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MEMO_ENTRIES = 1 << 18
 LONGEST_MEMO_KEY = 64
 TOKENS_PER_LEAF = 512
+BYTES_PER_DICTIONARY = 32 << 20
+
+# The last bytes but one of the UTF-8 forms of white space beyond ASCII.
+_WIDE_BLANK_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
 Tokens = tuple[int, ...]
 
@@ -75,6 +81,16 @@ class BytePairCodec:
         """The ids of a text, each match of the pattern encoded by itself."""
         return list(chain.from_iterable(map(self._pieces.__getitem__, self._split(text))))
 
+    def encode_batch(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """What ``encode`` gives each of ``texts``, for a few megabytes of them at a time."""
+        texts = texts.cast(pa.string())
+        if self.pattern == SPLIT_PATTERN:
+            for part in _parts(texts, BYTES_PER_DICTIONARY):
+                yield from self._by_distinct_words(part)
+        else:
+            # The matches of another pattern may reach from one word into the next.
+            yield from map(self._encode_each, _parts(texts, BYTES_PER_SLICE))
+
     def decode(self, ids: Sequence[int]) -> bytes:
         """The bytes of ``ids``, concatenated up a tree. An unknown id raises ``KeyError``."""
         if len(ids) <= TOKENS_PER_LEAF:
@@ -95,6 +111,27 @@ class BytePairCodec:
             else:
                 return left[:start] + window + right[stop:]
 
+    def _by_distinct_words(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        borders, data = text_buffers(texts)
+        parts = list(slices(np.diff(borders), BYTES_PER_SLICE))
+        starts = [_word_starts(data, borders[part.start : part.stop + 1]) for part in parts]
+        starts = np.concatenate([*starts, borders[-1:]])
+        words = pa.StringArray.from_buffers(len(starts) - 1, *map(pa.py_buffer, (starts, data)))
+        words = words.dictionary_encode()
+        encoded, first_words = self._encode_each(words.dictionary), starts.searchsorted(borders)
+        for part in parts:
+            firsts = first_words[part.start : part.stop + 1]
+            lists = encoded.take(words.indices[firsts[0] : firsts[-1]])
+            yield pa.ListArray.from_arrays(lists.offsets.take(firsts - firsts[0]), lists.values)
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        ids, borders = array("i"), array("i", [0])
+        for part in _parts(texts, BYTES_PER_SLICE):
+            for text in part.to_pylist():
+                ids.fromlist(self.encode(text))
+                borders.append(len(ids))
+        return pa.ListArray.from_arrays(np.asarray(borders), np.asarray(ids))
+
     def _encode_piece(self, piece: str) -> Tokens:
         data = piece.encode()
         # A piece that is a token is taken as it is, even if no merges lead to it.
@@ -153,6 +190,25 @@ class BytePairCodec:
         return {"ranks": self.ranks, "pattern": self.pattern}
 
 
+def _parts(texts: pa.Array, budget: int) -> Iterator[pa.Array]:
+    return (texts[part] for part in slices(pc.binary_length(texts).to_numpy(), budget))
+
+
+def _word_starts(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """The places in some texts that no match of ``SPLIT_PATTERN`` reaches or looks across.
+
+    These are a text's start, and a space or line feed after what surely isn't white space.
+    """
+    stretch = data[borders[0] : borders[-1]]
+    gaps = np.flatnonzero((stretch == ord(" ")) | (stretch == ord("\n")))
+    last, last_but_one = (stretch.take(gaps - back, mode="clip") for back in (1, 2))
+    may_be_wide_blank = (last >= 0x80) & np.isin(last_but_one, _WIDE_BLANK_BYTES)
+    begins = np.zeros(len(stretch) + 1, bool)
+    begins[gaps] = (last > ord(" ")) & ~may_be_wide_blank
+    begins[borders - borders[0]] = True
+    return (np.flatnonzero(begins[:-1]) + borders[0]).astype(np.int32)
+
+
 def encode_texts(
     docs: DataFrame, codec: BytePairCodec, *, text_column: str = "text", decode: bool = False
 ) -> DataFrame:
@@ -163,12 +219,16 @@ def encode_texts(
     repeated rows stay, and an empty table gives an empty one.
     """
 
-    def encode(texts: list[str]) -> list[tuple]:
-        encodings = map(codec.encode, texts)
-        return [(np.int32(ids), codec.decode(ids) if decode else None) for ids in encodings]
+    def spell(ids: pa.ListScalar) -> bytes | None:
+        return codec.decode(ids.values.to_numpy().tolist()) if decode else None
+
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in chain.from_iterable(map(codec.encode_batch, batches)):
+            decoded = pa.array(map(spell, lists), pa.binary())
+            yield pa.StructArray.from_arrays([lists, decoded], ["token_ids", "decoded"])
 
-    coded = map_texts("text", encode, "struct<token_ids: array<int>, decoded: binary>")
-    rows = compute(set_aside(docs, text=text_column), coded=coded)
+    rows = compute(set_aside(docs, text=text_column), coded=encode(text_or_empty("text")))
     names = ("token_ids", "decoded") if decode else ("token_ids",)
     return with_results(docs, rows, {name: f"coded.{name}" for name in names})
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from railstar.functions.columns import ColumnOrName
-from railstar.llm.batches import BYTES_PER_SLICE, slices
+from railstar.llm.batches import BYTES_PER_SLICE, slices, text_buffers
 from railstar.llm.frames import text_or_empty
 
 BYTES_PER_DICTIONARY = 32 << 20
@@ -61,7 +61,7 @@ class Tokenizer:
         return np.array(encoding.ids, np.uint32)
 
     def _by_distinct_words(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        borders, data = _buffers(texts)
+        borders, data = text_buffers(texts)
         parts = list(slices(np.diff(borders), BYTES_PER_SLICE))
         starts = [self._word_starts(data, borders[part.start : part.stop + 1]) for part in parts]
         starts = np.concatenate([*starts, borders[-1:]])
@@ -92,11 +92,11 @@ class Tokenizer:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word. Those with a leading gap are run together to save calls."""
-        borders, data = _buffers(words)
+        borders, data = text_buffers(words)
         sizes, second = np.diff(borders), data.take(borders[:-1] + 1, mode="clip")
         spaced = (sizes > 1) & _is_gap(data[borders[:-1]]) & self._word_openers[second]
         ids = [np.empty(0, np.uint32), *self._each(words.filter(~spaced))]
-        borders, data = _buffers(words.filter(spaced))
+        borders, data = text_buffers(words.filter(spaced))
         for part in slices(sizes[spaced], BYTES_PER_CALL):
             ids.append(self._ids(data[borders[part.start] : borders[part.stop]].tobytes().decode()))
         ids, order = np.concatenate(ids), np.argsort(spaced, kind="stable")
@@ -171,12 +171,3 @@ def token_ids(text: ColumnOrName, tokenizer: Tokenizer) -> Column:
 
 def _is_gap(data: np.ndarray) -> np.ndarray:
     return (data == ord(" ")) | (data == ord("\n"))
-
-
-def _buffers(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each text begins and the last one ends, and the bytes that these offsets refer to."""
-    if not len(texts):
-        return np.zeros(1, np.int32), np.empty(0, np.uint8)
-    _, offsets, data = texts.buffers()
-    borders = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
-    return borders, np.frombuffer(data or b"", np.uint8)

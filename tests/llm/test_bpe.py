@@ -1,5 +1,6 @@
 """The tree encoder against an established encoder, and its monoid laws."""
 
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -88,3 +89,40 @@ def test_tables_round_trip_with_all_their_rows_and_columns(spark, codec):
 def test_ids_that_cannot_be_decoded_give_null(spark, codec):
     lists = inline_rows(spark, [(None,), ([None],), ([10**6],), ([],)], "token_ids array<int>")
     assert_rows(decode_tokens(lists, codec).select("decoded"), [(None,)] * 3 + [(b"",)])
+
+
+def encode_together(codec, texts):
+    batch = pa.array(["not in the slice", *texts])[1:]
+    return [ids for lists in codec.encode_batch(batch) for ids in lists.to_pylist()]
+
+
+def test_a_batch_splits_each_distinct_word_once(codec):
+    watched, seen = BytePairCodec(codec.ranks), []
+    watched._split = lambda text: seen.append(text) or codec._split(text)
+    text = "so it's  so, café it's\nso café"
+    assert encode_together(watched, [text] * 100) == [multilingual_encoder()(text)] * 100
+    assert seen == ["so", " it's", "  so,", " café", "\nso"]
+
+
+@settings(deadline=None, max_examples=500, database=None, derandomize=True)
+@given(texts=st.lists(st.text("st'1.é中 \n\t\x1c\x85\xa0\u2003\u3000\U000323b0"), max_size=6))
+def test_texts_get_the_usual_ids_in_any_batch(codec, texts):
+    assert encode_together(codec, texts) == list(map(multilingual_encoder(), texts))
+
+
+def test_no_word_ends_in_white_space_of_any_kind(codec):
+    watched, seen = BytePairCodec(codec.ranks), []
+    watched._split = lambda text: seen.append(text) or codec._split(text)
+    blanks = regex.findall(r"\s", "".join(map(chr, range(0x110000))))
+    texts = [f"a\t{blank} \n b" for blank in blanks]
+    assert encode_together(watched, texts) == list(map(multilingual_encoder(), texts))
+    assert seen == texts
+
+
+@pytest.mark.parametrize("pattern", [bpe.SPLIT_PATTERN, r"(?s).{1,5}"])
+def test_a_batch_in_many_parts_follows_the_codecs_pattern(codec, monkeypatch, pattern):
+    monkeypatch.setattr(bpe, "BYTES_PER_DICTIONARY", 900)
+    monkeypatch.setattr(bpe, "BYTES_PER_SLICE", 200)
+    own = BytePairCodec(codec.ranks, pattern)
+    texts = [text for seed in range(20) for text in (prose(seed, 25), "")]
+    assert encode_together(own, texts) == list(map(own.encode, texts))
