@@ -29,6 +29,10 @@ SMALL_INPUT_BYTES = 1024 * 1024
 # Surrogate keys are most of a fact's bytes, and Snappy can't shorten their random hex digits.
 _DEFAULT_CODEC = "zstd"
 
+# Once a column's dictionary is full, every further row spells its value out. Parquet's usual
+# megabyte holds 26,000 surrogate keys, and this about 200,000.
+_DICTIONARY_BYTES = 8 * 1024 * 1024
+
 _SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": str(MOST_OPEN_FILES)}
 _SESSIONS: WeakKeyDictionary[SparkSession, SparkSession] = WeakKeyDictionary()
 _LOCK = threading.Lock()
@@ -58,11 +62,12 @@ def unsorted_writer(rows: DataFrame) -> Iterator[DataFrameWriter]:
     """
     spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
     codec = spark.conf.get("spark.sql.parquet.compression.codec", _DEFAULT_CODEC)
+    options = {"compression": codec, "parquet.dictionary.page.size": _DICTIONARY_BYTES}
     # Without the further column, dropping the view would also drop a cached copy of the rows.
     rows.withColumn(view, F.lit(0)).createGlobalTempView(view)
     try:
         name = f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"
-        yield _writing_session(spark).table(name).drop(view).write.option("compression", codec)
+        yield _writing_session(spark).table(name).drop(view).write.options(**options)
     finally:
         spark.catalog.dropGlobalTempView(view)
 

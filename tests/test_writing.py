@@ -89,3 +89,13 @@ def test_bronze_appends_and_rewrites_hold_no_rows_back(spark, tmp_path, as_batch
     else:
         table.append(rows, clustered=True)
     assert_written_as_they_came(table)
+
+
+def test_a_file_grows_no_faster_than_its_rows_when_their_keys_get_more(spark, tmp_path):
+    def bytes_per_row(keys):
+        key = F.md5(F.pmod(F.hash("id"), F.lit(keys)).cast("string")).alias("key")
+        table = PartitionedTable(spark, f"{tmp_path}/{keys}", record("key"))
+        table.append(spark.range(0, 8 * keys, 1, 1).select(key), clustered=True)
+        return sum(file.stat().st_size for file in data_files(table.path)) / table.rows().count()
+
+    assert bytes_per_row(60_000) < 1.2 * bytes_per_row(6_000)
