@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from railstar import files
 from railstar.functions.columns import ColumnOrName
+from railstar.operators.sizing import estimated_bytes
 from railstar.sources.listing import file_paths
+from railstar.tables.writing import SMALL_INPUT_BYTES
 
 FEED_FILE = "rail_data.gz"
 DATES_FILE = "dates.csv"
@@ -18,6 +20,10 @@ TRAIN_STATUS_FILE = "train_status.csv"
 UPLOAD_FOLDER = "static_files"
 
 LINES_PER_EXPORT_FILE = 1_000_000
+SORTED_BYTES_PER_TASK = 64 * 1024 * 1024
+
+# What a sort holds for a line besides its text and its path.
+_BYTES_PER_LINE = 64
 
 _FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
@@ -124,7 +130,7 @@ def land_lines(lines: DataFrame, root: str, path: Column, *, gzip: bool = False)
     sort that can spill.
     """
     spark = lines.sparkSession
-    by_file = lines.select(path.alias("path"), "line_id", "line").repartition("path")
+    by_file = _by_file(lines.select(path.alias("path"), "line_id", "line"))
     ordered = by_file.sortWithinPartitions("path", "line_id").drop("line_id")
     with files.staging_folder(spark, f"{root}/_incoming") as staged:
         ordered.write.partitionBy("path").options(**(_FAST_GZIP if gzip else {})).text(staged)
@@ -138,6 +144,19 @@ def land_lines(lines: DataFrame, root: str, path: Column, *, gzip: bool = False)
     return sorted(landed.values())
 
 
+def _by_file(lines: DataFrame) -> DataFrame:
+    """Bring each file's lines together, in so many tasks that more files don't make one larger.
+
+    Text can take many times its stored size, so all but small inputs are measured first.
+    """
+    if estimated_bytes(lines) < SMALL_INPUT_BYTES:
+        return lines.repartition("path")
+    size = F.octet_length("path") + F.coalesce(F.octet_length("line"), F.lit(0)) + _BYTES_PER_LINE
+    total = lines.agg(F.sum(size)).first()[0] or 0
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(max(cores, total // SORTED_BYTES_PER_TASK + 1), "path")
+
+
 def _day_folders(day: str) -> Column:
     return F.translate(F.col(day).cast("string"), "-", "/")
 
