@@ -21,11 +21,11 @@ from railstar.operators.calendar import (
 )
 from railstar.operators.changes import count_changes
 from railstar.operators.nested import explode_children
-from railstar.operators.sizing import spread_by_date
+from railstar.operators.sizing import fits_broadcast, spread_by_date
 from railstar.operators.star import resolve_key
 from railstar.plans.jobs import Job, Run
 from railstar.plans.warehouse import Warehouse
-from railstar.schemas import FACT, SCHEDULE_VALIDITY, STOP_DETAILS, STOP_LIST
+from railstar.schemas import FACT, SCHEDULE_VALIDITY, STOP_DETAILS, STOP_LIST, SURROGATE_KEY
 from railstar.tables.partitioned import PartitionedTable
 from railstar.workspace import materialize
 
@@ -47,10 +47,20 @@ def scheduled_stops(
     Cancellations and overlays stand beside the schedules they replace. The rows come out ready to
     be written: each task has an equal share, from as few weeks as possible, however unevenly the
     weeks are filled. That takes the only shuffle, which moves the weekly form and not the fact.
+
+    A location's key is random text that would be about half of that shuffle, so it is looked up
+    afterwards. Only a join that shuffles as well has to come first, or it would undo the shares.
     """
     ranges = within_calendar(schedules, dates)
-    weeks = weekly_stops(ranges, locations, statuses, keep=[*_TRAIN, "record_id"])
-    shares = spread_by_date(weeks, _work_per_week(ranges), salt="record_id")
+    stops = _stops_with_status(ranges, statuses, keep=[*_TRAIN, "record_id"])
+
+    def weekly_shares(rows: DataFrame) -> DataFrame:
+        return spread_by_date(expand_weeks(rows), _work_per_week(ranges), salt="record_id")
+
+    if fits_broadcast(locations.select("tiploc_code", SURROGATE_KEY)):
+        shares = _at_known_locations(weekly_shares(stops), locations)
+    else:
+        shares = weekly_shares(_at_known_locations(stops, locations))
     return on_known_dates(expand_days(shares, "schedule_date"), dates).selectExpr(*FACT.names)
 
 
@@ -75,13 +85,20 @@ def weekly_stops(
     ``ranges`` comes from ``within_calendar``. Each key is resolved while the rows are fewest: the
     status once per schedule and the location once per stop, before the calendar multiplies either.
     """
+    return expand_weeks(_at_known_locations(_stops_with_status(ranges, statuses, keep), locations))
+
+
+def _stops_with_status(ranges: DataFrame, statuses: DataFrame, keep: Sequence[str]) -> DataFrame:
     known = resolve_key(
         ranges, statuses, on="train_status", natural_key="code", key_as="train_status_key"
     )
     carried = [*keep, "train_status_key", *VALIDITY_COLUMNS]
-    stops = explode_children(known, STOP_LIST, ["tiploc_code", *STOP_DETAILS], carried)
+    return explode_children(known, STOP_LIST, ["tiploc_code", *STOP_DETAILS], carried)
+
+
+def _at_known_locations(stops: DataFrame, locations: DataFrame) -> DataFrame:
     located = resolve_key(stops, locations, on="tiploc_code", key_as="location_key")
-    return expand_weeks(located.drop("tiploc_code"))
+    return located.drop("tiploc_code")
 
 
 def on_known_dates(rows: DataFrame, dates: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from railstar.plans.fact import preview_refresh, scheduled_stops
 from railstar.plans.validation import quarantine_schedules, rule_counts
 from railstar.workspace import materialize
 from tests.samples import bronze_schedules, day, schedule, stop, table
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, plan_of, settings
 
 
 @pytest.fixture
@@ -69,3 +69,16 @@ def test_broken_rules_are_counted_per_operator(spark, dimensions):
     records = schedule("T1", []), schedule("T2", None), schedule(None, [], atoc_code="KB")
     counts = rule_counts(bronze_schedules(spark, *records), dimensions[2])
     assert_rows(counts, [("KA", "no_stops", 2), ("KB", "no_stops", 1), ("KB", "missing_uid", 1)])
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_location_keys_are_shuffled_only_if_they_cannot_be_broadcast(
+    spark, dimensions, broadcast_limit
+):
+    route = [stop("A"), stop("UNKNOWN"), stop(None), stop("B"), stop("A")]
+    schedules = materialize(bronze_schedules(spark, schedule("T1", route)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        fact = scheduled_stops(schedules, *dimensions)
+        assert_rows(fact.select("location_key"), [("#A",), ("#B",), ("#A",)])
+        shuffled = plan_of(fact).partition("REPARTITION_BY_NUM")[2].splitlines()[1]
+    assert ("location_key" in shuffled) == (broadcast_limit == "-1")
