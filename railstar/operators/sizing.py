@@ -39,6 +39,16 @@ def tasks_for(stored: DataFrame, *, least: int) -> int:
     return max(least, min(ceil(estimated_bytes(stored) / MOST_BYTES_PER_TASK), MOST_TASKS))
 
 
+def is_large_table(rows: DataFrame) -> bool:
+    """Whether ``rows`` are known to be more than one task's share.
+
+    The estimate for a join, or for a source that states no size, says nothing about that.
+    """
+    if rows.isStreaming or rows._jdf.queryExecution().optimizedPlan().collectLeaves().size() > 1:
+        return False
+    return 1 < tasks_for(rows, least=1) < MOST_TASKS
+
+
 def on_all_cores(rows: DataFrame, unique: str) -> DataFrame:
     """Prepare stored ``rows`` for work that costs far more than reading them, such as an expansion.
 

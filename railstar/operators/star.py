@@ -7,9 +7,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from railstar.functions.columns import ColumnOrName, as_column, quoted
-from railstar.operators.sizing import fits_broadcast
+from railstar.operators.counting import partial_counts
+from railstar.operators.sizing import fits_broadcast, is_large_table, tasks_for
 from railstar.schemas import SURROGATE_KEY
 
 
@@ -60,23 +62,50 @@ def star_count(
     each task as a few rows.
     """
     keys = [*by, *(dimension.columns[0] for dimension in dimensions)]
+    are_plain = all(isinstance(key.dataType, AtomicType) for key in fact.select(*keys).schema)
     if all(map(fits_broadcast, dimensions)):
         counts = fact.withColumn(count_as, F.lit(1))
+    elif are_plain and is_large_table(fact):
+        return _count_in_shares(fact, dimensions, by, count_as)
     else:
         counts = fact.groupBy(*keys).agg(F.count("*").alias(count_as))
     return star_sum(counts, dimensions, by=by, measure=count_as)
 
 
+def _count_in_shares(
+    fact: DataFrame, dimensions: Sequence[DataFrame], by: Sequence[str], count_as: str
+) -> DataFrame:
+    """``star_count`` for a large stored fact, with a task for each share of its bytes.
+
+    The key of a large dimension is random text, and most of what a count weighs. An aggregate and
+    the join after it would each shuffle it, so the counts go from the scan straight to the join.
+    """
+    tasks = tasks_for(fact, least=fact.sparkSession.sparkContext.defaultParallelism)
+    small = [dimension for dimension in dimensions if fits_broadcast(dimension)]
+    large = [dimension for dimension in dimensions if not fits_broadcast(dimension)]
+    foreign_keys = [dimension.columns[0] for dimension in (*large, *small)]
+    counts = partial_counts(fact.select(*dict.fromkeys([*foreign_keys, *by])), count_as)
+    for dimension in small:
+        counts = join_dimension(counts, dimension, dimension.columns[0])
+    for dimension, key in zip(large, foreign_keys):
+        counts = join_dimension(counts.repartition(tasks, key), dimension, key)
+    groups = [*by, *_attributes(dimensions)]
+    return counts.groupBy(*groups).agg(F.sum(count_as).alias(count_as))
+
+
+def _attributes(dimensions: Sequence[DataFrame]) -> list[str]:
+    return [quoted(name) for dimension in dimensions for name in dimension.columns[1:]]
+
+
 def star_sum(
     fact: DataFrame, dimensions: Sequence[DataFrame], *, by: Sequence[str] = (), measure: str
 ) -> DataFrame:
     """Sum a ``measure`` per ``by`` columns and dimension attributes; unmatched rows drop."""
     foreign_keys = [dimension.columns[0] for dimension in dimensions]
-    attributes = [quoted(name) for dimension in dimensions for name in dimension.columns[1:]]
     rows = fact.select(*by, *foreign_keys, measure)
     for foreign_key, dimension in zip(foreign_keys, dimensions):
         rows = join_dimension(rows, dimension, foreign_key)
-    return rows.groupBy(*by, *attributes).agg(F.sum(measure).alias(measure))
+    return rows.groupBy(*by, *_attributes(dimensions)).agg(F.sum(measure).alias(measure))
 
 
 def orphan_keys(
