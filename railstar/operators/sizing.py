@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import accumulate
 from math import ceil
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +31,17 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a stored table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+
+
+def fits_in_shares(rows: DataFrame) -> bool:
+    """Whether each shuffle partition's share of a stored table is as small as a broadcast."""
+    share = estimated_bytes(rows) // _settings(rows).numShufflePartitions()
+    return share <= _settings(rows).autoBroadcastJoinThreshold()
+
+
+def _settings(rows: DataFrame) -> JavaObject:
+    return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
 def tasks_for(stored: DataFrame, *, least: int) -> int:

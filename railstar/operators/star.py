@@ -11,19 +11,23 @@ from pyspark.sql.types import AtomicType
 
 from railstar.functions.columns import ColumnOrName, as_column, quoted
 from railstar.operators.counting import partial_counts
-from railstar.operators.sizing import fits_broadcast, is_large_table, tasks_for
+from railstar.operators.sizing import fits_broadcast, fits_in_shares, is_large_table, tasks_for
 from railstar.schemas import SURROGATE_KEY
 
 
 def join_dimension(
     rows: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join by broadcast if the dimension is small enough, else by a sort-merge join.
+    """Join by broadcast if the dimension is small enough, else by shuffling both sides.
 
-    In the second case both sides are shuffled, and adaptive execution splits the partitions that
-    a hot key makes large.
+    A task then holds only its share of the dimension, and ``rows`` stream past it however many a
+    hot key has. They are sorted only if even that share is too large, since a sort can spill.
+    Either way adaptive execution splits the partitions that a hot key makes large.
     """
-    strategy = "broadcast" if fits_broadcast(dimension) else "merge"
+    if fits_broadcast(dimension):
+        strategy = "broadcast"
+    else:
+        strategy = "shuffle_hash" if fits_in_shares(dimension) else "merge"
     return rows.join(dimension.hint(strategy), on, how)
 
 
